@@ -80,7 +80,9 @@ def decide_incidents(routed: DataFrame, incident_log: DataFrame, rules: Rules =
     enabled = F.col("incidents_on")
     opened_by = F.when(enabled & F.isnull("logged"), F.col("opener.run_id"))
     logged_incident = F.when(enabled, F.col("logged.incident"))
-    decision = F.when(~enabled, DISABLED).when(opened_by == F.col("run_id"), NEW).otherwise(DUPLICATE)
+    # The time is compared too, because over several polls one run can fail more than once.
+    opens = (opened_by == F.col("run_id")) & (F.col("opener.seen_at") == F.col("seen_at"))
+    decision = F.when(~enabled, DISABLED).when(opens, NEW).otherwise(DUPLICATE)
     decided = {
         "decision": decision,
         "logged_incident": logged_incident,

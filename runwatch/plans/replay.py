@@ -110,7 +110,7 @@ class Replay:
             .agg(*map(F.expr, gathered))
             .selectExpr("run_id", "stored", "schedule", f"IF(schedule IS NOT NULL OR {active}, report, NULL) polled")
             .where("stored IS NOT NULL OR polled IS NOT NULL")
-            .selectExpr("run_id", "stored", "schedule", "polled.*")
+            .selectExpr("run_id", "stored", "coalesce(schedule, '') schedule", "polled.*")
         )
         step = materialize(
             run_state.merged_runs(

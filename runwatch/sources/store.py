@@ -157,13 +157,13 @@ class StateStore(Tables):
     def _write(self, change: Change, folder: str) -> dict[str, list[str]]:
         name, mode, rows = change
         path = f"{self.root}/{name}/{folder}"
+        before = self._folders(name)
         if mode == "upsert":
-            rows = rows.withColumn("_version", F.lit(self.version + 1).cast("bigint"))
+            rows = rows.withColumn("_patch", F.lit(len(before["patches"])))
         rows.write.parquet(path)
         if mode == "replace":
             return {"rows": [path], "patches": []}
         kind = "patches" if mode == "upsert" else "rows"
-        before = self._folders(name)
         after = before | {kind: [*before[kind], path]}
         if len(after[kind]) <= self.max_folders:
             return after
@@ -182,12 +182,12 @@ class StateStore(Tables):
         if not folders["patches"]:
             return rows
         key = list(table.key)
-        patch_ddl = f"{table.ddl}, _deleted boolean, _version bigint"
+        patch_ddl = f"{table.ddl}, _deleted boolean, _patch int"
         patches = self.spark.read.schema(patch_ddl).parquet(*folders["patches"])
         untouched = rows.join(patches, key, "left_anti").select(*table.columns)
         if len(folders["patches"]) > 1:
-            newest = patches.groupBy(*key).agg(F.max("_version").alias("_version"))
-            patches = patches.join(newest, [*key, "_version"], "left_semi")
+            newest = patches.groupBy(*key).agg(F.max("_patch").alias("_patch"))
+            patches = patches.join(newest, [*key, "_patch"], "left_semi")
         return untouched.unionByName(patches.where(~F.col("_deleted")).select(*table.columns))
 
 
