@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runwatch.functions.text import non_empty
+from runwatch.functions.text import first_non_empty
 from runwatch.functions.variants import JSON_OBJECT, as_text, non_null
 from runwatch.settings import DEFAULT_RULES, Rules
 
@@ -18,7 +18,11 @@ VALUE_FIELDS = ("value", "default")
 
 def normalize_parameters(reported: Column) -> Column:
     """An object's fields, a list's items or a lone scalar as a map of JSON values; null if there are none."""
-    listed = F.map_from_entries(F.transform(reported.try_cast("array<variant>"), _list_entry))
+    items = F.transform(
+        reported.try_cast("array<variant>"),
+        lambda item: F.struct(item.alias("whole"), item.try_cast(JSON_OBJECT).alias("fields")),
+    )
+    listed = F.map_from_entries(F.transform(items, _list_entry))
     scalar = F.when(non_null(reported).isNotNull(), F.create_map(F.lit("value"), reported))
     return F.coalesce(reported.try_cast(JSON_OBJECT), listed, scalar)
 
@@ -36,16 +40,13 @@ def mask_parameters(parameters: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def _list_entry(item: Column, index: Column) -> Column:
-    def field(name: str) -> Column:
-        return F.try_variant_get(item, f"$.{name}", "variant")
-
+    fields = item["fields"]
     name = F.coalesce(
-        *(non_empty(as_text(field(name))) for name in NAME_FIELDS),
+        first_non_empty(*(as_text(fields[name]) for name in NAME_FIELDS)),
         F.concat(F.lit("param_"), index.cast("string")),
     )
-    contents = F.map_values(item.try_cast(JSON_OBJECT))
     value = F.coalesce(
-        *(non_null(field(name)) for name in VALUE_FIELDS),
-        F.when(contents.isNull(), item).when(F.size(contents) == 1, F.get(contents, 0)),
+        *(non_null(fields[name]) for name in VALUE_FIELDS),
+        F.when(fields.isNull(), item["whole"]).when(F.size(fields) == 1, F.get(F.map_values(fields), 0)),
     )
     return F.struct(name.alias("name"), value.alias("value"))

@@ -14,6 +14,11 @@ def non_empty(text: Column | str) -> Column:
     return F.when(text != "", text)
 
 
+def first_non_empty(*texts: Column) -> Column:
+    """The first text that is neither null nor empty. Each is evaluated only once."""
+    return F.get(F.array_remove(F.array(*(or_else(text, "") for text in texts)), ""), 0)
+
+
 def or_else(text: Column | str, fallback: str) -> Column:
     return F.coalesce(text, F.lit(fallback))
 

@@ -16,13 +16,21 @@ def with_json(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add column ``name``: the JSON in column ``text`` as ``schema``, or null unless it is one complete value.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the first
-    item of an array whose second item must be a known mark. The one-item ``explode`` stops the
-    optimizer from copying the parse into every later filter.
+    item of an array whose second item must be a known mark.
     """
     marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f', "{_END_MARK}"]')))
     complete = F.try_variant_get("_marked", "$[1]", "string") == _END_MARK
     value = F.when(complete, F.try_variant_get("_marked", "$[0]", schema))
-    return rows.withColumn("_marked", marked).select(*rows.columns, F.explode(F.array(value)).alias(name))
+    return computed_once(rows.withColumn("_marked", marked).select(*rows.columns, value.alias(name)), name)
+
+
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Pass costly columns through a one-row generator, so that the optimizer cannot copy them into filters.
+
+    Name every struct column too: Spark can lose the fields of one that only passes a generator by.
+    """
+    names = ", ".join(columns)
+    return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def non_null(value: Column) -> Column:

@@ -15,7 +15,7 @@ from runwatch.functions.text import or_else, words
 from runwatch.operators.keyed import lookup
 
 # Words are hashed, so the model has this many weights per code whatever the vocabulary.
-HASHED_WORDS = 1 << 14
+HASHED_WORDS = 1 << 13
 # Nearly all hash slots stay empty; ordinary add-one smoothing would drown the rare codes' words.
 SMOOTHING = 0.001
 

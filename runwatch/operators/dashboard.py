@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from runwatch.functions.statuses import FAILED_SPELLINGS, NOT_STARTED, OPEN_SPELLINGS, SUCCESS, status_in
 from runwatch.functions.times import instant, local_date
 from runwatch.operators.keyed import lookup, union_all
-from runwatch.operators.ordered import totals_before
+from runwatch.operators.ordered import descending_ranks
 from runwatch.operators.reports import listed_jobs, ran_too_long
 from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
-
-_MINUTES_PER_WEEK = 7 * 24 * 60
+from runwatch.sources.scratch import materialize
 
 
 def status_kpis(timed: DataFrame, jobs: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -99,20 +98,14 @@ def long_running_panel(timed: DataFrame, registry: DataFrame, rules: Rules = DEF
     """
     shown = ["run_id", "status", "start_local", "duration_minutes", "estimated_duration"]
     overrun = F.col("duration_minutes") - F.col("estimated_duration")
-    flagged = (
+    flagged = materialize(
         _with_counted_estimates(timed, registry, "inner")
         .where(ran_too_long(rules))
         .select(F.trim("job_id").alias("job_id"), *shown, overrun.alias("overrun_minutes"))
         .distinct()
     )
-    ranks = totals_before(
-        flagged.groupBy("overrun_minutes").count(),
-        keys=[],
-        position=-F.col("overrun_minutes"),
-        totals={"greater": (F.sum, F.col("count"))},
-        chunk=_MINUTES_PER_WEEK,
-    ).select("overrun_minutes", (F.coalesce("greater", F.lit(0)) + 1).alias("overrun_rank"))
-    return lookup(flagged, ranks, ["overrun_minutes"]).select("job_id", *shown, "overrun_minutes", "overrun_rank")
+    ranks = descending_ranks(flagged, "overrun_minutes").withColumnRenamed("rank", "overrun_rank")
+    return lookup(flagged, ranks, ["overrun_minutes"]).select(*flagged.columns, "overrun_rank")
 
 
 def cycle_counts(worklist: DataFrame, failures: DataFrame, repairs: DataFrame) -> DataFrame:

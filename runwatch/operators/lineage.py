@@ -1,9 +1,9 @@
 """Following runs up through the flows that started them.
 
 Every flow run that started another holds a *walk*: the ancestor it has reached (``top``), the
-``steps`` to it, the run that comes ``next``, and what it passed on the way. Joining each walk to
-the walk of its next run doubles its length, so a chain of n runs takes about log2(n) joins.
-Finished walks are not written again, and each pass is stored, so plans stay short.
+``steps`` to it, the run that comes ``next``, and what it passed on the way. A pass extends each walk
+by the walk of its next run a few times over, so the passes grow only with the logarithm of the
+longest chain. Each pass is stored, so plans stay short.
 """
 
 from __future__ import annotations
@@ -11,24 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.functions.parameters import normalize_parameters
 from runwatch.functions.statuses import FAILURE
 from runwatch.functions.variants import as_plain_value
-from runwatch.operators.keyed import lookup, union_all
+from runwatch.operators.keyed import lookup
 from runwatch.schemas import JOB_KEY, PLATFORM_JOB_KEY
 from runwatch.settings import FLOW, JOB
 from runwatch.sources.scratch import materialize
 
 PARENT_PARAMETER = "parent_run_id"
-
-
-def with_parent(observations: DataFrame) -> DataFrame:
-    """Add ``parent``, the id of the flow run that each observation names as its caller."""
-    return observations.withColumn("parent", as_plain_value(F.col("parameters")[PARENT_PARAMETER]))
+# How many times longer a walk gets in one pass.
+GROWTH = 4
 
 
 def run_lineage_roots(snapshot: DataFrame) -> DataFrame:
     """The run that started each run's chain, and the steps to it; null where the chain enters a ring."""
-    runs = materialize(snapshot.select("platform", "run_id", "job_id", "parent"))
+    runs = materialize(snapshot.select("platform", "run_id", "job_id", _parent()))
     finished, endless = _walk_to_roots(_callers(runs).withColumn("marked", F.lit(False)))
     up = F.col("up")
 
@@ -49,7 +47,7 @@ def job_failure_coverage(snapshot: DataFrame, registry: DataFrame) -> DataFrame:
     """For each failed job run, the nearest calling flow run that failed too and so raises an incident."""
     failed = F.col("status").eqNullSafe(FAILURE)
     relevant = snapshot.where((F.col("platform") == FLOW) | failed)
-    runs = materialize(relevant.select(*PLATFORM_JOB_KEY, "run_id", "status", "parent"))
+    runs = materialize(relevant.select(*PLATFORM_JOB_KEY, "run_id", "status", _parent()))
     raising = registry.where(F.col("incident_creation") == 1).select(*PLATFORM_JOB_KEY, "incident_creation")
     callers = lookup(_callers(runs), raising.distinct(), PLATFORM_JOB_KEY, "left").withColumn(
         "marked", failed & F.isnotnull("incident_creation")
@@ -68,6 +66,11 @@ def job_failure_coverage(snapshot: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _parent() -> Column:
+    """The id of the flow run that a run names as its caller."""
+    return as_plain_value(normalize_parameters(F.col("job_parameters"))[PARENT_PARAMETER]).alias("parent")
+
+
 def _callers(runs: DataFrame) -> DataFrame:
     named = runs.select(F.col("parent").alias("run_id")).dropna().distinct()
     return runs.where(F.col("platform") == FLOW).join(named, "run_id", "left_semi")
@@ -94,29 +97,27 @@ def _walk_to_roots(callers: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.col("run_id").alias("lowest"),
         )
     )
-    finished, unfinished_before = [], None
+    count_before = None
     while True:
-        finished.append(walks.where(F.isnull("next")))
-        walks = walks.where(F.isnotnull("next"))
-        unfinished = walks.count()
-        if unfinished in (0, unfinished_before):
-            return union_all(finished), walks
-        walks, unfinished_before = _doubled(walks, union_all([*finished, walks])), unfinished
-
-
-def _doubled(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
-    up, to_next = F.col("up"), F.col("steps") + 1
-    further_mark = up["nearest"].withField("distance", to_next + up["nearest"]["distance"])
-    return materialize(
-        _with_walk_of("next", walks, all_walks).select(
+        finished, unfinished = walks.where("next IS NULL"), walks.where("next IS NOT NULL")
+        count = unfinished.count()
+        if count in (0, count_before):
+            return finished, unfinished
+        walks, count_before = materialize(finished.unionByName(_extended(unfinished, walks))), count
+
+
+def _extended(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    further_mark = "struct(steps + 1 + up.nearest.distance AS distance, up.nearest.run_id)"
+    for _ in range(GROWTH - 1):
+        walks = _with_walk_of("next", walks, all_walks).selectExpr(
             "run_id",
-            F.coalesce(up["top"], "top").alias("top"),
-            F.coalesce(to_next + up["steps"], "steps").alias("steps"),
-            up["next"].alias("next"),
-            F.coalesce("nearest", further_mark).alias("nearest"),
-            F.least("lowest", up["lowest"]).alias("lowest"),
+            "coalesce(up.top, top) AS top",
+            "coalesce(steps + 1 + up.steps, steps) AS steps",
+            "up.next",
+            f"coalesce(nearest, IF(up.nearest IS NULL, NULL, {further_mark})) AS nearest",
+            "least(lowest, up.lowest) AS lowest",
         )
-    )
+    return walks
 
 
 def _ancestry_in_rings(endless: DataFrame, callers: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _ancestry_in_rings(endless: DataFrame, callers: DataFrame) -> DataFrame:
     length, ahead = endless.agg(F.max("steps") + 1, F.count_distinct("next")).first()
     longest_way = length + ahead
     while length < longest_way:
-        endless, length = _doubled(endless, endless), 2 * length
+        endless, length = materialize(_extended(endless, endless)), GROWTH * length
     members = endless.join(endless.select(F.col("next").alias("run_id")).distinct(), "run_id", "left_semi")
     rings = members.groupBy("lowest").agg(F.count("*").cast("int").alias("ring_size"))
     members = lookup(members, rings, ["lowest"]).select("run_id", "ring_size")

@@ -1,21 +1,24 @@
-"""Running totals and as-of matches that never put a whole key into one task.
+"""Running totals, as-of matches and ranks that never put a busy key into one task.
 
 A window over everything that a busy job or instance ever did would run in a single task. Here the
-order is cut into chunks. Each chunk is scanned on its own, starting from a seed row that sums up
-the chunks before it, and only those one-row summaries are ever ordered per key.
+order of each busy key is cut into chunks. A chunk is scanned on its own, starting from a seed row
+that sums up the chunks before it, and only those one-row summaries are ever ordered per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runwatch.functions.times import MINUTE
+from runwatch.functions.times import DAY
 from runwatch.operators.keyed import union_all
 
-TIME_CHUNK = 15 * MINUTE
+# A key is split from this many rows on. The list of such keys is broadcast, so its length is bounded;
+# a key that misses the list has less than 1/BUSY_KEYS of all rows.
+BUSY_ROWS = 500
+BUSY_KEYS = 100_000
 
 Total = tuple[Callable[[str], Column], Column]
 
@@ -26,34 +29,38 @@ def totals_before(
     position: Column,
     totals: Mapping[str, Total],
     ties: Sequence[Column | str] = (),
-    chunk: int | None = TIME_CHUNK,
+    span: int | None = DAY,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's predecessors within its key; they are null if it has none.
 
     Rows are ordered by the non-null integer ``position``, then by ``ties``. ``totals`` maps each new
-    column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate. ``chunk`` is the range of
-    positions that one task scans; ``None`` does not split, for input that is known to be small.
+    column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate.
+
+    The other arguments affect only speed. ``span`` is the range of positions in a chunk of a barely
+    busy key, or ``None`` for input that is known to be small. ``sized_by`` has about as many rows per
+    key as ``rows``, for when that is cheaper to count.
     """
-    chunk_number = F.floor(position / chunk) if chunk else F.lit(0)
-    values = {name: value for name, (_, value) in totals.items()}
-    scanned = rows.withColumns({"_position": position, "_chunk": chunk_number, **values})
+    scanned = rows.withColumns({"_position": position, **{name: value for name, (_, value) in totals.items()}})
+    partition = list(keys)
 
-    def preceding(window: Window) -> dict[str, Column]:
+    def preceding(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(frame) for name, (combine, _) in totals.items()}
 
-    if chunk:
+    if span:
+        partition.append("_chunk")
+        chunked = _with_chunk(scanned, keys, span, rows if sized_by is None else sized_by)
         seeds = (
-            scanned.groupBy(*keys, "_chunk")
+            chunked.where("_chunk IS NOT NULL")
+            .groupBy(*partition)
             .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
             .withColumns(preceding(Window.partitionBy(*keys).orderBy("_chunk")))
-            .dropna("all", subset=list(totals))
         )
-        scanned = union_all([scanned, seeds])
+        scanned = union_all([chunked, seeds])
     # A seed has no position, so it sorts first in its chunk.
-    within_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_position", *ties)
-    totalled = scanned.withColumns(preceding(within_chunk))
-    return totalled.where(F.col("_position").isNotNull()).drop("_position", "_chunk")
+    totalled = scanned.withColumns(preceding(Window.partitionBy(*partition).orderBy("_position", *ties)))
+    return totalled.where("_position IS NOT NULL").drop("_position", "_chunk")
 
 
 def with_next_run(probes: DataFrame, runs: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
@@ -70,7 +77,41 @@ def with_next_run(probes: DataFrame, runs: DataFrame, keys: Sequence[str], since
         ]
     )
     is_probe = F.isnull("_run")
-    scanned = totals_before(
-        timeline, keys, -F.unix_micros("_at"), {"next_run": (F.min, F.col("_run"))}, ties=[is_probe]
-    )
+    scanned = totals_before(timeline, keys, -F.unix_micros("_at"), {"next_run": (F.min, F.col("_run"))}, [is_probe])
     return scanned.where(is_probe).drop("_at", "_run")
+
+
+def descending_ranks(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of a bigint column with its ``rank``: one more than the rows with a greater value.
+
+    A value is read as four 16-bit digits. Every greater value first differs from it at exactly one
+    digit, so they are counted digit by digit, in windows of at most 65,536 counts and with no global order.
+    """
+    digit = ["shift", "prefix"]
+    prefixes = (
+        rows.groupBy(column)
+        .count()
+        .withColumn("shift", F.explode(F.lit([0, 16, 32, 48])))
+        .withColumn("prefix", F.expr(f"{column} >> shift"))
+    )
+    higher_digits = F.when(F.col("shift") < 48, F.shiftright("prefix", 16))
+    siblings = Window.partitionBy("shift", higher_digits).orderBy(F.desc("prefix"))
+    greater = (
+        prefixes.groupBy(*digit)
+        .agg(F.sum("count").alias("count"))
+        .select(*digit, (F.sum("count").over(siblings) - F.col("count")).alias("greater"))
+    )
+    return prefixes.join(greater, digit).groupBy(column).agg((F.sum("greater") + 1).alias("rank"))
+
+
+def _with_chunk(rows: DataFrame, keys: Sequence[str], span: int, sized_by: DataFrame) -> DataFrame:
+    """Number the chunks of busy keys. Both their count and their size grow with the square root of a key's rows."""
+    busy = (
+        sized_by.groupBy(*keys)
+        .agg(F.sqrt(F.count("*") / BUSY_ROWS).alias("_cuts"))
+        .where("_cuts >= 1")
+        .orderBy(F.desc("_cuts"), *keys)
+        .limit(BUSY_KEYS)
+    )
+    cut = rows.join(F.broadcast(busy), list(keys), "left")
+    return cut.withColumn("_chunk", F.floor(F.col("_position") / span * F.col("_cuts"))).drop("_cuts")

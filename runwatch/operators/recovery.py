@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILURE, SUCCESS, status_in
-from runwatch.functions.times import instant
+from runwatch.functions.times import DAY, instant
 from runwatch.operators.keyed import lookup, size_in_bytes, union_all
-from runwatch.operators.ordered import TIME_CHUNK, totals_before
+from runwatch.operators.ordered import totals_before
 from runwatch.operators.registry import of_tracked_jobs
 from runwatch.operators.snapshots import latest_runs
 from runwatch.schemas import PLATFORM_JOB_KEY, columns_of
@@ -84,7 +84,7 @@ def count_candidates(timeline: DataFrame) -> DataFrame:
         -F.unix_micros("cutoff"),
         {"later": (F.sum, is_rerun.cast("bigint"))},
         ties=[~is_rerun],
-        chunk=_chunk_for(timeline),
+        span=_span_for(timeline),
     )
     return counted.where(~is_rerun).select(
         *PLATFORM_JOB_KEY, "run_id", "cutoff", _or_zero("later").alias("candidate_count")
@@ -98,9 +98,9 @@ def assign_recoveries(timeline: DataFrame) -> DataFrame:
     served, which takes a last update before its own start. Such a re-run can serve nobody, so it
     is removed and the turns are counted again.
     """
-    chunk, usable = _chunk_for(timeline), "NOT is_rerun OR turn <= reach"
+    span, usable = _span_for(timeline), "NOT is_rerun OR turn <= reach"
     while True:
-        numbered = materialize(_with_turns(timeline, chunk))
+        numbered = materialize(_with_turns(timeline, span))
         if numbered.where(f"platform = '{FLOW}' AND turn > reach + 1").isEmpty():
             break
         timeline = numbered.where(usable).drop("turn", "reach")
@@ -133,7 +133,7 @@ def apply_recoveries(runs: DataFrame, repairs: DataFrame, now: datetime) -> Data
     return runs.join(repairs, "run_id", "left_anti").unionByName(repaired_runs(runs, repairs, now))
 
 
-def _with_turns(timeline: DataFrame, chunk: int | None) -> DataFrame:
+def _with_turns(timeline: DataFrame, span: int | None) -> DataFrame:
     """Add ``reach`` and ``turn``: a failure's own, or the one that is next when a re-run comes by.
 
     A flow's re-runs come by with growing reach, so each earlier one served a failure, except for
@@ -143,7 +143,7 @@ def _with_turns(timeline: DataFrame, chunk: int | None) -> DataFrame:
 
     def scan(rows: DataFrame, position: Column, ties: list, **totals) -> DataFrame:
         # A split scan reads its input twice.
-        return totals_before(materialize(rows) if chunk else rows, PLATFORM_JOB_KEY, position, totals, ties, chunk)
+        return totals_before(materialize(rows) if span else rows, PLATFORM_JOB_KEY, position, totals, ties, span)
 
     is_rerun, is_flow = F.col("is_rerun"), F.col("platform") == FLOW
     start = F.unix_micros(F.coalesce("start_time", "cutoff"))
@@ -156,8 +156,8 @@ def _with_turns(timeline: DataFrame, chunk: int | None) -> DataFrame:
     return rows.withColumns({"reach": reach, "turn": turn}).drop("failures", "reruns", "surplus")
 
 
-def _chunk_for(timeline: DataFrame) -> int | None:
-    return TIME_CHUNK if size_in_bytes(timeline) > SMALL_TIMELINE_BYTES else None
+def _span_for(timeline: DataFrame) -> int | None:
+    return DAY if size_in_bytes(timeline) > SMALL_TIMELINE_BYTES else None
 
 
 def _or_zero(count: str) -> Column:

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILED_SPELLINGS, FAILURE, SUCCESS, status_in
 from runwatch.functions.text import non_empty, or_else, signature
-from runwatch.functions.times import HOUR, SECOND, local_date, seconds_between
+from runwatch.functions.times import SECOND, local_date, seconds_between
 from runwatch.operators.keyed import lookup, union_all
 from runwatch.operators.ordered import totals_before, with_next_run
 from runwatch.schemas import JOB_KEY, PLATFORM_JOB_KEY
 from runwatch.settings import DEFAULT_RULES, Rules
+from runwatch.sources.feeds import task_outcomes
 from runwatch.sources.scratch import materialize
 
 
 def time_to_recovery(snapshot: DataFrame) -> DataFrame:
     """For each failure, the job's next successful run and the time until it ended."""
-    ended = snapshot.where(F.col("status").isin(SUCCESS, FAILURE) & F.col("end_time").isNotNull())
+    finished = snapshot.where(F.col("status").isin(SUCCESS, FAILURE) & F.col("end_time").isNotNull())
+    ended = materialize(finished.select(*PLATFORM_JOB_KEY, "run_id", "status", "start_time", "end_time"))
     failures = ended.where(F.col("status") == FAILURE).select(
         *PLATFORM_JOB_KEY, "run_id", F.col("end_time").alias("failed_at")
     )
@@ -46,9 +48,8 @@ def failure_streaks(recorded: DataFrame) -> DataFrame:
         .groupBy(*JOB_KEY, "run_id")
         .agg(F.min("start_time").alias("start"), F.bool_or(~status_in(SUCCESS)).alias("failed"))
     )
-    numbered = totals_before(
-        runs, JOB_KEY, F.unix_micros("start"), {"successes": (F.sum, F.when(~failed, 1))}, ties=["run_id"]
-    )
+    successes = {"successes": (F.sum, F.when(~failed, 1))}
+    numbered = totals_before(runs, JOB_KEY, F.unix_micros("start"), successes, ["run_id"], sized_by=recorded)
     streaks = numbered.groupBy(*JOB_KEY, "successes").agg(
         F.min_by("run_id", F.struct("start", "run_id")).alias("first_run_id"),
         F.min("start").alias("first_start"),
@@ -94,9 +95,7 @@ def status_transitions(observations: DataFrame) -> DataFrame:
 
     def with_previous(rows: DataFrame) -> DataFrame:
         latest = {"previous": (F.max, F.struct(*order, "status"))}
-        return totals_before(
-            materialize(rows), ["platform", "run_id"], F.unix_micros("observed_at"), latest, order, HOUR
-        )
+        return totals_before(materialize(rows), ["platform", "run_id"], F.unix_micros("observed_at"), latest, order)
 
     seen = observations.dropna(subset="status").select("platform", "run_id", *order, "status").distinct()
     stays = with_previous(seen).where(~F.col("status").eqNullSafe(F.col("previous.status"))).drop("previous")
@@ -133,7 +132,7 @@ def error_signatures(failures: DataFrame) -> DataFrame:
 def task_failure_hotspots(snapshot: DataFrame) -> DataFrame:
     """The tasks that have failed, with the share of the runs listing them in which they did."""
     task = [*JOB_KEY, "task_key"]
-    listed = snapshot.select(*JOB_KEY, "run_id", F.inline("tasks"))
+    listed = snapshot.select(*JOB_KEY, "run_id", F.inline(task_outcomes(F.col("tasks"))))
     return (
         listed.groupBy(*task, "run_id")
         .agg(F.bool_or("failed").alias("failed"))

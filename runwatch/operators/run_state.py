@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runwatch.functions.statuses import FAILURE
 from runwatch.functions.times import instant
 from runwatch.operators.keyed import absent_from, first_per_key
-from runwatch.operators.snapshots import OBSERVATION_ORDER
+from runwatch.operators.snapshots import OBSERVATION_ORDER, mask_runs
 from runwatch.schemas import columns_of
 from runwatch.settings import DEFAULT_RULES, JOB, Rules
 
@@ -24,7 +24,7 @@ MUTABLE_COLUMNS = ("status", "end_time", "job_parameters", "modified_at")
 _RUN_VALUES = [name for name in columns_of("runs") if name != "run_id"]
 _FROM_FIRST = ("platform", "job_id", "instance", "start_time", "run_url")
 _FROM_LAST = ("status", "end_time", "job_parameters")
-_FROM_FAILURE = (*_FROM_FIRST, "end_time", "job_parameters", "error_code", "error_message", "run_name")
+_FROM_FAILURE = (*_FROM_FIRST, "end_time", "error_code", "error_message", "run_name")
 
 
 def as_sightings(observations: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -33,10 +33,10 @@ def as_sightings(observations: DataFrame, now: datetime | None = None) -> DataFr
     return observations.withColumns({"seen_at": seen_at, "schedule": F.lit("")})
 
 
-def first_failures(observations: DataFrame) -> DataFrame:
-    """Each run's first observation as failed. Works on streams too."""
+def first_failures(observations: DataFrame, *extras: str) -> DataFrame:
+    """Each run's first observation as failed, with its error and any extra columns. Works on streams too."""
     failed = observations.where(F.col("status") == FAILURE)
-    columns = dict.fromkeys(["run_id", *_FROM_FAILURE, *OBSERVATION_ORDER])
+    columns = dict.fromkeys(["run_id", *_FROM_FAILURE, *extras, *OBSERVATION_ORDER])
     return first_per_key(failed.select(*columns), ["run_id"], OBSERVATION_ORDER)
 
 
@@ -47,10 +47,19 @@ def run_milestones() -> list[Column]:
     return [
         F.min_by(F.struct(*_FROM_FIRST, "observed_at"), order).alias("first"),
         F.max_by(F.struct(*_FROM_LAST, "observed_at"), order).alias("last"),
-        F.min_by(F.struct(*_FROM_FAILURE, "observed_at"), if_failed).alias("failure"),
+        F.min_by(F.struct(*_FROM_FAILURE, "job_parameters", "observed_at"), if_failed).alias("failure"),
     ]
 
 
+def mask_milestones(milestones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`snapshots.mask_runs` for the milestones of one platform's unmasked observations."""
+    for name in ("last", "failure"):
+        unpacked = milestones.select("*", "first.platform", f"{name}.job_parameters")
+        masked = F.col(name).withField("job_parameters", F.col("job_parameters"))
+        milestones = mask_runs(unpacked, rules).withColumn(name, masked).select(*milestones.columns)
+    return milestones
+
+
 def milestone_updates(milestones: DataFrame, now: datetime | None = None) -> DataFrame:
     """One update per run, with fixed values from its first observation and mutable ones from its last."""
     created = F.col("first.observed_at") if now is None else instant(now)

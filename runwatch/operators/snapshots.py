@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runwatch.functions.parameters import is_secret
+from runwatch.functions.parameters import is_secret, mask_parameters, normalize_parameters
 from runwatch.functions.text import or_else
 from runwatch.functions.times import MINUTE, instant
 from runwatch.functions.variants import as_plain_value
@@ -77,10 +78,19 @@ def snapshot_at(versions: DataFrame, now: datetime | Column) -> DataFrame:
     return versions.where(current).withColumn("seen_at", tick)
 
 
+def mask_runs(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Turn ``job_parameters`` as reported into the masked JSON text that is stored.
+
+    This is the dearest part of reading a record, so batch jobs do it after dropping superseded observations.
+    """
+    stored = F.when(F.size("masked") > 0, F.to_json("masked")).when(F.col("platform") == FLOW, "{}").otherwise("")
+    return observations.withColumn("masked", _masked(rules)).withColumn("job_parameters", stored).drop("masked")
+
+
 def parameter_rows(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per observation and parameter, with secrets masked."""
-    entries = observations.select(*RECORD_KEY, "run_id", F.explode_outer("parameters").alias("name", "value"))
-    return entries.dropna(subset="name").select(
+    entries = observations.select(*RECORD_KEY, "run_id", F.explode(_masked(rules)).alias("name", "value"))
+    return entries.select(
         *RECORD_KEY,
         "name",
         "run_id",
@@ -90,6 +100,11 @@ def parameter_rows(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
+@cache
+def _masked(rules: Rules) -> Column:
+    return mask_parameters(normalize_parameters(F.col("job_parameters")), rules)
+
+
 def _first_tick_to_see(first: datetime, rules: Rules) -> Column:
     start = F.unix_micros(instant(first))
     observed = F.greatest(F.unix_micros("observed_at"), start)

@@ -37,7 +37,8 @@ def instance_concurrency(recorded: DataFrame) -> DataFrame:
         .groupBy("instance", "at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("started"))
     )
-    swept = totals_before(steps, ["instance"], F.unix_micros("at"), {"before": (F.sum, F.col("change"))})
+    load = {"before": (F.sum, F.col("change"))}
+    swept = totals_before(steps, ["instance"], F.unix_micros("at"), load, sized_by=recorded)
     under_way = F.coalesce("before", F.lit(0)) + F.col("change")
     return (
         swept.where(F.col("started") > 0)

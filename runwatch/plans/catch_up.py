@@ -35,7 +35,7 @@ def catch_up(
         return
     with scratch_scope(store.spark):
         landed = snapshots.observed_by(Views(store, rules=rules).records(), ticks[-1])
-        records = snapshots.records_per_tick(landed, ticks[0], rules)
+        records = snapshots.mask_runs(snapshots.records_per_tick(landed, ticks[0], rules), rules)
         versions, rejects = split_rejects(materialize(snapshots.run_versions(records)))
         store.commit("quarantine", [quarantine(store, rejects)])
         run_ticks(store, versions, ticks, rules, ticks_per_commit)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from runwatch.operators import run_state
 from runwatch.operators.keyed import absent_from
 from runwatch.operators.registry import with_run_url
-from runwatch.operators.snapshots import observed_by
+from runwatch.operators.snapshots import mask_runs, observed_by
 from runwatch.plans.views import Views
 from runwatch.schemas import RECORD_KEY, columns_of
 from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
@@ -46,7 +46,8 @@ def merge_feed(store: StateStore, platform: str, now: datetime, rules: Rules = D
     views = Views(store, [platform], rules)
     with scratch_scope(store.spark):
         observed = observed_by(views.observations(), now)
-        milestones = materialize(observed.groupBy("run_id").agg(*run_state.run_milestones()))
+        reported = observed.groupBy("run_id").agg(*run_state.run_milestones())
+        milestones = materialize(run_state.mask_milestones(reported, rules))
         updates = with_run_url(run_state.milestone_updates(milestones, now), views.registry, rules)
         failures = with_run_url(run_state.milestone_failures(milestones, now), views.registry, rules)
         changes = [
@@ -59,7 +60,7 @@ def merge_feed(store: StateStore, platform: str, now: datetime, rules: Rules = D
 def log_failures(store: StateStore, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Log every run of both platforms that has failed by ``now`` and is not logged yet. Returns the new rows."""
     views = Views(store, rules=rules)
-    failures = run_state.as_sightings(run_state.first_failures(observed_by(views.observations(), now)), now)
-    linked = with_run_url(failures, views.registry, rules)
+    failures = run_state.first_failures(observed_by(views.observations(), now), "job_parameters")
+    linked = with_run_url(run_state.as_sightings(mask_runs(failures, rules), now), views.registry, rules)
     entries = run_state.unlogged_failures(linked, store.read("failure_log"), rules)
     return store.commit("log-failures", [upsert("failure_log", entries)])["failure_log"]

@@ -69,7 +69,7 @@ def notifications_for(views: Views, failures: DataFrame) -> tuple[list[Change],
     changes, messages = [], []
     if FLOW in views.platforms:
         news = failures.where((F.col("platform") == FLOW) & ~F.upper("stored.status").eqNullSafe(FAILURE))
-        decisions = notify.decide(views, materialize(notify.route(views, news.drop("stored"))))
+        decisions = notify.decide(views, notify.route(views, news.drop("stored")))
         changes.append(append("incident_log", incidents.incident_entries(decisions)))
         messages.append(notifications.flow_messages(decisions, views.rules))
     if JOB in views.platforms:
@@ -84,7 +84,7 @@ def notifications_for(views: Views, failures: DataFrame) -> tuple[list[Change],
 def _poll_feeds(views: Views, now: datetime) -> tuple[DataFrame, DataFrame]:
     """The polled runs beside their stored rows, and the unusable records, from one pass over the feeds."""
     records = snapshots.records_per_tick(snapshots.observed_by(views.records(), now), now, views.rules)
-    observations, rejects = split_rejects(materialize(records))
+    observations, rejects = split_rejects(materialize(snapshots.mask_runs(records, views.rules)))
     snapshot = observations.withColumnRenamed("visible_from", "seen_at")
     matches = matching.match_slots(views.waiting_slots(now), snapshot, views.rules)
     polled = matching.polled_runs(matches, views.active_runs(now), snapshot)

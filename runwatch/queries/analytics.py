@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from runwatch.operators import adherence, lineage, reliability, workload
-from runwatch.operators.snapshots import feed_snapshot
 from runwatch.queries.common import AS_OF, views_of
 from runwatch.settings import JOB
 from runwatch.sources.store import StateStore
@@ -81,12 +80,10 @@ def active_jobs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lineage_roots(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Every run traced through the flows that called it to the run that started the chain."""
-    observations = lineage.with_parent(views_of(spark, data_dir).observations())
-    return lineage.run_lineage_roots(feed_snapshot(observations, now, ["parent"]))
+    return lineage.run_lineage_roots(views_of(spark, data_dir).snapshot(now, ["job_parameters"]))
 
 
 def job_failure_coverage(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """For each failed job run, whether a calling flow failed too, so that somebody gets an incident."""
     views = views_of(spark, data_dir)
-    snapshot = feed_snapshot(lineage.with_parent(views.observations()), now, ["status", "parent"])
-    return lineage.job_failure_coverage(snapshot, views.registry)
+    return lineage.job_failure_coverage(views.snapshot(now, ["status", "job_parameters"]), views.registry)

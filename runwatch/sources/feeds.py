@@ -4,20 +4,25 @@ Both readers work on batches and on streams, parse each payload once, and never
 row. A record that has both ids is an *observation* of a run; any other carries a ``reason``.
 Columns that a job does not select are never computed.
 
+``job_parameters`` is still the JSON value as reported. `snapshots.mask_runs` turns it into masked
+text, which is the only form that a stored table accepts.
+
 Repeated feed rows are passed through. Most jobs take the first or last observation of a run,
 which repeats cannot change, so only jobs that list or count records pay to remove them.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.functions.parameters import mask_parameters, normalize_parameters
 from runwatch.functions.statuses import FAILURE, JOB_FAILED_RESULTS, flow_status, job_status
 from runwatch.functions.text import non_empty, or_else
 from runwatch.functions.times import from_epoch_millis, from_iso_text
-from runwatch.functions.variants import as_id, as_integer, as_text, with_json
+from runwatch.functions.variants import as_id, as_integer, as_text, computed_once, with_json
 from runwatch.schemas import columns_of
 from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
 
@@ -36,79 +41,25 @@ _JOB_FIELDS = f"""
     tasks: variant, job_parameters: variant"""
 JOB_PAYLOAD = f"struct<runs: array<struct<{_JOB_FIELDS}>>, {_JOB_FIELDS}>"
 
-_TASK_OUTCOMES = "array<struct<task_key: string, failed: boolean, message: string>>"
 _LANDING = ("poll_id", "instance", "observed_at")
+RECORD_COLUMNS = (
+    *("platform", *_LANDING, "position", "job_id", "run_id", "reason"),
+    *("status", "start_time", "end_time", "updated_at", "run_name", "run_url", "job_parameters", "tasks"),
+    *("error_code", "error_message", "message_source"),
+)
 
 
 def read_flow_runs(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One record per row of the flow feed."""
-    record = F.col("record")
-    typed = with_json(feed, "payload", FLOW_PAYLOAD, "record").select(
-        *_LANDING,
-        "record",
-        non_empty(as_text(record["pipeline_name"])).alias("job_id"),
-        non_empty(as_text(record["run_id"])).alias("run_id"),
-        flow_status(as_text(record["status"])).alias("status"),
-        mask_parameters(normalize_parameters(record["parameters"]), rules).alias("parameters"),
-    )
-    failed = F.col("status") == FAILURE
-    no_text = F.lit(None).cast("string")
-    return typed.withColumns(
-        {
-            "platform": F.lit(FLOW),
-            "position": F.lit(0),
-            "start_time": from_iso_text(as_text(record["run_start"])),
-            "end_time": from_iso_text(as_text(record["run_end"])),
-            "updated_at": from_iso_text(as_text(record["last_updated"])),
-            "run_name": no_text,
-            "run_url": no_text,
-            "job_parameters": _parameter_text(if_none="{}"),
-            "error_code": F.when(failed, ""),
-            "error_message": F.when(failed, non_empty(or_else(as_text(record["message"]), rules.no_message))),
-            "message_source": no_text,
-            "tasks": F.lit(None).cast(_TASK_OUTCOMES),
-            "reason": _reject_reason(),
-        }
-    ).drop("record")
+    records = with_json(feed, "payload", FLOW_PAYLOAD, "record").withColumn("position", F.lit(0))
+    return _read(records, _flow_layout(rules))
 
 
 def read_job_runs(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One record per run listed in the job feed, whose rows hold a single run or a page of runs."""
-    answer, record, state = F.col("answer"), F.col("record"), F.col("state")
-    listed = F.coalesce(answer["runs"], F.array(answer.dropFields("runs")))
-    records = (
-        with_json(feed, "payload", JOB_PAYLOAD, "answer")
-        .select(*_LANDING, F.posexplode(listed).alias("position", "record"))
-        .withColumn("state", resolve_job_state(record))
-    )
-    typed = records.withColumns(
-        {
-            "job_id": non_empty(as_id(record["job_id"])),
-            "run_id": non_empty(as_id(record["run_id"])),
-            "status": job_status(as_text(state["life_cycle_state"]), as_text(state["result_state"])),
-            "parameters": mask_parameters(normalize_parameters(record["job_parameters"]), rules),
-        }
-    )
-    failed = F.col("status") == FAILURE
-    tasks = F.transform(F.filter(record["tasks"].try_cast(_TASKS), lambda task: task.isNotNull()), _task_outcome)
-    messages = _job_messages(state, tasks, rules)
-    sources = (F.when(message.isNotNull(), source) for source, message in messages.items())
-    return typed.withColumns(
-        {
-            "platform": F.lit(JOB),
-            "start_time": from_epoch_millis(as_integer(record["start_time"])),
-            "end_time": from_epoch_millis(as_integer(record["end_time"])),
-            "updated_at": F.lit(None).cast("timestamp"),
-            "run_name": as_text(record["run_name"]),
-            "run_url": as_text(record["run_page_url"]),
-            "job_parameters": _parameter_text(if_none=""),
-            "error_code": F.when(failed, or_else(as_text(state["termination_details"]["code"]), "")),
-            "error_message": F.when(failed, F.coalesce(*messages.values())),
-            "message_source": F.when(failed, F.coalesce(*sources)),
-            "tasks": tasks,
-            "reason": _reject_reason(),
-        }
-    ).drop("record", "state")
+    answer = F.col("answer")
+    listed = F.posexplode(F.coalesce(answer["runs"], F.array(answer.dropFields("runs")))).alias("position", "record")
+    return _read(with_json(feed, "payload", JOB_PAYLOAD, "answer").select(*_LANDING, listed), _job_layout(rules))
 
 
 READERS = {FLOW: read_flow_runs, JOB: read_job_runs}
@@ -116,8 +67,8 @@ READERS = {FLOW: read_flow_runs, JOB: read_job_runs}
 
 def split_rejects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The observations, and the unusable records with their reasons."""
-    usable = F.col("job_id").isNotNull() & F.col("run_id").isNotNull()
-    return records.where(usable).drop("reason"), records.where(~usable).select(*columns_of("quarantine"))
+    usable = "job_id IS NOT NULL AND run_id IS NOT NULL"
+    return records.where(usable), records.where(f"NOT ({usable})").selectExpr(*columns_of("quarantine"))
 
 
 def resolve_job_state(holder: Column) -> Column:
@@ -126,42 +77,119 @@ def resolve_job_state(holder: Column) -> Column:
     return F.when(as_text(status["life_cycle_state"]) != "", status).otherwise(F.coalesce(holder["state"], status))
 
 
-def _state_messages(state: Column) -> dict[str, Column]:
-    return {
-        "state": non_empty(as_text(state["state_message"])),
-        "termination": non_empty(as_text(state["termination_details"]["message"])),
-    }
-
-
-def _task_outcome(task: Column) -> Column:
-    state = resolve_job_state(task)
-    return F.struct(
-        or_else(as_text(task["task_key"]), "unknown_task").alias("task_key"),
-        F.upper(or_else(as_text(state["result_state"]), "")).isin(*JOB_FAILED_RESULTS).alias("failed"),
-        F.coalesce(*_state_messages(state).values()).alias("message"),
+def task_outcomes(tasks: Column) -> Column:
+    """A job record's JSON list of tasks as an array of ``task_key``, ``failed`` and ``message``."""
+
+    def outcome(task: Column) -> Column:
+        result = F.upper(or_else(as_text(task["state"]["result_state"]), ""))
+        return F.struct(
+            or_else(as_text(task["task_key"]), "unknown_task").alias("task_key"),
+            result.isin(*JOB_FAILED_RESULTS).alias("failed"),
+            F.coalesce(*_state_messages(task["state"]).values()).alias("message"),
+        )
+
+    def resolved(task: Column) -> Column:
+        return F.struct(task["task_key"].alias("task_key"), resolve_job_state(task).alias("state"))
+
+    return F.transform(F.transform(F.array_compact(tasks.try_cast(_TASKS)), resolved), outcome)
+
+
+class _Layout(NamedTuple):
+    """How a platform's record becomes columns.
+
+    Taking a value out of JSON costs far more than anything done with it afterwards, so each is taken
+    out once: first the ``identity``, which jobs filter on, then the other ``values`` of the rows
+    that are left. ``columns`` derives the result from both.
+    """
+
+    identity: dict[str, Column]
+    values: dict[str, Column]
+    columns: dict[str, Column]
+
+
+def _read(records: DataFrame, layout: _Layout) -> DataFrame:
+    identified = computed_once(records.withColumns(layout.identity), "record", *layout.identity)
+    derived = identified.withColumns(layout.values).withColumns(layout.columns)
+    return derived.selectExpr(*RECORD_COLUMNS)
+
+
+@cache
+def _flow_layout(rules: Rules) -> _Layout:
+    record, no_text = F.col("record"), F.lit(None).cast("string")
+    status = flow_status(F.col("reported"))
+    times = {"start_time": "run_start", "end_time": "run_end", "updated_at": "last_updated"}
+    return _Layout(
+        identity={
+            "job_id": as_text(record["pipeline_name"]),
+            "run_id": as_text(record["run_id"]),
+            "reported": as_text(record["status"]),
+        },
+        values={
+            "status": status,
+            "message": F.when(status == FAILURE, or_else(as_text(record["message"]), rules.no_message)),
+            "job_parameters": record["parameters"],
+            **{name: from_iso_text(as_text(record[field])) for name, field in times.items()},
+        },
+        columns={
+            **_common_columns(FLOW),
+            "error_code": F.when(F.col("status") == FAILURE, ""),
+            "error_message": non_empty("message"),
+            "tasks": F.lit(None).cast("variant"),
+            **dict.fromkeys(["run_name", "run_url", "message_source"], no_text),
+        },
     )
 
 
-def _job_messages(state: Column, tasks: Column, rules: Rules) -> dict[str, Column]:
-    """The places where a failed job's message may be, best first."""
-    explained = F.filter(tasks, lambda task: task["failed"] & task["message"].isNotNull())
+@cache
+def _job_layout(rules: Rules) -> _Layout:
+    record = F.col("record")
+    state, status = resolve_job_state(record), job_status(F.col("life_cycle"), F.col("result"))
+    explained = F.filter(task_outcomes(record["tasks"]), lambda task: task["failed"] & task["message"].isNotNull())
     quoted = F.transform(
         F.slice(explained, 1, rules.quoted_task_errors),
         lambda task: F.concat(task["task_key"], F.lit(": "), task["message"]),
     )
-    return _state_messages(state) | {
-        "tasks": non_empty(F.array_join(quoted, "; ")),
-        "none": F.lit(rules.no_message),
-    }
+    # The places where a failed job's message may be, best first.
+    messages = _state_messages(state) | {"tasks": F.array_join(quoted, "; "), "none": F.lit(rules.no_message)}
+    code = or_else(as_text(state["termination_details"]["code"]), "")
+    error = F.struct(code.alias("code"), *(message.alias(source) for source, message in messages.items()))
+    return _Layout(
+        identity={
+            "job_id": as_id(record["job_id"]),
+            "run_id": as_id(record["run_id"]),
+            "life_cycle": as_text(state["life_cycle_state"]),
+            "result": as_text(state["result_state"]),
+        },
+        values={
+            "status": status,
+            "start_millis": as_integer(record["start_time"]),
+            "end_millis": as_integer(record["end_time"]),
+            "run_name": as_text(record["run_name"]),
+            "run_url": as_text(record["run_page_url"]),
+            "job_parameters": record["job_parameters"],
+            "tasks": record["tasks"],
+            "error": F.when(status == FAILURE, error),
+        },
+        columns={
+            **_common_columns(JOB),
+            "start_time": from_epoch_millis(F.col("start_millis")),
+            "end_time": from_epoch_millis(F.col("end_millis")),
+            "updated_at": F.lit(None).cast("timestamp"),
+            "error_code": F.col("error.code"),
+            "error_message": F.coalesce(*(non_empty(f"error.{source}") for source in messages)),
+            "message_source": F.coalesce(*(F.when(F.col(f"error.{source}") != "", source) for source in messages)),
+        },
+    )
 
 
-def _parameter_text(if_none: str) -> Column:
-    return F.when(F.size("parameters") > 0, F.to_json("parameters")).otherwise(if_none)
+def _common_columns(platform: str) -> dict[str, Column]:
+    job_id, run_id = non_empty("job_id"), non_empty("run_id")
+    reason = F.when(F.isnull("record"), "bad_json").when(job_id.isNull(), "no_job_id").when(run_id.isNull(), "no_run_id")
+    return {"platform": F.lit(platform), "job_id": job_id, "run_id": run_id, "reason": reason}
 
 
-def _reject_reason() -> Column:
-    return (
-        F.when(F.col("record").isNull(), "bad_json")
-        .when(F.col("job_id").isNull(), "no_job_id")
-        .when(F.col("run_id").isNull(), "no_run_id")
-    )
+def _state_messages(state: Column) -> dict[str, Column]:
+    return {
+        "state": non_empty(as_text(state["state_message"])),
+        "termination": non_empty(as_text(state["termination_details"]["message"])),
+    }

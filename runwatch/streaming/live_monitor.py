@@ -30,7 +30,8 @@ def stream_live_monitor(
     in between. Each payload is parsed once, when it lands. A row that lands after its tick has run
     counts from the next tick, as it would for a monitor that polls.
     """
-    records = snapshots.records_per_tick(Views(store, rules=rules).record_stream(pace.source_options), first, rules)
+    landed = snapshots.mask_runs(Views(store, rules=rules).record_stream(pace.source_options), rules)
+    records = snapshots.records_per_tick(landed, first, rules)
 
     def advance(batch: DataFrame, _: StateStore) -> list[Change]:
         arrived, rejects = split_rejects(batch)

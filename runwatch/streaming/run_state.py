@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.operators import run_state
 from runwatch.operators.registry import with_run_url
+from runwatch.operators.snapshots import mask_runs
 from runwatch.plans.ingest import quarantine
 from runwatch.plans.views import Views
 from runwatch.schemas import columns_of
@@ -24,8 +25,7 @@ def stream_run_state(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rul
     """
     usable = F.isnull("reason")
     milestones = (
-        Views(store, rules=rules)
-        .record_stream(pace.source_options)
+        mask_runs(Views(store, rules=rules).record_stream(pace.source_options), rules)
         .groupBy(
             F.when(usable, F.col("run_id")).alias("run_id"),
             F.when(~usable, F.struct(*columns_of("quarantine"))).alias("reject"),
