@@ -38,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("runwatch").setLevel(logging.INFO)
-    args.run(StateStore(build_session(), args.store, args.tables), args)
+    store = StateStore(build_session(), args.store, args.tables)
+    store.retrying(lambda: args.run(store, args))
 
 
 def build_parser() -> ArgumentParser:
@@ -67,6 +68,7 @@ def build_parser() -> ArgumentParser:
     command("archive", _archive, clock=True)
     command("compact-history", _compact_history)
     command("scrub", _scrub)
+    command("folders", _folders)
     command("dashboard", _dashboard, clock=True).add_argument("--output", required=True, help="where to publish")
 
     stream, live, repairs = command("stream", _stream), command("live", _live), command("repair", _repair, clock=True)
@@ -76,8 +78,8 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--every", help='how often to look for files, such as "30 seconds"; default: once')
 
     query, show = command("query", _query, clock=True), command("show", _show)
-    query.add_argument("name", choices=QUERIES, metavar="name")
-    show.add_argument("table", choices=TABLES, metavar="table")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    show.add_argument("table", choices=TABLES, metavar="table", help="one of: %(choices)s")
     for sub in (query, show):
         sub.add_argument("--output", help="write all rows to this new folder instead of printing some")
         sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -136,6 +138,11 @@ def _scrub(store: StateStore, args: Namespace) -> None:
         maintenance.scrub_secrets(store, table, args.rules)
 
 
+def _folders(store: StateStore, args: Namespace) -> None:
+    """List the folders that the store still needs, for a retention job to spare."""
+    print("\n".join(sorted(store.folders_in_use())))
+
+
 def _dashboard(store: StateStore, args: Namespace) -> None:
     """Publish the dashboard's data sets."""
     maintenance.dashboard_summary(maintenance.refresh_dashboard(store, args.output, args.now, args.rules)).show()

@@ -49,7 +49,7 @@ def risk_examples(history: DataFrame) -> DataFrame:
     )
     # Dating an outcome no earlier than any start of its run keeps it out of that run's own features.
     outcomes = starts.groupBy(*run).agg(F.max("known_at").alias("at"), F.max("outcome").alias("outcome")).dropna()
-    return with_features(starts.drop("end_time", "outcome"), outcomes.drop("run_id"))
+    return with_features(starts.drop("end_time", "outcome"), materialize(outcomes.drop("run_id")))
 
 
 def with_features(starts: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def with_features(starts: DataFrame, outcomes: DataFrame) -> DataFrame:
     job_past = {
         "job_runs": (F.sum, ended.cast("int")),
         "job_failures": (F.sum, F.col("outcome")),
-        "last": (F.max, F.when(ended, F.struct("at", "outcome"))),
+        "last_end": (F.max, F.when(ended, F.col("at"))),
+        "last_failure": (F.max, F.when(F.col("outcome") == 1, F.col("at"))),
     }
     timeline = union_all([starts.withColumn("at", F.col("start_time")), outcomes])
     with_past = totals_before(timeline, JOB_KEY, F.unix_micros("at"), job_past, ties=[ended]).where(~ended)
@@ -71,7 +72,7 @@ def with_features(starts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return lookup(with_past.withColumn("period", period), recent, ["instance", "period"], "left").select(
         *starts.columns,
         _log_odds("job_failures", "job_runs").alias("job_odds"),
-        F.coalesce("last.outcome", F.lit(0.0)).alias("last_failed"),
+        F.when(F.col("last_failure") == F.col("last_end"), 1.0).otherwise(0.0).alias("last_failed"),
         _log_odds("instance_failures", "instance_runs").alias("instance_odds"),
     )
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from runwatch.functions.text import or_else
 from runwatch.functions.times import HOUR, MINUTE, shifted
 from runwatch.operators.keyed import union_all
-from runwatch.schemas import PLATFORM_JOB_KEY
 from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
 
 # Slots and snapshots carry their tick, so the ticks of a whole catch-up are matched in one pass.
-_POLLED_JOB = ["seen_at", *PLATFORM_JOB_KEY]
+_POLLED_JOB = ["job_id", "instance", "platform", "seen_at"]
 _MATCH = [*_POLLED_JOB, "schedule", "position", "anchor", "run.run_id", "run.status", "run.start_time"]
 _RUN = ["platform", "run_id", "instance"]
 

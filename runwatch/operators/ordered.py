@@ -34,14 +34,15 @@ def totals_before(
 ) -> DataFrame:
     """Add aggregates over each row's predecessors within its key; they are null if it has none.
 
-    Rows are ordered by the non-null integer ``position``, then by ``ties``. ``totals`` maps each new
-    column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate.
+    Rows are ordered by the number ``position``, then by ``ties``; those without a key or a position
+    are left out. ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and a value.
 
     The other arguments affect only speed. ``span`` is the range of positions in a chunk of a barely
     busy key, or ``None`` for input that is known to be small. ``sized_by`` has about as many rows per
     key as ``rows``, for when that is cheaper to count.
     """
-    scanned = rows.withColumns({"_position": position, **{name: value for name, (_, value) in totals.items()}})
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    scanned = keyed.withColumns({"_position": position, **{name: value for name, (_, value) in totals.items()}})
     partition = list(keys)
 
     def preceding(window: WindowSpec) -> dict[str, Column]:

@@ -30,7 +30,7 @@ def observed_by(observations: DataFrame, now: datetime) -> DataFrame:
 def feed_snapshot(observations: DataFrame, now: datetime, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
     """Each run's last observation at or before ``now``. Only the named columns are parsed and shuffled."""
     known = observed_by(observations, now).select("run_id", "job_id", "instance", *columns, *OBSERVATION_ORDER)
-    return last_per_key(known, ["platform", "run_id"], OBSERVATION_ORDER).withColumn("seen_at", instant(now))
+    return last_per_key(known, ["run_id", "platform"], OBSERVATION_ORDER).withColumn("seen_at", instant(now))
 
 
 def latest_runs(snapshot: DataFrame, count: int) -> DataFrame:
@@ -62,12 +62,12 @@ def records_per_tick(records: DataFrame, first: datetime, rules: Rules = DEFAULT
         _first_tick_to_see(first, rules).alias("visible_from"),
         F.when(F.col("reason").isNotNull(), F.concat_ws("/", *RECORD_KEY)).alias("reject"),
     )
-    return last_per_key(known, ["platform", "run_id", "visible_from", "reject"], OBSERVATION_ORDER)
+    return last_per_key(known, ["run_id", "platform", "visible_from", "reject"], OBSERVATION_ORDER)
 
 
 def run_versions(records: DataFrame) -> DataFrame:
     """Add ``visible_until`` to the output of `records_per_tick`, which has one row per run and tick at most."""
-    by_tick = Window.partitionBy("platform", "run_id", "reject").orderBy("visible_from")
+    by_tick = Window.partitionBy("run_id", "platform", "reject").orderBy("visible_from")
     return records.withColumn("visible_until", F.lead("visible_from").over(by_tick))
 
 

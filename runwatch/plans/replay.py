@@ -112,13 +112,11 @@ class Replay:
             .where("stored IS NOT NULL OR polled IS NOT NULL")
             .selectExpr("run_id", "stored", "coalesce(schedule, '') schedule", "polled.*")
         )
-        step = materialize(
-            run_state.merged_runs(
-                run_state.run_updates(updates),
-                "IF(stored IS NULL, tracked_on, stored.tracked_on) tracked_on",
-                f"IF(status = '{FAILURE}', struct(platform, seen_at, schedule, struct(stored.status) stored), NULL) poll",
-            )
+        extras = (
+            "IF(stored IS NULL, tracked_on, stored.tracked_on) tracked_on",
+            f"IF(status = '{FAILURE}', struct(platform, seen_at, schedule, struct(stored.status) stored), NULL) poll",
         )
+        step = materialize(run_state.merged_runs(run_state.run_updates(updates), *extras))
         self.runs = step.drop("poll")
         self.polls.append(step.select("run_id", "poll"))
 
@@ -138,7 +136,8 @@ class Replay:
         its last repair, or by its very first if it was neither logged before nor ever repaired.
         """
         polls = union_all(self.polls).where("poll IS NOT NULL").select("run_id", "poll.*")
-        failures = materialize(snapshots.snapshot_at(polls.join(self.reports, ["platform", "run_id"]), F.col("seen_at")))
+        reported = polls.join(self.reports, ["platform", "run_id"])
+        failures = materialize(snapshots.snapshot_at(reported, F.col("seen_at")))
         repaired = materialize(union_all(self.repairs).groupBy("run_id").agg(F.max("repaired_at").alias("repaired_at")))
         uncleared = failures.join(repaired, "run_id", "left").where("repaired_at IS NULL OR seen_at > repaired_at")
         first = first_per_key(uncleared, ["run_id"], ["seen_at", "platform"])

@@ -16,6 +16,16 @@ from runwatch.sources.scratch import scratch_path
 from runwatch.sources.store import StateStore
 
 
+def recent_history(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The archived runs that the reports still show."""
+    return reports.recent_history(views_of(spark, data_dir).history, now)
+
+
+def started_jobs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The ids of the flows and jobs that count as started today."""
+    return reports.started_jobs(views_of(spark, data_dir).runs, now)
+
+
 def job_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Both registries in one shape, each row flagged if its job has not started today."""
     return views_of(spark, data_dir).job_report(now)

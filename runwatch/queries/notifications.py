@@ -28,6 +28,13 @@ def incident_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.select(*_RUN, "local_day", "decision", "logged_incident", "opened_by", "incident")
 
 
+def incident_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident log after opening the incidents for the feed's unstored flow failures."""
+    store = trial_store(spark, data_dir)
+    notify.raise_flow_incidents(store)
+    return store.read("incident_log")
+
+
 def incident_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket put in the outbox for each new incident."""
     tickets = notifications.incident_tickets(notify.raise_flow_incidents(trial_store(spark, data_dir)))
@@ -49,6 +56,13 @@ def job_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select("run_id", "job_id", "instance", *fields, "payload")
 
 
+def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert log after alerting the feed's failed job runs."""
+    store = trial_store(spark, data_dir)
+    notify.alert_job_failures(store)
+    return store.read("alert_log")
+
+
 def notification_outbox(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The outbox after storing the tickets and alerts of one cycle of both monitors."""
     store = trial_store(spark, data_dir)

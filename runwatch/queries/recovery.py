@@ -18,6 +18,12 @@ def open_failures(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return views_of(spark, data_dir).open_failures(now)
 
 
+def rerun_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The unrecorded successful runs of both platforms that could fix at least one of today's failures."""
+    reruns = views_of(spark, data_dir).recovery_timeline(now).where("is_rerun")
+    return reruns.select("platform", "instance", "job_id", "run_id", "start_time", "end_time")
+
+
 def flow_recovery_matches(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each of today's flow failures with the earliest successful re-run that no other failure has taken."""
     return _matches(views_of(spark, data_dir, FLOW), now)

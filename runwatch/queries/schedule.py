@@ -15,6 +15,12 @@ _WORK = ["data_product", "status", "run_id", "schedule"]
 _MATCH = ["instance", "job_id", "schedule", "anchor", "run_id", "status", "start_time"]
 
 
+def unified_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registration of both platforms under common column names."""
+    settings = ["data_product", "schedule", "job_type", "is_tracking", "estimated_duration", "incident_creation"]
+    return views_of(spark, data_dir).registry.select(*_JOB, *settings)
+
+
 def tracked_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registrations of both platforms that the monitors act on."""
     return registry.tracked_jobs(views_of(spark, data_dir).registry).select(*_JOB, "data_product", "schedule")
@@ -26,11 +32,22 @@ def schedule_slots(spark: SparkSession, data_dir: str, now: datetime = AFTER_MID
     return slots.withColumnRenamed("schedule", "slot").select(*_JOB, "position", "slot", "anchor", "is_due")
 
 
+def due_slots(spark: SparkSession, data_dir: str, now: datetime = AFTER_MIDNIGHT) -> DataFrame:
+    """The slots whose window holds ``now``, whether or not a run has been recorded for them."""
+    return schedule.due_slots(views_of(spark, data_dir).registry, now).select(*_JOB, "schedule", "anchor")
+
+
 def unlogged_slots(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The distinct due slots of both platforms that have no run recorded today."""
     return views_of(spark, data_dir).waiting_slots(now).select(*_JOB, "schedule", "position", "anchor")
 
 
+def current_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The stored runs of the present shift: recorded today, or carried over from yesterday evening."""
+    views = views_of(spark, data_dir)
+    return schedule.current_runs(views.runs, now, views.rules.worklist_carry_from)
+
+
 def active_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The open runs of tracked flows and jobs that the monitors still follow."""
     return views_of(spark, data_dir).active_runs(now).select(*_JOB, "run_id", "status", "start_time")

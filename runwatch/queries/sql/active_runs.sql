@@ -1,5 +1,4 @@
--- uses: live_runs, tracked_jobs
+-- uses: current_runs, tracked_jobs
 SELECT DISTINCT platform, job_id, instance, run_id, status, start_time
-FROM live_runs JOIN tracked_jobs USING (job_id, instance)
-WHERE (upper(status) IN ('RUNNING', 'QUEUED') OR (upper(status) = 'INPROGRESS' AND platform = 'flow'))
-  AND (as_of_date = DATE '2025-03-18' OR (as_of_date = DATE '2025-03-17' AND hour(start_time) >= 18))
+FROM current_runs JOIN tracked_jobs USING (job_id, instance)
+WHERE upper(status) IN ('RUNNING', 'QUEUED') OR (upper(status) = 'INPROGRESS' AND platform = 'flow')

@@ -1,12 +1,7 @@
--- uses: registrations, live_runs
-WITH started AS (
-    SELECT job_id FROM live_runs
-    WHERE as_of_date = DATE '2025-03-18'
-       OR (as_of_date = DATE '2025-03-17' AND CAST(start_time AS TIME) >= TIME '18:30:00')
-)
+-- uses: registrations, started_jobs
 SELECT trim(listed.job_id, ' ') AS job_id, job_type AS platform, instance, job_url,
        CASE WHEN listed.platform = 'flow' THEN listed.job_id ELSE job_name END AS job_name,
        data_product, is_tracking, schedule,
-       CASE WHEN trim(listed.job_id, ' ') IN (SELECT job_id FROM started) THEN 'N' ELSE 'Y' END AS not_started_flag,
+       CASE WHEN trim(listed.job_id, ' ') IN (FROM started_jobs) THEN 'N' ELSE 'Y' END AS not_started_flag,
        estimated_duration
 FROM registrations AS listed

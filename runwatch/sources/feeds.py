@@ -184,7 +184,9 @@ def _job_layout(rules: Rules) -> _Layout:
 
 def _common_columns(platform: str) -> dict[str, Column]:
     job_id, run_id = non_empty("job_id"), non_empty("run_id")
-    reason = F.when(F.isnull("record"), "bad_json").when(job_id.isNull(), "no_job_id").when(run_id.isNull(), "no_run_id")
+    reason = (
+        F.when(F.isnull("record"), "bad_json").when(job_id.isNull(), "no_job_id").when(run_id.isNull(), "no_run_id")
+    )
     return {"platform": F.lit(platform), "job_id": job_id, "run_id": run_id, "reason": reason}
 
 

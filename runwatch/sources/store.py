@@ -9,7 +9,7 @@ leaves only folders that no manifest names, and running it again starts from the
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from typing import Any, Literal, NamedTuple
@@ -25,7 +25,7 @@ from runwatch.sources.tables import Tables, empty_table
 
 
 class CommitConflict(RuntimeError):
-    """Another job committed after this one read the tables. Run this one again."""
+    """Another job changed a table after this one had read it. Run this one again."""
 
 
 class Change(NamedTuple):
@@ -76,6 +76,7 @@ class StateStore(Tables):
         self.root = files.qualified(spark, root)
         self.max_folders = max_folders
         self._origin = {"tables": {}, "progress": {}}
+        self._used: set[str] = set()
         self.refresh()
         if folder is None:
             self.folder = self._manifest.get("folder", self.folder)
@@ -103,6 +104,16 @@ class StateStore(Tables):
         """The mark that a job stored with its last commit, such as a tick or a batch number."""
         return self._manifest["progress"].get(job)
 
+    def retrying(self, job: Callable[[], Any], attempts: int = 5) -> Any:
+        """Run a job on the latest tables, and again from the start if another job's commit got in its way."""
+        for attempts_left in reversed(range(attempts)):
+            self.refresh()
+            try:
+                return job()
+            except CommitConflict:
+                if not attempts_left:
+                    raise
+
     def read(self, name: str) -> DataFrame:
         return self._assemble(name, self._folders(name))
 
@@ -125,19 +136,35 @@ class StateStore(Tables):
                 pool.submit(inheritable_thread_target(self.spark)(self._write), change, folder)
                 for change in changes
             ]
-        manifest = {
-            "label": label,
-            "folder": self.folder,
-            "tables": self._manifest["tables"] | {name: done.result() for name, done in zip(names, writes)},
-            "progress": self._manifest["progress"] | dict(progress or {}),
-        }
-        try:
-            files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
-        except FileExistsError as error:
-            raise CommitConflict(f"{self.root} is past version {self.version}.") from error
-        self.version, self._manifest = self.version + 1, manifest
+        self._publish(label, {name: done.result() for name, done in zip(names, writes)}, dict(progress or {}))
         return {change.table: self._read_back(change, folder) for change in changes}
 
+    def folders_in_use(self) -> set[str]:
+        """The folders of the current tables and of those that streams began with. All others may be expired."""
+        baselines = {mark["baseline"] for mark in self._manifest["progress"].values() if isinstance(mark, dict)}
+        tables = (self.as_of(version)._manifest["tables"] for version in {self.version, *baselines})
+        return {path for each in tables for folders in each.values() for path in folders["rows"] + folders["patches"]}
+
+    def _publish(self, label: str, tables: dict, progress: dict) -> None:
+        """Take the next version. Commits made meanwhile are passed if they changed no table that this job used."""
+        while True:
+            seen = self._manifest["tables"]
+            manifest = {
+                "label": label,
+                "folder": self.folder,
+                "tables": seen | tables,
+                "progress": self._manifest["progress"] | progress,
+            }
+            try:
+                files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
+            except FileExistsError as error:
+                self.refresh()
+                if stale := sorted(name for name in self._used if self._manifest["tables"].get(name) != seen.get(name)):
+                    raise CommitConflict(f"Another job has changed {stale} in {self.root}.") from error
+            else:
+                self.version, self._manifest = self.version + 1, manifest
+                return
+
     def _open(self, version: int) -> None:
         self.version, self._manifest = version, self._origin
         if version:
@@ -148,6 +175,7 @@ class StateStore(Tables):
 
     def _folders(self, name: str) -> dict[str, list[str]]:
         """The folders that hold a table's plain rows, and those that hold later changes by key."""
+        self._used.add(name)
         if name in self._manifest["tables"]:
             return self._manifest["tables"][name]
         initial = self.location(name)

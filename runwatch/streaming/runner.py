@@ -56,11 +56,13 @@ def start(name: str, updates: DataFrame, store: StateStore, handle: BatchHandler
         with scratch_scope(store.spark):
             # Spark saves its own state only when the batch is computed, so this precedes the skip.
             rows = materialize(batch, store.spark)
-            store.refresh()
-            mark = store.progress(name) or {"batch": -1, "baseline": store.version}
-            if batch_id > mark["batch"]:
-                changes = handle(rows, store.as_of(mark["baseline"]))
-                store.commit(f"{name}-{batch_id}", changes, {name: mark | {"batch": batch_id}})
+            store.retrying(lambda: commit_once(rows, batch_id))
+
+    def commit_once(rows: DataFrame, batch_id: int) -> None:
+        mark = store.progress(name) or {"batch": -1, "baseline": store.version}
+        if batch_id > mark["batch"]:
+            changes = handle(rows, store.as_of(mark["baseline"]))
+            store.commit(f"{name}-{batch_id}", changes, {name: mark | {"batch": batch_id}})
 
     return (
         updates.writeStream.outputMode("update")

@@ -72,8 +72,9 @@ def stream_failure_bursts(
 
     def regroup(batch: DataFrame, _: StateStore) -> list[Change]:
         arrived = live_signals.failure_periods(batch, rules).withColumn("touched", F.lit(True))
+        known = store.read("failure_periods").join(batch.select(*INSTANCE_KEY).distinct(), INSTANCE_KEY, "left_semi")
         periods = (
-            union_all([store.read("failure_periods"), arrived])
+            union_all([known, arrived])
             .groupBy(*INSTANCE_KEY, "period")
             .agg(
                 F.min("first_seen").alias("first_seen"),
@@ -83,7 +84,8 @@ def stream_failure_bursts(
         )
         labeled = live_signals.label_bursts(periods, rules)
         stale = materialize(labeled.join(labeled.where("touched"), [*INSTANCE_KEY, "burst"], "left_semi"))
-        sightings = store.read("failure_sightings").unionByName(batch)
+        since = stale.select(F.min("first_seen")).scalar()
+        sightings = store.read("failure_sightings").where(F.col("observed_at") >= since).unionByName(batch)
         return [
             append("failure_sightings", batch),
             upsert("failure_periods", stale.where("touched")),

@@ -95,7 +95,8 @@ def flow_answer(run_id: str, status: str | None, seen: datetime, start=None, end
     times = {"run_start": start, "run_end": end, "last_updated": fields.pop("updated", seen)}
     instance = fields.pop("instance", "fac")
     payload = {"run_id": run_id, "pipeline_name": "load", "status": status}
-    return answer(payload | {name: value and value.isoformat() for name, value in times.items()} | fields, seen, instance)
+    written = {name: value and value.isoformat() for name, value in times.items()}
+    return answer(payload | written | fields, seen, instance)
 
 
 def job_record(run_id, result: str | None, start=None, end=None, **fields) -> dict:

@@ -152,7 +152,8 @@ class ByHand:
             channels.append("job_alert")
         if seen["platform"] == "flow" and _status(before) != "FAILURE" and _job(seen) in self.incidents_on:
             channels.append("flow_alert")
-            days = {_local_day(row["created_at"]) for row in self.incidents if row["created_at"] and _job(row) == _job(seen)}
+            opened = (row["created_at"] for row in self.incidents if _job(row) == _job(seen))
+            days = {_local_day(moment) for moment in opened if moment}
             if self.incidents_on[_job(seen)] and _local_day(now) not in days:
                 self.incidents.append(seen)
                 channels.append("incident")

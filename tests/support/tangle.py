@@ -16,10 +16,11 @@ from tests.support.builders import TODAY, answer, at, epoch_millis
 JOB_IDS = ("1", "2", "3", "4", "5", " 1")
 INSTANCES = ("north", "south")
 PRODUCTS = ("Billing", "Fleet", "Unlisted", "", None)
-SLOTS = ("21:30", "21:45", "21:50", "22:00", "22:0:0", "19:00", "18:59:59", "23:40", "23:55", "0:0", "00:05", "25:00", "")
+SLOTS = "21:30,21:45,21:50,22:00,22:0:0,19:00,18:59:59,23:40,23:55,0:0,00:05,25:00,".split(",")
 STORED_STATUSES = ("SUCCESS", "Success", "FAILURE", "FAILURE", "failure", "FAILED", "RUNNING", "InProgress", "QUEUED")
 FLOW_STATUSES = ("Succeeded", "Succeeded", "SUCCEEDED", "Failed", "failed", "InProgress", "In progress", "Queued", None)
-MESSAGES = ("Disk 7 is full", "disk  12 is FULL\n  in write", "It's \"gone\"\r\nfor good", "größe 🚫", "", None, "x" * 4100)
+LONG_TEXT = "x" * 4100
+MESSAGES = ("Disk 7 is full", "disk  12 is FULL\n  in write", "It's \"gone\"\r\nnow", "größe 🚫", "", None, LONG_TEXT)
 BROKEN_PAYLOADS = (None, "", "<html>", "[1]", "null", '{"run_id": "1", "job', '{"error": {}}', '{"job_id": 1}')
 
 
@@ -42,7 +43,7 @@ class Tangle:
                 {"data_product": "Fleet", "owner": "Fleet crew", "assignee_id": "u1", "config_item": "fleet"},
                 {"data_product": "Default", "owner": "Night crew", "assignee_id": None, "config_item": "misc"},
             ],
-            "status_dim": self._many(5, lambda: {"status": self._or_null(*STORED_STATUSES), "status_desc": self._pick(*PRODUCTS)}),
+            "status_dim": self._many(5, self._status),
             "registration_requests": self._repeat([self._request(number) for number in range(60)]),
             "runs": [self._stored(run_id) for run_id in self.random.sample(self.run_ids, size // 3)],
             "run_history": self._many(size, lambda: self._stored(self._or_null(*self.run_ids), days_back=9)),
@@ -101,13 +102,17 @@ class Tangle:
             "incident_creation": self._or_null(1, 1, 1, 0, 2),
         }
 
+    def _status(self) -> dict:
+        return {"status": self._or_null(*STORED_STATUSES), "status_desc": self._pick(*PRODUCTS)}
+
     def _request(self, number: int) -> dict:
         kind = self._or_null("flow", "job", "product", "product", "Flow")
         fields = self._registration(kind) | {"owner": self._or_null("Someone")}
         given = {name: self._pick(7, "7") if self._rarely() else value for name, value in fields.items()}
         payload = json.dumps({name: value for name, value in given.items() if self.random.random() < 0.85})
         broken = self._pick(*BROKEN_PAYLOADS)
-        return {"request_id": number, "kind": kind, "requested_at": self._time(20), "payload": self._pick(*[payload] * 9, broken)}
+        request = {"request_id": number, "kind": kind, "requested_at": self._time(20)}
+        return request | {"payload": self._pick(*[payload] * 9, broken)}
 
     def _stored(self, run_id: str | None, days_back: int = 3) -> dict:
         instance, job_id = self._home(run_id)
@@ -133,7 +138,7 @@ class Tangle:
         return self._stored(self._pick(*self.run_ids)) | {"incident": self._or_null("T1", "T2", "T3")}
 
     def _parameters(self) -> dict:
-        pool = {"Db_Password": "hunter2", "auth": None, "token": "***MASKED***", "deep": {"secret": [1, True]}, "n": 0.25}
+        pool = {"Db_Password": "x", "auth": None, "token": "***MASKED***", "deep": {"secret": [1, True]}, "n": 0.25}
         chosen = dict(self.random.sample(sorted(pool.items()), self.random.randrange(3)))
         parent = self._pick(*self.run_ids[:24], "unknown")
         return chosen if self._rarely() else chosen | {"parent_run_id": parent}
@@ -164,7 +169,9 @@ class Tangle:
 
     def _job_record(self, run_id: str) -> dict:
         listed = [{self._pick("name", "key"): name, "value": value} for name, value in self._parameters().items()]
-        times = {name: self._or_null(epoch_millis(self._or_null(self._time(120)))) for name in ("start_time", "end_time")}
+        times = {
+            name: self._or_null(epoch_millis(self._or_null(self._time(120)))) for name in ("start_time", "end_time")
+        }
         tasks = [self._states() | {"task_key": self._or_null(*"abc")} for _ in range(self.random.randrange(9))]
         return self._states() | times | {
             "run_id": self._pick(run_id, int(run_id)),
@@ -183,5 +190,7 @@ class Tangle:
             "life_cycle_state": self._or_null(*["TERMINATED"] * 6, "terminated", "RUNNING", "PENDING", "INTERNAL_ERROR"),
             "result_state": self._or_null("SUCCESS", "SUCCESS", "Success", "FAILED", "TimedOut", "CANCELED"),
             "state_message": self._pick("", "", None, 5, *MESSAGES),
-            "termination_details": self._pick(None, "text", {"code": self._pick("FULL", 5), "message": self._pick(*MESSAGES)}),
+            "termination_details": self._pick(
+                None, "text", {"code": self._pick("FULL", 5), "message": self._pick(*MESSAGES)}
+            ),
         }

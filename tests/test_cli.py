@@ -12,12 +12,14 @@ from tests.support.builders import at, column_by, flow, flow_answer
 
 
 def test_from_registration_to_the_archive(spark, folder_with, tmp_path, capsys):
-    request = {"request_id": 1, "kind": "flow", "requested_at": at("08:00"), "payload": json.dumps(flow(schedule="9:00"))}
+    payload = json.dumps(flow(schedule="9:00"))
+    request = {"request_id": 1, "kind": "flow", "requested_at": at("08:00"), "payload": payload}
     feed = [
         flow_answer("r1", "Failed", at("09:29"), at("09:01"), at("09:28")),
         flow_answer("r2", "Succeeded", at("10:21"), at("10:00"), at("10:20")),
     ]
-    folder, root, rules = folder_with(registration_requests=[request], flow_feed=feed), tmp_path / "store", tmp_path / "rules"
+    folder = folder_with(registration_requests=[request], flow_feed=feed)
+    root, rules = tmp_path / "store", tmp_path / "rules.json"
     rules.write_text('{"default_owner": "Night crew"}')
 
     def run(*arguments) -> StateStore:

@@ -67,7 +67,11 @@ def test_active_jobs_estimate(spark, folder):
         window = [row for row in dated if 0 <= (day["as_of_date"] - row["as_of_date"]).days <= 7]
         failed = [row for row in window if (row["status"] or "").upper() in ("FAILURE", "FAILED")]
         assert day["row_count"] == len(window)
-        counted = {"distinct_runs": (window, "run_id"), "distinct_jobs": (window, "job_id"), "failing_jobs": (failed, "job_id")}
+        counted = {
+            "distinct_runs": (window, "run_id"),
+            "distinct_jobs": (window, "job_id"),
+            "failing_jobs": (failed, "job_id"),
+        }
         for name, (rows, column) in counted.items():
             exact = len({row[column] for row in rows} - {None})
             assert day[name] == pytest.approx(exact, rel=0.05, abs=2)

@@ -15,12 +15,12 @@ from runwatch.sources.tables import load_table
 from tests.support.builders import assert_same_rows, at, rows_of, stored
 
 # Deliberately awkward text, made up for the test.
-AWKWARD = [None, "", " ", '""', '"', "\\", '\\"', "a,b", "\r", "\n", "a\r\nb", "#", "007", "null", "\\N", "\0", "x" * 70_000]
-TEXTS = st.none() | st.text(st.sampled_from('ab ,"\'\\\r\n\t#\0é🚫﻿ '), max_size=8)
+AWKWARD = [None, "", " ", '""', '"', "\\", '\\"', "a,b", "\r", "\n", "a\r\nb", "#", "007", "null", "\\N", '"\0']
+TEXTS = st.none() | st.text(st.sampled_from('ab ,"\'\\\r\n\t#\0é🚫\ufeff\u2028'), max_size=8)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@example(texts=AWKWARD)
+@example(texts=[*AWKWARD, "x" * 70_000])
 @given(texts=st.lists(TEXTS, min_size=60, max_size=60))
 def test_any_text_survives_an_export(folder_with, store_on, tmp_path_factory, texts):
     times = {"start_time": at("10:00:00.123456"), "end_time": datetime(1970, 1, 1, tzinfo=UTC)}

@@ -85,7 +85,8 @@ def test_unusable_flow_records_get_the_first_reason_that_applies(spark, folder_w
 
 def test_every_record_of_a_page_is_either_observed_or_quarantined(folder_with, store_on):
     huge = 10**25
-    page = [job_record(1, None), None, {"job_id": 7.0, "run_id": 2}, {"job_id": "7", "run_id": True}, job_record(huge, None)]
+    unusable = [None, {"job_id": 7.0, "run_id": 2}, {"job_id": "7", "run_id": True}]
+    page = [job_record(1, None), *unusable, job_record(huge, None)]
     rows = [answer({"runs": page}), answer({"runs": []}), answer({"runs": "none"} | job_record("bare", None))]
     store = store_on(folder_with(job_feed=rows * 2))
     for _ in range(2):

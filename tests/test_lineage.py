@@ -15,11 +15,11 @@ def family(folder_with) -> str:
     parents |= {f"ring{number}": f"ring{(number + 1) % 9}" for number in range(9)}
     parents |= {f"tail{number}": f"tail{number - 1}" if number else "ring3" for number in range(20)}
     parents |= {"self": "self", "orphan": "nobody", "under a job": "after-self"}
-    failed = {"chain1", "chain3", "ring2"}
+    statuses = dict.fromkeys(["chain1", "chain3", "ring2"], "Failed")
     return folder_with(
         flow_registry=[flow()],
         flow_feed=[
-            flow_answer(run_id, "Failed" if run_id in failed else "Succeeded", at("10:00"), parameters={"parent_run_id": parent})
+            flow_answer(run_id, statuses.get(run_id, "Succeeded"), at("10:00"), parameters={"parent_run_id": parent})
             for run_id, parent in parents.items()
         ],
         job_feed=[

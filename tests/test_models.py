@@ -52,7 +52,8 @@ def test_forecast_learns_only_from_ended_runs_and_covers_unseen_jobs(spark, fold
         ran("new instance", "SUCCESS", 12, instance="new"),
         ran("no job", "SUCCESS", 12, job_id=None),
     ]
-    predicted = column_by(models.duration_forecast(spark, folder_with(run_history=history)), "run_id", "predicted_minutes")
+    forecast = models.duration_forecast(spark, folder_with(run_history=history))
+    predicted = column_by(forecast, "run_id", "predicted_minutes")
     assert predicted == pytest.approx(dict.fromkeys(["same job", "new job", "new instance"], 20))
 
 
@@ -60,12 +61,14 @@ def test_risk_ranks_failures_above_successes_and_can_be_reloaded(spark, ordinary
     path = str(tmp_path / "model")
     result = rows_of(models.failure_risk(spark, ordinary, model_path=path))
     others = sorted(row["risk"] for row in result if not row["failed"])
-    beaten = [(bisect_left(others, row["risk"]) + bisect_right(others, row["risk"])) / 2 for row in result if row["failed"]]
+    failures = (row["risk"] for row in result if row["failed"])
+    beaten = [(bisect_left(others, risk) + bisect_right(others, risk)) / 2 for risk in failures]
     assert len(beaten) > 500
     assert fmean(beaten) / len(others) > 0.7
 
     rescored = RiskModel.load(path).predict(risk_examples(Tables(spark, ordinary).read("run_history")))
-    assert_same_rows((row for row in rows_of(rescored.select(*result[0])) if row["start_time"] >= TRAINED_UNTIL), result)
+    later = (row for row in rows_of(rescored.select(*result[0])) if row["start_time"] >= TRAINED_UNTIL)
+    assert_same_rows(later, result)
 
 
 def test_risk_ignores_outcomes_that_were_unknown_at_the_start(spark, folder_with):

@@ -64,9 +64,11 @@ def test_assignment_equals_failures_choosing_one_by_one(spark, folder_with, requ
     for number in range(900):
         name, start = random.choice([names[0], random.choice(names), random.choice(names)]), moment()
         updated = moment() if random.random() < 0.3 else start
-        runs.append(stored(f"f{number}", "FAILURE", job_id=name, instance=random.choice(["fac", "ws"]), end_time=moment()))
+        instance = random.choice(["fac", "ws"])
+        runs.append(stored(f"f{number}", "FAILURE", job_id=name, instance=instance, end_time=moment()))
         if number % 2:
-            flow_feed.append(flow_answer(f"r{number}", "Succeeded", at("13:00"), start, updated=updated, pipeline_name=name))
+            fields = {"updated": updated, "pipeline_name": name}
+            flow_feed.append(flow_answer(f"r{number}", "Succeeded", at("13:00"), start, **fields))
             job_feed.append(job_answer(number, "SUCCESS", at("13:00"), start, job_id=name))
     folder = folder_with(
         flow_registry=map(flow, names), job_registry=map(job, names), runs=runs, flow_feed=flow_feed, job_feed=job_feed

@@ -12,7 +12,8 @@ from tests.support.builders import TODAY, YESTERDAY, assert_same_rows, at, colum
 
 
 def lasting(run_id: str, minutes: int, **fields) -> dict:
-    return stored(run_id, "SUCCESS", start_time=at("01:00"), end_time=at("01:00") + timedelta(minutes=minutes), **fields)
+    start = at("01:00")
+    return stored(run_id, "SUCCESS", start_time=start, end_time=start + timedelta(minutes=minutes), **fields)
 
 
 def test_each_tier_flags_from_one_minute_past_its_limit(spark, folder_with):
@@ -57,7 +58,8 @@ def test_a_logged_failure_without_a_real_end_has_a_duration_of_minus_one(spark,
 
 
 def test_a_job_has_started_if_it_ran_today_or_late_yesterday(spark, folder_with):
-    runs = [stored(clock, None, job_id=clock, as_of_date=YESTERDAY, start_time=at(clock)) for clock in ("18:29", "18:30")]
+    clocks = ("18:29", "18:30")
+    runs = [stored(clock, None, job_id=clock, as_of_date=YESTERDAY, start_time=at(clock)) for clock in clocks]
     report = dashboard.job_report(spark, folder_with(flow_registry=[flow("18:29"), flow(" 18:30 ")], runs=runs))
     assert column_by(report, "job_id", "not_started_flag") == {"18:29": "Y", "18:30": "N"}
 

@@ -56,7 +56,8 @@ def skewed(spark, configure) -> DataFrame:
     """Ten days of rows, a third of them with one key, in a session that keeps all its shuffle partitions."""
     configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
-    return spark.range(60_000).select(key.alias("key"), F.col("id").alias("run_id"), (F.col("id") * HOUR / 250).alias("at"))
+    moment = F.col("id") * HOUR / 250
+    return spark.range(60_000).select(key.alias("key"), F.col("id").alias("run_id"), moment.alias("at"))
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)

@@ -36,7 +36,8 @@ def test_a_window_includes_both_ends_and_crosses_midnight(spark, folder_with, no
 def test_a_slot_recorded_yesterday_is_due_again_after_midnight(spark, folder_with):
     folder = folder_with(flow_registry=[flow(schedule="22:00")], runs=[stored("r", "SUCCESS", schedule=" 22:00")])
     assert schedule.flow_worklist(spark, folder, at("23:59")).isEmpty()
-    assert column_by(schedule.flow_worklist(spark, folder, at("00:30", day=19)), "run_id", "status") == {"0": "NOT STARTED"}
+    after_midnight = schedule.flow_worklist(spark, folder, at("00:30", day=19))
+    assert column_by(after_midnight, "run_id", "status") == {"0": "NOT STARTED"}
 
 
 def test_open_runs_carry_over_from_yesterday_evening(spark, folder_with):
@@ -46,8 +47,13 @@ def test_open_runs_carry_over_from_yesterday_evening(spark, folder_with):
 
 
 def test_a_flow_slot_takes_the_most_recently_updated_run_that_started_in_time(spark, folder_with):
-    runs = {"early": ("08:59", "09:50"), "match": ("09:00", "09:40"), "older": ("09:10", "09:20"), "ahead": ("09:10", "10:01")}
-    feed = [flow_answer(name, "Queued", at("09:55"), at(start), updated=at(last)) for name, (start, last) in runs.items()]
+    runs = [
+        ("early", "08:59", "09:50"),
+        ("match", "09:00", "09:40"),
+        ("older", "09:10", "09:20"),
+        ("ahead", "09:10", "10:01"),
+    ]
+    feed = [flow_answer(name, "Queued", at("09:55"), at(start), updated=at(last)) for name, start, last in runs]
     folder = folder_with(flow_registry=[flow(schedule="09:00,09:05,09:30")], flow_feed=feed)
     matches = schedule.flow_slot_matches(spark, folder, at("10:00"))
     assert column_by(matches, "schedule", "run_id") == {"09:00": "match", "09:05": "older"}

@@ -31,7 +31,7 @@ def entries(store, run_id: str, code: str):
 def test_the_last_change_to_a_key_decides_and_earlier_versions_stay_readable(spark, store):
     store.commit("one", [delete("failure_log", entries(store, "a", "any"))])
     store.commit("two", [upsert("failure_log", entries(store, "b", "new"))])
-    store.commit("three", [upsert("failure_log", entries(store, "a", "back"), deleted=store.read("failure_log").dropna(subset="run_id"))])
+    store.commit("three", [upsert("failure_log", entries(store, "a", "back"), deleted=entries(store, "b", "any"))])
     assert codes(store.as_of(0)) == [("", "old"), ("a", "old"), ("a", "old"), ("b", "old")]
     assert codes(store.as_of(2)) == [("", "old"), ("b", "new")]
     assert codes(StateStore(spark, store.root)) == [("", "old"), ("a", "back"), ("a", "back")]
@@ -39,7 +39,8 @@ def test_the_last_change_to_a_key_decides_and_earlier_versions_stay_readable(spa
 
 def test_a_table_in_many_folders_is_rewritten_as_one(store):
     for number in range(6):
-        changes = [upsert("failure_log", entries(store, "b", str(number))), append("alert_log", store.as_of(0).read("alert_log"))]
+        alerts = store.as_of(0).read("alert_log")
+        changes = [upsert("failure_log", entries(store, "b", str(number))), append("alert_log", alerts)]
         store.commit("step", changes)
     assert codes(store) == [("", "old"), ("a", "old"), ("a", "old"), ("b", "5")]
     assert store.read("alert_log").count() == 7
@@ -57,11 +58,39 @@ def test_a_failed_write_commits_nothing(store):
 
 def test_a_job_that_read_stale_tables_cannot_commit(spark, store):
     rival = StateStore(spark, store.root, store.folder)
-    store.commit("first", [], {"job": 1})
-    with pytest.raises(CommitConflict):
-        rival.commit("second", [], {"job": 2})
-    rival.refresh()
-    assert rival.progress("job") == 1
+    stale = rival.read("failure_log").withColumn("workspace_id", F.col("instance"))
+    store.commit("first", [delete("failure_log", entries(store, "a", "any"))], {"job": 1})
+    with pytest.raises(CommitConflict, match="failure_log"):
+        rival.commit("second", [append("alert_log", stale)], {"job": 2})
+    assert StateStore(spark, store.root).progress("job") == 1
+
+
+def test_jobs_on_different_tables_pass_each_other(spark, store):
+    rival = StateStore(spark, store.root, store.folder)
+    store.commit("first", [delete("failure_log", entries(store, "a", "any"))], {"one": 1})
+    rival.commit("second", [append("alert_log", rival.read("alert_log"))], {"two": 2})
+    latest = StateStore(spark, store.root)
+    assert (latest.read("failure_log").count(), latest.read("alert_log").count()) == (2, 2)
+    assert (latest.progress("one"), latest.progress("two")) == (1, 2)
+
+
+def test_a_conflicting_job_runs_again_on_the_newer_tables(spark, store):
+    rival = StateStore(spark, store.root, store.folder)
+
+    def double() -> None:
+        rows = rival.read("alert_log")
+        if store.version == 0:
+            store.commit("meanwhile", [append("alert_log", store.read("alert_log"))])
+        rival.commit("double", [append("alert_log", rows)])
+
+    rival.retrying(double)
+    assert rival.read("alert_log").count() == 4
+
+
+def test_folders_stay_in_use_while_a_table_or_a_stream_needs_them(store):
+    for label, progress in (("dropped", {}), ("baseline", {}), ("current", {"stream": {"baseline": 2}})):
+        store.commit(label, [replace("alert_log", store.read("alert_log"))], progress)
+    assert {Path(folder).stem for folder in store.folders_in_use()} == {"baseline", "current"}
 
 
 def test_rows_must_fit_their_table(store):

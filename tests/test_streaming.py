@@ -147,9 +147,8 @@ def test_recoveries_end_up_as_one_recheck_at_the_end_of_the_day(after_rough_ride
 
 def test_a_repair_is_undone_when_its_rerun_turns_out_to_have_failed(step_by_step):
     failure = stored("f", "FAILURE", end_time=at("09:00"))
-    arrive = step_by_step(
-        partial(recoveries.stream_recoveries, day=TODAY), flow_registry=[flow()], runs=[failure], failure_log=[failure] * 2
-    )
+    start = partial(recoveries.stream_recoveries, day=TODAY)
+    arrive = step_by_step(start, flow_registry=[flow()], runs=[failure], failure_log=[failure] * 2)
     store = arrive(flow_answer("r", "Succeeded", at("10:30"), at("10:00")))
     assert (run_ids(rows_of(store.read("runs"))), store.read("failure_log").count()) == (["r"], 0)
     store = arrive(flow_answer("r", "Failed", at("10:35"), at("10:00")))
