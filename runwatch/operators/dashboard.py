@@ -129,4 +129,4 @@ def cycle_counts(worklist: DataFrame, failures: DataFrame, repairs: DataFrame) -
 
 def _with_counted_estimates(timed: DataFrame, registry: DataFrame, how: str) -> DataFrame:
     estimates = listed_jobs(registry).groupBy("job_id", "estimated_duration").agg(F.count("*").alias("registrations"))
-    return lookup(timed, estimates, ["job_id"], how)
+    return lookup(timed, estimates, ["job_id"], how, spread_by=["run_id", "start_time"])

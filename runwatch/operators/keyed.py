@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.sources.sizes import is_small
+
 SALTS = 8
 
 
@@ -31,17 +33,6 @@ def nulls_last(column: str) -> list[Column]:
     return [F.isnull(column).alias(f"no_{column}"), F.col(column)]
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Spark's size for a plan: measured for stored tables, and estimated generously after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(rows) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -55,7 +46,7 @@ def lookup(
     splits a busy key, and it puts a shuffle of its own under both sides, which adaptive execution
     needs before it can split what is still too large.
     """
-    if fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -19,9 +19,9 @@ def overdue_runs(observations: DataFrame, registry: DataFrame, rules: Rules = DE
     """Runs seen under way past their tiered limit: when that was first seen, and their greatest age."""
     estimates = registry.groupBy(*PLATFORM_JOB_KEY).agg(F.max("estimated_duration").alias("estimated_duration"))
     age = minutes_between("start_time", "observed_at").alias("age")
-    under_way = observations.where(F.col("status").isin(RUNNING, QUEUED))
+    under_way = observations.where(F.col("status").isin(RUNNING, QUEUED)).select("*", age)
     return (
-        lookup(under_way.select(*PLATFORM_JOB_KEY, "run_id", "observed_at", age), estimates, PLATFORM_JOB_KEY)
+        lookup(under_way, estimates, PLATFORM_JOB_KEY, spread_by=["poll_id"])
         .where(is_long_running(F.col("age"), F.col("estimated_duration"), rules))
         .groupBy(*PLATFORM_JOB_KEY, "run_id")
         .agg(

@@ -90,7 +90,7 @@ def flow_alerts(decisions: DataFrame) -> DataFrame:
 def tracked_job_failures(observations: DataFrame, registry: DataFrame) -> DataFrame:
     """Each run's first observation as a failure of a tracked job. Works on streams too."""
     failed = observations.where((F.col("platform") == JOB) & (F.col("status") == FAILURE))
-    return first_failures(lookup(failed, _job_products(registry), JOB_KEY, "left_semi"))
+    return first_failures(lookup(failed, _job_products(registry), JOB_KEY, "left_semi", spread_by=["poll_id"]))
 
 
 def job_alerts(

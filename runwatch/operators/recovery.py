@@ -20,16 +20,14 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILURE, SUCCESS, status_in
 from runwatch.functions.times import DAY, instant
-from runwatch.operators.keyed import lookup, size_in_bytes, union_all
+from runwatch.operators.keyed import lookup, union_all
 from runwatch.operators.ordered import totals_before
 from runwatch.operators.registry import of_tracked_jobs
 from runwatch.operators.snapshots import latest_runs
 from runwatch.schemas import PLATFORM_JOB_KEY, columns_of
 from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
 from runwatch.sources.scratch import materialize
-
-# A whole timeline below this size is too little work to be worth splitting.
-SMALL_TIMELINE_BYTES = 1024 * 1024
+from runwatch.sources.sizes import is_small
 
 # The columns in which a repair describes its re-run.
 _RERUN = {"run_id": "rerun_id", "start_time": "rerun_start", "end_time": "rerun_end", "run_url": "rerun_url"}
@@ -67,7 +65,7 @@ def useful_candidates(candidates: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def recovery_timeline(failures: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Failures and candidates as one list of events, told apart by ``is_rerun``."""
+    """Failures and candidates as one list of events, told apart by ``is_rerun``. Store it unless it is small."""
     events = [
         failures.select(*PLATFORM_JOB_KEY, "run_id", "cutoff", F.lit(False).alias("is_rerun")),
         candidates.select(*PLATFORM_JOB_KEY, *_RERUN, "cutoff", F.lit(True).alias("is_rerun")),
@@ -142,8 +140,9 @@ def _with_turns(timeline: DataFrame, span: int | None) -> DataFrame:
     """
 
     def scan(rows: DataFrame, position: Column, ties: list, **totals) -> DataFrame:
-        # A split scan reads its input twice.
-        return totals_before(materialize(rows) if span else rows, PLATFORM_JOB_KEY, position, totals, ties, span)
+        # A split scan reads its input more than once.
+        stored = materialize(rows) if span and rows is not timeline else rows
+        return totals_before(stored, PLATFORM_JOB_KEY, position, totals, ties, span)
 
     is_rerun, is_flow = F.col("is_rerun"), F.col("platform") == FLOW
     start = F.unix_micros(F.coalesce("start_time", "cutoff"))
@@ -157,7 +156,8 @@ def _with_turns(timeline: DataFrame, span: int | None) -> DataFrame:
 
 
 def _span_for(timeline: DataFrame) -> int | None:
-    return DAY if size_in_bytes(timeline) > SMALL_TIMELINE_BYTES else None
+    """A whole timeline that could be broadcast is too little work to be worth splitting."""
+    return None if is_small(timeline) else DAY
 
 
 def _or_zero(count: str) -> Column:

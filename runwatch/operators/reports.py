@@ -65,7 +65,8 @@ def timed_runs(runs: DataFrame, history: DataFrame, now: datetime, rules: Rules
 def attach_estimates(runs: DataFrame, registry: DataFrame, match_instance: bool = False) -> DataFrame:
     """Repeat each run for every registration of its job id, with that registration's estimate."""
     keys = JOB_KEY if match_instance else ["job_id"]
-    return lookup(runs, listed_jobs(registry).select(*keys, "estimated_duration"), keys, "left")
+    estimates = listed_jobs(registry).select(*keys, "estimated_duration")
+    return lookup(runs, estimates, keys, "left", spread_by=["run_id", "start_time"])
 
 
 def ran_too_long(rules: Rules = DEFAULT_RULES) -> Column:

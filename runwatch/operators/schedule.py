@@ -44,9 +44,9 @@ def anchor_slots(slots: DataFrame, now: datetime | Column, rules: Rules = DEFAUL
     return slots.withColumns({"seen_at": instant(now), "anchor": anchor, "is_due": is_due})
 
 
-def due_slots(registry: DataFrame, now: datetime | Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def due_slots(slots: DataFrame, now: datetime | Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The slots whose window holds ``now``, both ends included, also across midnight."""
-    return anchor_slots(schedule_slots(registry), now, rules).where("is_due").drop("is_due")
+    return anchor_slots(slots, now, rules).where("is_due").drop("is_due")
 
 
 def distinct_slots(slots: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def active_runs(registry: DataFrame, runs: DataFrame, now: datetime, rules: Rule
 def worklist(registry: DataFrame, runs: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What to poll, per registration: due slots without a run, and runs that are still open."""
     carried = [*PLATFORM_JOB_KEY, "subscription_id", "resource_group", "data_product"]
-    waiting = unlogged_slots(due_slots(registry, now, rules), runs).select(
+    waiting = unlogged_slots(due_slots(schedule_slots(registry), now, rules), runs).select(
         *carried, F.lit(NOT_STARTED).alias("status"), F.lit("0").alias("run_id"), "schedule"
     )
     under_way = (

@@ -4,7 +4,7 @@ A tick depends on the one before it only through the run table, so only that par
 
 1. Slots are matched, and re-runs are listed, for all ticks in one pass each.
 2. The stored runs that no tick can touch are set aside.
-3. The ticks step through the remaining runs in order.
+3. The ticks step through the remaining runs in order, with one shuffle per cycle.
 4. Logs, incidents and messages are derived for all ticks together.
 """
 
@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILURE, OPEN_SPELLINGS, status_in
@@ -26,7 +27,8 @@ from runwatch.plans.monitor import notifications_for
 from runwatch.plans.views import Views
 from runwatch.schemas import JOB_KEY, columns_of
 from runwatch.settings import PLATFORMS, Rules
-from runwatch.sources.scratch import materialize
+from runwatch.sources.scratch import checkpoint, materialize
+from runwatch.sources.sizes import is_small
 from runwatch.sources.store import Change, StateStore, upsert
 
 _REPORT = "platform, job_id, instance, status, start_time, end_time, run_url, job_parameters, seen_at, tracked_on"
@@ -35,54 +37,75 @@ _REPORT = "platform, job_id, instance, status, start_time, end_time, run_url, jo
 class Replay:
     """The runs that a stretch of ticks can touch, and what has happened to them so far.
 
-    Each run carries ``tracked_on``, the platforms that track its job, so that no step needs the registry.
+    ``versions`` is a stored `snapshots.run_versions`. Every run and report here carries ``tracked_on``,
+    the platforms that track its job, so that no step needs the registry.
     """
 
     def __init__(self, store: StateStore, versions: DataFrame, ticks: Sequence[datetime], rules: Rules):
-        self.store, self.ticks, self.rules = store, ticks, rules
-        self.views = views = Views(store, rules=rules)
+        self.store, self.views, self.ticks, self.rules = store, Views(store, rules=rules), ticks, rules
         self.rechecks = [
             tick for tick in ticks if (60 * tick.hour + tick.minute) % rules.recheck_minutes < rules.tick_minutes
         ]
         self.matches = materialize(self._match_all_ticks(versions))
-
-        tracking = tracked_jobs(views.registry).groupBy(*JOB_KEY).agg(F.collect_set("platform").alias("tracked_on"))
-        matched = self.matches.select("run_id", F.lit(True).alias("matched")).distinct()
-        recent = F.col("as_of_date") >= ticks[0].date() - timedelta(days=1)
-        touchable = views.runs.join(matched, "run_id", "left").where(
-            F.col("matched") | (recent & status_in(*OPEN_SPELLINGS, FAILURE))
-        )
-        self.runs = self.initial = materialize(lookup(touchable.drop("matched"), tracking, JOB_KEY, "left"))
-        pollable = versions.join(union_all([matched, self.initial]), "run_id", "left_semi")
-        self.reports = materialize(lookup(with_run_url(pollable, views.registry, rules), tracking, JOB_KEY, "left"))
+        self.initial = materialize(self._with_tracking(self._touchable_runs()))
+        self.reports = materialize(self._with_tracking(self._pollable(versions)))
         self.candidates = materialize(self._list_all_rechecks(versions))
         self.platforms_meet = self._platforms_meet()
-        self.polls: list[DataFrame] = []
-        self.repairs = [self.initial.select("run_id", F.col("modified_at").alias("repaired_at")).limit(0)]
+
+        self.runs = self.initial
+        self.steps: list[DataFrame] = []
+        self.repairs = [store.spark.sql("SELECT '' AS run_id, timestamp_seconds(0) AS repaired_at LIMIT 0")]
 
     def run(self) -> list[Change]:
         """Step through the ticks. The two monitors share a step unless the flows' cycle could affect the jobs'."""
-        turns = [[platform] for platform in PLATFORMS] if self.platforms_meet else [PLATFORMS]
+        turns = [F.col("platform") == platform for platform in PLATFORMS] if self.platforms_meet else [F.lit(True)]
+        inputs = [(self.matches.where(turn), self.reports.where(turn)) for turn in turns]
         for tick in self.ticks:
-            for platforms in turns:
-                self._poll(tick, platforms)
+            for matches, reports in inputs:
+                self._poll(tick, matches, reports)
             if tick in self.rechecks:
                 self._recheck(tick)
         return self._changes()
 
     def _match_all_ticks(self, versions: DataFrame) -> DataFrame:
         """The run that each slot would get at each tick. A slot that is logged at the outset stays logged."""
-        due = schedule.due_slots(_at_each(self.views.registry, self.ticks), F.col("tick"), self.rules)
-        waiting = schedule.unlogged_slots(schedule.distinct_slots(due), self.views.runs)
-        return matching.match_slots(waiting, _snapshots(versions, self.ticks), self.rules)
+        due = schedule.due_slots(_at_each(self.views.slots, self.ticks), F.col("tick"), self.rules)
+        waiting = materialize(schedule.unlogged_slots(schedule.distinct_slots(due), self.views.runs))
+        asked = waiting.groupBy(*JOB_KEY).agg(F.collect_set("seen_at").alias("ticks"))
+        listed = lookup(versions, asked, JOB_KEY).withColumn("tick", F.explode("ticks"))
+        matches = matching.match_slots(waiting, snapshots.snapshot_at(listed, F.col("tick")), self.rules)
+        return matches.withColumn("as_of_date", F.to_date("seen_at"))
+
+    def _touchable_runs(self) -> DataFrame:
+        matched = self.matches.select("run_id", F.lit(True).alias("matched")).distinct()
+        recorded, first_day = F.col("as_of_date"), self.ticks[0].date()
+        maybe_active = status_in(*OPEN_SPELLINGS) & (recorded >= first_day - timedelta(days=1))
+        maybe_repaired = status_in(FAILURE) & (recorded >= first_day)
+        runs = self.views.runs.join(matched, "run_id", "left")
+        return runs.where(F.col("matched") | maybe_active | maybe_repaired).drop("matched")
+
+    def _pollable(self, versions: DataFrame) -> DataFrame:
+        wanted = union_all([self.matches, self.initial.where(status_in(*OPEN_SPELLINGS))]).select("run_id")
+        return with_run_url(versions.join(wanted.distinct(), "run_id", "left_semi"), self.views.registry, self.rules)
+
+    def _with_tracking(self, rows: DataFrame) -> DataFrame:
+        jobs = tracked_jobs(self.views.registry).groupBy(*JOB_KEY)
+        return lookup(rows, jobs.agg(F.collect_set("platform").alias("tracked_on")), JOB_KEY, "left")
 
     def _list_all_rechecks(self, versions: DataFrame) -> DataFrame:
-        """Per recheck, the candidates of the jobs that can have a failure, less the runs that stay stored."""
-        failing = union_all([self.initial, self.reports]).where(status_in(FAILURE))
-        jobs = union_all([self.initial, self.matches]).join(failing, "run_id", "left_semi").select(*JOB_KEY)
-        listed = _snapshots(lookup(versions, jobs.distinct(), JOB_KEY, "left_semi"), self.rechecks)
+        """Per recheck, the candidates that are late enough for any failure that their job can have."""
+        failing = (
+            union_all([self.initial, self.reports])
+            .groupBy("run_id")
+            .agg(F.min(F.least("start_time", "end_time")).alias("since"), F.bool_or(status_in(FAILURE)).alias("fails"))
+            .where("fails")
+        )
+        jobs = union_all([self.initial, self.matches]).join(failing, "run_id").groupBy(*JOB_KEY)
+        late_enough = lookup(versions, jobs.agg(F.min("since").alias("since")), JOB_KEY).where("start_time >= since")
+        listed = _at_each(late_enough, self.rechecks)
         settled = self.views.runs.join(self.initial, "run_id", "left_anti")
-        return with_run_url(recovery.rerun_candidates(listed, settled, self.rules), self.views.registry, self.rules)
+        candidates = recovery.rerun_candidates(snapshots.snapshot_at(listed, F.col("tick")), settled, self.rules)
+        return with_run_url(candidates, self.views.registry, self.rules)
 
     def _platforms_meet(self) -> bool:
         """Whether both platforms have to do with one run, by reporting it or by tracking its job."""
@@ -91,39 +114,40 @@ class Replay:
         runs = reported.union(tracked).groupBy("run_id").agg((F.min("platform") < F.max("platform")).alias("both"))
         return not runs.where("both").isEmpty()
 
-    def _poll(self, tick: datetime, platforms: Sequence[str]) -> None:
-        """One cycle in one shuffle, which brings each run's stored row, its report and its slots together."""
-        in_turn = F.col("platform").isin(*platforms)
-        waiting = schedule.unlogged_slots(self.matches.where(in_turn & (F.col("seen_at") == instant(tick))), self.runs)
-        is_current = schedule.is_current(tick, self.rules.worklist_carry_from)
-        open_on = F.when(is_current, F.filter("tracked_on", schedule.is_open_on)).alias("open_on")
+    def _poll(self, tick: datetime, matches: DataFrame, reports: DataFrame) -> None:
+        """One cycle. Its shuffle brings together each run's stored row, its report and the slots that want it."""
+        slot_of_day = [*JOB_KEY, "schedule", "as_of_date"]
+        waiting = matches.where(F.col("seen_at") == instant(tick)).join(self.runs, slot_of_day, "left_anti")
         parts = [
-            self.runs.select("run_id", F.struct("*", open_on).alias("stored")),
-            snapshots.snapshot_at(self.reports.where(in_turn), tick).selectExpr("run_id", f"struct({_REPORT}) report"),
-            waiting.selectExpr("run_id", "struct(position, schedule) slot"),
+            self.runs.select("run_id", _stored_row(tick.replace(hour=0, minute=0), self.rules)),
+            snapshots.snapshot_at(reports, tick).selectExpr("run_id", f"struct({_REPORT}) AS report"),
+            waiting.selectExpr("run_id", "struct(position, schedule) AS slot"),
         ]
-        gathered = ("any_value(stored, true) stored", "any_value(report, true) report", "min(slot).schedule schedule")
+        gathered = ("any_value(stored, true) AS stored", "any_value(report, true) AS report", "min(slot) AS slot")
         active = "array_contains(stored.open_on, report.platform) AND stored.instance = report.instance"
-        updates = (
+        sightings = (
             union_all(parts)
             .groupBy("run_id")
             .agg(*map(F.expr, gathered))
-            .selectExpr("run_id", "stored", "schedule", f"IF(schedule IS NOT NULL OR {active}, report, NULL) polled")
+            .selectExpr("*", f"IF(slot IS NOT NULL OR {active}, report, NULL) AS polled")
             .where("stored IS NOT NULL OR polled IS NOT NULL")
-            .selectExpr("run_id", "stored", "coalesce(schedule, '') schedule", "polled.*")
+            .selectExpr("run_id", "stored", "coalesce(slot.schedule, '') AS schedule", "polled.*")
         )
+        poll = "struct(platform, seen_at, schedule, struct(stored.status) AS stored)"
         extras = (
-            "IF(stored IS NULL, tracked_on, stored.tracked_on) tracked_on",
-            f"IF(status = '{FAILURE}', struct(platform, seen_at, schedule, struct(stored.status) stored), NULL) poll",
+            "IF(stored IS NULL, tracked_on, stored.tracked_on) AS tracked_on",
+            f"IF(status = '{FAILURE}', {poll}, NULL) AS failed_poll",
         )
-        step = materialize(run_state.merged_runs(run_state.run_updates(updates), *extras))
-        self.runs = step.drop("poll")
-        self.polls.append(step.select("run_id", "poll"))
+        self.steps.append(checkpoint(run_state.merged_runs(run_state.run_updates(sightings), *extras)))
+        self.runs = self.steps[-1].drop("failed_poll")
 
     def _recheck(self, tick: datetime) -> None:
-        failures = recovery.failed_today(self.runs, tick).withColumn("platform", F.explode("tracked_on"))
+        failures = recovery.failed_today(self.runs, tick).selectExpr("*", "explode(tracked_on) AS platform")
         free = self.candidates.where(F.col("seen_at") == instant(tick)).join(self.runs, "run_id", "left_anti")
-        repairs = recovery.assign_recoveries(recovery.recovery_timeline(failures, free))
+        timeline = recovery.recovery_timeline(failures, free)
+        if not is_small(timeline):
+            timeline = materialize(recovery.recovery_timeline(failures, recovery.useful_candidates(free, failures)))
+        repairs = recovery.assign_recoveries(timeline)
         if self.platforms_meet:
             repairs = materialize(recovery.flows_first(repairs))
         self.runs = materialize(recovery.apply_recoveries(self.runs, repairs, tick))
@@ -135,9 +159,9 @@ class Replay:
         A repair clears a run from the failure log. So a run is logged by its first failed poll after
         its last repair, or by its very first if it was neither logged before nor ever repaired.
         """
-        polls = union_all(self.polls).where("poll IS NOT NULL").select("run_id", "poll.*")
+        polls = union_all(self.steps).where("failed_poll IS NOT NULL").select("run_id", "failed_poll.*")
         reported = polls.join(self.reports, ["platform", "run_id"])
-        failures = materialize(snapshots.snapshot_at(reported, F.col("seen_at")))
+        failures = materialize(snapshots.snapshot_at(reported, F.col("seen_at")).hint("rebalance"))
         repaired = materialize(union_all(self.repairs).groupBy("run_id").agg(F.max("repaired_at").alias("repaired_at")))
         uncleared = failures.join(repaired, "run_id", "left").where("repaired_at IS NULL OR seen_at > repaired_at")
         first = first_per_key(uncleared, ["run_id"], ["seen_at", "platform"])
@@ -156,5 +180,8 @@ def _at_each(rows: DataFrame, ticks: Sequence[datetime]) -> DataFrame:
     return rows.withColumn("tick", F.explode(F.array(*map(instant, ticks)).cast("array<timestamp>")))
 
 
-def _snapshots(versions: DataFrame, ticks: Sequence[datetime]) -> DataFrame:
-    return snapshots.snapshot_at(_at_each(versions, ticks), F.col("tick"))
+@lru_cache(maxsize=2)
+def _stored_row(day: datetime, rules: Rules) -> Column:
+    """A run as one struct, with ``open_on``: the platforms whose work list holds it on that day."""
+    open_on = F.when(schedule.is_current(day, rules.worklist_carry_from), F.filter("tracked_on", schedule.is_open_on))
+    return F.struct("*", open_on.alias("open_on")).alias("stored")

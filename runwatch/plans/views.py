@@ -9,11 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from runwatch.operators import matching, recovery, reports, schedule, snapshots
-from runwatch.operators.keyed import size_in_bytes, union_all
+from runwatch.operators.keyed import union_all
 from runwatch.operators.registry import unified_registry, with_run_url
 from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
 from runwatch.sources.feeds import READERS, split_rejects
 from runwatch.sources.scratch import materialize
+from runwatch.sources.sizes import size_in_bytes
 from runwatch.sources.tables import Tables
 
 # Parsing this much compressed feed is worth a task. Spark's scans do not split files this finely.
@@ -33,6 +34,10 @@ class Views:
     def registry(self) -> DataFrame:
         return unified_registry({name: self.tables.read(f"{name}_registry") for name in self.platforms})
 
+    @cached_property
+    def slots(self) -> DataFrame:
+        return schedule.schedule_slots(self.registry)
+
     @cached_property
     def runs(self) -> DataFrame:
         return self.tables.read("runs")
@@ -72,7 +77,7 @@ class Views:
 
     def waiting_slots(self, now: datetime) -> DataFrame:
         """The distinct due slots that have no run yet."""
-        due = schedule.due_slots(self.registry, now, self.rules)
+        due = schedule.due_slots(self.slots, now, self.rules)
         return schedule.unlogged_slots(schedule.distinct_slots(due), self.runs)
 
     def slot_matches(self, now: datetime) -> DataFrame:

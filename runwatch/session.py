@@ -21,13 +21,15 @@ REQUIRED_SETTINGS = {
 # Applied only to sessions that the library starts itself.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the number of runs, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Cycles build the same plans again and again: keep their code, and build them without call tracing.
+    # Cycles build the same plans again and again: keep their code, and spend little on describing them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from runwatch import StateStore, build_session
-from runwatch.operators import ordered, recovery
+from runwatch.operators import ordered
 from runwatch.sources import files
 from tests.support.builders import write_tables
 from tests.support.tangle import Tangle
@@ -70,7 +70,6 @@ def configure(spark):
 def as_if_large(configure, monkeypatch):
     """Makes small tables take the paths of large ones: salted joins and split scans."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(recovery, "SMALL_TIMELINE_BYTES", -1)
     monkeypatch.setattr(ordered, "BUSY_ROWS", 0.01)
     monkeypatch.setattr(ordered, "BUSY_KEYS", 8)
 
