@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from runwatch.functions.times import as_utc
-from runwatch.plans import catch_up, ingest, maintenance, monitor, recheck, registration
+from runwatch.plans import catch_up, ingest, loading, maintenance, monitor, recheck, registration
 from runwatch.queries.catalog import QUERIES
 from runwatch.schemas import TABLES
 from runwatch.session import build_session
@@ -20,6 +20,7 @@ from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
 from runwatch.sources import exports
 from runwatch.sources.scratch import scratch_scope
 from runwatch.sources.store import StateStore
+from runwatch.sources.tables import load_table
 from runwatch.streaming import live_monitor, notifications, recoveries, run_state, signals
 from runwatch.streaming.runner import Pace
 
@@ -64,7 +65,11 @@ def build_parser() -> ArgumentParser:
     command("ingest", _ingest).add_argument("platform", choices=PLATFORMS)
     command("merge", _merge, clock=True).add_argument("platform", choices=PLATFORMS)
     command("register", _register)
-    command("load", _load).add_argument("exports", nargs="+", type=_export, metavar="TABLE=PATH")
+    load = command("load", _load)
+    load.add_argument("sources", nargs="+", type=_source, metavar="TABLE=PATH", help="for jdbc, TABLE=DATABASE_TABLE")
+    load.add_argument("--format", choices=("csv", "parquet", "orc", "json", "jdbc"), default="csv")
+    for option, pair in (("--option", "KEY=VALUE"), ("--rename", "THEIRS=OURS")):
+        load.add_argument(option, type=_pair, action="append", default=[], metavar=pair, help="not for csv")
     command("archive", _archive, clock=True)
     command("compact-history", _compact_history)
     command("scrub", _scrub)
@@ -118,8 +123,12 @@ def _register(store: StateStore, args: Namespace) -> None:
 
 
 def _load(store: StateStore, args: Namespace) -> None:
-    """Replace tables by their CSV exports."""
-    exports.load_exports(store, dict(args.exports))
+    """Replace tables by their exports, or by tables of a database."""
+    if args.format == "csv":
+        loading.load_exports(store, dict(args.sources))
+    else:
+        how = args.format, dict(args.option), dict(args.rename)
+        loading.load_tables(store, {name: load_table(store.spark, name, where, *how) for name, where in args.sources})
 
 
 def _archive(store: StateStore, args: Namespace) -> None:
@@ -193,8 +202,13 @@ def _rules(path: str) -> Rules:
     return Rules.from_json(Path(path).read_text(encoding="utf-8"))
 
 
-def _export(text: str) -> tuple[str, str]:
-    table, path = text.split("=", 1)
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _source(text: str) -> tuple[str, str]:
+    table, path = _pair(text)
     if table not in TABLES:
         raise ValueError(table)
     return table, path

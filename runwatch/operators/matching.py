@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.functions.text import or_else
 from runwatch.functions.times import HOUR, MINUTE, shifted
 from runwatch.operators.keyed import union_all
-from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
+from runwatch.settings import DEFAULT_RULES, FLOW, JOB, PLATFORMS, Rules
 
 # Slots and snapshots carry their tick, so the ticks of a whole catch-up are matched in one pass.
 _POLLED_JOB = ["job_id", "instance", "platform", "seen_at"]
@@ -52,9 +54,14 @@ def match_job_runs(slots: DataFrame, snapshot: DataFrame) -> DataFrame:
     return slots.join(newest, _POLLED_JOB).where(started.isNull() | (started >= F.col("anchor"))).select(*_MATCH)
 
 
-def match_slots(slots: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Match each distinct slot by the rule of its platform."""
-    return match_flow_runs(slots, snapshot, rules).unionByName(match_job_runs(slots, snapshot))
+def match_slots(
+    slots: DataFrame, snapshot: DataFrame, platforms: Sequence[str] = PLATFORMS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Match the distinct slots of the given platforms, each by the rule of its own."""
+    return union_all(
+        match_flow_runs(slots, snapshot, rules) if platform == FLOW else match_job_runs(slots, snapshot)
+        for platform in platforms
+    )
 
 
 def refresh_active(active: DataFrame, snapshot: DataFrame) -> DataFrame:

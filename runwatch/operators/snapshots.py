@@ -88,8 +88,9 @@ def mask_runs(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def parameter_rows(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per observation and parameter, with secrets masked."""
-    entries = observations.select(*RECORD_KEY, "run_id", F.explode(_masked(rules)).alias("name", "value"))
+    """One row per distinct observation and parameter, with secrets masked."""
+    distinct = last_per_key(observations.select(*RECORD_KEY, "run_id", "job_parameters"), RECORD_KEY, ["run_id"])
+    entries = distinct.select(*RECORD_KEY, "run_id", F.explode(_masked(rules)).alias("name", "value"))
     return entries.select(
         *RECORD_KEY,
         "name",

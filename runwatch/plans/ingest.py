@@ -29,7 +29,7 @@ def ingest_feed(store: StateStore, platform: str, rules: Rules = DEFAULT_RULES)
     table = f"{platform}_observations"
     needed = dict.fromkeys([*columns_of(table), *columns_of("quarantine")])
     with scratch_scope(store.spark):
-        records = materialize(Views(store, [platform], rules).records(distinct=True).select(*needed))
+        records = materialize(Views(store, [platform], rules).records().select(*needed).distinct())
         observations, rejects = split_rejects(records)
         typed = observations.select(*columns_of(table))
         store.commit(f"ingest-{platform}", [replace(table, typed), quarantine(store, rejects)])
@@ -60,7 +60,7 @@ def merge_feed(store: StateStore, platform: str, now: datetime, rules: Rules = D
 def log_failures(store: StateStore, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Log every run of both platforms that has failed by ``now`` and is not logged yet. Returns the new rows."""
     views = Views(store, rules=rules)
-    failures = run_state.first_failures(observed_by(views.observations(), now), "job_parameters")
+    failures = run_state.first_failures(observed_by(views.failed_observations(), now), "job_parameters")
     linked = with_run_url(run_state.as_sightings(mask_runs(failures, rules), now), views.registry, rules)
     entries = run_state.unlogged_failures(linked, store.read("failure_log"), rules)
     return store.commit("log-failures", [upsert("failure_log", entries)])["failure_log"]

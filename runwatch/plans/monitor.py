@@ -86,7 +86,7 @@ def _poll_feeds(views: Views, now: datetime) -> tuple[DataFrame, DataFrame]:
     records = snapshots.records_per_tick(snapshots.observed_by(views.records(), now), now, views.rules)
     observations, rejects = split_rejects(materialize(snapshots.mask_runs(records, views.rules)))
     snapshot = observations.withColumnRenamed("visible_from", "seen_at")
-    matches = matching.match_slots(views.waiting_slots(now), snapshot, views.rules)
+    matches = matching.match_slots(views.waiting_slots(now), snapshot, views.platforms, views.rules)
     polled = matching.polled_runs(matches, views.active_runs(now), snapshot)
     updates = run_state.run_updates(with_run_url(polled, views.registry, views.rules))
     return materialize(run_state.with_stored(updates, views.runs)), rejects

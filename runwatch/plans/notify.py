@@ -36,7 +36,7 @@ def decide(views: Views, routed: DataFrame) -> DataFrame:
 
 def unstored_flow_failures(views: Views) -> DataFrame:
     """Each flow run's first failure in the feed, detected when it was observed, unless it is stored as failed."""
-    return as_sightings(incidents.new_flow_failures(first_failures(views.observations()), views.runs))
+    return as_sightings(incidents.new_flow_failures(first_failures(views.failed_observations()), views.runs))
 
 
 def raise_flow_incidents(store: StateStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -55,7 +55,7 @@ def raise_flow_incidents(store: StateStore, rules: Rules = DEFAULT_RULES) -> Dat
 def alert_job_failures(store: StateStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Send one alert for each failed run of a tracked job in the feed that has had none. Returns the alerts."""
     views = Views(store, [JOB], rules)
-    failures = as_sightings(notifications.tracked_job_failures(views.observations(), views.registry))
+    failures = as_sightings(notifications.tracked_job_failures(views.failed_observations(), views.registry))
     alerts = materialize(notifications.job_alerts(failures, views.registry, store.read("alert_log"), rules))
     changes = [
         append("alert_log", notifications.alert_entries(alerts)),

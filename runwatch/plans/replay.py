@@ -73,7 +73,7 @@ class Replay:
         waiting = materialize(schedule.unlogged_slots(schedule.distinct_slots(due), self.views.runs))
         asked = waiting.groupBy(*JOB_KEY).agg(F.collect_set("seen_at").alias("ticks"))
         listed = lookup(versions, asked, JOB_KEY).withColumn("tick", F.explode("ticks"))
-        matches = matching.match_slots(waiting, snapshots.snapshot_at(listed, F.col("tick")), self.rules)
+        matches = matching.match_slots(waiting, snapshots.snapshot_at(listed, F.col("tick")), rules=self.rules)
         return matches.withColumn("as_of_date", F.to_date("seen_at"))
 
     def _touchable_runs(self) -> DataFrame:

@@ -7,12 +7,14 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from runwatch.functions.statuses import FAILURE
 from runwatch.operators import matching, recovery, reports, schedule, snapshots
 from runwatch.operators.keyed import union_all
 from runwatch.operators.registry import unified_registry, with_run_url
 from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
-from runwatch.sources.feeds import READERS, split_rejects
+from runwatch.sources.feeds import READERS, may_report_failure, split_rejects
 from runwatch.sources.scratch import materialize
 from runwatch.sources.sizes import size_in_bytes
 from runwatch.sources.tables import Tables
@@ -51,20 +53,17 @@ class Views:
         """Every live and every archived row."""
         return union_all([self.runs, self.history])
 
-    def records(self, distinct: bool = False) -> DataFrame:
-        """The typed records of the feeds, optionally with repeated feed rows removed."""
-        return union_all(READERS[name](self._feed(name, distinct), self.rules) for name in self.platforms)
+    def records(self) -> DataFrame:
+        """The typed records of the feeds."""
+        return union_all(READERS[name](self._feed(name), self.rules) for name in self.platforms)
 
-    def record_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
-        """The typed records of the feeds as their files land."""
-        feeds = {name: self.tables.stream(f"{name}_feed", options) for name in self.platforms}
-        return union_all(READERS[name](feed, self.rules) for name, feed in feeds.items())
+    def observations(self) -> DataFrame:
+        return split_rejects(self.records())[0]
 
-    def observations(self, distinct: bool = False) -> DataFrame:
-        return split_rejects(self.records(distinct))[0]
-
-    def observation_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
-        return split_rejects(self.record_stream(options))[0]
+    def failed_observations(self) -> DataFrame:
+        """The observations of failed runs. Most other payloads are skipped unparsed."""
+        records = union_all(READERS[name](may_report_failure(self._feed(name)), self.rules) for name in self.platforms)
+        return split_rejects(records)[0].where(F.col("status") == FAILURE)
 
     def snapshot(self, now: datetime, columns: Sequence[str] = snapshots.STATE_COLUMNS) -> DataFrame:
         return snapshots.feed_snapshot(self.observations(), now, columns)
@@ -81,7 +80,7 @@ class Views:
         return schedule.unlogged_slots(schedule.distinct_slots(due), self.runs)
 
     def slot_matches(self, now: datetime) -> DataFrame:
-        return matching.match_slots(self.waiting_slots(now), self.snapshot(now), self.rules)
+        return matching.match_slots(self.waiting_slots(now), self.snapshot(now), self.platforms, self.rules)
 
     def open_failures(self, now: datetime) -> DataFrame:
         return recovery.open_failures(self.runs, self.registry, now)
@@ -109,10 +108,27 @@ class Views:
     def failure_report(self, now: datetime) -> DataFrame:
         return reports.failure_report(self.tables.read("failure_log"), self.history, now, self.rules)
 
-    def _feed(self, platform: str, distinct: bool) -> DataFrame:
+    def _feed(self, platform: str) -> DataFrame:
         """A raw feed. One too small to give every core a split of its own is spread out before it is parsed."""
         feed = self.tables.read(f"{platform}_feed")
         size, cores = size_in_bytes(feed), self.tables.spark.sparkContext.defaultParallelism
         if 2 * _PARSE_BYTES_PER_TASK <= size < cores * _SCAN_BYTES_PER_TASK:
-            feed = feed.repartition(min(cores, size // _PARSE_BYTES_PER_TASK), "poll_id")
-        return feed.distinct() if distinct else feed
+            return feed.repartition(min(cores, size // _PARSE_BYTES_PER_TASK), "poll_id")
+        return feed
+
+
+class LiveViews(Views):
+    """Views in which the feeds are streams of their files; ``options`` go to Spark's file source."""
+
+    def __init__(
+        self,
+        tables: Tables,
+        platforms: Sequence[str] = PLATFORMS,
+        rules: Rules = DEFAULT_RULES,
+        options: Mapping[str, str] | None = None,
+    ):
+        super().__init__(tables, platforms, rules)
+        self.options = options
+
+    def _feed(self, platform: str) -> DataFrame:
+        return self.tables.stream(f"{platform}_feed", self.options)

@@ -5,9 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from runwatch.functions.statuses import FAILURE
 from runwatch.operators import snapshots
 from runwatch.operators.registry import with_run_url
 from runwatch.plans import ingest
@@ -52,14 +50,14 @@ def latest_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
 
 def job_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error code and the best available message of each failed job record."""
-    failed = views_of(spark, data_dir, JOB).observations().where(F.col("status") == FAILURE)
+    failed = views_of(spark, data_dir, JOB).failed_observations()
     columns = ["poll_id", "position", "job_id", "run_id", "error_code", "error_message", "message_source"]
     return failed.select(*columns).distinct()
 
 
 def run_parameters_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed parameter as a name and a value, whatever its JSON shape, with secrets hidden."""
-    return snapshots.parameter_rows(views_of(spark, data_dir).observations(distinct=True))
+    return snapshots.parameter_rows(views_of(spark, data_dir).observations())
 
 
 def flow_run_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,18 @@
 """Moving stored tables in and out as CSV without altering a value.
 
 The dialect is the usual one of database exports: a header, double quotes doubled inside quotes,
-line feeds between records, an empty field for null and ``""`` for empty text.
+line feeds between records, an empty field for null and ``""`` for empty text. Values may hold line
+breaks, so one task reads one file, and a large export should come as many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runwatch.schemas import TABLES
 from runwatch.session import prepare
-from runwatch.sources.store import StateStore, replace
 
 _DIALECT = {
     "header": "true",
@@ -27,12 +23,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# How Spark words a header or a record that does not fit the schema.
-_MISFIT_SIGNS = ("CSV header", "MALFORMED_CSV_RECORD", "MALFORMED_RECORD_IN_PARSING")
-
-
-class ExportRefused(ValueError):
-    """An export does not fit its table. Nothing has been loaded."""
 
 
 def write_export(rows: DataFrame, path: str) -> None:
@@ -44,22 +34,3 @@ def read_export(spark: SparkSession, table: str, path: str) -> DataFrame:
     # Spark takes "" for null too, unless null has a spelling of its own that no value can have.
     strict = {"nullValue": uuid4().hex, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
     return prepare(spark).read.schema(TABLES[table].ddl).options(**_DIALECT, **strict).csv(path)
-
-
-def load_exports(store: StateStore, exports: Mapping[str, str]) -> None:
-    """Replace each named table by the export at its path: all of them, or none if one is refused."""
-    tables = {table: read_export(store.spark, table, path) for table, path in exports.items()}
-    try:
-        if "runs" in tables:
-            _require_run_ids(tables["runs"])
-        store.commit("load", [replace(table, rows) for table, rows in tables.items()])
-    except (Py4JJavaError, PySparkException) as error:
-        if any(sign in str(error) for sign in _MISFIT_SIGNS):
-            raise ExportRefused(f"An export among {sorted(exports)} does not fit its declared columns.") from error
-        raise
-
-
-def _require_run_ids(runs: DataFrame) -> None:
-    offender = runs.groupBy("run_id").count().where(F.isnull("run_id") | (F.col("count") > 1)).first()
-    if offender:
-        raise ExportRefused(f"Run ids must be present and unique: {offender['count']} rows have {offender[0]!r}.")

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.functions.statuses import FAILURE, JOB_FAILED_RESULTS, flow_status, job_status
+from runwatch.functions.statuses import FAILURE, JOB_FAILED_RESULTS, REPORTED_FAILURES, flow_status, job_status
 from runwatch.functions.text import non_empty, or_else
 from runwatch.functions.times import from_epoch_millis, from_iso_text
 from runwatch.functions.variants import as_id, as_integer, as_text, computed_once, with_json
@@ -42,11 +42,9 @@ _JOB_FIELDS = f"""
 JOB_PAYLOAD = f"struct<runs: array<struct<{_JOB_FIELDS}>>, {_JOB_FIELDS}>"
 
 _LANDING = ("poll_id", "instance", "observed_at")
-RECORD_COLUMNS = (
-    *("platform", *_LANDING, "position", "job_id", "run_id", "reason"),
-    *("status", "start_time", "end_time", "updated_at", "run_name", "run_url", "job_parameters", "tasks"),
-    *("error_code", "error_message", "message_source"),
-)
+_REPORTED = ("status", "start_time", "end_time", "updated_at", "run_name", "run_url", "job_parameters", "tasks")
+_ERROR = ("error_code", "error_message", "message_source")
+RECORD_COLUMNS = ("platform", *_LANDING, "position", "job_id", "run_id", "reason", *_REPORTED, *_ERROR)
 
 
 def read_flow_runs(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -65,6 +63,15 @@ def read_job_runs(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 READERS = {FLOW: read_flow_runs, JOB: read_job_runs}
 
 
+def may_report_failure(feed: DataFrame) -> DataFrame:
+    """The rows of a raw feed that can hold a failed run, found without parsing them.
+
+    A payload that spells out no word for failure could have one only behind a JSON escape.
+    """
+    payload, any_word = F.col("payload"), "|".join(REPORTED_FAILURES)
+    return feed.where(payload.rlike(f'"(?iu:{any_word})"') | payload.contains("\\u"))
+
+
 def split_rejects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The observations, and the unusable records with their reasons."""
     usable = "job_id IS NOT NULL AND run_id IS NOT NULL"

@@ -44,15 +44,15 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def load_table(
     spark: SparkSession,
     name: str,
-    location: str | None,
+    location: str,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a table from any Spark source (Parquet, ORC, JSON, JDBC) and give it the declared schema.
 
-    ``renames`` maps the source's column names to the declared ones. Other columns, such as
-    credentials kept beside a registration, are never read.
+    ``location`` is a path, or for JDBC a table's name. ``renames`` maps the source's column names to the
+    declared ones. Other columns, such as credentials kept beside a registration, are never read.
     """
     types = TABLES[name].types
     source_name = {column: column for column in types} | {new: old for old, new in (renames or {}).items()}
@@ -60,7 +60,7 @@ def load_table(
     if fmt == "json":
         ddl = ", ".join(f"`{source_name[column]}` {kind}" for column, kind in types.items())
         reader = reader.schema(ddl).option("mode", "FAILFAST")
-    rows = reader.load(location)
+    rows = reader.load(dbtable=location) if fmt == "jdbc" else reader.load(location)
     if "request_id" not in rows.columns and not TABLES[name].landed:
         rows = rows.withColumn("request_id", F.lit(None))
     return rows.select(*(rows[source_name[column]].cast(kind).alias(column) for column, kind in types.items()))

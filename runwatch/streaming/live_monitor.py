@@ -12,7 +12,7 @@ from runwatch.operators import snapshots
 from runwatch.operators.keyed import union_all
 from runwatch.plans.catch_up import pending_ticks, run_ticks
 from runwatch.plans.ingest import quarantine
-from runwatch.plans.views import Views
+from runwatch.plans.views import LiveViews
 from runwatch.schemas import TABLES
 from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources.feeds import split_rejects
@@ -28,9 +28,10 @@ def stream_live_monitor(
 
     The clock is the feeds' own, so a stop of any length loses no slot: the next batch runs the ticks
     in between. Each payload is parsed once, when it lands. A row that lands after its tick has run
-    counts from the next tick, as it would for a monitor that polls.
+    counts from the next tick, as it would for a monitor that polls. A batch takes all that has
+    landed, whatever ``pace`` allows, because a tick must not run ahead of unread files.
     """
-    landed = snapshots.mask_runs(Views(store, rules=rules).record_stream(pace.source_options), rules)
+    landed = snapshots.mask_runs(LiveViews(store, rules=rules).records(), rules)
     records = snapshots.records_per_tick(landed, first, rules)
 
     def advance(batch: DataFrame, _: StateStore) -> list[Change]:
@@ -48,6 +49,7 @@ def stream_live_monitor(
 
 def _feed_clock(reported: DataFrame, rules: Rules) -> datetime | None:
     """How far both feeds have come. A feed that lags or has gone quiet holds the other back only so long."""
-    reached = reported.groupBy("platform").agg(F.max(F.unix_seconds("observed_at")).alias("second"))
+    believable = reported.where(F.col("observed_at") <= F.current_timestamp())
+    reached = believable.groupBy("platform").agg(F.max(F.unix_seconds("observed_at")).alias("second"))
     second = reached.agg(F.greatest(F.min("second"), F.max("second") - 60 * rules.feed_lag_minutes)).first()[0]
     return None if second is None else datetime.fromtimestamp(second, UTC)

@@ -12,18 +12,17 @@ from runwatch.operators.keyed import absent_from, lookup
 from runwatch.operators.registry import with_run_url
 from runwatch.operators.run_state import as_sightings, first_failures
 from runwatch.plans import notify
-from runwatch.plans.views import Views
+from runwatch.plans.views import LiveViews, Views
 from runwatch.schemas import columns_of
 from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
-from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, append, upsert
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
 
 def stream_job_alerts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Send one alert per failed run of a tracked job, and list the alerted runs in ``alerted_job_runs``."""
-    views = Views(store, [JOB], rules)
-    failures = notifications.tracked_job_failures(views.observation_stream(pace.source_options), views.registry)
+    views = LiveViews(store, [JOB], rules, pace.source_options)
+    failures = notifications.tracked_job_failures(views.failed_observations(), views.registry)
 
     def alert(batch: DataFrame, baseline: StateStore) -> list[Change]:
         listed = absent_from(batch, baseline.read("alert_log"), ["run_id"]).withColumnsRenamed(
@@ -45,7 +44,7 @@ def stream_incidents(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rul
     A late observation can move a failure to another day. So each batch recounts the incidents that
     its failures join and those that they leave, and no others.
     """
-    failures = first_failures(Views(store, [FLOW], rules).observation_stream(pace.source_options))
+    failures = first_failures(LiveViews(store, [FLOW], rules, pace.source_options).failed_observations())
 
     def raise_incidents(batch: DataFrame, baseline: StateStore) -> list[Change]:
         views = Views(store, [FLOW], rules)

@@ -12,7 +12,7 @@ from runwatch.functions.times import instant
 from runwatch.operators import recovery
 from runwatch.operators.keyed import lookup
 from runwatch.operators.snapshots import feed_snapshot
-from runwatch.plans.views import Views
+from runwatch.plans.views import LiveViews, Views
 from runwatch.schemas import PLATFORM_JOB_KEY, columns_of
 from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources.scratch import materialize
@@ -32,7 +32,7 @@ def stream_recoveries(
     before the stream began. An earlier repair is so revised or undone when better knowledge arrives.
     """
     day_end = datetime.combine(day, _LAST_MILLISECOND, UTC)
-    states = feed_snapshot(Views(store, rules=rules).observation_stream(pace.source_options), day_end)
+    states = feed_snapshot(LiveViews(store, rules=rules, options=pace.source_options).observations(), day_end)
 
     def repair(batch: DataFrame, baseline: StateStore) -> list[Change]:
         original = Views(baseline, rules=rules)

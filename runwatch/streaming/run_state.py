@@ -10,7 +10,7 @@ from runwatch.operators import run_state
 from runwatch.operators.registry import with_run_url
 from runwatch.operators.snapshots import mask_runs
 from runwatch.plans.ingest import quarantine
-from runwatch.plans.views import Views
+from runwatch.plans.views import LiveViews, Views
 from runwatch.schemas import columns_of
 from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources.store import Change, StateStore, upsert
@@ -25,7 +25,7 @@ def stream_run_state(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rul
     """
     usable = F.isnull("reason")
     milestones = (
-        mask_runs(Views(store, rules=rules).record_stream(pace.source_options), rules)
+        mask_runs(LiveViews(store, rules=rules, options=pace.source_options).records(), rules)
         .groupBy(
             F.when(usable, F.col("run_id")).alias("run_id"),
             F.when(~usable, F.struct(*columns_of("quarantine"))).alias("reject"),

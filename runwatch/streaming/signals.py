@@ -10,7 +10,7 @@ from runwatch.operators import adherence, live_signals
 from runwatch.operators.adherence import SLOT_KEY
 from runwatch.operators.keyed import union_all
 from runwatch.operators.live_signals import INSTANCE_KEY
-from runwatch.plans.views import Views
+from runwatch.plans.views import LiveViews, Views
 from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, append, replace, upsert
@@ -21,8 +21,8 @@ def stream_long_running(
     store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep ``overdue_runs`` current: the runs that were seen still going on past their time limit."""
-    views = Views(store, rules=rules)
-    overdue = live_signals.overdue_runs(views.observation_stream(pace.source_options), views.registry, rules)
+    views = LiveViews(store, rules=rules, options=pace.source_options)
+    overdue = live_signals.overdue_runs(views.observations(), views.registry, rules)
     return start("long-running", overdue, store, lambda batch, _: [upsert("overdue_runs", batch)], pace)
 
 
@@ -30,7 +30,7 @@ def stream_hourly_status(
     store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep ``hourly_status`` current: observations and runs per instance, hour and status."""
-    counts = live_signals.hourly_status(Views(store, rules=rules).observation_stream(pace.source_options))
+    counts = live_signals.hourly_status(LiveViews(store, rules=rules, options=pace.source_options).observations())
     return start("hourly-status", counts, store, lambda batch, _: [upsert("hourly_status", batch)], pace)
 
 
@@ -42,7 +42,7 @@ def stream_missed_slots(
     A slot is examined once, in the batch that moves the clock past its window. After that only a
     late observation can change it, by withdrawing the miss.
     """
-    ranges = adherence.start_ranges(Views(store, rules=rules).observation_stream(pace.source_options), rules)
+    ranges = adherence.start_ranges(LiveViews(store, rules=rules, options=pace.source_options).observations(), rules)
 
     def examine(batch: DataFrame, _: StateStore) -> list[Change]:
         days_before = store.read("observed_days")
@@ -68,7 +68,7 @@ def stream_failure_bursts(
     Spark's session windows emit a session only once a watermark has closed it. An outage must show
     while it lasts, so each batch instead recounts the bursts that its failures extend or join.
     """
-    observations = Views(store, rules=rules).observation_stream(pace.source_options)
+    observations = LiveViews(store, rules=rules, options=pace.source_options).failed_observations()
 
     def regroup(batch: DataFrame, _: StateStore) -> list[Change]:
         arrived = live_signals.failure_periods(batch, rules).withColumn("touched", F.lit(True))

@@ -19,6 +19,7 @@ PRODUCTS = ("Billing", "Fleet", "Unlisted", "", None)
 SLOTS = "21:30,21:45,21:50,22:00,22:0:0,19:00,18:59:59,23:40,23:55,0:0,00:05,25:00,".split(",")
 STORED_STATUSES = ("SUCCESS", "Success", "FAILURE", "FAILURE", "failure", "FAILED", "RUNNING", "InProgress", "QUEUED")
 FLOW_STATUSES = ("Succeeded", "Succeeded", "SUCCEEDED", "Failed", "failed", "InProgress", "In progress", "Queued", None)
+LIFE_CYCLES = (*["TERMINATED"] * 6, "terminated", "RUNNING", "PENDING", "INTERNAL_ERROR")
 LONG_TEXT = "x" * 4100
 MESSAGES = ("Disk 7 is full", "disk  12 is FULL\n  in write", "It's \"gone\"\r\nnow", "größe 🚫", "", None, LONG_TEXT)
 BROKEN_PAYLOADS = (None, "", "<html>", "[1]", "null", '{"run_id": "1", "job', '{"error": {}}', '{"job_id": 1}')
@@ -187,7 +188,7 @@ class Tangle:
 
     def _state(self) -> dict:
         return {
-            "life_cycle_state": self._or_null(*["TERMINATED"] * 6, "terminated", "RUNNING", "PENDING", "INTERNAL_ERROR"),
+            "life_cycle_state": self._or_null(*LIFE_CYCLES),
             "result_state": self._or_null("SUCCESS", "SUCCESS", "Success", "FAILED", "TimedOut", "CANCELED"),
             "state_message": self._pick("", "", None, 5, *MESSAGES),
             "termination_details": self._pick(

@@ -45,6 +45,14 @@ def test_from_registration_to_the_archive(spark, folder_with, tmp_path, capsys):
     assert column_by(run("load", f"runs={tmp_path / 'export'}").read("runs"), "run_id", "schedule") == {"r2": "9:00"}
 
 
+def test_loading_from_another_format(spark, tangled, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "store")
+    StateStore(spark, tangled).read("product_config").withColumnRenamed("owner", "contact").limit(1).write.orc(source)
+    places = ["--store", root, "--tables", tangled]
+    main(["load", f"product_config={source}", "--format", "orc", "--rename", "contact=owner", *places])
+    assert column_by(StateStore(spark, root).read("product_config"), "data_product", "owner") == {"Billing": ""}
+
+
 def test_an_unknown_table_is_rejected_before_anything_runs():
     with pytest.raises(SystemExit):
         main(["load", "nothing=/nowhere", "--store", "/nowhere"])

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runwatch import Tables
-from runwatch.sources.exports import ExportRefused, load_exports, write_export
+from runwatch.plans.loading import LoadRefused, load_exports
+from runwatch.sources.exports import write_export
 from runwatch.sources.tables import load_table
 from tests.support.builders import assert_same_rows, at, rows_of, stored
 
@@ -49,7 +50,7 @@ def test_an_export_that_does_not_fit_loads_nothing(folder_with, store_on, tmp_pa
     exports = {table: str(tmp_path / table) for table in ("runs", "run_history")}
     write_export(spoil(store.read("runs")), exports["runs"])
     write_export(store.read("run_history"), exports["run_history"])
-    with pytest.raises(ExportRefused):
+    with pytest.raises(LoadRefused):
         load_exports(store, exports)
     assert store.version == 0
 

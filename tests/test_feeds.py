@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 
 import pytest
 
-from runwatch import FLOW, JOB
+from runwatch import FLOW, JOB, Tables
 from runwatch.plans import ingest
+from runwatch.plans.views import Views
 from runwatch.queries import feeds
 from tests.support.builders import answer, at, column_by, flow, flow_answer, job_record, rows_of
 
@@ -146,6 +147,14 @@ def test_job_messages_fall_back_from_the_state_to_the_tasks(spark, folder_with):
     }
 
 
+def test_skipping_payloads_unparsed_loses_no_failure(spark, folder_with):
+    spellings = ["fAiLeD", "TimedOut", "F\\u0041ILED", "fa\u0131led"]
+    template = json.dumps({"job_id": 7, "run_id": 1, "state": ended("?")})
+    rows = [answer(template.replace("?", spelling)) for spelling in [*spellings, "SUCCESS"]]
+    views = Views(Tables(spark, folder_with(job_feed=rows)), [JOB])
+    assert views.failed_observations().count() == views.observations().where("status = 'FAILURE'").count() == 4
+
+
 def test_parameters_of_every_shape_become_masked_names_and_values(spark, folder_with):
     mask = "***MASKED***"
     cases = {
