@@ -7,7 +7,6 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from inspect import signature
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +15,7 @@ from runwatch.plans import catch_up, ingest, loading, maintenance, monitor, rech
 from runwatch.queries.catalog import QUERIES
 from runwatch.schemas import TABLES
 from runwatch.session import build_session
-from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
+from runwatch.settings import PLATFORMS
 from runwatch.sources import exports
 from runwatch.sources.scratch import scratch_scope
 from runwatch.sources.store import StateStore
@@ -52,7 +51,6 @@ def build_parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         sub.add_argument("--store", required=True, help="root of the state store")
         sub.add_argument("--tables", help="folder of landed feeds and initial tables; the store remembers it")
-        sub.add_argument("--rules", type=_rules, default=DEFAULT_RULES, help="JSON file that overrides rules")
         if clock:
             sub.add_argument("--now", type=_time, default=datetime.now(UTC), help="ISO time; default: the present")
         return sub
@@ -84,6 +82,10 @@ def build_parser() -> ArgumentParser:
 
     query, show = command("query", _query, clock=True), command("show", _show)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("--first", type=_time, help="for queries that run ticks: the first")
+    query.add_argument("--last", type=_time, help="for the catch-up: the last tick")
+    query.add_argument("--split", type=_time, help="for models: learn before this time and predict after it")
+    query.add_argument("--model-path", help="for models: a new folder in which to keep the fitted model")
     show.add_argument("table", choices=TABLES, metavar="table", help="one of: %(choices)s")
     for sub in (query, show):
         sub.add_argument("--output", help="write all rows to this new folder instead of printing some")
@@ -93,27 +95,27 @@ def build_parser() -> ArgumentParser:
 
 def _monitor(store: StateStore, args: Namespace) -> None:
     """Run one cycle of the flow or the job monitor."""
-    monitor.run_cycle(store, args.platform, args.now, args.rules)
+    monitor.run_cycle(store, args.platform, args.now)
 
 
 def _recheck(store: StateStore, args: Namespace) -> None:
     """Turn today's failures into the re-runs that fixed them."""
-    recheck.run_recheck(store, args.now, args.rules)
+    recheck.run_recheck(store, args.now)
 
 
 def _catch_up(store: StateStore, args: Namespace) -> None:
     """Run the ticks that were missed during a stop."""
-    catch_up.catch_up(store, args.first, args.last, args.rules)
+    catch_up.catch_up(store, args.first, args.last)
 
 
 def _ingest(store: StateStore, args: Namespace) -> None:
     """Load a feed into typed observations and quarantine the rest."""
-    ingest.ingest_feed(store, args.platform, args.rules)
+    ingest.ingest_feed(store, args.platform)
 
 
 def _merge(store: StateStore, args: Namespace) -> None:
     """Merge every run of a feed into the run table, scheduled or not."""
-    ingest.merge_feed(store, args.platform, args.now, args.rules)
+    ingest.merge_feed(store, args.platform, args.now)
 
 
 def _register(store: StateStore, args: Namespace) -> None:
@@ -144,7 +146,7 @@ def _compact_history(store: StateStore, args: Namespace) -> None:
 def _scrub(store: StateStore, args: Namespace) -> None:
     """Mask secrets that the run table and the failure log hold in clear."""
     for table in ("runs", "failure_log"):
-        maintenance.scrub_secrets(store, table, args.rules)
+        maintenance.scrub_secrets(store, table)
 
 
 def _folders(store: StateStore, args: Namespace) -> None:
@@ -154,30 +156,30 @@ def _folders(store: StateStore, args: Namespace) -> None:
 
 def _dashboard(store: StateStore, args: Namespace) -> None:
     """Publish the dashboard's data sets."""
-    maintenance.dashboard_summary(maintenance.refresh_dashboard(store, args.output, args.now, args.rules)).show()
+    maintenance.dashboard_summary(maintenance.refresh_dashboard(store, args.output, args.now)).show()
 
 
 def _stream(store: StateStore, args: Namespace) -> None:
     """Keep one live table current from the feeds."""
-    STREAMS[args.name](store, Pace(args.every), args.rules).awaitTermination()
+    STREAMS[args.name](store, Pace(args.every)).awaitTermination()
 
 
 def _live(store: StateStore, args: Namespace) -> None:
     """Run both monitors and the recheck continuously."""
-    live_monitor.stream_live_monitor(store, args.first, Pace(args.every), args.rules).awaitTermination()
+    live_monitor.stream_live_monitor(store, args.first, Pace(args.every)).awaitTermination()
 
 
 def _repair(store: StateStore, args: Namespace) -> None:
     """Repair one day's stored failures continuously as re-runs arrive."""
-    recoveries.stream_recoveries(store, args.now.date(), Pace(args.every), args.rules).awaitTermination()
+    recoveries.stream_recoveries(store, args.now.date(), Pace(args.every)).awaitTermination()
 
 
 def _query(store: StateStore, args: Namespace) -> None:
     """Run a ready-made query. It changes nothing."""
     query = QUERIES[args.name]
-    clock = {"now": args.now} if "now" in signature(query).parameters else {}
+    options = {name: value for name, value in vars(args).items() if value and name in signature(query).parameters}
     with scratch_scope(store.spark):
-        _deliver(query(store.spark, store.root if store.version else store.folder, **clock), args)
+        _deliver(query(store.spark, store.root if store.version else store.folder, **options), args)
 
 
 def _show(store: StateStore, args: Namespace) -> None:
@@ -198,10 +200,6 @@ def _time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
-def _rules(path: str) -> Rules:
-    return Rules.from_json(Path(path).read_text(encoding="utf-8"))
-
-
 def _pair(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value

@@ -29,52 +29,21 @@ PRIOR_RATE = 0.07
 RECENT_PERIOD = 20 * MINUTE
 RECENT_PERIODS = 3
 
+_RUN = [*JOB_KEY, "run_id"]
+
 
 def risk_examples(history: DataFrame) -> DataFrame:
     """Each start of a finished run, with ``failed``, the time ``known_at`` which that was known, and `FEATURES`.
 
     The features use only other runs that had ended before the start.
     """
-    run, failed = [*JOB_KEY, "run_id"], ~status_in(SUCCESS)
-    starts = materialize(
-        history.where(status_in(SUCCESS, *FAILED_SPELLINGS))
-        .dropna(subset=[*run, "start_time"])
-        .groupBy(*run, "start_time")
-        .agg(
-            F.bool_or(failed).alias("failed"),
-            F.max("end_time").alias("end_time"),
-            F.max(F.when(F.isnotnull("end_time"), failed.cast("int"))).alias("outcome"),
-        )
-        .withColumn("known_at", F.greatest("start_time", "end_time"))
-    )
-    # Dating an outcome no earlier than any start of its run keeps it out of that run's own features.
-    outcomes = starts.groupBy(*run).agg(F.max("known_at").alias("at"), F.max("outcome").alias("outcome")).dropna()
-    return with_features(starts.drop("end_time", "outcome"), materialize(outcomes.drop("run_id")))
+    finished = _finished_starts(history)
+    return _with_features(finished.drop("outcome"), finished)
 
 
-def with_features(starts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add `FEATURES` to starting runs, from ``outcomes``: per ended run its job, ``at`` and ``outcome`` (1 failed)."""
-    ended = F.isnotnull("outcome")
-    job_past = {
-        "job_runs": (F.sum, ended.cast("int")),
-        "job_failures": (F.sum, F.col("outcome")),
-        "last_end": (F.max, F.when(ended, F.col("at"))),
-        "last_failure": (F.max, F.when(F.col("outcome") == 1, F.col("at"))),
-    }
-    timeline = union_all([starts.withColumn("at", F.col("start_time")), outcomes])
-    with_past = totals_before(timeline, JOB_KEY, F.unix_micros("at"), job_past, ties=[ended]).where(~ended)
-    period = period_of("at", RECENT_PERIOD)
-    recent = (
-        outcomes.withColumn("period", F.explode(F.sequence(period + 1, period + RECENT_PERIODS)))
-        .groupBy("instance", "period")
-        .agg(F.count("*").alias("instance_runs"), F.sum("outcome").alias("instance_failures"))
-    )
-    return lookup(with_past.withColumn("period", period), recent, ["instance", "period"], "left").select(
-        *starts.columns,
-        _log_odds("job_failures", "job_runs").alias("job_odds"),
-        F.when(F.col("last_failure") == F.col("last_end"), 1.0).otherwise(0.0).alias("last_failed"),
-        _log_odds("instance_failures", "instance_runs").alias("instance_odds"),
-    )
+def upcoming_features(starts: DataFrame, history: DataFrame) -> DataFrame:
+    """Add `FEATURES` to runs that are just starting, given by instance, job, run id and start time."""
+    return _with_features(starts.select(*_RUN, "start_time"), _finished_starts(history))
 
 
 @dataclass(frozen=True)
@@ -105,6 +74,47 @@ class RiskModel:
         return scored.select(*featured.columns, vector_to_array("probability")[1].alias("risk"))
 
 
+def _finished_starts(history: DataFrame) -> DataFrame:
+    failed = ~status_in(SUCCESS)
+    return materialize(
+        history.where(status_in(SUCCESS, *FAILED_SPELLINGS))
+        .dropna(subset=[*_RUN, "start_time"])
+        .groupBy(*_RUN, "start_time")
+        .agg(
+            F.bool_or(failed).alias("failed"),
+            F.max(F.greatest("start_time", "end_time")).alias("known_at"),
+            F.max(F.when(F.isnotnull("end_time"), failed.cast("int"))).alias("outcome"),
+        )
+    )
+
+
+def _with_features(starts: DataFrame, finished: DataFrame) -> DataFrame:
+    # Dating an outcome no earlier than any start of its run keeps it out of that run's own features.
+    runs = finished.groupBy(*_RUN).agg(F.max("known_at").alias("at"), F.max("outcome").alias("outcome"))
+    outcomes = materialize(runs.dropna().drop("run_id"))
+    ended = F.isnotnull("outcome")
+    job_past = {
+        "job_runs": (F.sum, ended.cast("int")),
+        "job_failures": (F.sum, F.col("outcome")),
+        "last_end": (F.max, F.when(ended, F.col("at"))),
+        "last_failure": (F.max, F.when(F.col("outcome") == 1, F.col("at"))),
+    }
+    timeline = union_all([starts.withColumn("at", F.col("start_time")), outcomes])
+    with_past = totals_before(timeline, JOB_KEY, F.unix_micros("at"), job_past, ties=[ended]).where(~ended)
+    period = period_of("at", RECENT_PERIOD)
+    recent = (
+        outcomes.withColumn("period", F.explode(F.sequence(period + 1, period + RECENT_PERIODS)))
+        .groupBy("instance", "period")
+        .agg(F.count("*").alias("instance_runs"), F.sum("outcome").alias("instance_failures"))
+    )
+    return lookup(with_past.withColumn("period", period), recent, ["instance", "period"], "left").select(
+        *starts.columns,
+        _log_odds("job_failures", "job_runs").alias("job_odds"),
+        F.when(F.col("last_failure") == F.col("last_end"), 1.0).otherwise(0.0).alias("last_failed"),
+        _log_odds("instance_failures", "instance_runs").alias("instance_odds"),
+    )
+
+
 def _log_odds(failures: str, runs: str) -> Column:
     """The smoothed log odds of failing, to one decimal, so that few distinct values occur."""
     failed, total = (F.coalesce(count, F.lit(0)) for count in (failures, runs))

@@ -55,7 +55,18 @@ def lookup(
 
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, at most a few per key, whose key a table lacks. The table may repeat keys freely."""
-    return rows.join(table.select(*keys).distinct(), list(keys), "left_anti")
+    return rows.join(narrowed_to(rows, table.select(*keys), keys).distinct(), list(keys), "left_anti")
+
+
+def narrowed_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The right side for a left or anti join of ``rows``, which would otherwise be shuffled whole.
+
+    When a few rows meet a large table, their keys are broadcast and the table is filtered as it is read.
+    """
+    wanted = rows.select(*keys)
+    if is_small(table) or not is_small(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:

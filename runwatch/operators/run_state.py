@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILURE
 from runwatch.functions.times import instant
-from runwatch.operators.keyed import absent_from, first_per_key
+from runwatch.operators.keyed import absent_from, first_per_key, narrowed_to
 from runwatch.operators.snapshots import OBSERVATION_ORDER, mask_runs
 from runwatch.schemas import columns_of
 from runwatch.settings import DEFAULT_RULES, JOB, Rules
@@ -87,7 +87,8 @@ def upsert_runs(runs: DataFrame, updates: DataFrame) -> DataFrame:
 
 def with_stored(updates: DataFrame, runs: DataFrame, how: str = "left") -> DataFrame:
     """Add ``stored``, each run's row before the update, or null. A full join also keeps the runs without an update."""
-    return updates.join(runs.select("run_id", F.struct(*_RUN_VALUES).alias("stored")), "run_id", how)
+    stored = runs if how == "full" else narrowed_to(updates, runs, ["run_id"])
+    return updates.join(stored.select("run_id", F.struct(*_RUN_VALUES).alias("stored")), "run_id", how)
 
 
 def merged_runs(updates: DataFrame, *extras: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -13,37 +14,34 @@ from runwatch.plans.ingest import quarantine
 from runwatch.plans.recheck import RECHECK
 from runwatch.plans.replay import Replay
 from runwatch.plans.views import Views
-from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
+from runwatch.settings import PLATFORMS
 from runwatch.sources.feeds import split_rejects
 from runwatch.sources.scratch import materialize, scratch_scope
 from runwatch.sources.store import StateStore
 
+log = logging.getLogger(__name__)
+
 TIMED_JOBS = (*(f"{platform}-monitor" for platform in PLATFORMS), RECHECK)
 TICKS_PER_COMMIT = 72
 
 
-def catch_up(
-    store: StateStore,
-    first: datetime,
-    last: datetime,
-    rules: Rules = DEFAULT_RULES,
-    ticks_per_commit: int = TICKS_PER_COMMIT,
-) -> None:
+def catch_up(store: StateStore, first: datetime, last: datetime, ticks_per_commit: int = TICKS_PER_COMMIT) -> None:
     """Run every tick from ``first`` to ``last``. After a stop, the same call goes on from the last commit."""
-    ticks = pending_ticks(store, first, last, rules)
+    ticks = pending_ticks(store, first, last)
     if not ticks:
+        log.warning("Nothing to catch up: the store has already reached %s", stamp(last))
         return
     with scratch_scope(store.spark):
-        landed = snapshots.observed_by(Views(store, rules=rules).records(), ticks[-1])
-        records = snapshots.mask_runs(snapshots.records_per_tick(landed, ticks[0], rules), rules)
+        landed = snapshots.observed_by(Views(store).records(), ticks[-1])
+        records = snapshots.mask_runs(snapshots.records_per_tick(landed, ticks[0], store.rules), store.rules)
         versions, rejects = split_rejects(materialize(snapshots.run_versions(records)))
         store.commit("quarantine", [quarantine(store, rejects)])
-        run_ticks(store, versions, ticks, rules, ticks_per_commit)
+        run_ticks(store, versions, ticks, ticks_per_commit)
 
 
-def pending_ticks(store: StateStore, first: datetime, last: datetime, rules: Rules) -> list[datetime]:
+def pending_ticks(store: StateStore, first: datetime, last: datetime) -> list[datetime]:
     """The ticks that are still to run. Time never goes back, but a tick that some job lacks is run again."""
-    first, step = as_utc(first), timedelta(minutes=rules.tick_minutes)
+    first, step = as_utc(first), timedelta(minutes=store.rules.tick_minutes)
     ticks = (first + index * step for index in range((as_utc(last) - first) // step + 1))
     reached = [store.progress(job) or "" for job in TIMED_JOBS]
     return [tick for tick in ticks if stamp(tick) >= max(reached) and stamp(tick) > min(reached)]
@@ -53,7 +51,6 @@ def run_ticks(
     store: StateStore,
     versions: DataFrame,
     ticks: Sequence[datetime],
-    rules: Rules,
     ticks_per_commit: int = TICKS_PER_COMMIT,
 ) -> None:
     """Run ticks against stored `snapshots.run_versions`, committing after each stretch of them."""
@@ -61,5 +58,5 @@ def run_ticks(
         stretch = ticks[start : start + ticks_per_commit]
         reached = stamp(stretch[-1])
         with scratch_scope(store.spark):
-            changes = Replay(store, versions, stretch, rules).run()
+            changes = Replay(store, versions, stretch).run()
             store.commit(f"ticks-to-{reached}", changes, dict.fromkeys(TIMED_JOBS, reached))

@@ -13,7 +13,7 @@ from runwatch.operators.registry import with_run_url
 from runwatch.operators.snapshots import mask_runs, observed_by
 from runwatch.plans.views import Views
 from runwatch.schemas import RECORD_KEY, columns_of
-from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
+from runwatch.settings import PLATFORMS
 from runwatch.sources.feeds import split_rejects
 from runwatch.sources.scratch import materialize, scratch_scope
 from runwatch.sources.store import Change, StateStore, append, replace, upsert
@@ -24,12 +24,12 @@ def quarantine(store: StateStore, rejects: DataFrame) -> Change:
     return append("quarantine", absent_from(rejects, store.read("quarantine"), RECORD_KEY))
 
 
-def ingest_feed(store: StateStore, platform: str, rules: Rules = DEFAULT_RULES) -> None:
+def ingest_feed(store: StateStore, platform: str) -> None:
     """Rebuild a platform's table of typed observations, and quarantine the rest of its feed."""
     table = f"{platform}_observations"
     needed = dict.fromkeys([*columns_of(table), *columns_of("quarantine")])
     with scratch_scope(store.spark):
-        records = materialize(Views(store, [platform], rules).records().select(*needed).distinct())
+        records = materialize(Views(store, [platform]).records().select(*needed).distinct())
         observations, rejects = split_rejects(records)
         typed = observations.select(*columns_of(table))
         store.commit(f"ingest-{platform}", [replace(table, typed), quarantine(store, rejects)])
@@ -41,26 +41,26 @@ def quarantine_feeds(store: StateStore, platforms: Sequence[str] = PLATFORMS) ->
     store.commit("quarantine", [quarantine(store, rejects.distinct())])
 
 
-def merge_feed(store: StateStore, platform: str, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
+def merge_feed(store: StateStore, platform: str, now: datetime) -> None:
     """Merge every run that a platform reported up to ``now`` into the run table, and log the failed ones."""
-    views = Views(store, [platform], rules)
+    views = Views(store, [platform])
     with scratch_scope(store.spark):
         observed = observed_by(views.observations(), now)
         reported = observed.groupBy("run_id").agg(*run_state.run_milestones())
-        milestones = materialize(run_state.mask_milestones(reported, rules))
-        updates = with_run_url(run_state.milestone_updates(milestones, now), views.registry, rules)
-        failures = with_run_url(run_state.milestone_failures(milestones, now), views.registry, rules)
+        milestones = materialize(run_state.mask_milestones(reported, store.rules))
+        updates = with_run_url(run_state.milestone_updates(milestones, now), views.registry, store.rules)
+        failures = with_run_url(run_state.milestone_failures(milestones, now), views.registry, store.rules)
         changes = [
             replace("runs", run_state.upsert_runs(views.runs, updates)),
-            upsert("failure_log", run_state.unlogged_failures(failures, store.read("failure_log"), rules)),
+            upsert("failure_log", run_state.unlogged_failures(failures, store.read("failure_log"), store.rules)),
         ]
         store.commit(f"merge-{platform}", changes)
 
 
-def log_failures(store: StateStore, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def log_failures(store: StateStore, now: datetime) -> DataFrame:
     """Log every run of both platforms that has failed by ``now`` and is not logged yet. Returns the new rows."""
-    views = Views(store, rules=rules)
+    views = Views(store)
     failures = run_state.first_failures(observed_by(views.failed_observations(), now), "job_parameters")
-    linked = with_run_url(run_state.as_sightings(mask_runs(failures, rules), now), views.registry, rules)
-    entries = run_state.unlogged_failures(linked, store.read("failure_log"), rules)
+    linked = with_run_url(run_state.as_sightings(mask_runs(failures, store.rules), now), views.registry, store.rules)
+    entries = run_state.unlogged_failures(linked, store.read("failure_log"), store.rules)
     return store.commit("log-failures", [upsert("failure_log", entries)])["failure_log"]

@@ -11,7 +11,6 @@ from runwatch.functions.times import stamp
 from runwatch.operators import housekeeping
 from runwatch.operators.keyed import union_all
 from runwatch.plans.views import Views
-from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources.store import StateStore, append, replace
 from runwatch.sources.tables import Tables
 
@@ -40,14 +39,14 @@ def compact_history(store: StateStore) -> DataFrame:
     return store.commit("compact", changes)["run_history"]
 
 
-def scrub_secrets(store: StateStore, table: str = "runs", rules: Rules = DEFAULT_RULES) -> DataFrame:
+def scrub_secrets(store: StateStore, table: str = "runs") -> DataFrame:
     """Rewrite the run table or the failure log with secrets masked. Returns its rows with their outcomes."""
-    return store.commit("scrub", [replace(table, housekeeping.scrub_secrets(store.read(table), rules))])[table]
+    return store.commit("scrub", [replace(table, housekeeping.scrub_secrets(store.read(table), store.rules))])[table]
 
 
-def refresh_dashboard(tables: Tables, output: str, now: datetime, rules: Rules = DEFAULT_RULES) -> StateStore:
+def refresh_dashboard(tables: Tables, output: str, now: datetime) -> StateStore:
     """Publish all data sets under ``output``. Readers see the previous refresh until the whole new one is there."""
-    views = Views(tables, rules=rules)
+    views = Views(tables)
     published = StateStore(tables.spark, output, tables.folder)
     changes = [
         replace("job_report", views.job_report(now)),

@@ -7,6 +7,7 @@ the rows that changed.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,30 +21,35 @@ from runwatch.operators.registry import with_run_url
 from runwatch.plans import notify
 from runwatch.plans.ingest import quarantine
 from runwatch.plans.views import Views
-from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
+from runwatch.settings import FLOW, JOB
 from runwatch.sources.feeds import split_rejects
 from runwatch.sources.scratch import materialize, scratch_scope
 from runwatch.sources.store import Change, StateStore, append, upsert
 
+log = logging.getLogger(__name__)
+
 
 def already_ran(store: StateStore, job: str, now: datetime) -> bool:
     """Whether a timed job has committed this tick or a later one."""
-    return stamp(now) <= (store.progress(job) or "")
+    reached = store.progress(job) or ""
+    if stamp(now) <= reached:
+        log.warning("Skipping %s at %s, because it has already run at %s", job, stamp(now), reached)
+    return stamp(now) <= reached
 
 
-def run_cycle(store: StateStore, platform: str, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
+def run_cycle(store: StateStore, platform: str, now: datetime) -> None:
     """Run one platform's monitor at ``now``. A tick that is already committed is not run again."""
     job = f"{platform}-monitor"
     if already_ran(store, job, now):
         return
-    views = Views(store, [platform], rules)
+    views = Views(store, [platform])
     with scratch_scope(store.spark):
         polled, rejects = _poll_feeds(views, now)
         failures = polled.where(F.col("status") == FAILURE)
-        log_changes, messages = notifications_for(views, failures)
+        log_changes, messages = notifications_for(views, failures, now)
         changes = [
             upsert("runs", run_state.merged_runs(polled)),
-            upsert("failure_log", run_state.unlogged_failures(failures, store.read("failure_log"), rules)),
+            upsert("failure_log", run_state.unlogged_failures(failures, store.read("failure_log"), store.rules)),
             quarantine(store, rejects),
             notify.send(store, messages),
             *log_changes,
@@ -51,17 +57,17 @@ def run_cycle(store: StateStore, platform: str, now: datetime, rules: Rules = DE
         store.commit(f"{job}-{stamp(now)}", changes, {job: stamp(now)})
 
 
-def write_outbox(store: StateStore, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
+def write_outbox(store: StateStore, now: datetime) -> None:
     """Store the messages that both monitors would send at ``now``, in a folder of their own, and nothing else."""
-    views = Views(store, rules=rules)
+    views = Views(store)
     with scratch_scope(store.spark):
         polled, _ = _poll_feeds(views, now)
-        _, messages = notifications_for(views, polled.where(F.col("status") == FAILURE))
+        _, messages = notifications_for(views, polled.where(F.col("status") == FAILURE), now)
         store.commit(f"cycle-{stamp(now)}", [notify.send(store, messages)])
 
 
-def notifications_for(views: Views, failures: DataFrame) -> tuple[list[Change], list[DataFrame]]:
-    """The additions to the notification logs, and the messages, for the failed runs of one or more polls.
+def notifications_for(views: Views, failures: DataFrame, since: datetime) -> tuple[list[Change], list[DataFrame]]:
+    """The additions to the notification logs, and the messages, for the failed runs of the polls from ``since`` on.
 
     A flow failure is news if the run was not stored as failed before its poll. A job failure is
     news if the run has never been alerted.
@@ -69,7 +75,7 @@ def notifications_for(views: Views, failures: DataFrame) -> tuple[list[Change],
     changes, messages = [], []
     if FLOW in views.platforms:
         news = failures.where((F.col("platform") == FLOW) & ~F.upper("stored.status").eqNullSafe(FAILURE))
-        decisions = notify.decide(views, notify.route(views, news.drop("stored")))
+        decisions = notify.decide(views, notify.route(views, news.drop("stored")), since)
         changes.append(append("incident_log", incidents.incident_entries(decisions)))
         messages.append(notifications.flow_messages(decisions, views.rules))
     if JOB in views.platforms:

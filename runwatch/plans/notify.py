@@ -7,15 +7,18 @@ can neither lose it nor send it twice.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from runwatch.functions.times import instant
 from runwatch.operators import incidents, notifications
 from runwatch.operators.keyed import absent_from, union_all
 from runwatch.operators.registry import with_run_url
 from runwatch.operators.run_state import as_sightings, first_failures
 from runwatch.plans.views import Views
-from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
+from runwatch.settings import FLOW, JOB
 from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, append
 
@@ -29,9 +32,12 @@ def route(views: Views, failures: DataFrame) -> DataFrame:
     return incidents.route_failures(failures, views.registry, views.tables.read("product_config"), views.rules)
 
 
-def decide(views: Views, routed: DataFrame) -> DataFrame:
-    """The incident decisions for routed failures against the stored log, as a stored table."""
-    return materialize(incidents.decide_incidents(routed, views.tables.read("incident_log"), views.rules))
+def decide(views: Views, routed: DataFrame, since: datetime | None = None) -> DataFrame:
+    """The incident decisions as a stored table. If no failure is older than ``since``, older days are not read."""
+    logged = views.tables.read("incident_log")
+    if since:
+        logged = logged.where(F.col("created_at") >= instant(since - timedelta(days=1)))
+    return materialize(incidents.decide_incidents(routed, logged, views.rules))
 
 
 def unstored_flow_failures(views: Views) -> DataFrame:
@@ -39,24 +45,24 @@ def unstored_flow_failures(views: Views) -> DataFrame:
     return as_sightings(incidents.new_flow_failures(first_failures(views.failed_observations()), views.runs))
 
 
-def raise_flow_incidents(store: StateStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def raise_flow_incidents(store: StateStore) -> DataFrame:
     """Open incidents and send tickets and alerts for the feed's unstored flow failures. Returns the decisions."""
-    views = Views(store, [FLOW], rules)
-    failures = with_run_url(unstored_flow_failures(views), views.registry, rules)
+    views = Views(store, [FLOW])
+    failures = with_run_url(unstored_flow_failures(views), views.registry, store.rules)
     decisions = decide(views, materialize(route(views, failures)))
     changes = [
         append("incident_log", incidents.incident_entries(decisions)),
-        send(store, [notifications.flow_messages(decisions, rules)]),
+        send(store, [notifications.flow_messages(decisions, store.rules)]),
     ]
     store.commit("flow-incidents", changes)
     return decisions
 
 
-def alert_job_failures(store: StateStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def alert_job_failures(store: StateStore) -> DataFrame:
     """Send one alert for each failed run of a tracked job in the feed that has had none. Returns the alerts."""
-    views = Views(store, [JOB], rules)
+    views = Views(store, [JOB])
     failures = as_sightings(notifications.tracked_job_failures(views.failed_observations(), views.registry))
-    alerts = materialize(notifications.job_alerts(failures, views.registry, store.read("alert_log"), rules))
+    alerts = materialize(notifications.job_alerts(failures, views.registry, store.read("alert_log"), store.rules))
     changes = [
         append("alert_log", notifications.alert_entries(alerts)),
         send(store, [notifications.as_messages(alerts, notifications.JOB_ALERT)]),

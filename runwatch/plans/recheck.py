@@ -9,7 +9,7 @@ from runwatch.functions.times import stamp
 from runwatch.operators import recovery
 from runwatch.plans.monitor import already_ran
 from runwatch.plans.views import Views
-from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
+from runwatch.settings import PLATFORMS
 from runwatch.sources.scratch import materialize, scratch_scope
 from runwatch.sources.store import StateStore, delete, upsert
 
@@ -18,12 +18,12 @@ log = logging.getLogger(__name__)
 RECHECK = "recheck"
 
 
-def run_recheck(store: StateStore, now: datetime, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+def run_recheck(store: StateStore, now: datetime) -> dict[str, int]:
     """Repair the run table and clear the failure log in one commit. Returns the repairs per platform."""
     counts = dict.fromkeys(PLATFORMS, 0)
     if already_ran(store, RECHECK, now):
         return counts
-    views = Views(store, rules=rules)
+    views = Views(store)
     with scratch_scope(store.spark):
         repairs = materialize(recovery.flows_first(views.repairs(now)))
         changes = [
@@ -36,8 +36,8 @@ def run_recheck(store: StateStore, now: datetime, rules: Rules = DEFAULT_RULES)
     return counts
 
 
-def clear_failures(store: StateStore, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
+def clear_failures(store: StateStore, now: datetime) -> None:
     """Remove fixed failures from the failure log, leaving the run table as it is."""
     with scratch_scope(store.spark):
-        repairs = Views(store, rules=rules).repairs(now)
+        repairs = Views(store).repairs(now)
         store.commit(f"clear-failures-{stamp(now)}", [delete("failure_log", repairs)])

@@ -26,7 +26,7 @@ from runwatch.plans import notify
 from runwatch.plans.monitor import notifications_for
 from runwatch.plans.views import Views
 from runwatch.schemas import JOB_KEY, columns_of
-from runwatch.settings import PLATFORMS, Rules
+from runwatch.settings import PLATFORMS
 from runwatch.sources.scratch import checkpoint, materialize
 from runwatch.sources.sizes import is_small
 from runwatch.sources.store import Change, StateStore, upsert
@@ -41,11 +41,9 @@ class Replay:
     the platforms that track its job, so that no step needs the registry.
     """
 
-    def __init__(self, store: StateStore, versions: DataFrame, ticks: Sequence[datetime], rules: Rules):
-        self.store, self.views, self.ticks, self.rules = store, Views(store, rules=rules), ticks, rules
-        self.rechecks = [
-            tick for tick in ticks if (60 * tick.hour + tick.minute) % rules.recheck_minutes < rules.tick_minutes
-        ]
+    def __init__(self, store: StateStore, versions: DataFrame, ticks: Sequence[datetime]):
+        self.store, self.views, self.ticks, self.rules = store, Views(store), ticks, store.rules
+        self.rechecks = [tick for tick in ticks if _is_recheck_due(tick, self.rules)]
         self.matches = materialize(self._match_all_ticks(versions))
         self.initial = materialize(self._with_tracking(self._touchable_runs()))
         self.reports = materialize(self._with_tracking(self._pollable(versions)))
@@ -167,7 +165,7 @@ class Replay:
         first = first_per_key(uncleared, ["run_id"], ["seen_at", "platform"])
         still_logged = self.store.read("failure_log").select("run_id").distinct().join(repaired, "run_id", "left_anti")
         before, after = (rows.select(*columns_of("runs")) for rows in (self.initial, self.runs))
-        log_changes, messages = notifications_for(self.views, failures)
+        log_changes, messages = notifications_for(self.views, failures, self.ticks[0])
         return [
             upsert("runs", after.subtract(before), deleted=before.join(after, "run_id", "left_anti")),
             upsert("failure_log", run_state.unlogged_failures(first, still_logged, self.rules), deleted=repaired),
@@ -176,6 +174,11 @@ class Replay:
         ]
 
 
+def _is_recheck_due(tick: datetime, rules: Rules) -> bool:
+    """Whether a tick is the first of its recheck interval."""
+    return (60 * tick.hour + tick.minute) % rules.recheck_minutes < rules.tick_minutes
+
+
 def _at_each(rows: DataFrame, ticks: Sequence[datetime]) -> DataFrame:
     return rows.withColumn("tick", F.explode(F.array(*map(instant, ticks)).cast("array<timestamp>")))
 

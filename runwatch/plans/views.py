@@ -13,7 +13,7 @@ from runwatch.functions.statuses import FAILURE
 from runwatch.operators import matching, recovery, reports, schedule, snapshots
 from runwatch.operators.keyed import union_all
 from runwatch.operators.registry import unified_registry, with_run_url
-from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
+from runwatch.settings import PLATFORMS
 from runwatch.sources.feeds import READERS, may_report_failure, split_rejects
 from runwatch.sources.scratch import materialize
 from runwatch.sources.sizes import size_in_bytes
@@ -27,10 +27,10 @@ _SCAN_BYTES_PER_TASK = 4 * 1024 * 1024
 class Views:
     """Derived DataFrames over the tables of the given platforms. Other platforms' tables are not opened."""
 
-    def __init__(self, tables: Tables, platforms: Sequence[str] = PLATFORMS, rules: Rules = DEFAULT_RULES):
+    def __init__(self, tables: Tables, platforms: Sequence[str] = PLATFORMS):
         self.tables = tables
         self.platforms = tuple(platforms)
-        self.rules = rules
+        self.rules = tables.rules
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -120,14 +120,8 @@ class Views:
 class LiveViews(Views):
     """Views in which the feeds are streams of their files; ``options`` go to Spark's file source."""
 
-    def __init__(
-        self,
-        tables: Tables,
-        platforms: Sequence[str] = PLATFORMS,
-        rules: Rules = DEFAULT_RULES,
-        options: Mapping[str, str] | None = None,
-    ):
-        super().__init__(tables, platforms, rules)
+    def __init__(self, tables: Tables, platforms: Sequence[str] = PLATFORMS, options: Mapping[str, str] | None = None):
+        super().__init__(tables, platforms)
         self.options = options
 
     def _feed(self, platform: str) -> DataFrame:

@@ -15,7 +15,7 @@ from runwatch.sources.store import StateStore
 def slot_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scheduled slot of the observed days, whether a run started inside its window, and how late."""
     views = views_of(spark, data_dir)
-    return adherence.slot_adherence(views.observations(), views.registry)
+    return adherence.slot_adherence(views.observations(), views.registry, views.rules)
 
 
 def time_to_recovery(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -31,7 +31,8 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly scorecard per data product: finished runs, failure rate and incidents."""
     views = views_of(spark, data_dir)
-    return reliability.product_reliability(views.recorded, views.tables.read("incident_log"), views.registry)
+    incident_log = views.tables.read("incident_log")
+    return reliability.product_reliability(views.recorded, incident_log, views.registry, views.rules)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def instance_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hand-entered duration estimate against the job's real successful runs."""
     views = views_of(spark, data_dir)
-    return workload.estimate_calibration(views.recorded, views.registry)
+    return workload.estimate_calibration(views.recorded, views.registry, views.rules)
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,13 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily percentiles of the time from a job run's end to its alert."""
     views = views_of(spark, data_dir)
-    return workload.alert_delay_percentiles(views.tables.read("alert_log"), views.recorded)
+    return workload.alert_delay_percentiles(views.tables.read("alert_log"), views.recorded, views.rules)
 
 
 def active_jobs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every date, about how many runs, jobs and failing jobs the dashboard's history window holds."""
-    return workload.active_jobs_estimate(views_of(spark, data_dir).recorded)
+    views = views_of(spark, data_dir)
+    return workload.active_jobs_estimate(views.recorded, views.rules)
 
 
 def run_lineage_roots(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -34,4 +34,4 @@ def notification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed job runs alerted never or twice, and flows with several incidents on one local day."""
     views = views_of(spark, data_dir, JOB)
     logs = views.tables.read("alert_log"), views.tables.read("incident_log")
-    return audits.notification_audit(views.recorded, views.registry, *logs)
+    return audits.notification_audit(views.recorded, views.registry, *logs, views.rules)

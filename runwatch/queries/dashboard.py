@@ -39,7 +39,7 @@ def run_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Dat
 def run_report_by_instance(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The run report with each run held only to the estimates registered in its own instance."""
     views = views_of(spark, data_dir)
-    return reports.run_report(views.timed_runs(now), views.registry, match_instance=True)
+    return reports.run_report(views.timed_runs(now), views.registry, views.rules, match_instance=True)
 
 
 def failure_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -56,7 +56,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 def status_kpis(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Running, completed, failed and not-started counts for the local day, by platform and product."""
     views = views_of(spark, data_dir)
-    return dashboard.status_kpis(views.timed_runs(now), views.job_report(now), now)
+    return dashboard.status_kpis(views.timed_runs(now), views.job_report(now), now, views.rules)
 
 
 def status_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def status_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_trends(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Runs, long runs and failures per local date."""
     views = views_of(spark, data_dir)
-    return dashboard.daily_trends(views.timed_runs(now), views.failure_report(now), views.registry)
+    return dashboard.daily_trends(views.timed_runs(now), views.failure_report(now), views.registry, views.rules)
 
 
 def run_details(
@@ -87,7 +87,7 @@ def run_details(
 def long_running_panel(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Flagged runs with their estimate and overrun, ranked from the largest overrun."""
     views = views_of(spark, data_dir)
-    return dashboard.long_running_panel(views.timed_runs(now), views.registry)
+    return dashboard.long_running_panel(views.timed_runs(now), views.registry, views.rules)
 
 
 def cycle_counts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

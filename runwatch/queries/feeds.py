@@ -57,11 +57,12 @@ def job_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_parameters_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed parameter as a name and a value, whatever its JSON shape, with secrets hidden."""
-    return snapshots.parameter_rows(views_of(spark, data_dir).observations())
+    views = views_of(spark, data_dir)
+    return snapshots.parameter_rows(views.observations(), views.rules)
 
 
 def flow_run_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link to each observed flow run's page, built from its registration."""
     views = views_of(spark, data_dir, FLOW)
     runs = views.observations().select(*PLATFORM_JOB_KEY, "run_id", "run_url").distinct()
-    return with_run_url(runs, views.registry).select("instance", "job_id", "run_id", "run_url")
+    return with_run_url(runs, views.registry, views.rules).select("instance", "job_id", "run_id", "run_url")

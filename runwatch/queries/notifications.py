@@ -37,7 +37,8 @@ def incident_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket put in the outbox for each new incident."""
-    tickets = notifications.incident_tickets(notify.raise_flow_incidents(trial_store(spark, data_dir)))
+    store = trial_store(spark, data_dir)
+    tickets = notifications.incident_tickets(notify.raise_flow_incidents(store), store.rules)
     fields = ["short_description", "description", "cmdb_ci", "assigned_to", "urgency", "impact"]
     return tickets.select("run_id", *fields, "payload")
 

@@ -28,13 +28,15 @@ def tracked_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_slots(spark: SparkSession, data_dir: str, now: datetime = AFTER_MIDNIGHT) -> DataFrame:
     """Every slot of every tracked schedule, when it was last reached, and whether it is due."""
-    slots = schedule.anchor_slots(views_of(spark, data_dir).slots, now)
+    views = views_of(spark, data_dir)
+    slots = schedule.anchor_slots(views.slots, now, views.rules)
     return slots.withColumnRenamed("schedule", "slot").select(*_JOB, "position", "slot", "anchor", "is_due")
 
 
 def due_slots(spark: SparkSession, data_dir: str, now: datetime = AFTER_MIDNIGHT) -> DataFrame:
     """The slots whose window holds ``now``, whether or not a run has been recorded for them."""
-    return schedule.due_slots(views_of(spark, data_dir).slots, now).select(*_JOB, "schedule", "anchor")
+    views = views_of(spark, data_dir)
+    return schedule.due_slots(views.slots, now, views.rules).select(*_JOB, "schedule", "anchor")
 
 
 def unlogged_slots(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 FLOW = "flow"
 JOB = "job"
@@ -71,7 +71,10 @@ class Rules:
     @classmethod
     def from_json(cls, text: str) -> Rules:
         """The default rules, overridden by the fields of a JSON object."""
-        return cls(**{name: _frozen(value) for name, value in json.loads(text).items()})
+        overrides = json.loads(text)
+        if unknown := sorted(overrides.keys() - {field.name for field in fields(cls)}):
+            raise ValueError(f"There are no rules named {unknown}.")
+        return cls(**{name: _frozen(value) for name, value in overrides.items()})
 
 
 def _frozen(value):

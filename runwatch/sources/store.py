@@ -9,6 +9,7 @@ leaves only folders that no manifest names, and running it again starts from the
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
@@ -20,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch.schemas import TABLES
+from runwatch.settings import Rules
 from runwatch.sources import files
 from runwatch.sources.tables import Tables, empty_table
 
+log = logging.getLogger(__name__)
+
 
 class CommitConflict(RuntimeError):
     """Another job changed a table after this one had read it. Run this one again."""
@@ -71,19 +75,25 @@ class StateStore(Tables):
     A table that is spread over more than ``max_folders`` folders is rewritten as one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, folder: str | None = None, max_folders: int = 24):
-        super().__init__(spark, folder or root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        folder: str | None = None,
+        rules: Rules | None = None,
+        max_folders: int = 24,
+    ):
+        self.spark = spark
         self.root = files.qualified(spark, root)
         self.max_folders = max_folders
         self._origin = {"tables": {}, "progress": {}}
         self._used: set[str] = set()
         self.refresh()
-        if folder is None:
-            self.folder = self._manifest.get("folder", self.folder)
+        super().__init__(spark, folder or self._manifest.get("folder", root), rules)
 
     def branch(self, root: str, start_empty: Collection[str] = ()) -> StateStore:
         """A new store that starts from these tables, but for the named ones, and leaves this store untouched."""
-        branched = StateStore(self.spark, root, self.folder, self.max_folders)
+        branched = StateStore(self.spark, root, self.folder, self.rules, self.max_folders)
         emptied = {name: {"rows": [], "patches": []} for name in start_empty}
         branched._origin = {"tables": self._manifest["tables"] | emptied, "progress": {}}
         branched.refresh()
@@ -163,6 +173,7 @@ class StateStore(Tables):
                     raise CommitConflict(f"Another job has changed {stale} in {self.root}.") from error
             else:
                 self.version, self._manifest = self.version + 1, manifest
+                log.info("Version %d, %s, changed %s", self.version, label, ", ".join(tables))
                 return
 
     def _open(self, version: int) -> None:

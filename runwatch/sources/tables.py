@@ -9,17 +9,26 @@ from pyspark.sql import functions as F
 
 from runwatch.schemas import TABLES
 from runwatch.session import prepare
+from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources import files
 
 
 class Tables:
-    """A folder that holds each table as a Parquet file or folder named ``<table>.parquet``."""
+    """A folder that holds each table as a Parquet file or folder named ``<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Unless ``rules`` are given, a ``rules.json`` in the folder overrides the default ones, so that all
+    jobs and queries on these tables agree.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules | None = None):
         self.spark = prepare(spark)
         self.folder = files.qualified(spark, folder)
-        if not files.exists(spark, self.folder):
-            raise FileNotFoundError(self.folder)
+        if not files.last_match(spark, self.location("*")):
+            raise FileNotFoundError(f"There are no tables in {self.folder}.")
+        overrides = f"{self.folder}/rules.json"
+        if rules is None and files.exists(spark, overrides):
+            rules = Rules.from_json(files.read_text(spark, overrides))
+        self.rules = rules or DEFAULT_RULES
 
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -14,21 +14,21 @@ from runwatch.operators.run_state import as_sightings, first_failures
 from runwatch.plans import notify
 from runwatch.plans.views import LiveViews, Views
 from runwatch.schemas import columns_of
-from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
+from runwatch.settings import FLOW, JOB
 from runwatch.sources.store import Change, StateStore, append, upsert
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
 
-def stream_job_alerts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
+def stream_job_alerts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Send one alert per failed run of a tracked job, and list the alerted runs in ``alerted_job_runs``."""
-    views = LiveViews(store, [JOB], rules, pace.source_options)
+    views = LiveViews(store, [JOB], pace.source_options)
     failures = notifications.tracked_job_failures(views.failed_observations(), views.registry)
 
     def alert(batch: DataFrame, baseline: StateStore) -> list[Change]:
         listed = absent_from(batch, baseline.read("alert_log"), ["run_id"]).withColumnsRenamed(
             {"observed_at": "first_failed_at", "error_message": "failure_reason"}
         )
-        alerts = notifications.job_alerts(as_sightings(batch), views.registry, store.read("alert_log"), rules)
+        alerts = notifications.job_alerts(as_sightings(batch), views.registry, store.read("alert_log"), store.rules)
         return [
             upsert("alerted_job_runs", listed),
             append("alert_log", notifications.alert_entries(alerts)),
@@ -38,24 +38,24 @@ def stream_job_alerts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Ru
     return start("job-alerts", failures, store, alert, pace)
 
 
-def stream_incidents(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
+def stream_incidents(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep ``incidents`` at one row per flow and local day, with one ticket for it and one alert per failure.
 
     A late observation can move a failure to another day. So each batch recounts the incidents that
     its failures join and those that they leave, and no others.
     """
-    failures = first_failures(LiveViews(store, [FLOW], rules, pace.source_options).failed_observations())
+    failures = first_failures(LiveViews(store, [FLOW], pace.source_options).failed_observations())
 
     def raise_incidents(batch: DataFrame, baseline: StateStore) -> list[Change]:
-        views = Views(store, [FLOW], rules)
+        views = Views(store, [FLOW])
         news = as_sightings(incidents.new_flow_failures(batch, baseline.read("runs")))
-        decisions = notify.decide(views, notify.route(views, with_run_url(news, views.registry, rules)))
+        decisions = notify.decide(views, notify.route(views, with_run_url(news, views.registry, store.rules)))
         known, revised = store.read("routed_failures"), decisions.select(*columns_of("routed_failures"))
         touched = known.join(batch, "run_id", "left_semi").unionByName(revised).select(*INCIDENT_KEY).distinct()
         current = known.join(batch, "run_id", "left_anti").unionByName(revised)
         recounted = incidents.incident_summaries(lookup(current, touched, INCIDENT_KEY, "left_semi"))
         alerted = store.read("outbox").where(F.col("channel") == notifications.FLOW_ALERT)
-        messages = absent_from(notifications.flow_messages(decisions, rules), alerted, ["channel", "run_id"])
+        messages = absent_from(notifications.flow_messages(decisions, store.rules), alerted, ["channel", "run_id"])
         return [
             upsert("routed_failures", revised, deleted=batch),
             upsert("incidents", recounted, deleted=touched),

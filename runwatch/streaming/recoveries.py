@@ -14,7 +14,6 @@ from runwatch.operators.keyed import lookup
 from runwatch.operators.snapshots import feed_snapshot
 from runwatch.plans.views import LiveViews, Views
 from runwatch.schemas import PLATFORM_JOB_KEY, columns_of
-from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, upsert
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
@@ -23,19 +22,17 @@ _RUN = ["platform", "run_id"]
 _LAST_MILLISECOND = time(23, 59, 59, 999_000)
 
 
-def stream_recoveries(
-    store: StateStore, day: date, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES
-) -> StreamingQuery:
+def stream_recoveries(store: StateStore, day: date, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep ``repairs``, the run table and the failure log current for the failures recorded on a UTC day.
 
     Each batch assigns re-runs anew for the jobs that it touches, always against the tables from
     before the stream began. An earlier repair is so revised or undone when better knowledge arrives.
     """
     day_end = datetime.combine(day, _LAST_MILLISECOND, UTC)
-    states = feed_snapshot(LiveViews(store, rules=rules, options=pace.source_options).observations(), day_end)
+    states = feed_snapshot(LiveViews(store, options=pace.source_options).observations(), day_end)
 
     def repair(batch: DataFrame, baseline: StateStore) -> list[Change]:
-        original = Views(baseline, rules=rules)
+        original = Views(baseline)
         failures = materialize(original.open_failures(day_end))
         known = store.read("rerun_states")
         arrived = _of_jobs(batch, failures).select(*columns_of("rerun_states"))

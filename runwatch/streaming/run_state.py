@@ -12,12 +12,11 @@ from runwatch.operators.snapshots import mask_runs
 from runwatch.plans.ingest import quarantine
 from runwatch.plans.views import LiveViews, Views
 from runwatch.schemas import columns_of
-from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources.store import Change, StateStore, upsert
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
 
-def stream_run_state(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
+def stream_run_state(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Record every observed run, log each failed one once, and quarantine unusable records.
 
     A run is merged into its row from before the stream began, not into the stream's own earlier
@@ -25,7 +24,7 @@ def stream_run_state(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rul
     """
     usable = F.isnull("reason")
     milestones = (
-        mask_runs(LiveViews(store, rules=rules, options=pace.source_options).records(), rules)
+        mask_runs(LiveViews(store, options=pace.source_options).records(), store.rules)
         .groupBy(
             F.when(usable, F.col("run_id")).alias("run_id"),
             F.when(~usable, F.struct(*columns_of("quarantine"))).alias("reject"),
@@ -36,15 +35,15 @@ def stream_run_state(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rul
     def record(batch: DataFrame, baseline: StateStore) -> list[Change]:
         registry = Views(store).registry
         observed = batch.dropna(subset="run_id")
-        updates = with_run_url(run_state.milestone_updates(observed), registry, rules)
+        updates = with_run_url(run_state.milestone_updates(observed), registry, store.rules)
         stored_at = F.col("stored.modified_at")
         fresh = run_state.with_stored(updates, baseline.read("runs")).where(
             stored_at.isNull() | (F.col("modified_at") >= stored_at)
         )
-        failures = with_run_url(run_state.milestone_failures(observed), registry, rules)
+        failures = with_run_url(run_state.milestone_failures(observed), registry, store.rules)
         return [
             upsert("runs", run_state.merged_runs(fresh)),
-            upsert("failure_log", run_state.unlogged_failures(failures, baseline.read("failure_log"), rules)),
+            upsert("failure_log", run_state.unlogged_failures(failures, baseline.read("failure_log"), store.rules)),
             quarantine(store, batch.where(F.isnull("run_id")).select("reject.*")),
         ]
 

@@ -11,46 +11,39 @@ from runwatch.operators.adherence import SLOT_KEY
 from runwatch.operators.keyed import union_all
 from runwatch.operators.live_signals import INSTANCE_KEY
 from runwatch.plans.views import LiveViews, Views
-from runwatch.settings import DEFAULT_RULES, Rules
 from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, append, replace, upsert
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
 
-def stream_long_running(
-    store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES
-) -> StreamingQuery:
+def stream_long_running(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep ``overdue_runs`` current: the runs that were seen still going on past their time limit."""
-    views = LiveViews(store, rules=rules, options=pace.source_options)
-    overdue = live_signals.overdue_runs(views.observations(), views.registry, rules)
+    views = LiveViews(store, options=pace.source_options)
+    overdue = live_signals.overdue_runs(views.observations(), views.registry, store.rules)
     return start("long-running", overdue, store, lambda batch, _: [upsert("overdue_runs", batch)], pace)
 
 
-def stream_hourly_status(
-    store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES
-) -> StreamingQuery:
+def stream_hourly_status(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep ``hourly_status`` current: observations and runs per instance, hour and status."""
-    counts = live_signals.hourly_status(LiveViews(store, rules=rules, options=pace.source_options).observations())
+    counts = live_signals.hourly_status(LiveViews(store, options=pace.source_options).observations())
     return start("hourly-status", counts, store, lambda batch, _: [upsert("hourly_status", batch)], pace)
 
 
-def stream_missed_slots(
-    store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES
-) -> StreamingQuery:
+def stream_missed_slots(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep ``missed_slots`` current: slots whose window closed, by the feed's own clock, without a run starting.
 
     A slot is examined once, in the batch that moves the clock past its window. After that only a
     late observation can change it, by withdrawing the miss.
     """
-    ranges = adherence.start_ranges(LiveViews(store, rules=rules, options=pace.source_options).observations(), rules)
+    ranges = adherence.start_ranges(LiveViews(store, options=pace.source_options).observations(), store.rules)
 
     def examine(batch: DataFrame, _: StateStore) -> list[Change]:
         days_before = store.read("observed_days")
         days = adherence.observed_days(union_all([days_before, batch]))
-        closed = adherence.newly_closed_slots(Views(store).registry, days, days_before, rules)
+        closed = adherence.newly_closed_slots(Views(store).registry, days, days_before, store.rules)
         arrived = batch.dropna(subset="period")
-        served = adherence.served_slots(closed, union_all([store.read("start_ranges"), arrived]), rules)
-        withdrawn = adherence.served_slots(store.read("missed_slots"), arrived, rules)
+        served = adherence.served_slots(closed, union_all([store.read("start_ranges"), arrived]), store.rules)
+        withdrawn = adherence.served_slots(store.read("missed_slots"), arrived, store.rules)
         return [
             replace("observed_days", days),
             upsert("start_ranges", arrived),
@@ -60,18 +53,16 @@ def stream_missed_slots(
     return start("missed-slots", ranges, store, examine, pace)
 
 
-def stream_failure_bursts(
-    store: StateStore, pace: Pace = UNTIL_CAUGHT_UP, rules: Rules = DEFAULT_RULES
-) -> StreamingQuery:
+def stream_failure_bursts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep ``failure_bursts`` current: several flows or jobs of one instance failing close together.
 
     Spark's session windows emit a session only once a watermark has closed it. An outage must show
     while it lasts, so each batch instead recounts the bursts that its failures extend or join.
     """
-    observations = LiveViews(store, rules=rules, options=pace.source_options).failed_observations()
+    observations = LiveViews(store, options=pace.source_options).failed_observations()
 
     def regroup(batch: DataFrame, _: StateStore) -> list[Change]:
-        arrived = live_signals.failure_periods(batch, rules).withColumn("touched", F.lit(True))
+        arrived = live_signals.failure_periods(batch, store.rules).withColumn("touched", F.lit(True))
         known = store.read("failure_periods").join(batch.select(*INSTANCE_KEY).distinct(), INSTANCE_KEY, "left_semi")
         periods = (
             union_all([known, arrived])
@@ -82,14 +73,14 @@ def stream_failure_bursts(
                 F.bool_or("touched").alias("touched"),
             )
         )
-        labeled = live_signals.label_bursts(periods, rules)
+        labeled = live_signals.label_bursts(periods, store.rules)
         stale = materialize(labeled.join(labeled.where("touched"), [*INSTANCE_KEY, "burst"], "left_semi"))
         since = stale.select(F.min("first_seen")).scalar()
         sightings = store.read("failure_sightings").where(F.col("observed_at") >= since).unionByName(batch)
         return [
             append("failure_sightings", batch),
             upsert("failure_periods", stale.where("touched")),
-            upsert("failure_bursts", live_signals.failure_bursts(sightings, stale, rules), deleted=stale),
+            upsert("failure_bursts", live_signals.failure_bursts(sightings, stale, store.rules), deleted=stale),
         ]
 
     return start("failure-bursts", live_signals.failure_sightings(observations).distinct(), store, regroup, pace)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from runwatch import DEFAULT_RULES, FLOW, JOB
+from runwatch import FLOW, JOB
 from runwatch.plans.catch_up import catch_up, pending_ticks
 from runwatch.plans.monitor import run_cycle
 from runwatch.plans.recheck import run_recheck
@@ -46,7 +46,7 @@ def test_resumes_from_its_last_commit(folder_with, store_on, stopped_at_commit,
     store, expected = store_on(folder), ByHand(folder)
     with stopped_at_commit(after=2):
         catch_up(store, FIRST, LAST, ticks_per_commit=2)
-    assert pending_ticks(store, FIRST, LAST, DEFAULT_RULES)[0] == at("23:55")
+    assert pending_ticks(store, FIRST, LAST)[0] == at("23:55")
     catch_up(store, FIRST, LAST)
     version = store.version
     catch_up(store, FIRST, LAST)

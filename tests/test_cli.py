@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -19,15 +20,15 @@ def test_from_registration_to_the_archive(spark, folder_with, tmp_path, capsys):
         flow_answer("r2", "Succeeded", at("10:21"), at("10:00"), at("10:20")),
     ]
     folder = folder_with(registration_requests=[request], flow_feed=feed)
-    root, rules = tmp_path / "store", tmp_path / "rules.json"
-    rules.write_text('{"default_owner": "Night crew"}')
+    root = tmp_path / "store"
+    Path(folder, "rules.json").write_text('{"default_owner": "Night crew"}')
 
     def run(*arguments) -> StateStore:
         main([*map(str, arguments), "--store", str(root)])
         return StateStore(spark, root)
 
     run("register", "--tables", folder)
-    store = run("monitor", "flow", "--now", "2025-03-18T15:00+05:30", "--rules", rules)
+    store = run("monitor", "flow", "--now", "2025-03-18T15:00+05:30")
     assert "Night crew" in column_by(store.read("outbox"), "channel", "payload")["flow_alert"]
 
     run("query", "open_failures", "--now", "2025-03-18T10:00", "--output", tmp_path / "open")

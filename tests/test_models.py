@@ -13,7 +13,7 @@ import pytest
 from runwatch import Tables
 from runwatch.models.error_causes import error_causes
 from runwatch.models.error_codes import ErrorCodeModel
-from runwatch.models.failure_risk import RiskModel, risk_examples
+from runwatch.models.failure_risk import RiskModel, upcoming_features
 from runwatch.operators.reliability import known_failures
 from runwatch.queries import models
 from runwatch.queries.common import TRAINED_UNTIL
@@ -59,16 +59,16 @@ def test_forecast_learns_only_from_ended_runs_and_covers_unseen_jobs(spark, fold
 
 def test_risk_ranks_failures_above_successes_and_can_be_reloaded(spark, ordinary, tmp_path):
     path = str(tmp_path / "model")
-    result = rows_of(models.failure_risk(spark, ordinary, model_path=path))
+    scored = models.failure_risk(spark, ordinary, model_path=path)
+    result = rows_of(scored)
     others = sorted(row["risk"] for row in result if not row["failed"])
     failures = (row["risk"] for row in result if row["failed"])
     beaten = [(bisect_left(others, risk) + bisect_right(others, risk)) / 2 for risk in failures]
     assert len(beaten) > 500
     assert fmean(beaten) / len(others) > 0.7
 
-    rescored = RiskModel.load(path).predict(risk_examples(Tables(spark, ordinary).read("run_history")))
-    later = (row for row in rows_of(rescored.select(*result[0])) if row["start_time"] >= TRAINED_UNTIL)
-    assert_same_rows(later, result)
+    rescored = RiskModel.load(path).predict(upcoming_features(scored, Tables(spark, ordinary).read("run_history")))
+    assert_same_rows(rows_of(rescored.select("run_id", "risk")), rows_of(scored.select("run_id", "risk")))
 
 
 def test_risk_ignores_outcomes_that_were_unknown_at_the_start(spark, folder_with):

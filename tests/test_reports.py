@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
+
+import pytest
 
 from runwatch import Rules, StateStore, Tables
 from runwatch.plans.maintenance import refresh_dashboard
@@ -80,11 +83,13 @@ def test_an_unset_detail_filter_lets_nulls_pass(spark, folder_with):
 
 
 def test_rules_can_be_overridden(spark, folder_with):
-    rules = Rules.from_json('{"local_offset_minutes": -120, "long_running_tiers": [[null, 100]]}')
     folder = folder_with(flow_registry=[flow(estimated_duration=10)], runs=[lasting("r", 11, schedule="1:00")])
-    report = Views(Tables(spark, folder), rules=rules).run_report(at("22:00"))
+    Path(folder, "rules.json").write_text('{"local_offset_minutes": -120, "long_running_tiers": [[null, 100]]}')
+    report = dashboard.run_report(spark, folder)
     shown = column_by(report, "run_id", "report_date", "schedule_local", "long_running_flag")
     assert shown == {"r": (YESTERDAY, "23:00:00", "Y")}
+    with pytest.raises(ValueError, match="local_ofset"):
+        Rules.from_json('{"local_ofset": 60}')
 
 
 def test_a_stopped_refresh_leaves_the_previous_one_readable(spark, tangled, tmp_path, stopped_at_commit):

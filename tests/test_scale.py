@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from runwatch.functions.times import HOUR
-from runwatch.operators.keyed import lookup
+from runwatch.operators.keyed import absent_from, lookup
 from runwatch.operators.ordered import descending_ranks, totals_before
 from runwatch.queries import streams
 from runwatch.queries.catalog import QUERIES
@@ -106,6 +106,12 @@ def test_a_lookup_spreads_a_busy_key_and_lets_spark_split_it_further(skewed, con
     assert "skew=true" in plan_of(unsalted)
 
 
+def test_a_few_rows_filter_a_large_log_before_it_is_shuffled(spark):
+    unlogged = absent_from(spark.range(-2, 2), spark.range(5_000_000), ["id"])
+    assert re.search(r"Exchange hashpartitioning[\s\S]*BroadcastHashJoin .*LeftSemi", plan_of(unlogged))
+    assert sorted(row["id"] for row in unlogged.collect()) == [-2, -1]
+
+
 def test_ranks_need_no_global_order(spark):
     random = Random(3)
     values = [random.getrandbits(random.choice([3, 17, 40, 63])) * random.choice([1, -1]) for _ in range(300)]

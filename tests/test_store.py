@@ -108,8 +108,9 @@ def test_a_branch_starts_from_the_store_and_leaves_it_alone(store, tmp_path):
 
 
 def test_a_mistyped_folder_is_not_taken_for_empty_tables(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        StateStore(spark, tmp_path / "store", tmp_path / "typo")
+    for folder in (tmp_path, tmp_path / "typo"):
+        with pytest.raises(FileNotFoundError):
+            StateStore(spark, tmp_path / "store", folder)
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
