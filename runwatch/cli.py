@@ -35,6 +35,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; if another job's commit gets in its way, run it again."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("runwatch").setLevel(logging.INFO)

@@ -28,6 +28,7 @@ def normalize_parameters(reported: Column) -> Column:
 
 
 def is_secret(name: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a parameter's name contains a secret word, in any letter case."""
     if not rules.secret_words:
         return F.lit(False)
     return F.lower(name).rlike("|".join(re.escape(word.lower()) for word in rules.secret_words))

@@ -43,6 +43,7 @@ def status_in(*statuses: str) -> Column:
 
 
 def flow_status(reported: Column) -> Column:
+    """A flow's status in stored terms. A word without a known meaning is kept, in upper case."""
     word = F.upper(reported)
     return F.coalesce(_meaning(word, FLOW_STATUSES), word)
 

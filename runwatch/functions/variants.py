@@ -39,6 +39,7 @@ def non_null(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
+    """A JSON string's content."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 

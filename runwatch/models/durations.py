@@ -37,6 +37,7 @@ class DurationModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> DurationModel:
+        """Fit on `duration_examples`. The two tables are computed when the model is saved or used."""
         runs, total = F.col("runs"), F.col("total")
         sums = materialize(
             examples.groupBy(*JOB_KEY, _weekday()).agg(

@@ -41,6 +41,7 @@ class ErrorCodeModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> ErrorCodeModel:
+        """Fit on messages with their ``error_code``. Without any, the model predicts null."""
         codes = StringIndexer(inputCol="error_code", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
         if not codes.labels:
             no_code = "SELECT *, CAST(NULL AS STRING) AS predicted_code FROM __THIS__"

@@ -48,6 +48,8 @@ def upcoming_features(starts: DataFrame, history: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
+    """A fitted regression on `FEATURES`."""
+
     regression: LogisticRegressionModel
 
     @classmethod

@@ -65,7 +65,7 @@ def useful_candidates(candidates: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def recovery_timeline(failures: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Failures and candidates as one list of events, told apart by ``is_rerun``. Store it unless it is small."""
+    """Failures and candidates as one list of events, told apart by ``is_rerun``. Store it if it `needs_splitting`."""
     events = [
         failures.select(*PLATFORM_JOB_KEY, "run_id", "cutoff", F.lit(False).alias("is_rerun")),
         candidates.select(*PLATFORM_JOB_KEY, *_RERUN, "cutoff", F.lit(True).alias("is_rerun")),
@@ -73,6 +73,11 @@ def recovery_timeline(failures: DataFrame, candidates: DataFrame) -> DataFrame:
     return union_all(events)
 
 
+def needs_splitting(timeline: DataFrame) -> bool:
+    """Whether busy jobs must be cut into chunks, which they need not if the whole timeline is tiny."""
+    return not is_small(timeline, share=0.2)
+
+
 def count_candidates(timeline: DataFrame) -> DataFrame:
     """Each failure with the number of re-runs that could fix it, taken or not."""
     is_rerun = F.col("is_rerun")
@@ -156,8 +161,7 @@ def _with_turns(timeline: DataFrame, span: int | None) -> DataFrame:
 
 
 def _span_for(timeline: DataFrame) -> int | None:
-    """A whole timeline that could be broadcast is too little work to be worth splitting."""
-    return None if is_small(timeline) else DAY
+    return DAY if needs_splitting(timeline) else None
 
 
 def _or_zero(count: str) -> Column:

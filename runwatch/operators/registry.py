@@ -40,6 +40,7 @@ def unified_registry(registries: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def is_tracked() -> Column:
+    """Whether a registration is switched on and has the job type of its own registry."""
     return (F.col("job_type") == F.col("platform")) & (F.col("is_tracking") == "Y")
 
 

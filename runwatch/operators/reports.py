@@ -70,6 +70,7 @@ def attach_estimates(runs: DataFrame, registry: DataFrame, match_instance: bool
 
 
 def ran_too_long(rules: Rules = DEFAULT_RULES) -> Column:
+    """The long-running test for rows that have a duration and an estimate."""
     return is_long_running(F.col("duration_minutes"), F.col("estimated_duration"), rules)
 
 

@@ -71,6 +71,7 @@ def is_current(now: datetime, carry_from: str) -> Column:
 
 
 def current_runs(runs: DataFrame, now: datetime, carry_from: str) -> DataFrame:
+    """The runs of the present shift, which began yesterday at ``carry_from``."""
     return runs.where(is_current(now, carry_from))
 
 

@@ -24,6 +24,7 @@ DETAIL_COLUMNS = ("run_name", "job_parameters", "error_code", "error_message")
 
 
 def observed_by(observations: DataFrame, now: datetime) -> DataFrame:
+    """The records made at or before ``now``. The filter reaches the scan, so later ones are not parsed."""
     return observations.where(F.col("observed_at") <= instant(now))
 
 

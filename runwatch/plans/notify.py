@@ -29,6 +29,7 @@ def send(store: StateStore, messages: Iterable[DataFrame]) -> Change:
 
 
 def route(views: Views, failures: DataFrame) -> DataFrame:
+    """Route flow failures by the stored registry and products."""
     return incidents.route_failures(failures, views.registry, views.tables.read("product_config"), views.rules)
 
 

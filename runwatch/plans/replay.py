@@ -28,7 +28,6 @@ from runwatch.plans.views import Views
 from runwatch.schemas import JOB_KEY, columns_of
 from runwatch.settings import PLATFORMS
 from runwatch.sources.scratch import checkpoint, materialize
-from runwatch.sources.sizes import is_small
 from runwatch.sources.store import Change, StateStore, upsert
 
 _REPORT = "platform, job_id, instance, status, start_time, end_time, run_url, job_parameters, seen_at, tracked_on"
@@ -92,13 +91,11 @@ class Replay:
 
     def _list_all_rechecks(self, versions: DataFrame) -> DataFrame:
         """Per recheck, the candidates that are late enough for any failure that their job can have."""
-        failing = (
-            union_all([self.initial, self.reports])
-            .groupBy("run_id")
-            .agg(F.min(F.least("start_time", "end_time")).alias("since"), F.bool_or(status_in(FAILURE)).alias("fails"))
-            .where("fails")
+        states = union_all([self.initial, self.reports])
+        runs = states.groupBy("run_id").agg(
+            F.min(F.least("start_time", "end_time")).alias("since"), F.bool_or(status_in(FAILURE)).alias("fails")
         )
-        jobs = union_all([self.initial, self.matches]).join(failing, "run_id").groupBy(*JOB_KEY)
+        jobs = states.join(runs.where("fails"), "run_id").groupBy(*JOB_KEY)
         late_enough = lookup(versions, jobs.agg(F.min("since").alias("since")), JOB_KEY).where("start_time >= since")
         listed = _at_each(late_enough, self.rechecks)
         settled = self.views.runs.join(self.initial, "run_id", "left_anti")
@@ -143,7 +140,7 @@ class Replay:
         failures = recovery.failed_today(self.runs, tick).selectExpr("*", "explode(tracked_on) AS platform")
         free = self.candidates.where(F.col("seen_at") == instant(tick)).join(self.runs, "run_id", "left_anti")
         timeline = recovery.recovery_timeline(failures, free)
-        if not is_small(timeline):
+        if recovery.needs_splitting(timeline):
             timeline = materialize(recovery.recovery_timeline(failures, recovery.useful_candidates(free, failures)))
         repairs = recovery.assign_recoveries(timeline)
         if self.platforms_meet:

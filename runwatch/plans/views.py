@@ -58,6 +58,7 @@ class Views:
         return union_all(READERS[name](self._feed(name), self.rules) for name in self.platforms)
 
     def observations(self) -> DataFrame:
+        """The usable records of the feeds, repeats included."""
         return split_rejects(self.records())[0]
 
     def failed_observations(self) -> DataFrame:
@@ -86,6 +87,7 @@ class Views:
         return recovery.open_failures(self.runs, self.registry, now)
 
     def recovery_timeline(self, now: datetime) -> DataFrame:
+        """Today's failures with the re-runs that the feeds know at ``now``."""
         return self.timeline_of(materialize(self.open_failures(now)), self.snapshot(now))
 
     def timeline_of(self, failures: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -94,6 +96,7 @@ class Views:
         return materialize(recovery.recovery_timeline(failures, with_run_url(candidates, self.registry, self.rules)))
 
     def repairs(self, now: datetime) -> DataFrame:
+        """The failures that get a re-run, each platform taken on its own."""
         return recovery.assign_recoveries(self.recovery_timeline(now))
 
     def timed_runs(self, now: datetime) -> DataFrame:

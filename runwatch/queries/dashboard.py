@@ -18,12 +18,14 @@ from runwatch.sources.store import StateStore
 
 def recent_history(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The archived runs that the reports still show."""
-    return reports.recent_history(views_of(spark, data_dir).history, now)
+    views = views_of(spark, data_dir)
+    return reports.recent_history(views.history, now, views.rules)
 
 
 def started_jobs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The ids of the flows and jobs that count as started today."""
-    return reports.started_jobs(views_of(spark, data_dir).runs, now)
+    views = views_of(spark, data_dir)
+    return reports.started_jobs(views.runs, now, views.rules)
 
 
 def job_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -26,6 +26,7 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_export(rows: DataFrame, path: str) -> None:
+    """Write rows to a new folder of CSV files that `read_export` reads back exactly."""
     rows.write.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
 
 

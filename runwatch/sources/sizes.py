@@ -10,7 +10,7 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def is_small(rows: DataFrame, share: float = 1) -> bool:
+    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``, or a share of it."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(rows) <= limit
+    return size_in_bytes(rows) <= share * limit

@@ -41,10 +41,12 @@ class Change(NamedTuple):
 
 
 def replace(table: str, rows: DataFrame) -> Change:
+    """Make ``rows`` the whole table. Columns beyond the declared ones are written, but not read as the table."""
     return Change(table, "replace", rows)
 
 
 def append(table: str, rows: DataFrame) -> Change:
+    """Add rows to a table that has no key."""
     if TABLES[table].key:
         raise ValueError(f"{table} has a key; add to it with upsert.")
     return Change(table, "append", rows.select(*TABLES[table].columns))
@@ -63,6 +65,7 @@ def upsert(table: str, rows: DataFrame, deleted: DataFrame | None = None) -> Cha
 
 
 def delete(table: str, keys: DataFrame) -> Change:
+    """Remove all rows whose key is found in ``keys``."""
     return upsert(table, empty_table(keys.sparkSession, table), keys)
 
 
@@ -125,6 +128,7 @@ class StateStore(Tables):
                     raise
 
     def read(self, name: str) -> DataFrame:
+        """A table as of this store's version. Later commits do not change the returned DataFrame."""
         return self._assemble(name, self._folders(name))
 
     def commit(

@@ -41,7 +41,9 @@ class Tables:
         """A landed table as a stream of its files; options such as ``maxBytesPerTrigger`` size the batches."""
         # The file source accepts a single file only as the match of a glob pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLES[name].ddl).options(**(options or {})).parquet(pattern)
+        # By default Spark skips a file whose modification time is a week behind the newest one's.
+        reader = self.spark.readStream.schema(TABLES[name].ddl).option("maxFileAge", "36500d")
+        return reader.options(**(options or {})).parquet(pattern)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -126,7 +126,8 @@ class ByHand:
         open_statuses = ("RUNNING", "QUEUED", "INPROGRESS") if platform == "flow" else ("RUNNING", "QUEUED")
         for run_id, run in self.runs.items():
             evening = run["start_time"] and run["start_time"].hour >= 18
-            current = run in today or (evening and run["as_of_date"] == now.date() - timedelta(days=1))
+            recorded = run["as_of_date"]
+            current = recorded == now.date() or (evening and recorded == now.date() - timedelta(days=1))
             reported = run_id in snapshot and snapshot[run_id]["instance"] == run["instance"]
             if current and reported and _status(run) in open_statuses and (platform, _job(run)) in self.tracked:
                 work.setdefault(run_id, "")

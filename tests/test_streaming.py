@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -163,6 +164,16 @@ def test_a_late_observation_withdraws_a_missed_slot(step_by_step):
     assert arrive(flow_answer("r", "Queued", at("08:05"), at("08:00"))).read("missed_slots").isEmpty()
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_read(folder_with, store_on):
+    folder = Path(folder_with(flow_feed=[flow_answer("new", "Queued", at("12:00"))]))
+    store = store_on(str(folder))
+    signals.stream_hourly_status(store).awaitTermination()
+    land(folder, "flow_feed", [flow_answer("restored", "Queued", at("12:30"))])
+    os.utime(max((folder / "flow_feed.parquet").iterdir()), (0, 0))
+    signals.stream_hourly_status(store).awaitTermination()
+    assert column_by(store.read("hourly_status"), "status", "run_count") == {"QUEUED": 2}
+
+
 def test_a_late_failure_joins_two_bursts(step_by_step):
     def failures(*clocks: str) -> list[dict]:
         return [flow_answer(clock, "Failed", at(clock), pipeline_name=clock) for clock in clocks]
