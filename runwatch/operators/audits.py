@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILED_SPELLINGS, FAILURE, status_in
 from runwatch.functions.times import is_slot, local_date
-from runwatch.operators.keyed import first_per_key, lookup, union_all
-from runwatch.operators.registry import is_tracked
+from runwatch.operators.keyed import absent_from, first_per_key, lookup, union_all
+from runwatch.operators.registry import is_tracked, tracked_jobs
 from runwatch.schemas import JOB_KEY, PLATFORM_JOB_KEY
 from runwatch.settings import DEFAULT_RULES, JOB, Rules
 
@@ -54,6 +54,20 @@ def unwatched_jobs(snapshot: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def unrecorded_failures(
+    snapshot: DataFrame, registry: DataFrame, recorded: DataFrame, alert_log: DataFrame
+) -> DataFrame:
+    """Failed runs of tracked jobs that no run table holds and no job alert names.
+
+    The monitors record one run per slot, so a second run in a slot or a manual one can fail unseen.
+    A flow failure that was repaired is listed too, because its re-run took over its row.
+    """
+    tracked = tracked_jobs(registry).select(*PLATFORM_JOB_KEY).distinct()
+    failed = lookup(snapshot.where(F.col("status") == FAILURE), tracked, PLATFORM_JOB_KEY, "left_semi")
+    unknown = absent_from(failed, union_all([recorded, alert_log]), ["run_id"])
+    return unknown.select(*PLATFORM_JOB_KEY, "run_id", "start_time", "end_time")
+
+
 def state_reconciliation(runs: DataFrame, snapshot: DataFrame, active: DataFrame) -> DataFrame:
     """Stored runs that differ from what their platform reports, and whether a cycle still polls them."""
     run = ["run_id", "instance"]

@@ -26,12 +26,7 @@ def successful_runs(recorded: DataFrame, keys: Sequence[str] = JOB_KEY) -> DataF
 
 def instance_concurrency(recorded: DataFrame) -> DataFrame:
     """Per instance and UTC date: the runs started, and the most that were under way at one of those starts."""
-    spans = (
-        recorded.where(F.col("end_time") > F.col("start_time"))
-        .dropna(subset=["instance", "run_id"])
-        .groupBy("instance", "run_id")
-        .agg(F.min("start_time").alias("start"), F.max("end_time").alias("end"))
-    )
+    spans = _run_spans(recorded, ["instance"])
     steps = (
         spans.select("instance", F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "step"))
         .groupBy("instance", "at")
@@ -51,6 +46,23 @@ def instance_concurrency(recorded: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_runs(recorded: DataFrame) -> DataFrame:
+    """Runs that started while an earlier run of their job was under way: fired twice, or scheduled too densely.
+
+    Each is shown with the earlier run that lasted longest, and the seconds for which both ran.
+    """
+    longest = {"earlier": (F.max, F.struct("end", "run_id"))}
+    spans = _run_spans(recorded, JOB_KEY)
+    scanned = totals_before(spans, JOB_KEY, F.unix_micros("start"), longest, ["run_id"], sized_by=recorded)
+    return scanned.where(F.col("start") < F.col("earlier.end")).select(
+        *JOB_KEY,
+        "run_id",
+        F.col("start").alias("start_time"),
+        F.col("earlier.run_id").alias("earlier_run_id"),
+        seconds_between("start", F.least("end", "earlier.end")).alias("overlap_seconds"),
+    )
+
+
 def estimate_calibration(recorded: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each registered job's estimate beside its exact median and 90th percentile, and the flags it causes.
 
@@ -127,6 +139,16 @@ def active_jobs_estimate(recorded: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
+def _run_spans(recorded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each run that took some time, from its earliest ``start`` to its latest ``end``."""
+    return (
+        recorded.where(F.col("end_time") > F.col("start_time"))
+        .dropna(subset=[*keys, "run_id"])
+        .groupBy(*keys, "run_id")
+        .agg(F.min("start_time").alias("start"), F.max("end_time").alias("end"))
+    )
+
+
 def _percentiles(seconds: Column, *percents: int) -> list[Column]:
     values = F.percentile_approx(seconds, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     return [values[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)]

@@ -57,6 +57,11 @@ def instance_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.instance_concurrency(views_of(spark, data_dir).recorded)
 
 
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that started before an earlier run of the same flow or job had ended."""
+    return workload.overlapping_runs(views_of(spark, data_dir).recorded)
+
+
 def estimate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hand-entered duration estimate against the job's real successful runs."""
     views = views_of(spark, data_dir)

@@ -23,6 +23,13 @@ def unwatched_jobs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return audits.unwatched_jobs(views.snapshot(now, ["status", "start_time"]), views.registry)
 
 
+def unrecorded_failures(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Runs of tracked flows and jobs that the platforms report as failed, but that the tables do not know."""
+    views = views_of(spark, data_dir)
+    snapshot = views.snapshot(now, ["status", "start_time", "end_time"])
+    return audits.unrecorded_failures(snapshot, views.registry, views.recorded, views.tables.read("alert_log"))
+
+
 def state_reconciliation(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Stored runs that differ from what the platforms report, and whether any cycle will correct them."""
     views = views_of(spark, data_dir)

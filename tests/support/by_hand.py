@@ -60,7 +60,7 @@ class ByHand:
 
     def monitor(self, platform: str, now: datetime) -> None:
         snapshot = self._snapshot(platform, now)
-        for run_id, schedule in self._work(platform, snapshot, now).items():
+        for run_id, schedule in sorted(self._work(platform, snapshot, now).items()):
             stamps = {"created_at": now, "modified_at": now, "failed_time": now, "as_of_date": now.date()}
             seen, before = snapshot[run_id] | stamps | {"schedule": schedule}, self.runs.get(run_id)
             changed = ("status", "end_time", "job_parameters", "modified_at") if before else columns_of("runs")
