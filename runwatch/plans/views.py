@@ -116,7 +116,7 @@ class Views:
         feed = self.tables.read(f"{platform}_feed")
         size, cores = size_in_bytes(feed), self.tables.spark.sparkContext.defaultParallelism
         if 2 * _PARSE_BYTES_PER_TASK <= size < cores * _SCAN_BYTES_PER_TASK:
-            return feed.repartition(min(cores, size // _PARSE_BYTES_PER_TASK), "poll_id")
+            return feed.repartition(min(cores, size // _PARSE_BYTES_PER_TASK))
         return feed
 
 

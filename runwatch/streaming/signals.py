@@ -61,7 +61,8 @@ def stream_failure_bursts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> St
     """
     observations = LiveViews(store, options=pace.source_options).failed_observations()
 
-    def regroup(batch: DataFrame, _: StateStore) -> list[Change]:
+    def regroup(landed: DataFrame, _: StateStore) -> list[Change]:
+        batch = landed.distinct()
         arrived = live_signals.failure_periods(batch, store.rules).withColumn("touched", F.lit(True))
         known = store.read("failure_periods").join(batch.select(*INSTANCE_KEY).distinct(), INSTANCE_KEY, "left_semi")
         periods = (
@@ -83,4 +84,4 @@ def stream_failure_bursts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> St
             upsert("failure_bursts", live_signals.failure_bursts(sightings, stale, store.rules), deleted=stale),
         ]
 
-    return start("failure-bursts", live_signals.failure_sightings(observations).distinct(), store, regroup, pace)
+    return start("failure-bursts", live_signals.failure_sightings(observations), store, regroup, pace)
