@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from inspect import signature
@@ -82,7 +82,9 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--every", help='how often to look for files, such as "30 seconds"; default: once')
 
     query, show = command("query", _query, clock=True), command("show", _show)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:24}{function.__doc__}" for name, function in QUERIES.items())
     query.add_argument("--first", type=_time, help="for queries that run ticks: the first")
     query.add_argument("--last", type=_time, help="for the catch-up: the last tick")
     query.add_argument("--split", type=_time, help="for models: learn before this time and predict after it")

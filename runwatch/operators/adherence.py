@@ -40,7 +40,8 @@ def newly_closed_slots(
     closed = F.col("closed_at") < F.col("clock")
     closed_now = slot_occurrences(registry, days, rules).where(closed).drop("clock")
     closed_before = F.array_contains("days", F.col("day")) & closed
-    return closed_now.join(_calendars(days_before), "platform", "left").where(~closed_before.eqNullSafe(True))
+    compared = closed_now.join(_calendars(days_before), "platform", "left")
+    return compared.where(~closed_before.eqNullSafe(True)).select(*SLOT_KEY, "closed_at")
 
 
 def slot_adherence(observations: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -40,9 +40,10 @@ def stream_missed_slots(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> Stre
     def examine(batch: DataFrame, _: StateStore) -> list[Change]:
         days_before = store.read("observed_days")
         days = adherence.observed_days(union_all([days_before, batch]))
-        closed = adherence.newly_closed_slots(Views(store).registry, days, days_before, store.rules)
+        closed = materialize(adherence.newly_closed_slots(Views(store).registry, days, days_before, store.rules))
         arrived = batch.dropna(subset="period")
-        served = adherence.served_slots(closed, union_all([store.read("start_ranges"), arrived]), store.rules)
+        known = store.read("start_ranges").where(F.col("last_start") >= closed.select(F.min("due_at")).scalar())
+        served = adherence.served_slots(closed, union_all([known, arrived]), store.rules)
         withdrawn = adherence.served_slots(store.read("missed_slots"), arrived, store.rules)
         return [
             replace("observed_days", days),
