@@ -93,7 +93,7 @@ def _finished_starts(history: DataFrame) -> DataFrame:
 def _with_features(starts: DataFrame, finished: DataFrame) -> DataFrame:
     # Dating an outcome no earlier than any start of its run keeps it out of that run's own features.
     runs = finished.groupBy(*_RUN).agg(F.max("known_at").alias("at"), F.max("outcome").alias("outcome"))
-    outcomes = materialize(runs.dropna().drop("run_id"))
+    outcomes = materialize(runs.dropna())
     ended = F.isnotnull("outcome")
     job_past = {
         "job_runs": (F.sum, ended.cast("int")),
@@ -102,7 +102,7 @@ def _with_features(starts: DataFrame, finished: DataFrame) -> DataFrame:
         "last_failure": (F.max, F.when(F.col("outcome") == 1, F.col("at"))),
     }
     timeline = union_all([starts.withColumn("at", F.col("start_time")), outcomes])
-    with_past = totals_before(timeline, JOB_KEY, F.unix_micros("at"), job_past, ties=[ended]).where(~ended)
+    with_past = totals_before(timeline, JOB_KEY, ["at", ended, "run_id"], job_past).where(~ended)
     period = period_of("at", RECENT_PERIOD)
     recent = (
         outcomes.withColumn("period", F.explode(F.sequence(period + 1, period + RECENT_PERIODS)))

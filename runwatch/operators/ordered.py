@@ -1,8 +1,9 @@
 """Running totals, as-of matches and ranks that never put a busy key into one task.
 
 A window over everything that a busy job or instance ever did would run in a single task. Here the
-order of each busy key is cut into chunks. A chunk is scanned on its own, starting from a seed row
-that sums up the chunks before it, and only those one-row summaries are ever ordered per key.
+rows are cut into ranges of equal size along their keys and order, so a busy key spans many ranges,
+even if all its rows have the same time. A range is scanned on its own, starting from a seed row
+that sums up the key's earlier ranges, and only those one-row summaries are ever ordered per key.
 """
 
 from __future__ import annotations
@@ -12,56 +13,41 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runwatch.functions.times import DAY
 from runwatch.operators.keyed import union_all
+from runwatch.sources.scratch import materialize
 
-# A key is split from this many rows on. The list of such keys is broadcast, so its length is bounded;
-# a key that misses the list has less than 1/BUSY_KEYS of all rows.
-BUSY_ROWS = 500
-BUSY_KEYS = 100_000
-
-Total = tuple[Callable[[str], Column], Column]
+Total = tuple[Callable[[Column | str], Column], Column]
 
 
 def totals_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    totals: Mapping[str, Total],
-    ties: Sequence[Column | str] = (),
-    span: int | None = DAY,
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Total], split: bool = True
 ) -> DataFrame:
     """Add aggregates over each row's predecessors within its key; they are null if it has none.
 
-    Rows are ordered by the number ``position``, then by ``ties``; those without a key or a position
-    are left out. ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and a value.
-
-    The other arguments affect only speed. ``span`` is the range of positions in a chunk of a barely
-    busy key, or ``None`` for input that is known to be small. ``sized_by`` has about as many rows per
-    key as ``rows``, for when that is cheaper to count.
+    ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate.
+    Rows that tie in ``order`` stay in one range, so it should end in something that tells them apart.
+    Input that is known to be tiny can do without the ``split``.
     """
-    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    scanned = keyed.withColumns({"_position": position, **{name: value for name, (_, value) in totals.items()}})
-    partition = list(keys)
 
     def preceding(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(frame) for name, (combine, _) in totals.items()}
 
-    if span:
-        partition.append("_chunk")
-        chunked = _with_chunk(scanned, keys, span, rows if sized_by is None else sized_by)
-        seeds = (
-            chunked.where("_chunk IS NOT NULL")
-            .groupBy(*partition)
-            .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
-            .withColumns(preceding(Window.partitionBy(*keys).orderBy("_chunk")))
-        )
-        scanned = union_all([chunked, seeds])
-    # A seed has no position, so it sorts first in its chunk.
-    totalled = scanned.withColumns(preceding(Window.partitionBy(*partition).orderBy("_position", *ties)))
-    return totalled.where("_position IS NOT NULL").drop("_position", "_chunk")
+    values = {name: value for name, (_, value) in totals.items()}
+    if not split:
+        return rows.withColumns(values).withColumns(preceding(Window.partitionBy(*keys).orderBy(*order)))
+    # Spark picks the ranges anew on every execution, so they are stored before they are used twice.
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    part = [*keys, "_range"]
+    seeds = (
+        ranged.groupBy(*part)
+        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+        .withColumns({**preceding(Window.partitionBy(*keys).orderBy("_range")), "_seed": F.lit(True)})
+        .dropna("all", subset=list(totals))
+    )
+    seed_first = Window.partitionBy(*part).orderBy(F.desc("_seed"), *order)
+    totalled = union_all([ranged.withColumns(values), seeds]).withColumns(preceding(seed_first))
+    return totalled.where("_seed IS NULL").drop("_seed", "_range")
 
 
 def with_next_run(probes: DataFrame, runs: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
@@ -78,7 +64,8 @@ def with_next_run(probes: DataFrame, runs: DataFrame, keys: Sequence[str], since
         ]
     )
     is_probe = F.isnull("_run")
-    scanned = totals_before(timeline, keys, -F.unix_micros("_at"), {"next_run": (F.min, F.col("_run"))}, [is_probe])
+    backwards = [F.desc("_at"), is_probe, F.hash(*timeline.columns)]
+    scanned = totals_before(timeline, keys, backwards, {"next_run": (F.min, F.col("_run"))})
     return scanned.where(is_probe).drop("_at", "_run")
 
 
@@ -103,16 +90,3 @@ def descending_ranks(rows: DataFrame, column: str) -> DataFrame:
         .select(*digit, (F.sum("count").over(siblings) - F.col("count")).alias("greater"))
     )
     return prefixes.join(greater, digit).groupBy(column).agg((F.sum("greater") + 1).alias("rank"))
-
-
-def _with_chunk(rows: DataFrame, keys: Sequence[str], span: int, sized_by: DataFrame) -> DataFrame:
-    """Number the chunks of busy keys. Both their count and their size grow with the square root of a key's rows."""
-    busy = (
-        sized_by.groupBy(*keys)
-        .agg(F.sqrt(F.count("*") / BUSY_ROWS).alias("_cuts"))
-        .where("_cuts >= 1")
-        .orderBy(F.desc("_cuts"), *keys)
-        .limit(BUSY_KEYS)
-    )
-    cut = rows.join(F.broadcast(busy), list(keys), "left")
-    return cut.withColumn("_chunk", F.floor(F.col("_position") / span * F.col("_cuts"))).drop("_cuts")

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILURE, SUCCESS, status_in
-from runwatch.functions.times import DAY, instant
+from runwatch.functions.times import instant
 from runwatch.operators.keyed import lookup, union_all
-from runwatch.operators.ordered import totals_before
+from runwatch.operators.ordered import Total, totals_before
 from runwatch.operators.registry import of_tracked_jobs
 from runwatch.operators.snapshots import latest_runs
 from runwatch.schemas import PLATFORM_JOB_KEY, columns_of
@@ -74,7 +74,7 @@ def recovery_timeline(failures: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def needs_splitting(timeline: DataFrame) -> bool:
-    """Whether busy jobs must be cut into chunks, which they need not if the whole timeline is tiny."""
+    """Whether busy jobs must be cut into ranges, which they need not if the whole timeline is tiny."""
     return not is_small(timeline, share=0.2)
 
 
@@ -84,10 +84,9 @@ def count_candidates(timeline: DataFrame) -> DataFrame:
     counted = totals_before(
         timeline.select(*PLATFORM_JOB_KEY, "run_id", "cutoff", "is_rerun"),
         PLATFORM_JOB_KEY,
-        -F.unix_micros("cutoff"),
+        [F.desc("cutoff"), ~is_rerun, "run_id"],
         {"later": (F.sum, is_rerun.cast("bigint"))},
-        ties=[~is_rerun],
-        span=_span_for(timeline),
+        needs_splitting(timeline),
     )
     return counted.where(~is_rerun).select(
         *PLATFORM_JOB_KEY, "run_id", "cutoff", _or_zero("later").alias("candidate_count")
@@ -101,9 +100,9 @@ def assign_recoveries(timeline: DataFrame) -> DataFrame:
     served, which takes a last update before its own start. Such a re-run can serve nobody, so it
     is removed and the turns are counted again.
     """
-    span, usable = _span_for(timeline), "NOT is_rerun OR turn <= reach"
+    split, usable = needs_splitting(timeline), "NOT is_rerun OR turn <= reach"
     while True:
-        numbered = materialize(_with_turns(timeline, span))
+        numbered = materialize(_with_turns(timeline, split))
         if numbered.where(f"platform = '{FLOW}' AND turn > reach + 1").isEmpty():
             break
         timeline = numbered.where(usable).drop("turn", "reach")
@@ -136,7 +135,7 @@ def apply_recoveries(runs: DataFrame, repairs: DataFrame, now: datetime) -> Data
     return runs.join(repairs, "run_id", "left_anti").unionByName(repaired_runs(runs, repairs, now))
 
 
-def _with_turns(timeline: DataFrame, span: int | None) -> DataFrame:
+def _with_turns(timeline: DataFrame, split: bool) -> DataFrame:
     """Add ``reach`` and ``turn``: a failure's own, or the one that is next when a re-run comes by.
 
     A flow's re-runs come by with growing reach, so each earlier one served a failure, except for
@@ -144,25 +143,19 @@ def _with_turns(timeline: DataFrame, span: int | None) -> DataFrame:
     the first that serves nobody, none does.
     """
 
-    def scan(rows: DataFrame, position: Column, ties: list, **totals) -> DataFrame:
-        # A split scan reads its input more than once.
-        stored = materialize(rows) if span and rows is not timeline else rows
-        return totals_before(stored, PLATFORM_JOB_KEY, position, totals, ties, span)
+    def scan(rows: DataFrame, order: list, **totals: Total) -> DataFrame:
+        return totals_before(rows, PLATFORM_JOB_KEY, order, totals, split)
 
     is_rerun, is_flow = F.col("is_rerun"), F.col("platform") == FLOW
-    start = F.unix_micros(F.coalesce("start_time", "cutoff"))
-    preference = F.when(is_flow, start).otherwise(-start), [F.when(is_flow, F.col("run_id")), F.desc("run_id")]
+    age = ("start_time", "run_id")
+    preference = [*(F.when(is_flow, F.col(name)) for name in age), *map(F.desc, age)]
     reach, place = _or_zero("failures"), _or_zero("reruns") + 1
-    rows = scan(timeline, F.unix_micros("cutoff"), [is_rerun, "run_id"], failures=(F.sum, F.when(~is_rerun, 1)))
-    rows = scan(rows, *preference, reruns=(F.sum, F.when(is_rerun, 1)))
-    rows = scan(rows, *preference, surplus=(F.max, F.when(is_rerun & is_flow, place - reach)))
+    rows = scan(timeline, ["cutoff", is_rerun, "run_id"], failures=(F.sum, F.when(~is_rerun, 1)))
+    rows = scan(rows, preference, reruns=(F.sum, F.when(is_rerun, 1)))
+    rows = scan(rows, preference, surplus=(F.max, F.when(is_rerun & is_flow, place - reach)))
     turn = F.when(is_rerun, place - F.greatest("surplus", F.lit(0))).otherwise(reach + 1)
     return rows.withColumns({"reach": reach, "turn": turn}).drop("failures", "reruns", "surplus")
 
 
-def _span_for(timeline: DataFrame) -> int | None:
-    return DAY if needs_splitting(timeline) else None
-
-
 def _or_zero(count: str) -> Column:
     return F.coalesce(count, F.lit(0))

@@ -48,8 +48,7 @@ def failure_streaks(recorded: DataFrame) -> DataFrame:
         .groupBy(*JOB_KEY, "run_id")
         .agg(F.min("start_time").alias("start"), F.bool_or(~status_in(SUCCESS)).alias("failed"))
     )
-    successes = {"successes": (F.sum, F.when(~failed, 1))}
-    numbered = totals_before(runs, JOB_KEY, F.unix_micros("start"), successes, ["run_id"], sized_by=recorded)
+    numbered = totals_before(runs, JOB_KEY, ["start", "run_id"], {"successes": (F.sum, F.when(~failed, 1))})
     streaks = numbered.groupBy(*JOB_KEY, "successes").agg(
         F.min_by("run_id", F.struct("start", "run_id")).alias("first_run_id"),
         F.min("start").alias("first_start"),
@@ -94,8 +93,7 @@ def status_transitions(observations: DataFrame) -> DataFrame:
     order = ["observed_at", "poll_id", "position"]
 
     def with_previous(rows: DataFrame) -> DataFrame:
-        latest = {"previous": (F.max, F.struct(*order, "status"))}
-        return totals_before(materialize(rows), ["platform", "run_id"], F.unix_micros("observed_at"), latest, order)
+        return totals_before(rows, ["run_id", "platform"], order, {"previous": (F.max, F.struct(*order, "status"))})
 
     seen = observations.dropna(subset="status").select("platform", "run_id", *order, "status").distinct()
     stays = with_previous(seen).where(~F.col("status").eqNullSafe(F.col("previous.status"))).drop("previous")

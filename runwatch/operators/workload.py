@@ -32,8 +32,7 @@ def instance_concurrency(recorded: DataFrame) -> DataFrame:
         .groupBy("instance", "at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("started"))
     )
-    load = {"before": (F.sum, F.col("change"))}
-    swept = totals_before(steps, ["instance"], F.unix_micros("at"), load, sized_by=recorded)
+    swept = totals_before(steps, ["instance"], ["at"], {"before": (F.sum, F.col("change"))})
     under_way = F.coalesce("before", F.lit(0)) + F.col("change")
     return (
         swept.where(F.col("started") > 0)
@@ -53,7 +52,7 @@ def overlapping_runs(recorded: DataFrame) -> DataFrame:
     """
     longest = {"earlier": (F.max, F.struct("end", "run_id"))}
     spans = _run_spans(recorded, JOB_KEY)
-    scanned = totals_before(spans, JOB_KEY, F.unix_micros("start"), longest, ["run_id"], sized_by=recorded)
+    scanned = totals_before(spans, JOB_KEY, ["start", "run_id"], longest)
     return scanned.where(F.col("start") < F.col("earlier.end")).select(
         *JOB_KEY,
         "run_id",

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from runwatch import StateStore, build_session
-from runwatch.operators import ordered
 from runwatch.sources import files
 from tests.support.builders import write_tables
 from tests.support.tangle import Tangle
@@ -67,11 +66,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
+def as_if_large(configure):
     """Makes small tables take the paths of large ones: salted joins and split scans."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(ordered, "BUSY_ROWS", 0.01)
-    monkeypatch.setattr(ordered, "BUSY_KEYS", 8)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture

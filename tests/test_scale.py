@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from runwatch.functions.times import HOUR
 from runwatch.operators.keyed import absent_from, lookup
 from runwatch.operators.ordered import descending_ranks, totals_before
 from runwatch.queries import streams
@@ -19,7 +18,7 @@ from runwatch.sources.scratch import scratch_scope
 from tests.support.builders import at, column_by
 
 BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ != streams.__name__]
-FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow|rangepartitioning")
+FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -53,10 +52,10 @@ def plans_of(spark, data_root, monkeypatch, configure):
 
 @pytest.fixture
 def skewed(spark, configure) -> DataFrame:
-    """Ten days of rows, a third of them with one key, in a session that keeps all its shuffle partitions."""
+    """Rows of which a third share one key and one time, in a session that keeps all its shuffle partitions."""
     configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
-    moment = F.col("id") * HOUR / 250
+    moment = F.when(key == -1, 0).otherwise(-F.col("id"))
     return spark.range(60_000).select(key.alias("key"), F.col("id").alias("run_id"), moment.alias("at"))
 
 
@@ -86,11 +85,11 @@ def test_the_newest_runs_are_cut_before_the_shuffle(plans_of):
 
 def test_a_running_total_spreads_a_busy_key(skewed):
     def scanned(**options) -> DataFrame:
-        return totals_before(skewed, ["key"], F.col("at"), {"total": (F.sum, F.col("run_id"))}, **options)
+        return totals_before(skewed, ["key"], ["at", "run_id"], {"total": (F.sum, F.col("run_id"))}, **options)
 
-    assert largest_share(scanned(span=None)) > 0.33
+    assert largest_share(scanned(split=False)) > 0.33
     assert largest_share(scanned()) < 0.08
-    assert scanned().subtract(scanned(span=None)).isEmpty()
+    assert scanned().subtract(scanned(split=False)).isEmpty()
 
 
 def test_a_lookup_spreads_a_busy_key_and_lets_spark_split_it_further(skewed, configure):
