@@ -46,6 +46,25 @@ def test_from_registration_to_the_archive(spark, folder_with, tmp_path, capsys):
     assert column_by(run("load", f"runs={tmp_path / 'export'}").read("runs"), "run_id", "schedule") == {"r2": "9:00"}
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("ingest job", "job_observations"),
+        ("merge flow --now 2025-03-18T22:00", "runs"),
+        ("compact-history", "run_history"),
+        ("scrub", "failure_log"),
+        ("repair --now 2025-03-18T22:00", "repairs"),
+        ("catch-up --first 2025-03-18T22:05 --last 2025-03-18T22:05", "outbox"),
+        ("live --first 2025-03-18T22:30", "outbox"),
+    ],
+)
+def test_each_command_commits_its_table(spark, tangled, tmp_path, capsys, command, table):
+    main([*command.split(), "--store", str(tmp_path), "--tables", tangled])
+    main(["folders", "--store", str(tmp_path)])
+    assert f"{tmp_path}/{table}/" in capsys.readouterr().out
+    assert not StateStore(spark, tmp_path).read(table).isEmpty()
+
+
 def test_loading_from_another_format(spark, tangled, tmp_path):
     source, root = str(tmp_path / "source"), str(tmp_path / "store")
     StateStore(spark, tangled).read("product_config").withColumnRenamed("owner", "contact").limit(1).write.orc(source)
