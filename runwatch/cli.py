@@ -11,7 +11,7 @@ from inspect import signature
 from pyspark.sql import DataFrame
 
 from runwatch.functions.times import as_utc
-from runwatch.plans import catch_up, ingest, loading, maintenance, monitor, recheck, registration
+from runwatch.plans import catch_up, ingest, loading, maintenance, monitor, receipts, recheck, registration, serving
 from runwatch.queries.catalog import QUERIES
 from runwatch.schemas import TABLES
 from runwatch.session import build_session
@@ -20,13 +20,14 @@ from runwatch.sources import exports
 from runwatch.sources.scratch import scratch_scope
 from runwatch.sources.store import StateStore
 from runwatch.sources.tables import load_table
-from runwatch.streaming import live_monitor, notifications, recoveries, run_state, signals
+from runwatch.streaming import config_changes, live_monitor, notifications, recoveries, run_state, signals
 from runwatch.streaming.runner import Pace
 
 STREAMS = {
     "run-state": run_state.stream_run_state,
     "job-alerts": notifications.stream_job_alerts,
     "incidents": notifications.stream_incidents,
+    "config-changes": config_changes.stream_config_changes,
     "long-running": signals.stream_long_running,
     "missed-slots": signals.stream_missed_slots,
     "hourly-status": signals.stream_hourly_status,
@@ -35,12 +36,15 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command; if another job's commit gets in its way, run it again."""
+    """Run one command. Without ``spark.checkpoint.dir``, its intermediate tables go under the store."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("runwatch").setLevel(logging.INFO)
     store = StateStore(build_session(), args.store, args.tables)
-    store.retrying(lambda: args.run(store, args))
+    if store.spark.sparkContext.getCheckpointDir() is None:
+        store.spark.sparkContext.setCheckpointDir(f"{store.root}/_scratch")
+    with scratch_scope(store.spark):
+        args.run(store, args)
 
 
 def build_parser() -> ArgumentParser:
@@ -56,6 +60,7 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--now", type=_time, default=datetime.now(UTC), help="ISO time; default: the present")
         return sub
 
+    command("tick", _tick, clock=True)
     command("monitor", _monitor, clock=True).add_argument("platform", choices=PLATFORMS)
     command("recheck", _recheck, clock=True)
     missed = command("catch-up", _catch_up)
@@ -64,16 +69,26 @@ def build_parser() -> ArgumentParser:
     command("ingest", _ingest).add_argument("platform", choices=PLATFORMS)
     command("merge", _merge, clock=True).add_argument("platform", choices=PLATFORMS)
     command("register", _register)
-    load = command("load", _load)
+    command("update", _update).add_argument("--changes", required=True, help="Parquet like registration_requests")
+    command("receipts", _receipts).add_argument("--output", help="write the unconfirmed tickets to this new folder")
+    load, take_over = command("load", _load), command("import-registries", _import_registries)
     load.add_argument("sources", nargs="+", type=_source, metavar="TABLE=PATH", help="for jdbc, TABLE=DATABASE_TABLE")
     load.add_argument("--format", choices=("csv", "parquet", "orc", "json", "jdbc"), default="csv")
     for option, pair in (("--option", "KEY=VALUE"), ("--rename", "THEIRS=OURS")):
         load.add_argument(option, type=_pair, action="append", default=[], metavar=pair, help="not for csv")
+        take_over.add_argument(option, type=_pair, action="append", default=[], metavar=pair)
+    take_over.add_argument("sources", nargs="+", type=_pair, metavar="PLATFORM=PATH")
+    take_over.add_argument("--format", choices=("parquet", "orc", "json", "jdbc"), default="parquet")
+    take_over.add_argument("--job-type", type=_pair, action="append", default=[], metavar="THEIRS=OURS")
     command("archive", _archive, clock=True)
     command("compact-history", _compact_history)
+    command("compact", _compact)
     command("scrub", _scrub)
     command("folders", _folders)
     command("dashboard", _dashboard, clock=True).add_argument("--output", required=True, help="where to publish")
+    serve = command("serve", _serve)
+    serve.add_argument("--database", default="runwatch", help="where in the catalog to put the views")
+    serve.add_argument("--now", type=_time, help="a fixed clock for the views; default: the reader's")
 
     stream, live, repairs = command("stream", _stream), command("live", _live), command("repair", _repair, clock=True)
     stream.add_argument("name", choices=STREAMS)
@@ -96,6 +111,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _tick(store: StateStore, args: Namespace) -> None:
+    """Run both monitors and, when it is due, the recheck, after any ticks that were missed."""
+    monitor.run_tick(store, args.now)
+
+
 def _monitor(store: StateStore, args: Namespace) -> None:
     """Run one cycle of the flow or the job monitor."""
     monitor.run_cycle(store, args.platform, args.now)
@@ -127,6 +147,24 @@ def _register(store: StateStore, args: Namespace) -> None:
     registration.register_jobs(store)
 
 
+def _update(store: StateStore, args: Namespace) -> None:
+    """Pause, resume or change registered flows and jobs."""
+    registration.update_registrations(store, load_table(store.spark, "registration_requests", args.changes))
+
+
+def _receipts(store: StateStore, args: Namespace) -> None:
+    """Read the landed ticket_replies, and list the tickets that are still unconfirmed."""
+    receipts.apply_ticket_replies(store, store.read("ticket_replies"))
+    _deliver(receipts.unconfirmed_tickets(store), Namespace(output=args.output, format="parquet"))
+
+
+def _import_registries(store: StateStore, args: Namespace) -> None:
+    """Take over another installation's registries, and show the job type words that were not mapped."""
+    maps = dict(args.rename), dict(args.job_type)
+    loading.import_registries(store, dict(args.sources), *maps, args.format, dict(args.option))
+    store.read("unmapped_job_types").show()
+
+
 def _load(store: StateStore, args: Namespace) -> None:
     """Replace tables by their exports, or by tables of a database."""
     if args.format == "csv":
@@ -146,6 +184,12 @@ def _compact_history(store: StateStore, args: Namespace) -> None:
     maintenance.compact_history(store)
 
 
+def _compact(store: StateStore, args: Namespace) -> None:
+    """Merge the small folders that cycles leave into one per table and day."""
+    for table in TABLES:
+        store.compact(table)
+
+
 def _scrub(store: StateStore, args: Namespace) -> None:
     """Mask secrets that the run table and the failure log hold in clear."""
     for table in ("runs", "failure_log"):
@@ -159,7 +203,12 @@ def _folders(store: StateStore, args: Namespace) -> None:
 
 def _dashboard(store: StateStore, args: Namespace) -> None:
     """Publish the dashboard's data sets."""
-    maintenance.dashboard_summary(maintenance.refresh_dashboard(store, args.output, args.now)).show()
+    maintenance.dashboard_summary(maintenance.refresh_dashboard(store, args.output, args.now).read).show()
+
+
+def _serve(store: StateStore, args: Namespace) -> None:
+    """Offer the dashboard's data sets as catalog views that follow every commit."""
+    serving.serve_dashboard(store, args.database, args.now)
 
 
 def _stream(store: StateStore, args: Namespace) -> None:
@@ -181,8 +230,7 @@ def _query(store: StateStore, args: Namespace) -> None:
     """Run a ready-made query. It changes nothing."""
     query = QUERIES[args.name]
     options = {name: value for name, value in vars(args).items() if value and name in signature(query).parameters}
-    with scratch_scope(store.spark):
-        _deliver(query(store.spark, store.root if store.version else store.folder, **options), args)
+    _deliver(query(store.spark, store.root if store.version else store.folder, **options), args)
 
 
 def _show(store: StateStore, args: Namespace) -> None:

@@ -31,10 +31,6 @@ JOB_LIFE_CYCLES = {
     "SKIPPED": "SKIPPED",
 }
 JOB_FAILED_RESULTS = ("FAILED", "TIMEDOUT")
-# Every word with which either platform reports a failure.
-REPORTED_FAILURES = sorted(
-    {word for word, meaning in (FLOW_STATUSES | JOB_LIFE_CYCLES).items() if meaning == FAILURE} | {*JOB_FAILED_RESULTS}
-)
 
 
 def status_in(*statuses: str) -> Column:

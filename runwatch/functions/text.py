@@ -49,3 +49,16 @@ def words(message: Column | str) -> Column:
     """The plain words of a whole message, in order. Numbers, paths, hosts and identifiers are left out."""
     plain_word = r"""(?<!\S)["'(\[]*+(\p{L}[\p{L}\p{M}'-]*+)["')\].,:;!?]*+(?!\S)"""
     return F.regexp_extract_all(F.lower(message), F.lit(plain_word), 1)
+
+
+def error_names(message: Column | str) -> Column:
+    """The exception names, symbolic codes and error numbers in a message, in lower case."""
+    exception, code = r"[A-Z]\w*(?:Error|Exception|Fault)", r"[A-Z]{2,}(?:_[A-Z0-9]+)+|[A-Z]{2,}-?\d{3,}"
+    number = r"(?i:(?:error|errno|code|status|sqlstate)\W{1,3}\d\w*)"
+    found = F.regexp_extract_all(message, F.lit(rf"\b(?:{exception}|{code}|{number})\b"), 0)
+    return F.transform(found, lambda name: F.lower(name))
+
+
+def tokens(message: Column | str) -> Column:
+    """Every run of letters, digits and underscores in a message, in lower case."""
+    return F.regexp_extract_all(F.lower(message), F.lit(r"[\p{L}\p{M}\p{N}_]+"), 0)

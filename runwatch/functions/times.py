@@ -18,7 +18,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # H:M or H:M:S on a 24-hour clock, with one or two digits each.
-_SLOT = r"\A([01]?\d|2[0-3]):([0-5]?\d)(?::([0-5]?\d))?\z"
+SLOT_PATTERN = r"\A([01]?\d|2[0-3]):([0-5]?\d)(?::([0-5]?\d))?\z"
 # An ISO 8601 date and time, with an optional fraction and offset.
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 _YEAR_10000_MILLIS = 253_402_300_800_000
@@ -88,7 +88,7 @@ def from_epoch_millis(millis: Column) -> Column:
 
 
 def is_slot(text: Column) -> Column:
-    return text.rlike(_SLOT)
+    return text.rlike(SLOT_PATTERN)
 
 
 def slot_offset(text: Column) -> Column:

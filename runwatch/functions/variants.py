@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_OBJECT = "map<string, variant>"
 
-_END_MARK = "end of the JSON text"
+# Drawn anew by each process, so that no stored text can hold it.
+_END_MARK = uuid4().hex
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # The variant types of integer literals; those beyond 64 bits are decimals without a fraction.
 _INTEGER_TYPES = ("BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
 
@@ -24,6 +28,32 @@ def with_json(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     return computed_once(rows.withColumn("_marked", marked).select(*rows.columns, value.alias(name)), name)
 
 
+def object_members(text: Column) -> Column:
+    """Each top-level field of a valid JSON object, repeats included: its ``text``, ``quoted_name`` and ``fields``.
+
+    Parsing and printing a value would round long numbers, so a rewrite must copy the text of what it keeps.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        depth, at = state["depth"], state["at"] + F.length(token)
+        is_cut = ((depth == 0) & (token == "{")) | ((depth == 1) & token.isin(",", "}"))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], at))
+        nesting = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        return F.struct((depth + nesting).alias("depth"), at.alias("at"), cuts.otherwise(state["cuts"]).alias("cuts"))
+
+    def between_cuts(state: Column) -> Column:
+        ends = F.slice(state["cuts"], 2, F.size(state["cuts"]))
+        return F.array_compact(F.zip_with(state["cuts"], ends, lambda cut, end: text.substr(cut + 1, end - cut - 1)))
+
+    def described(member: Column) -> Column:
+        parsed = F.try_parse_json(F.concat(F.lit("{"), member, F.lit("}"))).try_cast(JSON_OBJECT).alias("fields")
+        return F.struct(member.alias("text"), F.regexp_extract(member, _JSON_STRING, 0).alias("quoted_name"), parsed)
+
+    tokens = F.regexp_extract_all(text, F.lit(_JSON_STRING + r'|[{}\[\],]|[^"{}\[\],]++'), 0)
+    outset = F.expr("struct(0 AS depth, 0 AS at, CAST(array() AS array<int>) AS cuts)")
+    return F.transform(F.aggregate(tokens, outset, step, between_cuts), described)
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Pass costly columns through a one-row generator, so that the optimizer cannot copy them into filters.
 

@@ -119,7 +119,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed.alias("base_failed"),
         (F.col("kept") & ~base_failed).alias("kept"),
-        "failed_rules",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
     )
 
 

@@ -3,10 +3,11 @@
 Messages are filled-in templates, and a template's fixed words recur far more often than what is
 filled in. So the grouping goes in three steps, none of which compares messages pairwise:
 
-1. A message's *wording* is the plain words of each of its lines, without numbers, paths and names.
-   Indented lines are stack frames that all causes share, and count only if there is nothing else.
-2. A line stands for the pair of adjacent words that the most messages share, and a wording's
-   *pattern* is the set of those pairs.
+1. A message's *wording* is, for each of its lines, the plain words and any exception names or
+   error numbers.
+2. A line stands for those names and the pair of adjacent words that the most messages share. A
+   wording's *pattern* is the set of its telling lines. A line tells nothing if it never stands
+   alone and follows most headlines that have further lines, as stack frames do.
 3. Patterns under which job failures mostly carry the same error code are one *cause*, named by
    that code. This joins texts that have no word in common, also across languages. Any other
    pattern is a cause of its own.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.functions.text import non_empty, or_else, words
+from runwatch.functions.text import error_names, non_empty, or_else, words
 from runwatch.operators.keyed import lookup
 from runwatch.schemas import JOB_KEY
 from runwatch.sources.scratch import materialize
@@ -54,30 +55,44 @@ def cause_summary(causes: DataFrame) -> DataFrame:
 
 
 def _wording(message: Column) -> Column:
-    """The distinct lines of a message as arrays of words."""
-
-    def worded_lines(text: Column) -> Column:
-        return F.array_distinct(F.filter(F.transform(F.split(text, r"\R"), words), lambda line: F.size(line) > 0))
-
-    without_frames = worded_lines(F.regexp_replace(message, r"\R\h.*", ""))
-    return F.when(F.size(without_frames) > 0, without_frames).otherwise(worded_lines(message))
+    """The distinct lines of a message, each as its ``words`` and ``names``."""
+    lines = F.transform(
+        F.split(message, r"\R"), lambda line: F.struct(words(line).alias("words"), error_names(line).alias("names"))
+    )
+    return F.array_distinct(F.filter(lines, lambda line: F.size(line["words"]) + F.size(line["names"]) > 0))
 
 
 def _patterns(worded: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.greatest(F.size("line") - 1, F.lit(1)))
-    pairs = F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("line", start, 2), " ")))
-    lines = worded.groupBy("wording").count().withColumn("line", F.explode("wording"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("line.words") - 1, F.lit(1)))
+    pairs = F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("line.words", start, 2), " ")))
+    lines = worded.groupBy("wording").count().select("*", F.posexplode("wording").alias("place", "line"))
     uses = lines.groupBy("line").agg(F.sum("count").alias("count")).withColumn("pair", F.explode(pairs))
     support = uses.groupBy("pair").agg(F.sum("count").alias("support"))
-    commonest = (
+    commonest = F.max_by("pair", F.struct("support", F.length("pair"), "pair"))
+    keys = (
         lookup(uses, support, ["pair"], spread_by=["line"])
         .groupBy("line")
-        .agg(F.max_by("pair", F.struct("support", F.length("pair"), "pair")).alias("pair"))
+        .agg(F.trim(F.concat_ws(" ", commonest, "line.names")).alias("key"))
     )
+    keyed = (
+        lookup(lines, keys, ["line"], spread_by=["wording"])
+        .groupBy("wording")
+        .agg(F.min_by("key", "place").alias("headline"), F.collect_set("key").alias("keys"))
+    )
+    return _telling_lines(materialize(keyed))
+
+
+def _telling_lines(keyed: DataFrame) -> DataFrame:
+    is_alone = F.size("keys") == 1
+    headlines = keyed.where(~is_alone).select(F.count_distinct("headline")).scalar()
+    uses = keyed.withColumn("key", F.explode("keys"))
+    spread = uses.groupBy("key").agg(F.count_distinct("headline").alias("under"), F.bool_or(is_alone).alias("alone"))
+    stock = spread.where(~F.col("alone") & (F.col("under") > F.greatest(headlines / 2, F.lit(1))))
     return (
-        lookup(lines, commonest, ["line"], spread_by=["wording"])
+        lookup(uses, stock, ["key"], "left", spread_by=["wording"])
+        .where("under IS NULL OR key = headline")
         .groupBy("wording")
-        .agg(F.array_join(F.sort_array(F.collect_set("pair")), " / ").alias("pattern"))
+        .agg(F.array_join(F.sort_array(F.collect_set("key")), " / ").alias("pattern"))
     )
 
 

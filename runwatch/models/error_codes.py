@@ -7,16 +7,16 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.functions.text import or_else, words
+from runwatch.functions.text import or_else, tokens
 from runwatch.operators.keyed import lookup
 
-# Words are hashed, so the model has this many weights per code whatever the vocabulary.
-HASHED_WORDS = 1 << 13
-# Nearly all hash slots stay empty; ordinary add-one smoothing would drown the rare codes' words.
+# The model knows the words that most messages share, up to this many. One-off ids are the first to go.
+VOCABULARY = 1 << 16
+# A code lacks nearly all words; ordinary add-one smoothing would drown the rare codes' words.
 SMOOTHING = 0.001
 
 
@@ -47,7 +47,7 @@ class ErrorCodeModel:
             no_code = "SELECT *, CAST(NULL AS STRING) AS predicted_code FROM __THIS__"
             return cls(PipelineModel([SQLTransformer(statement=no_code)]))
         stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True),
             NaiveBayes(smoothing=SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels),
         ]
@@ -66,4 +66,4 @@ class ErrorCodeModel:
 
 
 def _with_words(failures: DataFrame) -> DataFrame:
-    return failures.withColumn("words", words(or_else("error_message", "")))
+    return failures.withColumn("words", tokens(or_else("error_message", "")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILED_SPELLINGS, SUCCESS, status_in
 from runwatch.functions.times import MINUTE, period_of
-from runwatch.operators.keyed import lookup, union_all
+from runwatch.operators.keyed import lookup_in_large, union_all
 from runwatch.operators.ordered import totals_before
 from runwatch.schemas import JOB_KEY
 from runwatch.sources.scratch import materialize
@@ -109,7 +109,7 @@ def _with_features(starts: DataFrame, finished: DataFrame) -> DataFrame:
         .groupBy("instance", "period")
         .agg(F.count("*").alias("instance_runs"), F.sum("outcome").alias("instance_failures"))
     )
-    return lookup(with_past.withColumn("period", period), recent, ["instance", "period"], "left").select(
+    return lookup_in_large(with_past.withColumn("period", period), recent, ["instance", "period"]).select(
         *starts.columns,
         _log_odds("job_failures", "job_runs").alias("job_odds"),
         F.when(F.col("last_failure") == F.col("last_end"), 1.0).otherwise(0.0).alias("last_failed"),

@@ -54,17 +54,14 @@ def unwatched_jobs(snapshot: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def unrecorded_failures(
-    snapshot: DataFrame, registry: DataFrame, recorded: DataFrame, alert_log: DataFrame
-) -> DataFrame:
-    """Failed runs of tracked jobs that no run table holds and no job alert names.
+def unrecorded_failures(snapshot: DataFrame, registry: DataFrame, *known: DataFrame) -> DataFrame:
+    """Failed runs of tracked jobs whose ``run_id`` none of the ``known`` tables holds.
 
     The monitors record one run per slot, so a second run in a slot or a manual one can fail unseen.
-    A flow failure that was repaired is listed too, because its re-run took over its row.
     """
     tracked = tracked_jobs(registry).select(*PLATFORM_JOB_KEY).distinct()
     failed = lookup(snapshot.where(F.col("status") == FAILURE), tracked, PLATFORM_JOB_KEY, "left_semi")
-    unknown = absent_from(failed, union_all([recorded, alert_log]), ["run_id"])
+    unknown = absent_from(failed, union_all(table.select("run_id") for table in known), ["run_id"])
     return unknown.select(*PLATFORM_JOB_KEY, "run_id", "start_time", "end_time")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILED_SPELLINGS, NOT_STARTED, OPEN_SPELLINGS, SUCCESS, status_in
-from runwatch.functions.times import instant, local_date
+from runwatch.functions.times import DAY, MINUTE, instant, local_date, shifted
 from runwatch.operators.keyed import lookup, union_all
 from runwatch.operators.ordered import descending_ranks
 from runwatch.operators.reports import listed_jobs, ran_too_long
@@ -27,8 +27,9 @@ def status_kpis(timed: DataFrame, jobs: DataFrame, now: datetime, rules: Rules =
     cards = {"running": OPEN_SPELLINGS, "completed": (SUCCESS,), "failed": FAILED_SPELLINGS}
     card = F.coalesce(*(F.when(status_in(*statuses), name) for name, statuses in cards.items()))
     members = jobs.select(*group, "job_id", "not_started_flag").distinct()
+    midnight = shifted(local_date(instant(now), rules).cast("timestamp"), -rules.local_offset_minutes * MINUTE)
     today = (
-        timed.where(F.col("report_date") == local_date(instant(now), rules))
+        timed.where((F.col("start_time") >= midnight) & (F.col("start_time") < shifted(midnight, DAY)))
         .select(F.trim("job_id").alias("job_id"), "run_id", card.alias("card"))
         .dropna()
     )

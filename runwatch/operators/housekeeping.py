@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.functions.parameters import is_secret, mask_parameters
+from runwatch.functions.parameters import is_secret
 from runwatch.functions.statuses import canonical_status
 from runwatch.functions.text import non_empty
 from runwatch.functions.times import instant
-from runwatch.functions.variants import JSON_OBJECT, as_text, with_json
+from runwatch.functions.variants import JSON_OBJECT, as_text, object_members, with_json
 from runwatch.operators.keyed import absent_from, first_per_key, nulls_last
 from runwatch.schemas import columns_of
 from runwatch.settings import DEFAULT_RULES, Rules
@@ -61,21 +62,30 @@ def compact_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 def scrub_secrets(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mask the secrets in stored ``job_parameters``, adding an ``outcome`` and a ``masked_count``.
 
-    Text that is not a JSON object cannot be checked, so it is removed.
+    Text that is not a JSON object cannot be checked, so it is removed. Other fields keep their exact text, and
+    every copy of a repeated field is checked.
     """
-    stored, fields, outcome = F.col("job_parameters"), F.col("fields"), F.col("outcome")
-    exposed = F.map_filter(fields, lambda name, value: is_secret(name, rules) & ~as_text(value).eqNullSafe(rules.mask))
+    stored, outcome = F.col("job_parameters"), F.col("outcome")
+
+    def checked(member: Column) -> Column:
+        name, value = (F.get(part(member["fields"]), 0) for part in (F.map_keys, F.map_values))
+        exposed = is_secret(name, rules) & ~as_text(value).eqNullSafe(rules.mask)
+        masked = F.when(exposed, F.concat(member["quoted_name"], F.lit(f":{json.dumps(rules.mask)}")))
+        return F.struct(F.when(exposed, name).alias("exposed"), masked.otherwise(member["text"]).alias("text"))
+
+    exposed_names = F.array_distinct(F.array_compact("members.exposed"))
     finding = (
         F.when(non_empty(stored).isNull(), "empty")
-        .when(fields.isNull(), "unreadable")
+        .when(F.isnull("fields"), "unreadable")
         .when(F.col("masked_count") == 0, "clean")
         .otherwise("masked")
     )
-    scrubbed = F.when(outcome == "masked", F.to_json(mask_parameters(fields, rules)))
+    scrubbed = F.when(outcome == "masked", F.concat(F.lit("{"), F.array_join("members.text", ","), F.lit("}")))
     return (
         with_json(rows, "job_parameters", JSON_OBJECT, "fields")
-        .withColumn("masked_count", F.when(fields.isNotNull(), F.size(exposed)).otherwise(0))
+        .withColumn("members", F.when(F.isnotnull("fields"), F.transform(object_members(stored), checked)))
+        .withColumn("masked_count", F.coalesce(F.array_size(exposed_names), F.lit(0)))
         .withColumn("outcome", finding)
         .withColumn("job_parameters", scrubbed.when(outcome != "unreadable", stored))
-        .drop("fields")
+        .drop("fields", "members")
     )

@@ -58,6 +58,13 @@ def route_failures(
     return lookup(failures, flow_routes(registry, products, rules), JOB_KEY)
 
 
+def logged_for(incident_log: DataFrame, failures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The logged incidents of the flows and local days on which these failures were seen."""
+    days = failures.select(*JOB_KEY, local_date("seen_at", rules).alias("local_day")).distinct()
+    dated = incident_log.withColumn("local_day", local_date("created_at", rules))
+    return lookup(dated, days, INCIDENT_KEY, "left_semi", spread_by=["incident"])
+
+
 def decide_incidents(routed: DataFrame, incident_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Allow one incident per flow and local day of detection.
 
@@ -87,7 +94,7 @@ def decide_incidents(routed: DataFrame, incident_log: DataFrame, rules: Rules =
         "decision": decision,
         "logged_incident": logged_incident,
         "opened_by": opened_by,
-        "incident": F.when(opened_by.isNotNull(), _incident_id()).otherwise(logged_incident),
+        "incident": F.when(opened_by.isNotNull(), incident_id()).otherwise(logged_incident),
     }
     return lookup(dated, days, INCIDENT_KEY, "left").withColumns(decided).drop("opener", "logged")
 
@@ -115,7 +122,7 @@ def incident_summaries(failures: DataFrame) -> DataFrame:
     )
 
 
-def _incident_id() -> Column:
+def incident_id() -> Column:
     """Derived from the flow and day alone, so that a retry names the same incident."""
     subject = F.concat_ws("/", F.length("instance"), *INCIDENT_KEY)
     return F.concat(F.lit("INC-"), F.md5(subject))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.sources.sizes import is_small
 
-SALTS = 8
+# A key gets one more salt for about this many rows.
+ROWS_PER_SALT = 1000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -42,15 +44,31 @@ def lookup(
 ) -> DataFrame:
     """Inner, left, semi or anti join of many rows per key to a table with few rows per key.
 
-    The table is broadcast if its size allows. Otherwise the join is salted by ``spread_by``. That
-    splits a busy key, and it puts a shuffle of its own under both sides, which adaptive execution
-    needs before it can split what is still too large.
+    The table is broadcast if its size allows. Otherwise the join is salted by ``spread_by``, more widely the more
+    shuffle partitions there are. That splits a busy key, and it puts a shuffle of its own under both sides, which
+    adaptive execution needs before it can split what is still too large.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salts = F.lit(2 * isqrt(_shuffle_width(rows)))
+    return _salted_join(rows.withColumn("_salts", salts), table.withColumn("_salts", salts), keys, how, spread_by)
+
+
+def lookup_in_large(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` of runs in a table too large to copy for every salt, at the price of counting the runs first.
+
+    Only the busiest keys are salted, as many as there are shuffle partitions: no other key can fill a partition.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    width, key = _shuffle_width(rows), F.xxhash64(*keys).alias("_key")
+    busiest = rows.groupBy(key).count().orderBy(F.desc("count"), "_key").limit(width)
+    salts = busiest.select("_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(width)).alias("_salts"))
+    left, right = (
+        side.select("*", key).join(F.broadcast(salts), "_key", "left").drop("_key").fillna({"_salts": 1})
+        for side in (rows, table)
+    )
+    return _salted_join(left, right, keys, "left", ["run_id"])
 
 
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,6 +87,17 @@ def narrowed_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, by: Sequence[str]) -> DataFrame:
+    """Join two sides that agree on the number of ``_salts`` of each key."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*by), F.col("_salts"))).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("row")).select(*keys, "row.*")

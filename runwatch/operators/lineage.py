@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runwatch.functions.parameters import normalize_parameters
 from runwatch.functions.statuses import FAILURE
 from runwatch.functions.variants import as_plain_value
-from runwatch.operators.keyed import lookup
+from runwatch.operators.keyed import lookup, lookup_in_large
 from runwatch.schemas import JOB_KEY, PLATFORM_JOB_KEY
 from runwatch.settings import FLOW, JOB
 from runwatch.sources.scratch import materialize
@@ -78,7 +78,7 @@ def _callers(runs: DataFrame) -> DataFrame:
 
 def _with_walk_of(column: str, rows: DataFrame, walks: DataFrame) -> DataFrame:
     """Add ``up``: the walk of the run that a column names, or null if it names none."""
-    return lookup(rows, walks.select(F.col("run_id").alias(column), F.struct("*").alias("up")), [column], "left")
+    return lookup_in_large(rows, walks.select(F.col("run_id").alias(column), F.struct("*").alias("up")), [column])
 
 
 def _walk_to_roots(callers: DataFrame) -> tuple[DataFrame, DataFrame]:

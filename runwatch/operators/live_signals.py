@@ -1,4 +1,4 @@
-"""Signals taken straight from observations. The aggregations here run unchanged on batches and streams."""
+"""Signals taken straight from observations."""
 
 from __future__ import annotations
 
@@ -13,43 +13,45 @@ from runwatch.schemas import PLATFORM_JOB_KEY, columns_of
 from runwatch.settings import DEFAULT_RULES, Rules
 
 INSTANCE_KEY = ["platform", "instance"]
+HOUR_KEY = [*INSTANCE_KEY, "hour_start", "status"]
+_RUN = [*PLATFORM_JOB_KEY, "run_id"]
 
 
-def overdue_runs(observations: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def runs_under_way(observations: DataFrame) -> DataFrame:
+    """The observations of queued and running runs, with their ``age`` in minutes."""
+    age = minutes_between("start_time", "observed_at").alias("age")
+    return observations.where(F.col("status").isin(RUNNING, QUEUED)).select(*_RUN, "observed_at", age)
+
+
+def overdue_runs(under_way: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Runs seen under way past their tiered limit: when that was first seen, and their greatest age."""
     estimates = registry.groupBy(*PLATFORM_JOB_KEY).agg(F.max("estimated_duration").alias("estimated_duration"))
-    age = minutes_between("start_time", "observed_at").alias("age")
-    under_way = observations.where(F.col("status").isin(RUNNING, QUEUED)).select("*", age)
-    return (
-        lookup(under_way, estimates, PLATFORM_JOB_KEY, spread_by=["poll_id"])
+    return merge_overdue(
+        lookup(under_way, estimates, PLATFORM_JOB_KEY, spread_by=["run_id", "observed_at"])
         .where(is_long_running(F.col("age"), F.col("estimated_duration"), rules))
-        .groupBy(*PLATFORM_JOB_KEY, "run_id")
-        .agg(
-            F.max("estimated_duration").alias("estimated_duration"),
-            F.min("observed_at").alias("flagged_at"),
-            F.max("age").alias("longest_minutes"),
-        )
+        .withColumnsRenamed({"observed_at": "flagged_at", "age": "longest_minutes"})
     )
 
 
-def hourly_status(observations: DataFrame) -> DataFrame:
-    """Exact counts of distinct observations and runs per instance, UTC hour and status.
-
-    Streams have no distinct count. Each observation becomes two marks, one for itself and one for
-    its run, and the distinct marks are counted. State is keyed by mark, so a busy instance spreads out.
-    """
-    group = [*INSTANCE_KEY, "hour_start", "status"]
-    marks = observations.select(
-        *INSTANCE_KEY,
-        F.date_trunc("hour", "observed_at").alias("hour_start"),
-        or_else("status", UNKNOWN).alias("status"),
-        F.posexplode(F.array(F.concat_ws("/", "poll_id", "position"), "run_id")).alias("kind", "mark"),
+def merge_overdue(overdue: DataFrame) -> DataFrame:
+    """One row for each run that is listed as overdue several times."""
+    return overdue.groupBy(*_RUN).agg(
+        F.max("estimated_duration").alias("estimated_duration"),
+        F.min("flagged_at").alias("flagged_at"),
+        F.max("longest_minutes").alias("longest_minutes"),
     )
-    kind = F.col("kind")
-    return (
-        marks.distinct()
-        .groupBy(*group)
-        .agg(F.count_if(kind == 0).alias("observations"), F.count_if(kind == 1).alias("run_count"))
+
+
+def status_sightings(observations: DataFrame) -> DataFrame:
+    """Which run was seen in which status and UTC hour, repeats included."""
+    hourly = {"hour_start": F.date_trunc("hour", "observed_at"), "status": or_else("status", UNKNOWN)}
+    return observations.withColumns(hourly).select(*columns_of("status_sightings"))
+
+
+def hourly_status(sightings: DataFrame) -> DataFrame:
+    """Exact counts of distinct `status_sightings` and of their runs, per instance, hour and status."""
+    return sightings.groupBy(*HOUR_KEY).agg(
+        F.count("*").alias("observations"), F.count_distinct("run_id").alias("run_count")
     )
 
 

@@ -17,6 +17,7 @@ from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
 INCIDENT = "incident"
 FLOW_ALERT = "flow_alert"
 JOB_ALERT = "job_alert"
+FAILURE_ALERT = "failure_alert"
 
 # The wording of tickets and alerts.
 PRIORITIES = {1: "1 - high", 2: "2 - medium", 3: "3 - low"}
@@ -39,6 +40,7 @@ MESSAGE_KEYS = {
     INCIDENT: "incident/{incident}",
     FLOW_ALERT: "flow_alert/{seen}/{run_id}",
     JOB_ALERT: "job_alert/{run_id}",
+    FAILURE_ALERT: "failure_alert/{platform}/{run_id}",
 }
 
 
@@ -65,14 +67,19 @@ def incident_tickets(decisions: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return decisions.where(F.col("decision") == NEW).withColumns(ticket).withColumn("payload", payload)
 
 
-def flow_alerts(decisions: DataFrame) -> DataFrame:
-    """The alert for every routed flow failure, labeled with what became of its incident."""
-    decision, incident = F.col("decision"), or_else("incident", "")
-    label = (
+def incident_label(incident_column: str) -> Column:
+    """What an alert says became of its failure's incident."""
+    decision, incident = F.col("decision"), or_else(incident_column, "")
+    return (
         F.when(decision == DISABLED, DISABLED_LABEL)
         .when(decision == DUPLICATE, render(DUPLICATE_LABEL, incident=incident))
         .otherwise(incident)
     )
+
+
+def flow_alerts(decisions: DataFrame) -> DataFrame:
+    """The alert for every routed flow failure, labeled with what became of its incident."""
+    label = incident_label("incident")
     payload = _fields(
         incidentNumber="incident_label",
         source=F.lit(FLOW),
@@ -88,7 +95,7 @@ def flow_alerts(decisions: DataFrame) -> DataFrame:
 
 
 def tracked_job_failures(observations: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each run's first observation as a failure of a tracked job. Works on streams too."""
+    """Each run's first observation as a failure of a tracked job."""
     failed = observations.where((F.col("platform") == JOB) & (F.col("status") == FAILURE))
     return first_failures(lookup(failed, _job_products(registry), JOB_KEY, "left_semi", spread_by=["poll_id"]))
 
@@ -139,6 +146,15 @@ def flow_messages(decisions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return tickets.unionByName(as_messages(flow_alerts(decisions), FLOW_ALERT))
 
 
+def failure_messages(judged: DataFrame) -> DataFrame:
+    """One outbox alert for each judged failure of either platform."""
+    payload = _fields(
+        source="platform", instance="instance", jobId="job_id", dataProduct="data_product", errorMessage="error_message"
+    )
+    alerts = judged.withColumns({"seen_at": F.col("detected_at"), "payload": F.to_json(payload)})
+    return as_messages(alerts, FAILURE_ALERT)
+
+
 def _job_products(registry: DataFrame) -> DataFrame:
     tracked = tracked_jobs(registry).where(F.col("platform") == JOB)
     return tracked.groupBy(*JOB_KEY).agg(F.min(non_empty("data_product")).alias("data_product"))

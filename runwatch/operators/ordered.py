@@ -20,34 +20,19 @@ Total = tuple[Callable[[Column | str], Column], Column]
 
 
 def totals_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Total], split: bool = True
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *passes: Mapping[str, Total]
 ) -> DataFrame:
     """Add aggregates over each row's predecessors within its key; they are null if it has none.
 
-    ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate.
-    Rows that tie in ``order`` stay in one range, so it should end in something that tells them apart.
-    Input that is known to be tiny can do without the ``split``.
+    A pass maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to aggregate, which may use the
+    results of earlier passes. All passes share one split into ranges. Rows that tie in ``order`` stay in one range,
+    so it should end in something that tells them apart.
     """
-
-    def preceding(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: combine(name).over(frame) for name, (combine, _) in totals.items()}
-
-    values = {name: value for name, (_, value) in totals.items()}
-    if not split:
-        return rows.withColumns(values).withColumns(preceding(Window.partitionBy(*keys).orderBy(*order)))
     # Spark picks the ranges anew on every execution, so they are stored before they are used twice.
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    part = [*keys, "_range"]
-    seeds = (
-        ranged.groupBy(*part)
-        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-        .withColumns({**preceding(Window.partitionBy(*keys).orderBy("_range")), "_seed": F.lit(True)})
-        .dropna("all", subset=list(totals))
-    )
-    seed_first = Window.partitionBy(*part).orderBy(F.desc("_seed"), *order)
-    totalled = union_all([ranged.withColumns(values), seeds]).withColumns(preceding(seed_first))
-    return totalled.where("_seed IS NULL").drop("_seed", "_range")
+    for totals in passes:
+        ranged = _scan_ranges(ranged, keys, order, totals)
+    return ranged.drop("_range")
 
 
 def with_next_run(probes: DataFrame, runs: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
@@ -90,3 +75,22 @@ def descending_ranks(rows: DataFrame, column: str) -> DataFrame:
         .select(*digit, (F.sum("count").over(siblings) - F.col("count")).alias("greater"))
     )
     return prefixes.join(greater, digit).groupBy(column).agg((F.sum("greater") + 1).alias("rank"))
+
+
+def _scan_ranges(
+    ranged: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Total]
+) -> DataFrame:
+    def preceding(window: WindowSpec) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: combine(name).over(frame) for name, (combine, _) in totals.items()}
+
+    part, values = [*keys, "_range"], {name: value for name, (_, value) in totals.items()}
+    seeds = (
+        ranged.groupBy(*part)
+        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+        .withColumns({**preceding(Window.partitionBy(*keys).orderBy("_range")), "_seed": F.lit(True)})
+        .dropna("all", subset=list(totals))
+    )
+    seed_first = Window.partitionBy(*part).orderBy(F.desc("_seed"), *order)
+    totalled = union_all([ranged.withColumns(values), seeds]).withColumns(preceding(seed_first))
+    return totalled.where("_seed IS NULL").drop("_seed")

@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from runwatch.functions.statuses import FAILURE, SUCCESS, status_in
 from runwatch.functions.times import instant
 from runwatch.operators.keyed import lookup, union_all
-from runwatch.operators.ordered import Total, totals_before
-from runwatch.operators.registry import of_tracked_jobs
+from runwatch.operators.ordered import totals_before
+from runwatch.operators.registry import of_jobs, of_tracked_jobs
 from runwatch.operators.snapshots import latest_runs
 from runwatch.schemas import PLATFORM_JOB_KEY, columns_of
 from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
 from runwatch.sources.scratch import materialize
-from runwatch.sources.sizes import is_small
 
 # The columns in which a repair describes its re-run.
 _RERUN = {"run_id": "rerun_id", "start_time": "rerun_start", "end_time": "rerun_end", "run_url": "rerun_url"}
@@ -65,7 +64,7 @@ def useful_candidates(candidates: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def recovery_timeline(failures: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Failures and candidates as one list of events, told apart by ``is_rerun``. Store it if it `needs_splitting`."""
+    """Failures and candidates as one list of events, told apart by ``is_rerun``."""
     events = [
         failures.select(*PLATFORM_JOB_KEY, "run_id", "cutoff", F.lit(False).alias("is_rerun")),
         candidates.select(*PLATFORM_JOB_KEY, *_RERUN, "cutoff", F.lit(True).alias("is_rerun")),
@@ -73,11 +72,6 @@ def recovery_timeline(failures: DataFrame, candidates: DataFrame) -> DataFrame:
     return union_all(events)
 
 
-def needs_splitting(timeline: DataFrame) -> bool:
-    """Whether busy jobs must be cut into ranges, which they need not if the whole timeline is tiny."""
-    return not is_small(timeline, share=0.2)
-
-
 def count_candidates(timeline: DataFrame) -> DataFrame:
     """Each failure with the number of re-runs that could fix it, taken or not."""
     is_rerun = F.col("is_rerun")
@@ -86,7 +80,6 @@ def count_candidates(timeline: DataFrame) -> DataFrame:
         PLATFORM_JOB_KEY,
         [F.desc("cutoff"), ~is_rerun, "run_id"],
         {"later": (F.sum, is_rerun.cast("bigint"))},
-        needs_splitting(timeline),
     )
     return counted.where(~is_rerun).select(
         *PLATFORM_JOB_KEY, "run_id", "cutoff", _or_zero("later").alias("candidate_count")
@@ -98,14 +91,17 @@ def assign_recoveries(timeline: DataFrame) -> DataFrame:
 
     `_with_turns` is wrong only after a flow re-run whose reach is below the failures already
     served, which takes a last update before its own start. Such a re-run can serve nobody, so it
-    is removed and the turns are counted again.
+    is removed and the turns of its flow, and of no other, are counted again.
     """
-    split, usable = needs_splitting(timeline), "NOT is_rerun OR turn <= reach"
+    usable, settled = "NOT is_rerun OR turn <= reach", []
     while True:
-        numbered = materialize(_with_turns(timeline, split))
-        if numbered.where(f"platform = '{FLOW}' AND turn > reach + 1").isEmpty():
+        counted = materialize(_with_turns(timeline))
+        misfits = counted.where(f"platform = '{FLOW}' AND turn > reach + 1")
+        if misfits.isEmpty():
             break
-        timeline = numbered.where(usable).drop("turn", "reach")
+        settled.append(of_jobs(counted, misfits, "left_anti"))
+        timeline = of_jobs(counted, misfits).where(usable).drop("turn", "reach")
+    numbered = union_all([*settled, counted])
     turn = [*PLATFORM_JOB_KEY, "turn"]
     reruns = numbered.where(usable).where("is_rerun").withColumnsRenamed(_RERUN)
     return numbered.where("NOT is_rerun").select(*turn, "run_id").join(reruns, turn).select(*columns_of("repairs"))
@@ -130,29 +126,43 @@ def repaired_runs(runs: DataFrame, repairs: DataFrame, now: datetime) -> DataFra
     )
 
 
+def overwritten_values(runs: DataFrame, repairs: DataFrame) -> DataFrame:
+    """What the repairs overwrite in the failures' rows, by which they can be recognized later or undone."""
+    return runs.join(repairs.select("run_id", "rerun_id"), "run_id").select(*columns_of("repaired_failures"))
+
+
+def undo_repairs(runs: DataFrame, overwritten: DataFrame) -> DataFrame:
+    """The run table with `overwritten_values` put back. All other columns keep their present values."""
+    restored = [*_RERUN, "status", "modified_at"]
+    failures = overwritten.select(F.col("rerun_id").alias("run_id"), F.struct(*restored).alias("failure"))
+    values = {name: F.nvl2("failure", f"failure.{name}", name) for name in restored}
+    return runs.join(failures, "run_id", "left").withColumns(values).drop("failure")
+
+
 def apply_recoveries(runs: DataFrame, repairs: DataFrame, now: datetime) -> DataFrame:
     """The next run table."""
     return runs.join(repairs, "run_id", "left_anti").unionByName(repaired_runs(runs, repairs, now))
 
 
-def _with_turns(timeline: DataFrame, split: bool) -> DataFrame:
+def _with_turns(timeline: DataFrame) -> DataFrame:
     """Add ``reach`` and ``turn``: a failure's own, or the one that is next when a re-run comes by.
 
     A flow's re-runs come by with growing reach, so each earlier one served a failure, except for
     the largest surplus of re-runs over reach so far. A job's come by with shrinking reach, so after
     the first that serves nobody, none does.
     """
-
-    def scan(rows: DataFrame, order: list, **totals: Total) -> DataFrame:
-        return totals_before(rows, PLATFORM_JOB_KEY, order, totals, split)
-
     is_rerun, is_flow = F.col("is_rerun"), F.col("platform") == FLOW
     age = ("start_time", "run_id")
     preference = [*(F.when(is_flow, F.col(name)) for name in age), *map(F.desc, age)]
     reach, place = _or_zero("failures"), _or_zero("reruns") + 1
-    rows = scan(timeline, ["cutoff", is_rerun, "run_id"], failures=(F.sum, F.when(~is_rerun, 1)))
-    rows = scan(rows, preference, reruns=(F.sum, F.when(is_rerun, 1)))
-    rows = scan(rows, preference, surplus=(F.max, F.when(is_rerun & is_flow, place - reach)))
+    queue = {"failures": (F.sum, F.when(~is_rerun, 1))}
+    rows = totals_before(
+        totals_before(timeline, PLATFORM_JOB_KEY, ["cutoff", is_rerun, "run_id"], queue),
+        PLATFORM_JOB_KEY,
+        preference,
+        {"reruns": (F.sum, F.when(is_rerun, 1))},
+        {"surplus": (F.max, F.when(is_rerun & is_flow, place - reach))},
+    )
     turn = F.when(is_rerun, place - F.greatest("surplus", F.lit(0))).otherwise(reach + 1)
     return rows.withColumns({"reach": reach, "turn": turn}).drop("failures", "reruns", "surplus")
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions.text import or_else, render
-from runwatch.functions.variants import JSON_OBJECT, as_integer, as_text, with_json
+from runwatch.functions.variants import JSON_OBJECT, as_integer, as_text, non_null, with_json
 from runwatch.operators.keyed import absent_from, first_per_key, lookup, union_all
 from runwatch.schemas import PLATFORM_JOB_KEY, TABLES, columns_of
 from runwatch.settings import DEFAULT_RULES, FLOW, JOB, Rules
@@ -39,6 +39,12 @@ def unified_registry(registries: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
+def platform_registry(registry: DataFrame, platform: str) -> DataFrame:
+    """One platform's rows of a unified registry, with the names that its own table has for the ids."""
+    own_names = dict(zip(("job_id", "instance"), REQUIRED_FIELDS[platform]))
+    return registry.where(F.col("platform") == platform).withColumnsRenamed(own_names)
+
+
 def is_tracked() -> Column:
     """Whether a registration is switched on and has the job type of its own registry."""
     return (F.col("job_type") == F.col("platform")) & (F.col("is_tracking") == "Y")
@@ -54,6 +60,12 @@ def of_tracked_jobs(runs: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup(runs, tracked_jobs(registry).select(*PLATFORM_JOB_KEY).distinct(), ["instance", "job_id"])
 
 
+def of_jobs(rows: DataFrame, others: DataFrame, how: str = "left_semi", spread_by: str = "run_id") -> DataFrame:
+    """The rows of the jobs that ``others`` mention or, with an anti join, of all other jobs."""
+    jobs = others.select(*PLATFORM_JOB_KEY).distinct()
+    return lookup(rows, jobs, PLATFORM_JOB_KEY, how, [spread_by]).select(*rows.columns)
+
+
 def with_run_url(runs: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Set the link that is stored with a run.
 
@@ -70,21 +82,24 @@ def read_requests(requests: DataFrame, kind: str) -> DataFrame:
     """Each distinct request of one kind, with its table's columns and a ``reason`` if it is unusable.
 
     A default applies only to an omitted field; an explicit null or a mistyped value is null.
+    ``given`` lists the fields that are neither omitted nor mistyped.
     """
     defaults = {"job_type": kind, "is_tracking": "Y", "incident_creation": 1}
     fields = F.col("fields")
-    values = {}
+    values, given = {}, []
     for name, sql_type in TABLES[REQUEST_TABLES[kind]].types.items():
         if name == "request_id":
             continue
         values[name] = as_text(fields[name]) if sql_type == "string" else as_integer(fields[name], sql_type)
+        is_usable = values[name].isNotNull() | non_null(fields[name]).isNull()
+        given.append(F.when(F.map_contains_key(fields, name) & is_usable, name))
         if name in defaults:
             values[name] = F.when(F.map_contains_key(fields, name), values[name]).otherwise(defaults[name])
     identified = F.concat(*REQUIRED_FIELDS[kind]).isNotNull()
     distinct = requests.where(F.col("kind") == kind).distinct()
     return (
         with_json(distinct, "payload", JSON_OBJECT, "fields")
-        .withColumns(values)
+        .withColumns({**values, "given": F.array_compact(F.array(*given))})
         .withColumn("reason", F.when(fields.isNull(), "bad_json").when(~identified, "missing_id"))
         .drop("fields")
     )
@@ -113,9 +128,9 @@ def product_registrations(requests: DataFrame, products: DataFrame) -> tuple[Dat
     return accepted, _refused(compared.withColumn("reason", F.coalesce("reason", taken)))
 
 
-def unknown_requests(requests: DataFrame) -> DataFrame:
-    """The distinct requests of a kind that nothing registers."""
-    unknown = requests.where(~or_else("kind", "").isin(*REQUEST_TABLES))
+def unknown_requests(requests: DataFrame, kinds: Collection[str] = tuple(REQUEST_TABLES)) -> DataFrame:
+    """The distinct requests of any other kind."""
+    unknown = requests.where(~or_else("kind", "").isin(*kinds))
     return unknown.distinct().withColumn("reason", F.lit("unknown_kind"))
 
 

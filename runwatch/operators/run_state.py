@@ -44,17 +44,18 @@ def run_milestones() -> list[Column]:
     """Aggregates for one pass over a run's observations: its ``first``, ``last`` and first ``failure``."""
     order = F.struct(*OBSERVATION_ORDER)
     if_failed = F.when(F.col("status") == FAILURE, order)
+    place = ["observed_at", order.alias("order")]
     return [
-        F.min_by(F.struct(*_FROM_FIRST, "observed_at"), order).alias("first"),
-        F.max_by(F.struct(*_FROM_LAST, "observed_at"), order).alias("last"),
-        F.min_by(F.struct(*_FROM_FAILURE, "job_parameters", "observed_at"), if_failed).alias("failure"),
+        F.min_by(F.struct(*_FROM_FIRST, *place), order).alias("first"),
+        F.max_by(F.struct(*_FROM_LAST, *place), order).alias("last"),
+        F.min_by(F.struct(*_FROM_FAILURE, "job_parameters", *place), if_failed).alias("failure"),
     ]
 
 
 def mask_milestones(milestones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`snapshots.mask_runs` for the milestones of one platform's unmasked observations."""
+    """`snapshots.mask_runs` for the milestones of unmasked observations."""
     for name in ("last", "failure"):
-        unpacked = milestones.select("*", "first.platform", f"{name}.job_parameters")
+        unpacked = milestones.select("*", f"{name}.order.platform", f"{name}.job_parameters")
         masked = F.col(name).withField("job_parameters", F.col("job_parameters"))
         milestones = mask_runs(unpacked, rules).withColumn(name, masked).select(*milestones.columns)
     return milestones
@@ -66,8 +67,7 @@ def milestone_updates(milestones: DataFrame, now: datetime | None = None) -> Dat
     modified = F.col("last.observed_at") if now is None else instant(now)
     fixed = {name: F.col(f"first.{name}") for name in _FROM_FIRST}
     mutable = {name: F.col(f"last.{name}") for name in _FROM_LAST}
-    updates = milestones.withColumns({**fixed, **mutable, "schedule": F.lit(""), **_stamps(created, modified)})
-    return updates.select("platform", *columns_of("runs"))
+    return milestones.withColumns({**fixed, **mutable, "schedule": F.lit(""), **_stamps(created, modified)})
 
 
 def milestone_failures(milestones: DataFrame, now: datetime | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.parameters import is_secret, mask_parameters, normalize_parameters
 from runwatch.functions.text import or_else
-from runwatch.functions.times import MINUTE, instant
+from runwatch.functions.times import SECOND, instant
 from runwatch.functions.variants import as_plain_value
 from runwatch.operators.keyed import last_per_key
 from runwatch.schemas import PLATFORM_JOB_KEY, RECORD_KEY
@@ -21,6 +21,7 @@ from runwatch.settings import DEFAULT_RULES, FLOW, Rules
 OBSERVATION_ORDER = ["observed_at", "platform", "poll_id", "position"]
 STATE_COLUMNS = ("status", "start_time", "end_time", "updated_at", "run_url")
 DETAIL_COLUMNS = ("run_name", "job_parameters", "error_code", "error_message")
+_POLLED = ("run_id", "job_id", "instance", "reason", *STATE_COLUMNS, *OBSERVATION_ORDER)
 
 
 def observed_by(observations: DataFrame, now: datetime) -> DataFrame:
@@ -46,43 +47,46 @@ def latest_runs(snapshot: DataFrame, count: int) -> DataFrame:
     return snapshot.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
 
 
-def records_per_tick(records: DataFrame, first: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Reduce feed records to those that the ticks from ``first`` on need, in one pass. Works on streams too.
+def located_states(records: DataFrame) -> DataFrame:
+    """Of records that come straight from a feed, the columns that decide a poll, and the file that holds the rest."""
+    return records.select(*_POLLED).withColumn("feed_file", F.input_file_name())
 
-    Of a run's observations that the same tick is the first to see (``visible_from``), only the last
+
+def visible_states(states: DataFrame, since: datetime) -> DataFrame:
+    """Reduce `located_states` to those that a poll at some whole second from ``since`` on would see.
+
+    Of a run's observations that the same second is the first to see (``visible_from``), only the last
     is kept. Unusable records are all kept, once each, so that they can be quarantined.
     """
-    known = records.select(
-        "run_id",
-        "job_id",
-        "instance",
-        "reason",
-        *STATE_COLUMNS,
-        *DETAIL_COLUMNS,
-        *OBSERVATION_ORDER,
-        _first_tick_to_see(first, rules).alias("visible_from"),
+    observed = F.unix_micros(F.greatest("observed_at", instant(since)))
+    known = states.select(
+        *_POLLED,
+        "feed_file",
+        F.timestamp_micros(observed + F.pmod(-observed, SECOND)).alias("visible_from"),
         F.when(F.col("reason").isNotNull(), F.concat_ws("/", *RECORD_KEY)).alias("reject"),
     )
     return last_per_key(known, ["run_id", "platform", "visible_from", "reject"], OBSERVATION_ORDER)
 
 
-def run_versions(records: DataFrame) -> DataFrame:
-    """Add ``visible_until`` to the output of `records_per_tick`, which has one row per run and tick at most."""
-    by_tick = Window.partitionBy("run_id", "platform", "reject").orderBy("visible_from")
-    return records.withColumn("visible_until", F.lead("visible_from").over(by_tick))
+def run_versions(states: DataFrame) -> DataFrame:
+    """Add ``visible_until`` to the observations among `visible_states`, of which a run has one per second at most."""
+    in_turn = Window.partitionBy("run_id", "platform").orderBy("visible_from")
+    return states.withColumn("visible_until", F.lead("visible_from").over(in_turn))
+
+
+def is_visible_at(tick: Column) -> Column:
+    return (F.col("visible_from") <= tick) & (F.isnull("visible_until") | (tick < F.col("visible_until")))
 
 
 def snapshot_at(versions: DataFrame, now: datetime | Column) -> DataFrame:
     """The snapshot at a tick, as a plain filter on `run_versions`."""
-    tick = instant(now)
-    current = (F.col("visible_from") <= tick) & (F.isnull("visible_until") | (tick < F.col("visible_until")))
-    return versions.where(current).withColumn("seen_at", tick)
+    return versions.where(is_visible_at(instant(now))).withColumn("seen_at", instant(now))
 
 
 def mask_runs(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Turn ``job_parameters`` as reported into the masked JSON text that is stored.
 
-    This is the dearest part of reading a record, so batch jobs do it after dropping superseded observations.
+    This is the dearest part of reading a record, so jobs do it after dropping superseded observations.
     """
     stored = F.when(F.size("masked") > 0, F.to_json("masked")).when(F.col("platform") == FLOW, "{}").otherwise("")
     return observations.withColumn("masked", _masked(rules)).withColumn("job_parameters", stored).drop("masked")
@@ -105,9 +109,3 @@ def parameter_rows(observations: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 @cache
 def _masked(rules: Rules) -> Column:
     return mask_parameters(normalize_parameters(F.col("job_parameters")), rules)
-
-
-def _first_tick_to_see(first: datetime, rules: Rules) -> Column:
-    start = F.unix_micros(instant(first))
-    observed = F.greatest(F.unix_micros("observed_at"), start)
-    return F.timestamp_micros(observed + F.pmod(start - observed, rules.tick_minutes * MINUTE))

@@ -3,60 +3,48 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-
-from runwatch.functions.times import as_utc, stamp
-from runwatch.operators import snapshots
-from runwatch.plans.ingest import quarantine
-from runwatch.plans.recheck import RECHECK
+from runwatch.functions.times import stamp
+from runwatch.plans import timetable
+from runwatch.plans.intake import read_new_files
 from runwatch.plans.replay import Replay
-from runwatch.plans.views import Views
+from runwatch.plans.timetable import Agenda
 from runwatch.settings import PLATFORMS
-from runwatch.sources.feeds import split_rejects
-from runwatch.sources.scratch import materialize, scratch_scope
+from runwatch.sources.scratch import scratch_scope
 from runwatch.sources.store import StateStore
 
 log = logging.getLogger(__name__)
 
-TIMED_JOBS = (*(f"{platform}-monitor" for platform in PLATFORMS), RECHECK)
 TICKS_PER_COMMIT = 72
 
 
 def catch_up(store: StateStore, first: datetime, last: datetime, ticks_per_commit: int = TICKS_PER_COMMIT) -> None:
-    """Run every tick from ``first`` to ``last``. After a stop, the same call goes on from the last commit."""
-    ticks = pending_ticks(store, first, last)
-    if not ticks:
-        log.warning("Nothing to catch up: the store has already reached %s", stamp(last))
+    """Run every tick from ``first`` to ``last``. After a stop, the same call goes on from the last commit.
+
+    Raises `timetable.TicksLost`, before it changes anything, if a job first ran after some of these ticks.
+    """
+    agenda = timetable.owed_ticks(store, first, dict.fromkeys(PLATFORMS, last))
+    if not agenda:
         return
+    log.info("Replaying %d ticks from %s on", len(agenda), stamp(min(agenda)))
+    platforms = sorted({job.platform for jobs in agenda.values() for job in jobs})
     with scratch_scope(store.spark):
-        landed = snapshots.observed_by(Views(store).records(), ticks[-1])
-        records = snapshots.mask_runs(snapshots.records_per_tick(landed, ticks[0], store.rules), store.rules)
-        versions, rejects = split_rejects(materialize(snapshots.run_versions(records)))
-        store.commit("quarantine", [quarantine(store, rejects)])
-        run_ticks(store, versions, ticks, ticks_per_commit)
-
-
-def pending_ticks(store: StateStore, first: datetime, last: datetime) -> list[datetime]:
-    """The ticks that are still to run. Time never goes back, but a tick that some job lacks is run again."""
-    first, step = as_utc(first), timedelta(minutes=store.rules.tick_minutes)
-    ticks = (first + index * step for index in range((as_utc(last) - first) // step + 1))
-    reached = [store.progress(job) or "" for job in TIMED_JOBS]
-    return [tick for tick in ticks if stamp(tick) >= max(reached) and stamp(tick) > min(reached)]
-
-
-def run_ticks(
-    store: StateStore,
-    versions: DataFrame,
-    ticks: Sequence[datetime],
-    ticks_per_commit: int = TICKS_PER_COMMIT,
-) -> None:
-    """Run ticks against stored `snapshots.run_versions`, committing after each stretch of them."""
+        _, changes = read_new_files(store, platforms, timetable.earliest_need(store, platforms, min(agenda)))
+        store.commit("intake", changes)
+    run_agenda(store, agenda, ticks_per_commit)
+
+
+def replay_gap(store: StateStore, now: datetime) -> None:
+    """Run the ticks before ``now`` that any job missed since its last commit."""
+    catch_up(store, now, now - timedelta(seconds=1))
+
+
+def run_agenda(store: StateStore, agenda: Agenda, ticks_per_commit: int = TICKS_PER_COMMIT) -> None:
+    """Run ticks against the stored reported runs, committing after each stretch of them."""
+    ticks = list(agenda)
     for start in range(0, len(ticks), ticks_per_commit):
-        stretch = ticks[start : start + ticks_per_commit]
-        reached = stamp(stretch[-1])
+        stretch = {tick: agenda[tick] for tick in ticks[start : start + ticks_per_commit]}
         with scratch_scope(store.spark):
-            changes = Replay(store, versions, stretch).run()
-            store.commit(f"ticks-to-{reached}", changes, dict.fromkeys(TIMED_JOBS, reached))
+            changes = Replay(store, stretch).run()
+            store.commit(f"ticks-to-{stamp(max(stretch))}", changes, timetable.marks_after(store, stretch))

@@ -16,7 +16,7 @@ from runwatch.schemas import RECORD_KEY, columns_of
 from runwatch.settings import PLATFORMS
 from runwatch.sources.feeds import split_rejects
 from runwatch.sources.scratch import materialize, scratch_scope
-from runwatch.sources.store import Change, StateStore, append, replace, upsert
+from runwatch.sources.store import Change, StateStore, append, replace
 
 
 def quarantine(store: StateStore, rejects: DataFrame) -> Change:
@@ -52,7 +52,7 @@ def merge_feed(store: StateStore, platform: str, now: datetime) -> None:
         failures = with_run_url(run_state.milestone_failures(milestones, now), views.registry, store.rules)
         changes = [
             replace("runs", run_state.upsert_runs(views.runs, updates)),
-            upsert("failure_log", run_state.unlogged_failures(failures, store.read("failure_log"), store.rules)),
+            append("failure_log", run_state.unlogged_failures(failures, store.read("failure_log"), store.rules)),
         ]
         store.commit(f"merge-{platform}", changes)
 
@@ -63,4 +63,4 @@ def log_failures(store: StateStore, now: datetime) -> DataFrame:
     failures = run_state.first_failures(observed_by(views.failed_observations(), now), "job_parameters")
     linked = with_run_url(run_state.as_sightings(mask_runs(failures, store.rules), now), views.registry, store.rules)
     entries = run_state.unlogged_failures(linked, store.read("failure_log"), store.rules)
-    return store.commit("log-failures", [upsert("failure_log", entries)])["failure_log"]
+    return store.commit("log-failures", [append("failure_log", entries)])["failure_log"]

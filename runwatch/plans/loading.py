@@ -9,9 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.operators.registry import unified_registry
 from runwatch.schemas import TABLES
 from runwatch.sources.exports import read_export
 from runwatch.sources.store import StateStore, replace
+from runwatch.sources.tables import load_table
 
 # The tables in which every row must have a key of its own.
 UNIQUELY_KEYED = ("runs", "product_config")
@@ -40,6 +42,35 @@ def load_tables(store: StateStore, sources: Mapping[str, DataFrame]) -> None:
         raise
 
 
+def import_registries(
+    store: StateStore,
+    exports: Mapping[str, str],
+    renames: Mapping[str, str],
+    job_types: Mapping[str, str],
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace the registries by another installation's, given by platform. Returns them unified, with ``unmapped``.
+
+    ``renames`` maps its column names to ours; other columns, such as credentials, are never read. ``job_types`` maps
+    its words, in any case and with any trailing spaces. Any other word stays and would leave its job unwatched, so the
+    table ``unmapped_job_types`` counts the rows of each.
+    """
+    word = F.lower(F.rtrim("job_type"))
+    choices = (F.when(word == theirs.lower().rstrip(" "), ours) for theirs, ours in job_types.items())
+    mapped = F.coalesce(*choices, F.lit(None).cast("string"))
+    worded = {"job_type": F.coalesce(mapped, "job_type"), "unmapped": mapped.isNull()}
+    loaded = {
+        platform: load_table(store.spark, f"{platform}_registry", location, fmt, options, renames).withColumns(worded)
+        for platform, location in exports.items()
+    }
+    unmapped = unified_registry(loaded).where("unmapped").groupBy("platform", "job_type")
+    changes = [replace(f"{platform}_registry", rows) for platform, rows in loaded.items()]
+    report = replace("unmapped_job_types", unmapped.agg(F.count("*").alias("row_count")))
+    written = store.commit("import-registries", [*changes, report])
+    return unified_registry({platform: written[f"{platform}_registry"] for platform in loaded})
+
+
 def _require_unique_key(table: str, rows: DataFrame) -> None:
     (key,) = TABLES[table].key
     offender = rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).first()

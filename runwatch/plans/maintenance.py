@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ DASHBOARD_FLAGS = {
 
 
 def archive(store: StateStore, now: datetime) -> None:
-    """Move old runs to history in one commit. History only gains a folder; it is not rewritten."""
+    """Move old runs to history in one commit. History only gains folders; it is not rewritten."""
     live, moved = housekeeping.archive_runs(
         store.read("runs"), store.read("run_history"), store.read("failure_log"), now
     )
@@ -34,7 +35,7 @@ def archive(store: StateStore, now: datetime) -> None:
 def compact_history(store: StateStore) -> DataFrame:
     """Rewrite history to one row per run, moving rows without a run id aside. Returns it with ``versions``."""
     compacted, unidentified = housekeeping.compact_history(store.read("run_history"))
-    by_date = compacted.sortWithinPartitions("as_of_date")
+    by_date = compacted.hint("rebalance", "as_of_date")
     changes = [replace("run_history", by_date), append("unidentified_history", unidentified)]
     return store.commit("compact", changes)["run_history"]
 
@@ -58,11 +59,11 @@ def refresh_dashboard(tables: Tables, output: str, now: datetime) -> StateStore:
     return published
 
 
-def dashboard_summary(published: Tables) -> DataFrame:
-    """The rows, distinct jobs and flagged rows of each published data set."""
+def dashboard_summary(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows, distinct jobs and flagged rows of each data set, as ``read`` gives it by name."""
 
     def summary(name: str, flag: str | None) -> DataFrame:
-        rows, zero = published.read(name), F.lit(0).cast("bigint")
+        rows, zero = read(name), F.lit(0).cast("bigint")
         return rows.agg(
             F.lit(name).alias("dataset"),
             F.count("*").alias("row_count"),

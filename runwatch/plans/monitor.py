@@ -1,13 +1,11 @@
 """The flow monitor and the job monitor: one cycle each time the timer fires.
 
-A cycle finds the due slots and open runs, looks up their state in the feed, and commits the
-changed runs together with the failure log, the notification logs and the outbox. It writes only
-the rows that changed.
+A cycle reads the feed files that have landed since the last one, looks up the due slots and open runs, and commits
+the changed runs together with the failure log, the notification logs and the outbox.
 """
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,84 +13,61 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILURE
 from runwatch.functions.times import stamp
-from runwatch.operators import incidents, matching, notifications, run_state, snapshots
-from runwatch.operators.keyed import first_per_key
-from runwatch.operators.registry import with_run_url
-from runwatch.plans import notify
-from runwatch.plans.ingest import quarantine
+from runwatch.operators import matching, run_state, snapshots
+from runwatch.operators.registry import of_jobs, with_run_url
+from runwatch.plans import intake, notify, timetable
+from runwatch.plans.catch_up import replay_gap
+from runwatch.plans.recheck import run_recheck
+from runwatch.plans.timetable import MONITOR, TimedJob
 from runwatch.plans.views import Views
-from runwatch.settings import FLOW, JOB
-from runwatch.sources.feeds import split_rejects
+from runwatch.settings import PLATFORMS
 from runwatch.sources.scratch import materialize, scratch_scope
 from runwatch.sources.store import Change, StateStore, append, upsert
 
-log = logging.getLogger(__name__)
 
-
-def already_ran(store: StateStore, job: str, now: datetime) -> bool:
-    """Whether a timed job has committed this tick or a later one."""
-    reached = store.progress(job) or ""
-    if stamp(now) <= reached:
-        log.warning("Skipping %s at %s, because it has already run at %s", job, stamp(now), reached)
-    return stamp(now) <= reached
+def run_tick(store: StateStore, now: datetime) -> None:
+    """All that a timer has to call: the flow monitor, the job monitor and, when it is due, the recheck."""
+    for platform in PLATFORMS:
+        run_cycle(store, platform, now)
+    if all(job.is_due(timetable.as_tick(now), store.rules) for job in timetable.TIMED_JOBS):
+        run_recheck(store, now)
 
 
 def run_cycle(store: StateStore, platform: str, now: datetime) -> None:
-    """Run one platform's monitor at ``now``. A tick that is already committed is not run again."""
-    job = f"{platform}-monitor"
-    if already_ran(store, job, now):
+    """Run one platform's monitor at ``now``, after any ticks that were missed. A committed tick is not run again."""
+    job, now = TimedJob(MONITOR, platform), timetable.as_tick(now)
+    if not timetable.not_yet_run(store, [job], now):
         return
+    replay_gap(store, now)
     views = Views(store, [platform])
     with scratch_scope(store.spark):
-        polled, rejects = _poll_feeds(views, now)
+        polled, changes = _poll(store, views, now)
         failures = polled.where(F.col("status") == FAILURE)
-        log_changes, messages = notifications_for(views, failures, now)
-        changes = [
+        log_changes, messages = notify.for_polled_failures(views, failures, now)
+        changes += [
             upsert("runs", run_state.merged_runs(polled)),
-            upsert("failure_log", run_state.unlogged_failures(failures, store.read("failure_log"), store.rules)),
-            quarantine(store, rejects),
+            append("failure_log", run_state.unlogged_failures(failures, store.read("failure_log"), store.rules)),
             notify.send(store, messages),
             *log_changes,
         ]
-        store.commit(f"{job}-{stamp(now)}", changes, {job: stamp(now)})
+        store.commit(f"{job}-{stamp(now)}", changes, timetable.marks_after(store, {now: [job]}))
 
 
 def write_outbox(store: StateStore, now: datetime) -> None:
-    """Store the messages that both monitors would send at ``now``, in a folder of their own, and nothing else."""
-    views = Views(store)
+    """Store the messages that both monitors would send at ``now``, in a folder of their own, and record no run."""
+    views, now = Views(store), timetable.as_tick(now)
     with scratch_scope(store.spark):
-        polled, _ = _poll_feeds(views, now)
-        _, messages = notifications_for(views, polled.where(F.col("status") == FAILURE), now)
-        store.commit(f"cycle-{stamp(now)}", [notify.send(store, messages)])
-
-
-def notifications_for(views: Views, failures: DataFrame, since: datetime) -> tuple[list[Change], list[DataFrame]]:
-    """The additions to the notification logs, and the messages, for the failed runs of the polls from ``since`` on.
-
-    A flow failure is news if the run was not stored as failed before its poll. A job failure is
-    news if the run has never been alerted.
-    """
-    changes, messages = [], []
-    if FLOW in views.platforms:
-        news = failures.where((F.col("platform") == FLOW) & ~F.upper("stored.status").eqNullSafe(FAILURE))
-        decisions = notify.decide(views, notify.route(views, news.drop("stored")), since)
-        changes.append(append("incident_log", incidents.incident_entries(decisions)))
-        messages.append(notifications.flow_messages(decisions, views.rules))
-    if JOB in views.platforms:
-        first = first_per_key(failures.where(F.col("platform") == JOB).drop("stored"), ["run_id"], ["seen_at"])
-        alert_log = views.tables.read("alert_log")
-        alerts = materialize(notifications.job_alerts(first, views.registry, alert_log, views.rules))
-        changes.append(append("alert_log", notifications.alert_entries(alerts)))
-        messages.append(notifications.as_messages(alerts, notifications.JOB_ALERT))
-    return changes, messages
-
-
-def _poll_feeds(views: Views, now: datetime) -> tuple[DataFrame, DataFrame]:
-    """The polled runs beside their stored rows, and the unusable records, from one pass over the feeds."""
-    records = snapshots.records_per_tick(snapshots.observed_by(views.records(), now), now, views.rules)
-    observations, rejects = split_rejects(materialize(snapshots.mask_runs(records, views.rules)))
-    snapshot = observations.withColumnRenamed("visible_from", "seen_at")
-    matches = matching.match_slots(views.waiting_slots(now), snapshot, views.platforms, views.rules)
-    polled = matching.polled_runs(matches, views.active_runs(now), snapshot)
-    updates = run_state.run_updates(with_run_url(polled, views.registry, views.rules))
-    return materialize(run_state.with_stored(updates, views.runs)), rejects
+        polled, changes = _poll(store, views, now)
+        _, messages = notify.for_polled_failures(views, polled.where(F.col("status") == FAILURE), now)
+        store.commit(f"cycle-{stamp(now)}", [*changes, notify.send(store, messages)])
+
+
+def _poll(store: StateStore, views: Views, now: datetime) -> tuple[DataFrame, list[Change]]:
+    """The polled runs beside their stored rows, and the changes from reading the new feed files."""
+    since = timetable.earliest_need(store, views.platforms, now)
+    versions, changes = intake.read_new_files(store, views.platforms, since)
+    snapshot, waiting = snapshots.snapshot_at(versions, now), views.waiting_slots(now)
+    matches = matching.match_slots(waiting, of_jobs(snapshot, views.due_slots(now)), views.platforms, views.rules)
+    polled = materialize(matching.polled_runs(matches, views.active_runs(now), snapshot))
+    linked = with_run_url(intake.with_details(store, views.platforms, polled), views.registry, views.rules)
+    return materialize(run_state.with_stored(run_state.run_updates(linked), views.runs)), changes

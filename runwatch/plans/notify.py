@@ -12,9 +12,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.functions.statuses import FAILURE
 from runwatch.functions.times import instant
 from runwatch.operators import incidents, notifications
-from runwatch.operators.keyed import absent_from, union_all
+from runwatch.operators.keyed import absent_from, first_per_key, union_all
 from runwatch.operators.registry import with_run_url
 from runwatch.operators.run_state import as_sightings, first_failures
 from runwatch.plans.views import Views
@@ -33,12 +34,26 @@ def route(views: Views, failures: DataFrame) -> DataFrame:
     return incidents.route_failures(failures, views.registry, views.tables.read("product_config"), views.rules)
 
 
-def decide(views: Views, routed: DataFrame, since: datetime | None = None) -> DataFrame:
-    """The incident decisions as a stored table. If no failure is older than ``since``, older days are not read."""
-    logged = views.tables.read("incident_log")
-    if since:
-        logged = logged.where(F.col("created_at") >= instant(since - timedelta(days=1)))
-    return materialize(incidents.decide_incidents(routed, logged, views.rules))
+def for_polled_failures(views: Views, failures: DataFrame, since: datetime) -> tuple[list[Change], list[DataFrame]]:
+    """The additions to the notification logs, and the messages, for the failed runs of the polls from ``since`` on.
+
+    A flow failure is news if the run was not stored as failed before its poll. A job failure is
+    news if the run has never been alerted.
+    """
+    changes, messages = [], []
+    if FLOW in views.platforms:
+        news = failures.where((F.col("platform") == FLOW) & ~F.upper("stored.status").eqNullSafe(FAILURE))
+        logged = views.tables.read("incident_log").where(F.col("created_at") >= instant(since - timedelta(days=1)))
+        decisions = materialize(incidents.decide_incidents(route(views, news.drop("stored")), logged, views.rules))
+        changes.append(append("incident_log", incidents.incident_entries(decisions)))
+        messages.append(notifications.flow_messages(decisions, views.rules))
+    if JOB in views.platforms:
+        first = first_per_key(failures.where(F.col("platform") == JOB).drop("stored"), ["run_id"], ["seen_at"])
+        alert_log = views.tables.read("alert_log")
+        alerts = materialize(notifications.job_alerts(first, views.registry, alert_log, views.rules))
+        changes.append(append("alert_log", notifications.alert_entries(alerts)))
+        messages.append(notifications.as_messages(alerts, notifications.JOB_ALERT))
+    return changes, messages
 
 
 def unstored_flow_failures(views: Views) -> DataFrame:
@@ -50,7 +65,8 @@ def raise_flow_incidents(store: StateStore) -> DataFrame:
     """Open incidents and send tickets and alerts for the feed's unstored flow failures. Returns the decisions."""
     views = Views(store, [FLOW])
     failures = with_run_url(unstored_flow_failures(views), views.registry, store.rules)
-    decisions = decide(views, materialize(route(views, failures)))
+    routed = materialize(route(views, failures))
+    decisions = materialize(incidents.decide_incidents(routed, store.read("incident_log"), store.rules))
     changes = [
         append("incident_log", incidents.incident_entries(decisions)),
         send(store, [notifications.flow_messages(decisions, store.rules)]),

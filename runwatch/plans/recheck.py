@@ -6,31 +6,42 @@ import logging
 from datetime import datetime
 
 from runwatch.functions.times import stamp
-from runwatch.operators import recovery
-from runwatch.plans.monitor import already_ran
+from runwatch.operators import recovery, snapshots
+from runwatch.operators.registry import of_jobs
+from runwatch.plans import timetable
+from runwatch.plans.catch_up import replay_gap
+from runwatch.plans.intake import read_new_files
+from runwatch.plans.timetable import RECHECK, TimedJob
 from runwatch.plans.views import Views
 from runwatch.settings import PLATFORMS
 from runwatch.sources.scratch import materialize, scratch_scope
-from runwatch.sources.store import StateStore, delete, upsert
+from runwatch.sources.store import StateStore, append, delete, upsert
 
 log = logging.getLogger(__name__)
 
-RECHECK = "recheck"
-
 
 def run_recheck(store: StateStore, now: datetime) -> dict[str, int]:
-    """Repair the run table and clear the failure log in one commit. Returns the repairs per platform."""
-    counts = dict.fromkeys(PLATFORMS, 0)
-    if already_ran(store, RECHECK, now):
+    """Repair the run table and clear the failure log in one commit, after any ticks that were missed.
+
+    Returns the repairs per platform.
+    """
+    counts, now = dict.fromkeys(PLATFORMS, 0), timetable.as_tick(now)
+    jobs = timetable.not_yet_run(store, (TimedJob(RECHECK, platform) for platform in PLATFORMS), now)
+    if not jobs:
         return counts
-    views = Views(store)
+    replay_gap(store, now)
+    views = Views(store, [job.platform for job in jobs])
     with scratch_scope(store.spark):
-        repairs = materialize(recovery.flows_first(views.repairs(now)))
-        changes = [
+        versions, changes = read_new_files(store, views.platforms, timetable.earliest_need(store, views.platforms, now))
+        failures = materialize(views.open_failures(now))
+        timeline = views.timeline_of(failures, of_jobs(snapshots.snapshot_at(versions, now), failures))
+        repairs = materialize(recovery.flows_first(recovery.assign_recoveries(timeline)))
+        changes += [
             upsert("runs", recovery.repaired_runs(views.runs, repairs, now), deleted=repairs),
+            append("repaired_failures", recovery.overwritten_values(views.runs, repairs)),
             delete("failure_log", repairs),
         ]
-        store.commit(f"{RECHECK}-{stamp(now)}", changes, {RECHECK: stamp(now)})
+        store.commit(f"{RECHECK}-{stamp(now)}", changes, timetable.marks_after(store, {now: jobs}))
         counts.update(repairs.groupBy("platform").count().collect())
     log.info("Recheck at %s repaired %s", stamp(now), counts)
     return counts

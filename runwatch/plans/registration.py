@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runwatch.operators import registry
+from runwatch.operators import registry, registry_changes
 from runwatch.operators.keyed import absent_from, union_all
+from runwatch.plans.views import Views
 from runwatch.settings import PLATFORMS
-from runwatch.sources.store import Change, StateStore, append, upsert
+from runwatch.sources.scratch import materialize
+from runwatch.sources.store import Change, StateStore, append, replace
 
 
 def register_jobs(store: StateStore) -> None:
@@ -21,15 +24,32 @@ def register_jobs(store: StateStore) -> None:
         accepted, refused = registry.job_registrations(requests, store.read(table), platform)
         changes.append(append(table, accepted))
         refusals.append(refused)
-    store.commit("register-jobs", [*changes, _set_aside(store, refusals)])
+    store.commit("register-jobs", [*changes, set_aside(store, "refused_requests", refusals)])
 
 
 def register_products(store: StateStore) -> None:
     """Add the requested data products whose names are new, and set aside the other product requests."""
     requests = store.read("registration_requests")
     accepted, refused = registry.product_registrations(requests, store.read("product_config"))
-    store.commit("register-products", [upsert("product_config", accepted), _set_aside(store, [refused])])
+    changes = [append("product_config", accepted), set_aside(store, "refused_requests", [refused])]
+    store.commit("register-products", changes)
 
 
-def _set_aside(store: StateStore, refusals: Iterable[DataFrame]) -> Change:
-    return append("refused_requests", absent_from(union_all(refusals), store.read("refused_requests"), ["request_id"]))
+def update_registrations(store: StateStore, requests: DataFrame) -> DataFrame:
+    """Pause, resume or change registered flows and jobs. Returns the unified registry with each row's ``change_id``.
+
+    A request reaches every registration with its two ids. One that reaches none goes to ``refused_changes``.
+    """
+    current, read = Views(store).registry, materialize(registry_changes.read_changes(requests))
+    usable = read.where(F.isnull("reason"))
+    unmatched = registry.of_jobs(usable, current, "left_anti", "request_id").withColumn("reason", F.lit("unregistered"))
+    refusals = [registry.unknown_requests(requests, PLATFORMS), read.dropna(subset="reason"), unmatched]
+    changed = registry_changes.apply_changes(current, usable)
+    changes = [replace(f"{platform}_registry", registry.platform_registry(changed, platform)) for platform in PLATFORMS]
+    written = store.commit("update-registrations", [*changes, set_aside(store, "refused_changes", refusals)])
+    return registry.unified_registry({platform: written[f"{platform}_registry"] for platform in PLATFORMS})
+
+
+def set_aside(store: StateStore, table: str, refusals: Iterable[DataFrame]) -> Change:
+    """The change that adds refused requests to a table, unless they are there already."""
+    return append(table, absent_from(union_all(refusals), store.read(table), ["request_id"]))

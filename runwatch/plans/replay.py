@@ -11,7 +11,7 @@ A tick depends on the one before it only through the run table, so only that par
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -21,28 +21,31 @@ from runwatch.functions.statuses import FAILURE, OPEN_SPELLINGS, status_in
 from runwatch.functions.times import instant
 from runwatch.operators import matching, recovery, run_state, schedule, snapshots
 from runwatch.operators.keyed import first_per_key, lookup, union_all
-from runwatch.operators.registry import tracked_jobs, with_run_url
-from runwatch.plans import notify
-from runwatch.plans.monitor import notifications_for
+from runwatch.operators.registry import of_jobs, tracked_jobs, with_run_url
+from runwatch.plans import intake, notify
+from runwatch.plans.timetable import MONITOR, RECHECK, Agenda
 from runwatch.plans.views import Views
 from runwatch.schemas import JOB_KEY, columns_of
-from runwatch.settings import PLATFORMS
-from runwatch.sources.scratch import checkpoint, materialize
-from runwatch.sources.store import Change, StateStore, upsert
+from runwatch.settings import Rules
+from runwatch.sources.scratch import materialize
+from runwatch.sources.store import Change, StateStore, append, upsert
+from runwatch.sources.tables import empty_table
 
 _REPORT = "platform, job_id, instance, status, start_time, end_time, run_url, job_parameters, seen_at, tracked_on"
+_FAILED_POLL = "struct<platform: string, seen_at: timestamp, schedule: string, stored: struct<status: string>>"
 
 
 class Replay:
     """The runs that a stretch of ticks can touch, and what has happened to them so far.
 
-    ``versions`` is a stored `snapshots.run_versions`. Every run and report here carries ``tracked_on``,
-    the platforms that track its job, so that no step needs the registry.
+    Every run and report here carries ``tracked_on``, the platforms that track its job, so that no step needs the
+    registry.
     """
 
-    def __init__(self, store: StateStore, versions: DataFrame, ticks: Sequence[datetime]):
-        self.store, self.views, self.ticks, self.rules = store, Views(store), ticks, store.rules
-        self.rechecks = [tick for tick in ticks if _is_recheck_due(tick, self.rules)]
+    def __init__(self, store: StateStore, agenda: Agenda):
+        self.store, self.agenda, self.ticks, self.rules = store, agenda, list(agenda), store.rules
+        self.views = Views(store, sorted({job.platform for jobs in agenda.values() for job in jobs}))
+        versions = self._versions_in_sight()
         self.matches = materialize(self._match_all_ticks(versions))
         self.initial = materialize(self._with_tracking(self._touchable_runs()))
         self.reports = materialize(self._with_tracking(self._pollable(versions)))
@@ -50,20 +53,29 @@ class Replay:
         self.platforms_meet = self._platforms_meet()
 
         self.runs = self.initial
-        self.steps: list[DataFrame] = []
-        self.repairs = [store.spark.sql("SELECT '' AS run_id, timestamp_seconds(0) AS repaired_at LIMIT 0")]
+        self.steps = [self.initial.limit(0).withColumn("failed_poll", F.lit(None).cast(_FAILED_POLL))]
+        self.repairs = [empty_table(store.spark, "repaired_failures").withColumn("repaired_at", instant(self.ticks[0]))]
 
     def run(self) -> list[Change]:
         """Step through the ticks. The two monitors share a step unless the flows' cycle could affect the jobs'."""
-        turns = [F.col("platform") == platform for platform in PLATFORMS] if self.platforms_meet else [F.lit(True)]
-        inputs = [(self.matches.where(turn), self.reports.where(turn)) for turn in turns]
+        matched, rerun = _ticks_in(self.matches), _ticks_in(self.candidates)
         for tick in self.ticks:
-            for matches, reports in inputs:
-                self._poll(tick, matches, reports)
-            if tick in self.rechecks:
-                self._recheck(tick)
+            monitors, rechecks = (self._platforms(tick, kind) for kind in (MONITOR, RECHECK))
+            if monitors and (tick in matched or not self.runs.where(status_in(*OPEN_SPELLINGS)).isEmpty()):
+                for platforms in [[platform] for platform in monitors] if self.platforms_meet else [monitors]:
+                    self._poll(tick, F.col("platform").isin(platforms))
+            if rechecks and tick in rerun:
+                self._recheck(tick, F.col("platform").isin(rechecks))
         return self._changes()
 
+    def _platforms(self, tick: datetime, kind: str) -> list[str]:
+        return [job.platform for job in self.agenda[tick] if job.kind == kind]
+
+    def _versions_in_sight(self) -> DataFrame:
+        """The reported states that at least one of the ticks sees."""
+        reported = self.store.read("reported_runs").where(F.col("platform").isin(*self.views.platforms))
+        return reported.where(F.exists(_as_array(self.ticks), snapshots.is_visible_at))
+
     def _match_all_ticks(self, versions: DataFrame) -> DataFrame:
         """The run that each slot would get at each tick. A slot that is logged at the outset stays logged."""
         due = schedule.due_slots(_at_each(self.views.slots, self.ticks), F.col("tick"), self.rules)
@@ -83,7 +95,9 @@ class Replay:
 
     def _pollable(self, versions: DataFrame) -> DataFrame:
         wanted = union_all([self.matches, self.initial.where(status_in(*OPEN_SPELLINGS))]).select("run_id")
-        return with_run_url(versions.join(wanted.distinct(), "run_id", "left_semi"), self.views.registry, self.rules)
+        states = materialize(versions.join(wanted.distinct(), "run_id", "left_semi"))
+        detailed = intake.with_details(self.store, self.views.platforms, states)
+        return with_run_url(detailed, self.views.registry, self.rules)
 
     def _with_tracking(self, rows: DataFrame) -> DataFrame:
         jobs = tracked_jobs(self.views.registry).groupBy(*JOB_KEY)
@@ -97,7 +111,7 @@ class Replay:
         )
         jobs = states.join(runs.where("fails"), "run_id").groupBy(*JOB_KEY)
         late_enough = lookup(versions, jobs.agg(F.min("since").alias("since")), JOB_KEY).where("start_time >= since")
-        listed = _at_each(late_enough, self.rechecks)
+        listed = _at_each(late_enough, [tick for tick in self.ticks if self._platforms(tick, RECHECK)])
         settled = self.views.runs.join(self.initial, "run_id", "left_anti")
         candidates = recovery.rerun_candidates(snapshots.snapshot_at(listed, F.col("tick")), settled, self.rules)
         return with_run_url(candidates, self.views.registry, self.rules)
@@ -109,13 +123,14 @@ class Replay:
         runs = reported.union(tracked).groupBy("run_id").agg((F.min("platform") < F.max("platform")).alias("both"))
         return not runs.where("both").isEmpty()
 
-    def _poll(self, tick: datetime, matches: DataFrame, reports: DataFrame) -> None:
+    def _poll(self, tick: datetime, in_turn: Column) -> None:
         """One cycle. Its shuffle brings together each run's stored row, its report and the slots that want it."""
         slot_of_day = [*JOB_KEY, "schedule", "as_of_date"]
-        waiting = matches.where(F.col("seen_at") == instant(tick)).join(self.runs, slot_of_day, "left_anti")
+        matches = self.matches.where(in_turn & (F.col("seen_at") == instant(tick)))
+        waiting = matches.join(self.runs, slot_of_day, "left_anti")
         parts = [
             self.runs.select("run_id", _stored_row(tick.replace(hour=0, minute=0), self.rules)),
-            snapshots.snapshot_at(reports, tick).selectExpr("run_id", f"struct({_REPORT}) AS report"),
+            snapshots.snapshot_at(self.reports.where(in_turn), tick).selectExpr("run_id", f"({_REPORT}) AS report"),
             waiting.selectExpr("run_id", "struct(position, schedule) AS slot"),
         ]
         gathered = ("any_value(stored, true) AS stored", "any_value(report, true) AS report", "min(slot) AS slot")
@@ -133,20 +148,21 @@ class Replay:
             "IF(stored IS NULL, tracked_on, stored.tracked_on) AS tracked_on",
             f"IF(status = '{FAILURE}', {poll}, NULL) AS failed_poll",
         )
-        self.steps.append(checkpoint(run_state.merged_runs(run_state.run_updates(sightings), *extras)))
+        self.steps.append(materialize(run_state.merged_runs(run_state.run_updates(sightings), *extras)))
         self.runs = self.steps[-1].drop("failed_poll")
 
-    def _recheck(self, tick: datetime) -> None:
+    def _recheck(self, tick: datetime, in_turn: Column) -> None:
+        """One recheck, of only the jobs that have both a failure and a free re-run after it."""
         failures = recovery.failed_today(self.runs, tick).selectExpr("*", "explode(tracked_on) AS platform")
-        free = self.candidates.where(F.col("seen_at") == instant(tick)).join(self.runs, "run_id", "left_anti")
-        timeline = recovery.recovery_timeline(failures, free)
-        if recovery.needs_splitting(timeline):
-            timeline = materialize(recovery.recovery_timeline(failures, recovery.useful_candidates(free, failures)))
+        listed = self.candidates.where(in_turn & (F.col("seen_at") == instant(tick)))
+        useful = materialize(recovery.useful_candidates(listed.join(self.runs, "run_id", "left_anti"), failures))
+        if useful.isEmpty():
+            return
+        timeline = recovery.recovery_timeline(of_jobs(failures, useful), useful)
         repairs = recovery.assign_recoveries(timeline)
-        if self.platforms_meet:
-            repairs = materialize(recovery.flows_first(repairs))
+        repairs = materialize(recovery.flows_first(repairs) if self.platforms_meet else repairs)
+        self.repairs.append(recovery.overwritten_values(self.runs, repairs).withColumn("repaired_at", instant(tick)))
         self.runs = materialize(recovery.apply_recoveries(self.runs, repairs, tick))
-        self.repairs.append(repairs.select("run_id", instant(tick).alias("repaired_at")))
 
     def _changes(self) -> list[Change]:
         """What all ticks together did to the tables.
@@ -157,27 +173,33 @@ class Replay:
         polls = union_all(self.steps).where("failed_poll IS NOT NULL").select("run_id", "failed_poll.*")
         reported = polls.join(self.reports, ["platform", "run_id"])
         failures = materialize(snapshots.snapshot_at(reported, F.col("seen_at")).hint("rebalance"))
-        repaired = materialize(union_all(self.repairs).groupBy("run_id").agg(F.max("repaired_at").alias("repaired_at")))
+        overwritten = materialize(union_all(self.repairs))
+        repaired = overwritten.groupBy("run_id").agg(F.max("repaired_at").alias("repaired_at"))
         uncleared = failures.join(repaired, "run_id", "left").where("repaired_at IS NULL OR seen_at > repaired_at")
         first = first_per_key(uncleared, ["run_id"], ["seen_at", "platform"])
         still_logged = self.store.read("failure_log").select("run_id").distinct().join(repaired, "run_id", "left_anti")
         before, after = (rows.select(*columns_of("runs")) for rows in (self.initial, self.runs))
-        log_changes, messages = notifications_for(self.views, failures, self.ticks[0])
+        log_changes, messages = notify.for_polled_failures(self.views, failures, self.ticks[0])
         return [
             upsert("runs", after.subtract(before), deleted=before.join(after, "run_id", "left_anti")),
             upsert("failure_log", run_state.unlogged_failures(first, still_logged, self.rules), deleted=repaired),
+            append("repaired_failures", overwritten),
             notify.send(self.store, messages),
             *log_changes,
         ]
 
 
-def _is_recheck_due(tick: datetime, rules: Rules) -> bool:
-    """Whether a tick is the first of its recheck interval."""
-    return (60 * tick.hour + tick.minute) % rules.recheck_minutes < rules.tick_minutes
+def _ticks_in(rows: DataFrame) -> set[datetime]:
+    seconds = rows.select(F.unix_seconds("seen_at")).distinct().collect()
+    return {datetime.fromtimestamp(second, UTC) for (second,) in seconds}
+
+
+def _as_array(ticks: Sequence[datetime]) -> Column:
+    return F.array(*map(instant, ticks)).cast("array<timestamp>")
 
 
 def _at_each(rows: DataFrame, ticks: Sequence[datetime]) -> DataFrame:
-    return rows.withColumn("tick", F.explode(F.array(*map(instant, ticks)).cast("array<timestamp>")))
+    return rows.withColumn("tick", F.explode(_as_array(ticks)))
 
 
 @lru_cache(maxsize=2)

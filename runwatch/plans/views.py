@@ -14,15 +14,10 @@ from runwatch.operators import matching, recovery, reports, schedule, snapshots
 from runwatch.operators.keyed import union_all
 from runwatch.operators.registry import unified_registry, with_run_url
 from runwatch.settings import PLATFORMS
-from runwatch.sources.feeds import READERS, may_report_failure, split_rejects
+from runwatch.sources.feeds import READERS, split_rejects
 from runwatch.sources.scratch import materialize
-from runwatch.sources.sizes import size_in_bytes
 from runwatch.sources.tables import Tables
 
-# Parsing this much compressed feed is worth a task. Spark's scans do not split files this finely.
-_PARSE_BYTES_PER_TASK = 128 * 1024
-_SCAN_BYTES_PER_TASK = 4 * 1024 * 1024
-
 
 class Views:
     """Derived DataFrames over the tables of the given platforms. Other platforms' tables are not opened."""
@@ -62,9 +57,7 @@ class Views:
         return split_rejects(self.records())[0]
 
     def failed_observations(self) -> DataFrame:
-        """The observations of failed runs. Most other payloads are skipped unparsed."""
-        records = union_all(READERS[name](may_report_failure(self._feed(name)), self.rules) for name in self.platforms)
-        return split_rejects(records)[0].where(F.col("status") == FAILURE)
+        return self.observations().where(F.col("status") == FAILURE)
 
     def snapshot(self, now: datetime, columns: Sequence[str] = snapshots.STATE_COLUMNS) -> DataFrame:
         return snapshots.feed_snapshot(self.observations(), now, columns)
@@ -75,10 +68,12 @@ class Views:
     def active_runs(self, now: datetime) -> DataFrame:
         return schedule.active_runs(self.registry, self.runs, now, self.rules)
 
+    def due_slots(self, now: datetime) -> DataFrame:
+        return schedule.due_slots(self.slots, now, self.rules)
+
     def waiting_slots(self, now: datetime) -> DataFrame:
         """The distinct due slots that have no run yet."""
-        due = schedule.due_slots(self.slots, now, self.rules)
-        return schedule.unlogged_slots(schedule.distinct_slots(due), self.runs)
+        return schedule.unlogged_slots(schedule.distinct_slots(self.due_slots(now)), self.runs)
 
     def slot_matches(self, now: datetime) -> DataFrame:
         return matching.match_slots(self.waiting_slots(now), self.snapshot(now), self.platforms, self.rules)
@@ -112,12 +107,7 @@ class Views:
         return reports.failure_report(self.tables.read("failure_log"), self.history, now, self.rules)
 
     def _feed(self, platform: str) -> DataFrame:
-        """A raw feed. One too small to give every core a split of its own is spread out before it is parsed."""
-        feed = self.tables.read(f"{platform}_feed")
-        size, cores = size_in_bytes(feed), self.tables.spark.sparkContext.defaultParallelism
-        if 2 * _PARSE_BYTES_PER_TASK <= size < cores * _SCAN_BYTES_PER_TASK:
-            return feed.repartition(min(cores, size // _PARSE_BYTES_PER_TASK))
-        return feed
+        return self.tables.read(f"{platform}_feed")
 
 
 class LiveViews(Views):

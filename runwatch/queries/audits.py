@@ -27,7 +27,8 @@ def unrecorded_failures(spark: SparkSession, data_dir: str, now: datetime = AS_O
     """Runs of tracked flows and jobs that the platforms report as failed, but that the tables do not know."""
     views = views_of(spark, data_dir)
     snapshot = views.snapshot(now, ["status", "start_time", "end_time"])
-    return audits.unrecorded_failures(snapshot, views.registry, views.recorded, views.tables.read("alert_log"))
+    noticed = map(views.tables.read, ("alert_log", "repaired_failures"))
+    return audits.unrecorded_failures(snapshot, views.registry, views.recorded, *noticed)
 
 
 def state_reconciliation(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from runwatch.plans.views import Views
 from runwatch.settings import PLATFORMS
 from runwatch.sources.scratch import scratch_path
-from runwatch.sources.store import StateStore
+from runwatch.sources.store import StateStore, replace
+from runwatch.sources.tables import empty_table
 
 # No query reads the wall clock, so results can be repeated. Each takes other times as arguments.
 AS_OF = datetime(2025, 3, 18, 22, 0, tzinfo=UTC)
@@ -26,4 +27,7 @@ def views_of(spark: SparkSession, data_dir: str, *platforms: str) -> Views:
 
 def trial_store(spark: SparkSession, data_dir: str, *start_empty: str) -> StateStore:
     """A new store that starts from the folder's tables, except for those named."""
-    return StateStore(spark, data_dir).branch(scratch_path(spark, "store"), start_empty)
+    store = StateStore(spark, scratch_path(spark, "store"), data_dir)
+    if start_empty:
+        store.commit("emptied", [replace(table, empty_table(spark, table)) for table in start_empty])
+    return store

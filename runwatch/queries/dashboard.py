@@ -6,13 +6,14 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILURE, RUNNING
 from runwatch.operators import dashboard, reports
-from runwatch.plans import maintenance
-from runwatch.queries.common import AS_OF, views_of
-from runwatch.settings import FLOW
-from runwatch.sources.scratch import scratch_path
+from runwatch.plans import maintenance, monitor, recheck, serving
+from runwatch.queries.common import AS_OF, trial_store, views_of
+from runwatch.settings import FLOW, PLATFORMS
+from runwatch.sources.scratch import materialize, scratch_path
 from runwatch.sources.store import StateStore
 
 
@@ -52,7 +53,23 @@ def failure_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
 def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Publish the dashboard's four data sets together, and sum up each as it was written."""
     published = maintenance.refresh_dashboard(StateStore(spark, data_dir), scratch_path(spark, "dashboard"), now)
-    return maintenance.dashboard_summary(published)
+    return maintenance.dashboard_summary(published.read)
+
+
+def dashboard_views(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Serve the four data sets under fixed names, and sum up each before and after one round of the monitors."""
+    store, database = trial_store(spark, data_dir), "runwatch_trial"
+    serving.serve_dashboard(store, database, now)
+
+    def summary(stage: str) -> DataFrame:
+        counts = maintenance.dashboard_summary(lambda name: spark.table(f"{database}.{name}"))
+        return materialize(counts.select(F.lit(stage).alias("stage"), "*"))
+
+    before = summary("before")
+    for platform in PLATFORMS:
+        monitor.run_cycle(store, platform, now)
+    recheck.run_recheck(store, now)
+    return before.union(summary("after"))
 
 
 def status_kpis(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

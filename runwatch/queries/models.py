@@ -13,6 +13,7 @@ from runwatch.models.error_causes import cause_summary, error_causes
 from runwatch.models.error_codes import ErrorCodeModel, code_examples
 from runwatch.models.failure_risk import RiskModel, risk_examples
 from runwatch.operators.reliability import known_failures
+from runwatch.models.schedules import discover_schedules
 from runwatch.queries.common import AS_OF, TRAINED_UNTIL
 from runwatch.sources.scratch import materialize, scratch_path
 from runwatch.sources.store import StateStore
@@ -58,3 +59,8 @@ def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triage list: one row per cause with the runs and jobs that it hit and an example message."""
     return cause_summary(error_cause_clusters(spark, data_dir))
+
+
+def schedule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily schedule that each flow's and job's observed starts suggest, registered or not."""
+    return discover_schedules(views_of(spark, data_dir).observations())

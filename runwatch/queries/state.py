@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch.operators.keyed import union_all
+from runwatch.operators.registry import is_tracked
+from runwatch.operators.registry_changes import SETTINGS
 from runwatch.plans import ingest, maintenance, monitor, registration
 from runwatch.plans.catch_up import catch_up
 from runwatch.plans.views import Views
@@ -72,6 +74,14 @@ def register_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Views(store).registry.select("platform", "request_id", "job_id", "instance", "data_product", *settings)
 
 
+def update_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both registries after reading the requests as changes to the flows and jobs that they name."""
+    store = trial_store(spark, data_dir)
+    changed = registration.update_registrations(store, store.read("registration_requests"))
+    outcome = F.col("change_id").alias("request_id"), is_tracked().eqNullSafe(True).alias("tracked")
+    return changed.select("platform", "job_id", "instance", *SETTINGS, *outcome)
+
+
 def register_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after registering the requested products whose names are new."""
     store = trial_store(spark, data_dir)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from runwatch.queries.common import AS_OF, FIRST_MISSED_TICK, trial_store
-from runwatch.streaming import live_monitor, notifications, recoveries, run_state, signals
+from runwatch.streaming import config_changes, live_monitor, notifications, recoveries, run_state, signals
 
 
 def stream_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def stream_job_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed runs of tracked jobs that were alerted from the live feed, once each."""
     store = trial_store(spark, data_dir)
     notifications.stream_job_alerts(store).awaitTermination()
-    return store.read("alerted_job_runs")
+    return store.read("alerted_job_runs").drop("poll_id", "position")
 
 
 def stream_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,13 @@ def stream_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("incidents")
 
 
+def stream_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failure, judged by the registrations in force when it was seen, as requests and feeds arrive."""
+    store = trial_store(spark, data_dir)
+    config_changes.stream_config_changes(store).awaitTermination()
+    return store.read("judged_failures").drop("poll_id", "position", "error_message")
+
+
 def stream_recoveries(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The repairs of the failures stored on the day of ``now``, made as their re-runs arrived."""
     store = trial_store(spark, data_dir)

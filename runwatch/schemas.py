@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 # One flow or job. A flow's job_id is its name and its instance a factory; a job lives in a workspace.
@@ -13,15 +14,28 @@ RECORD_KEY = ["platform", "poll_id", "position"]
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL. Tables with a key can be changed by key; landed ones are only read."""
+    """A table's columns as DDL. Tables with a key can be changed by key; landed ones are only read.
+
+    A stored table is partitioned by the date of ``dated_by``. Without one it is a single partition.
+    """
 
     ddl: str
     key: tuple[str, ...] = ()
+    dated_by: str | None = None
     landed: bool = False
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(field.split() for field in self.ddl.split(","))
+        return dict(field.split() for field in re.split(r",\s", self.ddl))
+
+    @property
+    def day(self) -> str:
+        """The SQL expression for a row's partition."""
+        return f"CAST({self.dated_by or 'NULL'} AS date)"
+
+    @property
+    def partition(self) -> str:
+        return self.dated_by if self.types.get(self.dated_by) == "date" else "day"
 
     @property
     def columns(self) -> list[str]:
@@ -32,8 +46,21 @@ _FEED = Table("poll_id bigint, instance string, observed_at timestamp, payload s
 _HISTORY = Table(
     """job_id string, run_id string, status string, start_time timestamp, end_time timestamp,
     error_message string, created_at timestamp, modified_at timestamp, as_of_date date, run_url string,
-    instance string"""
+    instance string""",
+    dated_by="as_of_date",
+)
+_FAILURE_LOG = Table(
+    """job_id string, run_id string, error_code string, error_message string, start_time timestamp,
+    end_time timestamp, failed_time timestamp, created_at timestamp, modified_at timestamp,
+    as_of_date date, run_url string, instance string, schedule string, job_parameters string""",
+    key=("run_id",),
+    dated_by="as_of_date",
 )
+_REFUSED = Table(
+    "request_id bigint, kind string, requested_at timestamp, payload string, reason string", dated_by="requested_at"
+)
+# An observation's place among those of its run.
+_ORDER = "struct<observed_at:timestamp,platform:string,poll_id:bigint,position:int>"
 
 TABLES = {
     # Landed by other systems.
@@ -42,15 +69,18 @@ TABLES = {
     "registration_requests": Table(
         "request_id bigint, kind string, requested_at timestamp, payload string", landed=True
     ),
+    "ticket_replies": Table("message_key string, replied_at timestamp, status int, body string", landed=True),
     # Configuration. request_id names the request that added a row, and is null for initial rows.
     "flow_registry": Table(
         """pipeline_name string, data_factory string, subscription_id string, resource_group string,
         data_product string, schedule string, job_type string, is_tracking string, job_url string,
-        job_name string, estimated_duration int, incident_creation int, request_id bigint"""
+        job_name string, estimated_duration int, incident_creation int, request_id bigint""",
+        key=("pipeline_name", "data_factory"),
     ),
     "job_registry": Table(
         """job_id string, workspace_id string, data_product string, schedule string, job_type string,
-        is_tracking string, job_url string, job_name string, estimated_duration int, request_id bigint"""
+        is_tracking string, job_url string, job_name string, estimated_duration int, request_id bigint""",
+        key=("job_id", "workspace_id"),
     ),
     "product_config": Table(
         "data_product string, owner string, assignee_id string, config_item string, request_id bigint",
@@ -63,36 +93,57 @@ TABLES = {
         created_at timestamp, modified_at timestamp, as_of_date date, run_url string, instance string,
         job_parameters string, schedule string""",
         key=("run_id",),
+        dated_by="as_of_date",
     ),
     "run_history": _HISTORY,
-    "failure_log": Table(
-        """job_id string, run_id string, error_code string, error_message string, start_time timestamp,
-        end_time timestamp, failed_time timestamp, created_at timestamp, modified_at timestamp,
-        as_of_date date, run_url string, instance string, schedule string, job_parameters string""",
+    "failure_log": _FAILURE_LOG,
+    "repaired_failures": Table(
+        """run_id string, rerun_id string, status string, start_time timestamp, end_time timestamp, run_url string,
+        modified_at timestamp, as_of_date date""",
         key=("run_id",),
+        dated_by="as_of_date",
+    ),
+    "incident_log": Table(
+        "instance string, job_id string, incident string, created_at timestamp",
+        key=("instance", "job_id", "incident", "created_at"),
+        dated_by="created_at",
     ),
-    "incident_log": Table("instance string, job_id string, incident string, created_at timestamp"),
-    "alert_log": Table("job_id string, run_id string, workspace_id string, created_at timestamp"),
+    "confirmed_tickets": Table(
+        "message_key string, ticket_number string, confirmed_at timestamp", key=("message_key",), dated_by="confirmed_at"
+    ),
+    "alert_log": Table("job_id string, run_id string, workspace_id string, created_at timestamp", dated_by="created_at"),
     "outbox": Table(
         """channel string, run_id string, job_id string, instance string, cycle_time timestamp,
-        message_key string, payload string"""
+        message_key string, payload string""",
+        dated_by="cycle_time",
     ),
+    "reported_runs": Table(
+        """platform string, run_id string, visible_from timestamp, visible_until timestamp, job_id string,
+        instance string, status string, start_time timestamp, end_time timestamp, updated_at timestamp, run_url string,
+        observed_at timestamp, poll_id bigint, position int, feed_file string""",
+        key=("platform", "run_id"),
+        dated_by="observed_at",
+    ),
+    "feed_files": Table("platform string, path string, since timestamp", dated_by="since"),
     # Typed feeds, and input that was set aside.
     "flow_observations": Table(
         """poll_id bigint, instance string, observed_at timestamp, job_id string, run_id string,
-        status string, start_time timestamp, end_time timestamp, updated_at timestamp, error_message string"""
+        status string, start_time timestamp, end_time timestamp, updated_at timestamp, error_message string""",
+        dated_by="observed_at",
     ),
     "job_observations": Table(
         """poll_id bigint, position int, instance string, observed_at timestamp, job_id string,
         run_id string, status string, start_time timestamp, end_time timestamp, run_name string,
-        run_url string"""
+        run_url string""",
+        dated_by="observed_at",
     ),
     "quarantine": Table(
-        "platform string, poll_id bigint, position int, instance string, observed_at timestamp, reason string"
-    ),
-    "refused_requests": Table(
-        "request_id bigint, kind string, requested_at timestamp, payload string, reason string"
+        "platform string, poll_id bigint, position int, instance string, observed_at timestamp, reason string",
+        dated_by="observed_at",
     ),
+    "refused_requests": _REFUSED,
+    "refused_changes": _REFUSED,
+    "unmapped_job_types": Table("platform string, job_type string, row_count bigint"),
     "unidentified_history": _HISTORY,
     # Published for the dashboard.
     "job_report": Table(
@@ -111,25 +162,29 @@ TABLES = {
         run_url string, as_of_date date"""
     ),
     # Kept current by the streaming jobs.
-    "reported_runs": Table(
-        """platform string, run_id string, visible_from timestamp, job_id string, instance string, status string,
-        start_time timestamp, end_time timestamp, updated_at timestamp, run_url string, run_name string,
-        job_parameters string, error_code string, error_message string, observed_at timestamp""",
-        key=("platform", "run_id", "visible_from"),
+    "run_marks": Table(
+        f"run_id string, first_seen {_ORDER}, last_seen {_ORDER}, first_failed {_ORDER}",
+        key=("run_id",),
+        dated_by="last_seen.observed_at",
     ),
+    "cleared_failures": _FAILURE_LOG,
     "alerted_job_runs": Table(
-        "run_id string, job_id string, instance string, first_failed_at timestamp, failure_reason string",
+        """run_id string, job_id string, instance string, first_failed_at timestamp, failure_reason string,
+        poll_id bigint, position int""",
         key=("run_id",),
+        dated_by="first_failed_at",
     ),
     "routed_failures": Table(
         """run_id string, instance string, job_id string, local_day date, seen_at timestamp,
         incidents_on boolean, data_product string, owner string""",
         key=("run_id",),
+        dated_by="local_day",
     ),
     "incidents": Table(
         """instance string, job_id string, local_day date, opened_by string, opened_at timestamp,
         failure_count bigint, data_product string, owner string""",
         key=("instance", "job_id", "local_day"),
+        dated_by="local_day",
     ),
     "rerun_states": Table(
         """platform string, run_id string, job_id string, instance string, status string,
@@ -145,33 +200,61 @@ TABLES = {
         """platform string, instance string, job_id string, run_id string, estimated_duration int,
         flagged_at timestamp, longest_minutes bigint""",
         key=("platform", "instance", "job_id", "run_id"),
+        dated_by="flagged_at",
+    ),
+    "status_sightings": Table(
+        """platform string, instance string, hour_start timestamp, status string, run_id string, poll_id bigint,
+        position int""",
+        dated_by="hour_start",
     ),
     "hourly_status": Table(
         """platform string, instance string, hour_start timestamp, status string, observations bigint,
         run_count bigint""",
         key=("platform", "instance", "hour_start", "status"),
+        dated_by="hour_start",
     ),
-    "observed_days": Table("platform string, day date, last_seen timestamp"),
+    "observed_days": Table("platform string, day date, last_seen timestamp", dated_by="day"),
     "start_ranges": Table(
         """platform string, instance string, job_id string, period bigint, day date, first_start timestamp,
         last_start timestamp""",
         key=("platform", "instance", "job_id", "period", "day"),
+        dated_by="day",
     ),
     "missed_slots": Table(
         "platform string, instance string, job_id string, due_at timestamp, closed_at timestamp",
         key=("platform", "instance", "job_id", "due_at"),
+        dated_by="due_at",
     ),
     "failure_sightings": Table(
-        "platform string, instance string, observed_at timestamp, job_id string, run_id string"
+        "platform string, instance string, observed_at timestamp, job_id string, run_id string",
+        dated_by="observed_at",
     ),
     "failure_periods": Table(
         "platform string, instance string, period bigint, first_seen timestamp, last_seen timestamp",
         key=("platform", "instance", "period"),
+        dated_by="first_seen",
     ),
     "failure_bursts": Table(
         """platform string, instance string, period bigint, first_seen timestamp, last_seen timestamp,
         run_count bigint, job_count bigint""",
         key=("platform", "instance", "period"),
+        dated_by="first_seen",
+    ),
+    "applied_requests": Table(
+        """request_id bigint, kind string, requested_at timestamp, payload string, platform string, instance string,
+        job_id string""",
+        dated_by="requested_at",
+    ),
+    "original_registrations": Table(
+        """platform string, job_id string, instance string, subscription_id string, resource_group string,
+        data_product string, schedule string, job_type string, is_tracking string, job_url string,
+        job_name string, estimated_duration int, incident_creation int, request_id bigint"""
+    ),
+    "judged_failures": Table(
+        """platform string, run_id string, instance string, job_id string, detected_at timestamp, request_id bigint,
+        alert boolean, incidents_on boolean, data_product string, poll_id bigint, position int, error_message string""",
+        key=("platform", "run_id"),
+        dated_by="detected_at",
     ),
 }
 

@@ -22,6 +22,10 @@ REQUIRED_SETTINGS = {
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A compressed byte of feed is much work to parse, so scans may split files more finely than usual.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A stored table is many folders, which are quicker to list directly than through a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streaming state grows with the number of runs, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

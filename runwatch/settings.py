@@ -23,8 +23,6 @@ class Rules:
     # Minutes between two monitor cycles, and between two searches for re-runs.
     tick_minutes: int = 5
     recheck_minutes: int = 15
-    # Minutes for which the live monitor waits when one feed is behind the other.
-    feed_lag_minutes: int = 10
 
     # Local time, which reports and the one-incident-a-day rule use, relative to UTC.
     local_offset_minutes: int = 330

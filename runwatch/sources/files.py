@@ -24,11 +24,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The file names that match a glob pattern."""
+    file_system, located = locate(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(located) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The greatest file name that matches a glob pattern."""
     file_system, located = locate(spark, pattern)
-    matches = file_system.globStatus(located)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    found = file_system.globStatus(located)
+    return found[len(found) - 1].getPath().getName() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -41,13 +47,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear complete or not at all. Raises FileExistsError if it is there already."""
-    file_system, target = locate(spark, path)
-    _, draft = locate(spark, f"{path}.{uuid4().hex}.draft")
+    """Make a small text appear at a new path, complete or not at all. Raises FileExistsError if the path is taken.
+
+    The text moves inside a folder, because a rename may overwrite a file but never a folder that holds one.
+    """
+    parent, own = path.rpartition("/")[0], uuid4().hex
+    file_system, draft = locate(spark, f"{parent}/_{own}/{own}.txt")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    if not exists(spark, path):
+        file_system.rename(draft.getParent(), locate(spark, path)[1])
+    if not exists(spark, f"{path}/{own}.txt"):
+        raise FileExistsError(f"Another writer has published {path}.")
+
+
+def published_text(spark: SparkSession, path: str) -> str:
+    return read_text(spark, f"{path}/{last_match(spark, f'{path}/*.txt')}")

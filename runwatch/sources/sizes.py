@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Spark's size for a plan: measured for stored tables, and estimated generously after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-
-def is_small(rows: DataFrame, share: float = 1) -> bool:
-    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``, or a share of it."""
+    Spark's size for a plan is measured for stored tables, and estimated generously after a join.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(rows) <= share * limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

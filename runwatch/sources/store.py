@@ -1,18 +1,19 @@
-"""Changes to several Parquet tables that become visible together.
+"""Date-partitioned Parquet tables that change together.
 
-Spark cannot update Parquet in place, and a cycle must change its tables and its outbox together
-or not at all. So a job writes new folders, and then publishes one small numbered manifest that
-says which folders make up each table. Nothing is overwritten or deleted: a job that stops midway
-leaves only folders that no manifest names, and running it again starts from the same tables.
+A cycle must change its tables and its outbox together or not at all. So a job writes new partition folders, and then
+publishes one small pointer that lists each table's current folders. Nothing is overwritten or deleted: a job that
+stops midway leaves only folders that the pointer does not list, and running it again starts from the same tables.
+
+A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from copy import copy
+from datetime import date
 from typing import Any, Literal, NamedTuple
 from uuid import uuid4
 
@@ -27,9 +28,9 @@ from runwatch.sources.tables import Tables, empty_table
 
 log = logging.getLogger(__name__)
 
-
-class CommitConflict(RuntimeError):
-    """Another job changed a table after this one had read it. Run this one again."""
+# Stands in a table's list of folders for the rows that the store started from.
+_INITIAL = "initial"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Change(NamedTuple):
@@ -38,6 +39,7 @@ class Change(NamedTuple):
     table: str
     mode: Literal["replace", "append", "upsert"]
     rows: DataFrame
+    deleted: DataFrame | None = None
 
 
 def replace(table: str, rows: DataFrame) -> Change:
@@ -46,22 +48,15 @@ def replace(table: str, rows: DataFrame) -> Change:
 
 
 def append(table: str, rows: DataFrame) -> Change:
-    """Add rows to a table that has no key."""
-    if TABLES[table].key:
-        raise ValueError(f"{table} has a key; add to it with upsert.")
+    """Add rows. No existing folder is read or written."""
     return Change(table, "append", rows.select(*TABLES[table].columns))
 
 
 def upsert(table: str, rows: DataFrame, deleted: DataFrame | None = None) -> Change:
-    """Remove the keys found in ``deleted`` or ``rows``, then add ``rows``. Only the difference is written."""
-    declared = TABLES[table]
-    if not declared.key:
+    """Remove the keys found in ``deleted`` or ``rows``, then add ``rows``. Only folders with such keys are rewritten."""
+    if not TABLES[table].key:
         raise ValueError(f"{table} has no key; add to it with append.")
-    patch = rows.select(*declared.columns, F.lit(False).alias("_deleted"))
-    if deleted is not None:
-        gone = deleted.select(*declared.key, F.lit(True).alias("_deleted"))
-        patch = patch.unionByName(gone, allowMissingColumns=True)
-    return Change(table, "upsert", patch)
+    return Change(table, "upsert", rows.select(*TABLES[table].columns), deleted)
 
 
 def delete(table: str, keys: DataFrame) -> Change:
@@ -72,71 +67,43 @@ def delete(table: str, keys: DataFrame) -> Change:
 class StateStore(Tables):
     """The tables as of the last commit under ``root``.
 
-    A table that no commit has touched is read from ``folder``, which also holds the landed feeds
-    and is never written; if it is not there, it has no rows. ``folder`` defaults to the one that
-    the last commit used, or else to ``root``, so a plain folder of tables opens as a store too.
-    A table that is spread over more than ``max_folders`` folders is rewritten as one.
+    They start from ``folder``, which also holds the landed feeds and is never written; a table that is not there has
+    no rows. It may be the root of another store. It defaults to the one that the last commit used, or else to
+    ``root``, so a plain folder of tables opens as a store too.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        folder: str | None = None,
-        rules: Rules | None = None,
-        max_folders: int = 24,
-    ):
+    def __init__(self, spark: SparkSession, root: str, folder: str | None = None, rules: Rules | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.max_folders = max_folders
-        self._origin = {"tables": {}, "progress": {}}
-        self._used: set[str] = set()
         self.refresh()
-        super().__init__(spark, folder or self._manifest.get("folder", root), rules)
-
-    def branch(self, root: str, start_empty: Collection[str] = ()) -> StateStore:
-        """A new store that starts from these tables, but for the named ones, and leaves this store untouched."""
-        branched = StateStore(self.spark, root, self.folder, self.rules, self.max_folders)
-        emptied = {name: {"rows": [], "patches": []} for name in start_empty}
-        branched._origin = {"tables": self._manifest["tables"] | emptied, "progress": {}}
-        branched.refresh()
-        return branched
+        self._start = files.qualified(spark, folder or self._pointer.get("folder", root))
+        from_store = self._start != self.root and files.exists(spark, f"{self._start}/_commits")
+        self._earlier = StateStore(spark, self._start) if from_store else None
+        super().__init__(spark, self._earlier.folder if self._earlier else self._start, rules)
 
     def refresh(self) -> None:
         """Move on to the last commit, whichever job made it."""
-        latest = files.last_match(self.spark, f"{self.root}/_commits/*.json")
-        self._open(int(latest.removesuffix(".json")) if latest else 0)
-
-    def as_of(self, version: int) -> StateStore:
-        """The tables as an earlier commit left them; version 0 is the state before the first."""
-        earlier = copy(self)
-        earlier._open(version)
-        return earlier
-
-    def progress(self, job: str) -> Any:
-        """The mark that a job stored with its last commit, such as a tick or a batch number."""
-        return self._manifest["progress"].get(job)
-
-    def retrying(self, job: Callable[[], Any], attempts: int = 5) -> Any:
-        """Run a job on the latest tables, and again from the start if another job's commit got in its way."""
-        for attempts_left in reversed(range(attempts)):
-            self.refresh()
-            try:
-                return job()
-            except CommitConflict:
-                if not attempts_left:
-                    raise
-
-    def read(self, name: str) -> DataFrame:
-        """A table as of this store's version. Later commits do not change the returned DataFrame."""
-        return self._assemble(name, self._folders(name))
+        latest = files.last_match(self.spark, f"{self.root}/_commits/[0-9]*")
+        self.version, self._pointer = 0, {"tables": {}, "progress": {}, "views": {}}
+        if latest:
+            self.version = int(latest)
+            self._pointer = json.loads(files.published_text(self.spark, f"{self.root}/_commits/{latest}"))
+
+    def progress(self, job: str, default: Any = None) -> Any:
+        """The mark that a job stored with its last commit, such as its ticks or a batch number."""
+        return self._pointer["progress"].get(job, default)
+
+    def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
+        """A table, or only some of its days. Later commits do not change the returned DataFrame."""
+        rows = self._read(name, self._folders(name))
+        return (rows if days is None else rows.where(F.col("_day").isin(*days))).drop("_day", "_folder")
 
     def commit(
         self, label: str, changes: Iterable[Change], progress: Mapping[str, Any] | None = None
     ) -> dict[str, DataFrame]:
         """Apply all changes or none, and return the rows written for each table, as read back.
 
-        ``label`` becomes part of the new folders' names.
+        ``label`` becomes part of the new folders' names. FileExistsError means that another writer came first.
         """
         changes = list(changes)
         names = [change.table for change in changes]
@@ -144,94 +111,99 @@ class StateStore(Tables):
             raise ValueError(f"A commit takes one change per table, not {names}.")
         for change in changes:
             _check_columns(change)
-        folder = f"{label}.{uuid4().hex[:12]}"
         with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), change, folder)
-                for change in changes
-            ]
-        self._publish(label, {name: done.result() for name, done in zip(names, writes)}, dict(progress or {}))
-        return {change.table: self._read_back(change, folder) for change in changes}
+            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), each, label) for each in changes]
+        written = {name: write.result() for name, write in zip(names, writes)}
+        self._publish(label, tables={name: folders for name, (folders, _) in written.items()}, progress=progress or {})
+        return {name: rows for name, (_, rows) in written.items()}
+
+    def compact(self, name: str) -> None:
+        """Merge the folders of each day that has several. The other days stay as they are."""
+        days = {folder: folder.rpartition("/")[2] for folder in self._folders(name)}
+        last_of = {day: folder for folder, day in days.items()}
+        scattered = {day for folder, day in days.items() if folder != last_of[day]}
+        if scattered:
+            rows = self._read(name, [folder for folder, day in days.items() if day in scattered])
+            merged = self._save(name, rows.hint("rebalance", "_day").drop("_day", "_folder"), "compact")
+            self._publish("compact", tables={name: [last_of[day] for day in last_of if day not in scattered] + merged})
+
+    def keep_views(self, views: Mapping[str, str]) -> None:
+        """Create catalog views of tables, given by ``database.view``, which every later commit moves on."""
+        self._publish("views", views=views)
 
     def folders_in_use(self) -> set[str]:
-        """The folders of the current tables and of those that streams began with. All others may be expired."""
-        baselines = {mark["baseline"] for mark in self._manifest["progress"].values() if isinstance(mark, dict)}
-        tables = (self.as_of(version)._manifest["tables"] for version in {self.version, *baselines})
-        return {path for each in tables for folders in each.values() for path in folders["rows"] + folders["patches"]}
-
-    def _publish(self, label: str, tables: dict, progress: dict) -> None:
-        """Take the next version. Commits made meanwhile are passed if they changed no table that this job used."""
-        while True:
-            seen = self._manifest["tables"]
-            manifest = {
-                "label": label,
-                "folder": self.folder,
-                "tables": seen | tables,
-                "progress": self._manifest["progress"] | progress,
-            }
-            try:
-                files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
-            except FileExistsError as error:
-                self.refresh()
-                if stale := sorted(name for name in self._used if self._manifest["tables"].get(name) != seen.get(name)):
-                    raise CommitConflict(f"Another job has changed {stale} in {self.root}.") from error
-            else:
-                self.version, self._manifest = self.version + 1, manifest
-                log.info("Version %d, %s, changed %s", self.version, label, ", ".join(tables))
-                return
-
-    def _open(self, version: int) -> None:
-        self.version, self._manifest = version, self._origin
-        if version:
-            self._manifest = json.loads(files.read_text(self.spark, self._manifest_path(version)))
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:012d}.json"
-
-    def _folders(self, name: str) -> dict[str, list[str]]:
-        """The folders that hold a table's plain rows, and those that hold later changes by key."""
-        self._used.add(name)
-        if name in self._manifest["tables"]:
-            return self._manifest["tables"][name]
-        initial = self.location(name)
-        present = TABLES[name].landed or files.exists(self.spark, initial)
-        return {"rows": [initial] if present else [], "patches": []}
-
-    def _write(self, change: Change, folder: str) -> dict[str, list[str]]:
-        name, mode, rows = change
-        path = f"{self.root}/{name}/{folder}"
-        before = self._folders(name)
-        if mode == "upsert":
-            rows = rows.withColumn("_patch", F.lit(len(before["patches"])))
-        rows.write.parquet(path)
-        if mode == "replace":
-            return {"rows": [path], "patches": []}
-        kind = "patches" if mode == "upsert" else "rows"
-        after = before | {kind: [*before[kind], path]}
-        if len(after[kind]) <= self.max_folders:
-            return after
-        return self._write(replace(name, self._assemble(name, after)), f"{folder}.whole")
-
-    def _read_back(self, change: Change, folder: str) -> DataFrame:
-        rows = self.spark.read.schema(change.rows.schema).parquet(f"{self.root}/{change.table}/{folder}")
-        return rows.where(~F.col("_deleted")).drop("_deleted") if change.mode == "upsert" else rows
-
-    def _assemble(self, name: str, folders: Mapping[str, list[str]]) -> DataFrame:
-        table = TABLES[name]
-        if folders["rows"]:
-            rows = self.spark.read.schema(table.ddl).parquet(*folders["rows"])
-        else:
-            rows = empty_table(self.spark, name)
-        if not folders["patches"]:
-            return rows
-        key = list(table.key)
-        patch_ddl = f"{table.ddl}, _deleted boolean, _patch int"
-        patches = self.spark.read.schema(patch_ddl).parquet(*folders["patches"])
-        untouched = rows.join(patches, key, "left_anti").select(*table.columns)
-        if len(folders["patches"]) > 1:
-            newest = patches.groupBy(*key).agg(F.max("_patch").alias("_patch"))
-            patches = patches.join(newest, [*key, "_patch"], "left_semi")
-        return untouched.unionByName(patches.where(~F.col("_deleted")).select(*table.columns))
+        """The folders under ``root`` that hold current rows. All other table folders may be expired."""
+        tables = self._pointer["tables"].items()
+        return {f"{self.root}/{name}/{folder}" for name, folders in tables for folder in folders if folder != _INITIAL}
+
+    def _publish(self, label: str, **updates: Mapping) -> None:
+        pointer = self._pointer | {part: {**self._pointer[part], **values} for part, values in updates.items()}
+        pointer |= {"label": label, "folder": self._start}
+        files.publish_text(self.spark, f"{self.root}/_commits/{self.version + 1:012d}", json.dumps(pointer))
+        self.version, self._pointer = self.version + 1, pointer
+        log.info("Committed version %d, %s", self.version, label)
+        for view, name in pointer["views"].items():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]} LOCATION '{self.root}/_views'")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._as_sql(name)}")
+
+    def _folders(self, name: str) -> list[str]:
+        if name in self._pointer["tables"]:
+            return self._pointer["tables"][name]
+        if self._earlier:
+            return [_INITIAL] if self._earlier._folders(name) else []
+        return [_INITIAL] if TABLES[name].landed or files.exists(self.spark, self.location(name)) else []
+
+    def _write(self, change: Change, label: str) -> tuple[list[str], DataFrame]:
+        """A table's next folders, and the rows that the change added."""
+        name, key = change.table, list(TABLES[change.table].key)
+        added = self._save(name, change.rows, label)
+        rows = self._scan(name, added, dict(change.rows.dtypes)) if added else change.rows.limit(0)
+        kept = [] if change.mode == "replace" else self._folders(name)
+        if change.mode == "upsert" and kept:
+            keys = rows.select(*key) if change.deleted is None else rows.select(*key).union(change.deleted.select(*key))
+            holders = self._read(name, kept).join(keys, key, "left_semi").select("_folder").distinct()
+            if stale := [folder for (folder,) in holders.collect()]:
+                others = self._read(name, stale).join(keys, key, "left_anti").select(*TABLES[name].columns)
+                kept = sorted({*kept} - {*stale}) + self._save(name, others, label)
+        return kept + added, rows.select(*change.rows.columns)
+
+    def _save(self, name: str, rows: DataFrame, label: str) -> list[str]:
+        """Write rows to one new folder per day that has any."""
+        table, commit = TABLES[name], f"commit={label}.{uuid4().hex[:12]}"
+        dated = rows.withColumn(table.partition, F.expr(table.day))
+        dated.write.partitionBy(table.partition).parquet(f"{self.root}/{name}/{commit}")
+        return [f"{commit}/{day}" for day in files.matches(self.spark, f"{self.root}/{name}/{commit}/*=*")]
+
+    def _scan(self, name: str, folders: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+        types = {**types, "commit": "string", TABLES[name].partition: "date"}
+        reader = self.spark.read.schema(", ".join(map(" ".join, types.items())))
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*(f"{self.root}/{name}/{f}" for f in folders))
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Some of a table's folders, with each row's ``_day`` and ``_folder``."""
+        table, parts = TABLES[name], []
+        if _INITIAL in folders or not folders:
+            rows = (self._earlier or super()).read(name) if folders else empty_table(self.spark, name)
+            parts.append(rows.selectExpr("*", f"{table.day} AS _day", f"'{_INITIAL}' AS _folder"))
+        if own := [folder for folder in folders if folder != _INITIAL]:
+            day = table.partition
+            folder = f"concat('commit=', commit, '/{day}=', coalesce(string({day}), '{_NO_DATE}')) AS _folder"
+            parts.append(self._scan(name, own, table.types).selectExpr(*table.columns, f"{day} AS _day", folder))
+        return parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
+
+    def _as_sql(self, name: str) -> str:
+        """A plain SQL query for a table's current rows, without ``request_id``, which initial tables lack."""
+        types = {column: kind for column, kind in TABLES[name].types.items() if column != "request_id"}
+        # A partition column that is always null has no type of its own.
+        columns = ", ".join(f"date({column}) AS {column}" if types[column] == "date" else column for column in types)
+        folders, base, parts = self._folders(name), f"{self.root}/{name}", []
+        if _INITIAL in folders:
+            plain = f"SELECT {', '.join(types)} FROM parquet.`{self.location(name)}`"
+            parts.append(self._earlier._as_sql(name) if self._earlier else plain)
+        if own := [folder for folder in folders if folder != _INITIAL]:
+            parts.append(f"SELECT {columns} FROM parquet.`{base}/{{{','.join(own)}}}` WITH ('basePath' = '{base}')")
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items())
+        return " UNION ALL ".join(parts) or f"(SELECT {nulls} LIMIT 0)"
 
 
 def _check_columns(change: Change) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,11 @@ class Tables:
         """A table with its declared schema."""
         return self.spark.read.schema(TABLES[name].ddl).parquet(self.location(name))
 
+    def read_files(self, name: str, paths: Collection[str]) -> DataFrame:
+        """Some files of a table, named by the URIs that Spark reports for them."""
+        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
+        return self.spark.read.schema(TABLES[name].ddl).parquet(*patterns) if paths else empty_table(self.spark, name)
+
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """A landed table as a stream of its files; options such as ``maxBytesPerTrigger`` size the batches."""
         # The file source accepts a single file only as the match of a glob pattern.

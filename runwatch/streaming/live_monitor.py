@@ -8,52 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runwatch.functions.times import instant
 from runwatch.operators import snapshots
 from runwatch.operators.keyed import union_all
-from runwatch.plans.catch_up import pending_ticks, run_ticks
-from runwatch.plans.ingest import quarantine
+from runwatch.plans import intake, timetable
+from runwatch.plans.catch_up import run_agenda
 from runwatch.plans.views import LiveViews
-from runwatch.schemas import TABLES
-from runwatch.sources.feeds import split_rejects
-from runwatch.sources.scratch import materialize
-from runwatch.sources.store import Change, StateStore, upsert
+from runwatch.settings import PLATFORMS
+from runwatch.sources.store import Change, StateStore
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
-_VERSION_KEY = list(TABLES["reported_runs"].key)
-
 
 def stream_live_monitor(store: StateStore, first: datetime, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Run every tick from ``first`` on as soon as the feeds have reached it, with tickets and alerts.
+    """Run each platform's ticks from ``first`` on as soon as its feed has reached them, with tickets and alerts.
 
-    The clock is the feeds' own, so a stop of any length loses no slot: the next batch runs the ticks
-    in between. Each payload is parsed once, when it lands. A row that lands after its tick has run
-    counts from the next tick, as it would for a monitor that polls. A batch takes all that has
-    landed, whatever ``pace`` allows, because a tick must not run ahead of unread files.
+    A platform's clock is its own feed, so neither a stop nor a lagging feed loses a slot or holds up the other
+    platform. A row that lands after its tick has run counts from the next tick, as it would for a monitor that polls.
+    A batch takes all that has landed, whatever ``pace`` allows, because a tick must not run ahead of unread files.
     """
-    landed = snapshots.mask_runs(LiveViews(store).records(), store.rules)
-    records = snapshots.records_per_tick(landed, first, store.rules)
-
-    def advance(batch: DataFrame, _: StateStore) -> list[Change]:
-        arrived, rejects = split_rejects(batch)
-        earlier = store.read("reported_runs").join(arrived, _VERSION_KEY, "left_anti")
-        reported = union_all([earlier, arrived])
-        clock = _feed_clock(reported, store.rules.feed_lag_minutes)
-        ticks = pending_ticks(store, first, clock) if clock else []
-        if not ticks:
-            return [upsert("reported_runs", arrived), quarantine(store, rejects)]
-        versions = materialize(snapshots.run_versions(reported))
-        run_ticks(store, versions, ticks)
-        superseded = versions.where(F.col("visible_until") <= instant(ticks[-1]))
-        lasting = arrived.join(superseded, _VERSION_KEY, "left_anti")
-        return [upsert("reported_runs", lasting, deleted=superseded), quarantine(store, rejects)]
-
-    return start("live-monitor", records, store, advance, pace)
-
-
-def _feed_clock(reported: DataFrame, lag_minutes: int) -> datetime | None:
-    """How far both feeds have come. A feed that lags or has gone quiet holds the other back only so long."""
-    believable = reported.where(F.col("observed_at") <= F.current_timestamp())
-    reached = believable.groupBy("platform").agg(F.max(F.unix_seconds("observed_at")).alias("second"))
-    second = reached.agg(F.greatest(F.min("second"), F.max("second") - 60 * lag_minutes)).first()[0]
-    return None if second is None else datetime.fromtimestamp(second, UTC)
+    records = union_all(snapshots.located_states(LiveViews(store, [platform]).records()) for platform in PLATFORMS)
+
+    def since() -> datetime:
+        return min((job.span(store) or [timetable.as_tick(first)])[-1] for job in timetable.TIMED_JOBS)
+
+    def advance(states: DataFrame) -> list[Change]:
+        store.commit("intake", intake.take_in(store, states, since())[1])
+        reached = states.groupBy("platform").agg(F.max(F.unix_seconds("observed_at"))).collect()
+        clocks = {platform: datetime.fromtimestamp(second, UTC) for platform, second in reached}
+        run_agenda(store, timetable.owed_ticks(store, first, clocks))
+        return []
+
+    return start("live-monitor", records, store, advance, pace, lambda batch: snapshots.visible_states(batch, since()))

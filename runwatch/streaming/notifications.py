@@ -8,34 +8,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.operators import incidents, notifications
 from runwatch.operators.incidents import INCIDENT_KEY
-from runwatch.operators.keyed import absent_from, lookup
-from runwatch.operators.registry import with_run_url
+from runwatch.operators.keyed import absent_from, first_per_key, lookup, union_all
+from runwatch.operators.registry import of_jobs, tracked_jobs, with_run_url
 from runwatch.operators.run_state import as_sightings, first_failures
+from runwatch.operators.snapshots import OBSERVATION_ORDER
 from runwatch.plans import notify
 from runwatch.plans.views import LiveViews, Views
-from runwatch.schemas import columns_of
+from runwatch.schemas import JOB_KEY, columns_of
 from runwatch.settings import FLOW, JOB
+from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, append, upsert
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
 
 def stream_job_alerts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Send one alert per failed run of a tracked job, and list the alerted runs in ``alerted_job_runs``."""
-    views = LiveViews(store, [JOB], pace.source_options)
-    failures = notifications.tracked_job_failures(views.failed_observations(), views.registry)
+    """Send one alert per failed run of a tracked job, and list the alerted runs in ``alerted_job_runs``.
 
-    def alert(batch: DataFrame, baseline: StateStore) -> list[Change]:
-        listed = absent_from(batch, baseline.read("alert_log"), ["run_id"]).withColumnsRenamed(
-            {"observed_at": "first_failed_at", "error_message": "failure_reason"}
-        )
-        alerts = notifications.job_alerts(as_sightings(batch), views.registry, store.read("alert_log"), store.rules)
+    Each batch goes by the registry as it is then.
+    """
+    columns = [*JOB_KEY, "run_id", "status", "run_name", "run_url", "error_message", *OBSERVATION_ORDER]
+    observations = LiveViews(store, [JOB], pace.source_options).failed_observations().select(*columns)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return first_per_key(batch, ["run_id", *JOB_KEY], OBSERVATION_ORDER)
+
+    def alert(batch: DataFrame) -> list[Change]:
+        registry = Views(store, [JOB]).registry
+        failures = materialize(first_per_key(of_jobs(batch, tracked_jobs(registry)), ["run_id"], OBSERVATION_ORDER))
+        alerts = notifications.job_alerts(as_sightings(failures), registry, store.read("alert_log"), store.rules)
+        listed = store.read("alerted_job_runs").join(failures, "run_id", "left_semi")
+        own = failures.join(alerts.select("run_id").union(listed.select("run_id")), "run_id", "left_semi")
+        seen = own.withColumnsRenamed({"observed_at": "first_failed_at", "error_message": "failure_reason"})
+        earliest = first_per_key(union_all([seen, listed]), ["run_id"], ["first_failed_at", "poll_id", "position"])
         return [
-            upsert("alerted_job_runs", listed),
+            upsert("alerted_job_runs", earliest),
             append("alert_log", notifications.alert_entries(alerts)),
             notify.send(store, [notifications.as_messages(alerts, notifications.JOB_ALERT)]),
         ]
 
-    return start("job-alerts", failures, store, alert, pace)
+    return start("job-alerts", observations, store, alert, pace, reduce)
 
 
 def stream_incidents(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -46,11 +57,13 @@ def stream_incidents(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> Streami
     """
     failures = first_failures(LiveViews(store, [FLOW], pace.source_options).failed_observations())
 
-    def raise_incidents(batch: DataFrame, baseline: StateStore) -> list[Change]:
-        views = Views(store, [FLOW])
-        news = as_sightings(incidents.new_flow_failures(batch, baseline.read("runs")))
-        decisions = notify.decide(views, notify.route(views, with_run_url(news, views.registry, store.rules)))
-        known, revised = store.read("routed_failures"), decisions.select(*columns_of("routed_failures"))
+    def raise_incidents(batch: DataFrame) -> list[Change]:
+        views, known = Views(store, [FLOW]), store.read("routed_failures")
+        news = as_sightings(incidents.new_flow_failures(batch, views.runs.join(known, "run_id", "left_anti")))
+        routed = notify.route(views, with_run_url(news, views.registry, store.rules))
+        logged = incidents.logged_for(store.read("incident_log"), as_sightings(batch), store.rules)
+        decisions = materialize(incidents.decide_incidents(routed, logged, store.rules))
+        revised = decisions.select(*columns_of("routed_failures"))
         touched = known.join(batch, "run_id", "left_semi").unionByName(revised).select(*INCIDENT_KEY).distinct()
         current = known.join(batch, "run_id", "left_anti").unionByName(revised)
         recounted = incidents.incident_summaries(lookup(current, touched, INCIDENT_KEY, "left_semi"))
@@ -60,7 +73,7 @@ def stream_incidents(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> Streami
             upsert("routed_failures", revised, deleted=batch),
             upsert("incidents", recounted, deleted=touched),
             append("incident_log", incidents.incident_entries(decisions)),
-            notify.send(store, [messages]),
+            append("outbox", messages),
         ]
 
     return start("incidents", failures, store, raise_incidents, pace)

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.functions.times import instant
 from runwatch.operators import recovery
+from runwatch.operators.housekeeping import scrub_secrets
 from runwatch.operators.keyed import lookup
+from runwatch.operators.registry import of_jobs
 from runwatch.operators.snapshots import feed_snapshot
 from runwatch.plans.views import LiveViews, Views
 from runwatch.schemas import PLATFORM_JOB_KEY, columns_of
@@ -25,42 +27,54 @@ _LAST_MILLISECOND = time(23, 59, 59, 999_000)
 def stream_recoveries(store: StateStore, day: date, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep ``repairs``, the run table and the failure log current for the failures recorded on a UTC day.
 
-    Each batch assigns re-runs anew for the jobs that it touches, always against the tables from
-    before the stream began. An earlier repair is so revised or undone when better knowledge arrives.
+    Each batch assigns re-runs anew for the jobs that it touches, against the present run table with this stream's own
+    repairs taken back. An earlier repair is so revised or undone when better knowledge arrives, and whatever else has
+    changed in a row meanwhile stays.
     """
     day_end = datetime.combine(day, _LAST_MILLISECOND, UTC)
     states = feed_snapshot(LiveViews(store, options=pace.source_options).observations(), day_end)
 
-    def repair(batch: DataFrame, baseline: StateStore) -> list[Change]:
-        original = Views(baseline)
-        failures = materialize(original.open_failures(day_end))
+    def repair(batch: DataFrame) -> list[Change]:
+        unrepaired, repairs = Views(store), store.read("repairs")
+        own = store.read("repaired_failures", [day]).join(repairs, ["run_id", "rerun_id"], "left_semi")
+        unrepaired.runs = recovery.undo_repairs(unrepaired.runs, own)
+        failures = materialize(unrepaired.open_failures(day_end))
         known = store.read("rerun_states")
-        arrived = _of_jobs(batch, failures).select(*columns_of("rerun_states"))
+        arrived = of_jobs(batch, failures).select(*columns_of("rerun_states"))
         superseded = known.join(batch, _RUN, "left_semi")
         touched = superseded.unionByName(arrived)
-        snapshot = _of_jobs(known.join(batch, _RUN, "left_anti"), touched).unionByName(arrived)
-        timeline = original.timeline_of(_of_jobs(failures, touched), snapshot.withColumn("seen_at", instant(day_end)))
-        before = store.read("repairs")
-        after = materialize(_of_jobs(before, touched, "left_anti").unionByName(recovery.assign_recoveries(timeline)))
+        snapshot = of_jobs(known.join(batch, _RUN, "left_anti"), touched).unionByName(arrived)
+        timeline = unrepaired.timeline_of(of_jobs(failures, touched), snapshot.withColumn("seen_at", instant(day_end)))
+        before = materialize(repairs.join(failures, _RUN, "left_semi"))
+        after = materialize(of_jobs(before, touched, "left_anti").unionByName(recovery.assign_recoveries(timeline)))
+        applied = (materialize(recovery.flows_first(chosen).select(*chosen.columns)) for chosen in (before, after))
         return [
             upsert("rerun_states", arrived, deleted=superseded),
             upsert("repairs", after.subtract(before), deleted=before.subtract(after)),
-            *_revise_tables(baseline, recovery.flows_first(before), recovery.flows_first(after), day_end),
+            *_revise_tables(store, unrepaired.runs, *applied, day_end),
         ]
 
     return start(f"recoveries-{day}", states, store, repair, pace)
 
 
-def _of_jobs(rows: DataFrame, jobs: DataFrame, how: str = "left_semi") -> DataFrame:
-    return lookup(rows, jobs.select(*PLATFORM_JOB_KEY).distinct(), PLATFORM_JOB_KEY, how).select(*rows.columns)
+def _revise_tables(
+    store: StateStore, runs: DataFrame, before: DataFrame, after: DataFrame, now: datetime
+) -> list[Change]:
+    """Apply the repairs that are new, and put back the failures that lost theirs.
 
-
-def _revise_tables(baseline: StateStore, before: DataFrame, after: DataFrame, now: datetime) -> list[Change]:
-    """Apply the repairs that are new, and put back the original rows of failures that lost theirs."""
-    runs, failure_log = baseline.read("runs"), baseline.read("failure_log")
-    made, withdrawn = after.subtract(before), before.subtract(after)
+    Log rows are kept for that with their secrets masked, so that no scrub is ever undone.
+    """
+    made, withdrawn = materialize(after.subtract(before)), before.subtract(after)
     reopened = before.join(after, "run_id", "left_anti").select("run_id")
     rows = recovery.repaired_runs(runs, made, now).unionByName(runs.join(reopened, "run_id", "left_semi"))
     replaced = made.select("run_id").union(withdrawn.select(F.col("rerun_id").alias("run_id")))
-    relogged = lookup(failure_log, reopened, ["run_id"], "left_semi", spread_by=["failed_time"])
-    return [upsert("runs", rows, deleted=replaced), upsert("failure_log", relogged, deleted=made)]
+    cleared, relogged = (
+        lookup(store.read(table), wanted.select("run_id"), ["run_id"], "left_semi", spread_by=["failed_time"])
+        for table, wanted in (("failure_log", made), ("cleared_failures", reopened))
+    )
+    return [
+        upsert("runs", rows, deleted=replaced),
+        upsert("repaired_failures", recovery.overwritten_values(runs, made), deleted=reopened),
+        upsert("failure_log", relogged, deleted=made),
+        upsert("cleared_failures", scrub_secrets(cleared, store.rules), deleted=reopened),
+    ]

@@ -7,44 +7,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.operators import run_state
+from runwatch.operators.keyed import narrowed_to
 from runwatch.operators.registry import with_run_url
-from runwatch.operators.snapshots import mask_runs
 from runwatch.plans.ingest import quarantine
 from runwatch.plans.views import LiveViews, Views
 from runwatch.schemas import columns_of
+from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, upsert
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
+# How a batch's first, last and first failed observation of a run compare with those already merged. The marks
+# first_seen and first_failed exist only for rows that this stream inserted or logged itself.
+_COMPARISONS = {
+    "is_own": "stored IS NULL OR first_seen IS NOT NULL",
+    "is_earlier": "coalesce(first.order < first_seen, stored IS NULL)",
+    "is_later": "coalesce(last.order > last_seen, true) AND coalesce(last.observed_at >= stored.modified_at, true)",
+    "fails_earlier": "failure IS NOT NULL AND coalesce(failure.order < first_failed, logged IS NULL)",
+}
+_NEXT_MARKS = (
+    "run_id",
+    "IF(is_earlier, first.order, first_seen) AS first_seen",
+    "greatest(last.order, last_seen) AS last_seen",
+    "IF(fails_earlier, failure.order, first_failed) AS first_failed",
+)
+
 
 def stream_run_state(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Record every observed run, log each failed one once, and quarantine unusable records.
 
-    A run is merged into its row from before the stream began, not into the stream's own earlier
-    output, so that a late first observation can still correct the columns fixed at insertion.
+    A run that was stored before takes only status, end and modification time. Spark keeps no state: each batch is
+    reduced to one row per run and merged by the positions in ``run_marks``, so a late row corrects just what it should.
     """
-    usable = F.isnull("reason")
-    milestones = (
-        mask_runs(LiveViews(store, options=pace.source_options).records(), store.rules)
-        .groupBy(
+
+    def reduce(records: DataFrame) -> DataFrame:
+        usable = F.isnull("reason")
+        grouped = records.groupBy(
             F.when(usable, F.col("run_id")).alias("run_id"),
             F.when(~usable, F.struct(*columns_of("quarantine"))).alias("reject"),
         )
-        .agg(*run_state.run_milestones())
-    )
+        return run_state.mask_milestones(grouped.agg(*run_state.run_milestones()), store.rules)
 
-    def record(batch: DataFrame, baseline: StateStore) -> list[Change]:
-        registry = Views(store).registry
-        observed = batch.dropna(subset="run_id")
-        updates = with_run_url(run_state.milestone_updates(observed), registry, store.rules)
-        stored_at = F.col("stored.modified_at")
-        fresh = run_state.with_stored(updates, baseline.read("runs")).where(
-            stored_at.isNull() | (F.col("modified_at") >= stored_at)
-        )
-        failures = with_run_url(run_state.milestone_failures(observed), registry, store.rules)
+    def record(batch: DataFrame) -> list[Change]:
+        registry, compared = Views(store).registry, materialize(_compare(batch.dropna(subset="run_id"), store))
+        changed = compared.where("is_later OR (is_earlier AND stored IS NOT NULL)")
+        updates = with_run_url(run_state.milestone_updates(changed), registry, store.rules)
+        failures = with_run_url(run_state.milestone_failures(compared.where("fails_earlier")), registry, store.rules)
         return [
-            upsert("runs", run_state.merged_runs(fresh)),
-            upsert("failure_log", run_state.unlogged_failures(failures, baseline.read("failure_log"), store.rules)),
+            upsert("runs", updates.selectExpr(*map(_merged, columns_of("runs")))),
+            upsert("failure_log", run_state.failure_entries(failures, store.rules)),
+            upsert("run_marks", compared.selectExpr(*_NEXT_MARKS)),
             quarantine(store, batch.where(F.isnull("run_id")).select("reject.*")),
         ]
 
-    return start("run-state", milestones, store, record, pace)
+    records = LiveViews(store, options=pace.source_options).records().drop("tasks", "message_source", "updated_at")
+    return start("run-state", records, store, record, pace, reduce)
+
+
+def _compare(milestones: DataFrame, store: StateStore) -> DataFrame:
+    marks, log = (narrowed_to(milestones, store.read(table), ["run_id"]) for table in ("run_marks", "failure_log"))
+    return (
+        run_state.with_stored(milestones, store.read("runs"))
+        .join(marks, "run_id", "left")
+        .join(log.select("run_id", F.lit(True).alias("logged")).distinct(), "run_id", "left")
+        .withColumns({name: F.expr(comparison) for name, comparison in _COMPARISONS.items()})
+    )
+
+
+def _merged(column: str) -> str:
+    if column == "run_id":
+        return column
+    if column == "job_parameters":
+        takes_new = "is_later AND is_own"
+    else:
+        takes_new = "is_later" if column in run_state.MUTABLE_COLUMNS else "is_earlier OR stored IS NULL"
+    return f"IF({takes_new}, {column}, stored.{column}) AS {column}"

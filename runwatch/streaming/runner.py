@@ -1,8 +1,8 @@
 """Running a stream so that each micro-batch changes the store exactly once.
 
 Feed rows can land days late and must still correct the result, so the jobs use no watermark.
-Their state is keyed by run or finer and is built from order-free aggregates, which makes the
-result independent of arrival order, batch sizes and repeats.
+What they remember, in a table or in Spark's state, is built from order-free aggregates, which makes
+the result independent of arrival order, batch sizes and repeats.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from runwatch.sources.scratch import materialize, scratch_scope
 from runwatch.sources.store import Change, StateStore
 
-# Turns a micro-batch, and the tables as they were before the stream's first commit, into changes.
-BatchHandler = Callable[[DataFrame, StateStore], Iterable[Change]]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,24 +42,28 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def start(name: str, updates: DataFrame, store: StateStore, handle: BatchHandler, pace: Pace) -> StreamingQuery:
-    """Commit the changes for every micro-batch of ``updates``, which holds only the keys that it touched.
+def start(
+    name: str,
+    updates: DataFrame,
+    store: StateStore,
+    handle: Callable[[DataFrame], Iterable[Change]],
+    pace: Pace,
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Reduce and store every micro-batch of ``updates``, and commit the changes that ``handle`` makes of it.
 
-    The stream's checkpoint lives in the store, and each commit records its batch number. A batch
-    that Spark delivers again after a stop is therefore recognized and skipped.
+    The handler sees the tables as they are then, so what was committed between two batches takes effect. The stream's
+    checkpoint lives in the store, and each commit records its batch number. A batch that Spark delivers again after a
+    stop is therefore recognized and skipped.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
             # Spark saves its own state only when the batch is computed, so this precedes the skip.
-            rows = materialize(batch, store.spark)
-            store.retrying(lambda: commit_once(rows, batch_id))
-
-    def commit_once(rows: DataFrame, batch_id: int) -> None:
-        mark = store.progress(name) or {"batch": -1, "baseline": store.version}
-        if batch_id > mark["batch"]:
-            changes = handle(rows, store.as_of(mark["baseline"]))
-            store.commit(f"{name}-{batch_id}", changes, {name: mark | {"batch": batch_id}})
+            rows = materialize(reduce(batch), store.spark)
+            store.refresh()
+            if batch_id > store.progress(name, -1):
+                store.commit(f"{name}-{batch_id}", handle(rows), {name: batch_id})
 
     return (
         updates.writeStream.outputMode("update")

@@ -8,25 +8,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.operators import adherence, live_signals
 from runwatch.operators.adherence import SLOT_KEY
-from runwatch.operators.keyed import union_all
-from runwatch.operators.live_signals import INSTANCE_KEY
+from runwatch.operators.keyed import lookup, union_all
+from runwatch.operators.live_signals import HOUR_KEY, INSTANCE_KEY
 from runwatch.plans.views import LiveViews, Views
+from runwatch.schemas import RECORD_KEY
 from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, append, replace, upsert
 from runwatch.streaming.runner import UNTIL_CAUGHT_UP, Pace, start
 
 
 def stream_long_running(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep ``overdue_runs`` current: the runs that were seen still going on past their time limit."""
-    views = LiveViews(store, options=pace.source_options)
-    overdue = live_signals.overdue_runs(views.observations(), views.registry, store.rules)
-    return start("long-running", overdue, store, lambda batch, _: [upsert("overdue_runs", batch)], pace)
+    """Keep ``overdue_runs`` current: the runs that were seen still going on past their time limit.
+
+    Each batch goes by the estimates as they are then.
+    """
+    observations = live_signals.runs_under_way(LiveViews(store, options=pace.source_options).observations())
+
+    def flag(batch: DataFrame) -> list[Change]:
+        overdue = materialize(live_signals.overdue_runs(batch, Views(store).registry, store.rules))
+        known = store.read("overdue_runs").join(overdue, "run_id", "left_semi")
+        return [upsert("overdue_runs", live_signals.merge_overdue(union_all([known, overdue])))]
+
+    return start("long-running", observations, store, flag, pace)
 
 
 def stream_hourly_status(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep ``hourly_status`` current: observations and runs per instance, hour and status."""
-    counts = live_signals.hourly_status(LiveViews(store, options=pace.source_options).observations())
-    return start("hourly-status", counts, store, lambda batch, _: [upsert("hourly_status", batch)], pace)
+    """Keep ``hourly_status`` current: observations and runs per instance, hour and status.
+
+    Spark keeps no state. The sightings are stored by date, and each batch recounts only the hours that it touches.
+    """
+    sightings = live_signals.status_sightings(LiveViews(store, options=pace.source_options).observations())
+
+    def recount(batch: DataFrame) -> list[Change]:
+        days = [day for (day,) in batch.select(F.to_date("hour_start")).distinct().collect()]
+        hours = batch.select(*HOUR_KEY).distinct()
+        known = lookup(store.read("status_sightings", days), hours, HOUR_KEY, "left_semi", spread_by=["poll_id"])
+        new = batch.join(known, RECORD_KEY, "left_anti")
+        counts = live_signals.hourly_status(union_all([known, new]))
+        return [append("status_sightings", new), upsert("hourly_status", counts)]
+
+    return start("hourly-status", sightings, store, recount, pace, lambda batch: batch.distinct())
 
 
 def stream_missed_slots(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -37,7 +58,7 @@ def stream_missed_slots(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> Stre
     """
     ranges = adherence.start_ranges(LiveViews(store, options=pace.source_options).observations(), store.rules)
 
-    def examine(batch: DataFrame, _: StateStore) -> list[Change]:
+    def examine(batch: DataFrame) -> list[Change]:
         days_before = store.read("observed_days")
         days = adherence.observed_days(union_all([days_before, batch]))
         closed = materialize(adherence.newly_closed_slots(Views(store).registry, days, days_before, store.rules))
@@ -62,7 +83,7 @@ def stream_failure_bursts(store: StateStore, pace: Pace = UNTIL_CAUGHT_UP) -> St
     """
     observations = LiveViews(store, options=pace.source_options).failed_observations()
 
-    def regroup(landed: DataFrame, _: StateStore) -> list[Change]:
+    def regroup(landed: DataFrame) -> list[Change]:
         batch = landed.distinct()
         arrived = live_signals.failure_periods(batch, store.rules).withColumn("touched", F.lit(True))
         known = store.read("failure_periods").join(batch.select(*INSTANCE_KEY).distinct(), INSTANCE_KEY, "left_semi")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from runwatch.queries.statements import statement
 from runwatch.schemas import TABLES
+from runwatch.sources.tables import Tables
 
 INPUT_TABLES = (
     "flow_registry",
@@ -61,7 +62,8 @@ def land(folder: Path, table: str, rows: Iterable[dict]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in types.items()])
     location = folder / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), location / f"{next(_numbers):06d}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), location / "_landing")
+    (location / "_landing").rename(location / f"{next(_numbers):06d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
@@ -110,6 +112,16 @@ def job_answer(run_id, result: str | None, seen: datetime, start=None, end=None,
     return answer(job_record(run_id, result, start, end, **fields), seen, "ws")
 
 
+def initial(store: Tables, table: str) -> DataFrame:
+    """A table as it was before a store's first commit."""
+    return Tables(store.spark, store.folder).read(table)
+
+
+def request(number: int, kind: str | None, payload, clock: str = "08:00") -> dict:
+    text = payload if isinstance(payload, str) else json.dumps(payload)
+    return {"request_id": number, "kind": kind, "requested_at": at(clock), "payload": text}
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """A result as dictionaries, with times in UTC whatever the machine's zone."""
     return [
@@ -129,9 +141,9 @@ def column_by(frame: DataFrame, key: str, *columns: str) -> dict:
 def sql_rows(folder: str, sql: str) -> list[dict]:
     """The result of DuckDB SQL over a folder of tables, in the form of `rows_of`."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        location = Path(folder, f"{table}.parquet")
-        connection.execute(f"CREATE VIEW {table} AS FROM '{location / '*.parquet' if location.is_dir() else location}'")
+    for location in Path(folder).glob("*.parquet"):
+        files = location / "*.parquet" if location.is_dir() else location
+        connection.execute(f"CREATE VIEW {location.stem} AS FROM '{files}'")
     cursor = connection.execute(sql)
     names = [column[0] for column in cursor.description]
     return [

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from runwatch import FLOW, JOB
-from runwatch.plans.catch_up import catch_up, pending_ticks
-from runwatch.plans.monitor import run_cycle
+from runwatch.plans.catch_up import catch_up
+from runwatch.plans.monitor import run_cycle, run_tick
 from runwatch.plans.recheck import run_recheck
+from runwatch.plans.timetable import TicksLost, owed_ticks
 from runwatch.queries.common import FIRST_MISSED_TICK, LAST_MISSED_TICK
 from runwatch.streaming.live_monitor import stream_live_monitor
 from tests.support.builders import at, column_by, flow, flow_answer, job, job_answer, land, stored
@@ -46,7 +47,7 @@ def test_resumes_from_its_last_commit(folder_with, store_on, stopped_at_commit,
     store, expected = store_on(folder), ByHand(folder)
     with stopped_at_commit(after=2):
         catch_up(store, FIRST, LAST, ticks_per_commit=2)
-    assert pending_ticks(store, FIRST, LAST)[0] == at("23:55")
+    assert min(owed_ticks(store, FIRST, {FLOW: LAST, JOB: LAST})) == at("23:55")
     catch_up(store, FIRST, LAST)
     version = store.version
     catch_up(store, FIRST, LAST)
@@ -61,11 +62,30 @@ def test_takes_over_from_timed_cycles(folder_with, store_on):
     run_cycle(store, FLOW, FIRST)
     run_cycle(store, JOB, FIRST)
     run_recheck(store, FIRST)
-    catch_up(store, FIRST - timedelta(hours=1), at("23:55"))
+    with pytest.raises(TicksLost, match="flow-monitor"):
+        catch_up(store, FIRST - timedelta(hours=1), at("23:55"))
+    catch_up(store, FIRST, at("23:55"))
     expected.run_ticks(FIRST, at("23:55"))
     expected.assert_matches(store)
 
 
+def test_a_timed_cycle_after_a_gap_first_replays_what_every_job_missed(folder_with, store_on):
+    folder = folder_with(**around_midnight(7, shared_ids=False))
+    store, expected = store_on(folder), ByHand(folder)
+    run_tick(store, FIRST)
+    run_cycle(store, FLOW, at("00:05", day=19))
+    expected.run_ticks(FIRST, at("00:00", day=19))
+    expected.monitor(FLOW, at("00:05", day=19))
+    expected.assert_matches(store)
+
+
+def test_a_timer_that_fires_a_little_off_leaves_no_gap(folder_with, store_on):
+    store = store_on(folder_with())
+    for clock in ("09:00:00.7", "09:06:10", "09:09:55"):
+        run_cycle(store, JOB, at(clock))
+    assert store.version == 3
+
+
 def test_a_repaired_run_that_a_slot_records_again_is_logged_again(folder_with, store_on):
     folder = folder_with(
         flow_registry=[flow(schedule="09:00,10:05")],
@@ -108,7 +128,7 @@ def test_live_monitor_equals_timed_cycles_across_stops(folder_with, store_on, st
     assert store.read("quarantine").count() > 0
 
 
-def test_live_monitor_does_not_wait_long_for_a_quiet_feed(folder_with, store_on):
+def test_live_monitor_does_not_wait_for_a_quiet_feed(folder_with, store_on):
     folder = folder_with(
         flow_registry=[flow(schedule="09:00")],
         job_registry=[job()],
@@ -122,3 +142,21 @@ def test_live_monitor_does_not_wait_long_for_a_quiet_feed(folder_with, store_on)
     stream_live_monitor(store, at("09:05")).awaitTermination()
     sent = column_by(store.read("outbox"), "channel", "cycle_time")
     assert sent == {"incident": at("09:05"), "flow_alert": at("09:05")}
+
+
+def test_live_monitor_loses_nothing_when_one_feed_is_an_hour_behind(folder_with, store_on):
+    folder = folder_with(
+        flow_registry=[flow(schedule="09:00")],
+        job_registry=[job(schedule="09:00")],
+        flow_feed=[flow_answer("r1", "Failed", at("10:20"), at("09:01"), at("10:18"))],
+        job_feed=[job_answer(1, "SUCCESS", at("09:20"), at("06:00"))],
+    )
+    store = store_on(folder)
+    stream_live_monitor(store, at("09:00")).awaitTermination()
+    late = [job_answer(2, "FAILED", at(seen), at("09:21"), at("09:23")) for seen in ("09:24", "10:20")]
+    land(Path(folder), "job_feed", late)
+    stream_live_monitor(store, at("09:00")).awaitTermination()
+    expected = ByHand(folder)
+    expected.run_ticks(at("09:00"), at("10:20"))
+    assert expected.alerted == ["2"]
+    expected.assert_matches(store)

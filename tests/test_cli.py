@@ -39,6 +39,7 @@ def test_from_registration_to_the_archive(spark, folder_with, tmp_path, capsys):
     assert "run_report" in capsys.readouterr().out
     assert run("stream", "hourly-status").read("hourly_status").count() == 2
 
+    assert len(run("compact").read("feed_files").inputFiles()) == 1
     run("show", "runs", "--output", tmp_path / "export", "--format", "csv")
     store = run("archive", "--now", "2025-03-20T01:00")
     assert store.read("runs").isEmpty()
@@ -51,6 +52,9 @@ def test_from_registration_to_the_archive(spark, folder_with, tmp_path, capsys):
     [
         ("ingest job", "job_observations"),
         ("merge flow --now 2025-03-18T22:00", "runs"),
+        ("tick --now 2025-03-18T22:00", "repaired_failures"),
+        ("update --changes {}/registration_requests.parquet", "flow_registry"),
+        ("import-registries job={}/job_registry.parquet --job-type JOB=job", "job_registry"),
         ("compact-history", "run_history"),
         ("scrub", "failure_log"),
         ("repair --now 2025-03-18T22:00", "repairs"),
@@ -59,7 +63,7 @@ def test_from_registration_to_the_archive(spark, folder_with, tmp_path, capsys):
     ],
 )
 def test_each_command_commits_its_table(spark, tangled, tmp_path, capsys, command, table):
-    main([*command.split(), "--store", str(tmp_path), "--tables", tangled])
+    main([*command.format(tangled).split(), "--store", str(tmp_path), "--tables", tangled])
     main(["folders", "--store", str(tmp_path)])
     assert f"{tmp_path}/{table}/" in capsys.readouterr().out
     assert not StateStore(spark, tmp_path).read(table).isEmpty()

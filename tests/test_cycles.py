@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 
 from runwatch import FLOW, JOB, PLATFORMS
-from runwatch.plans.monitor import run_cycle, write_outbox
+from runwatch.operators import snapshots
+from runwatch.plans.monitor import run_cycle, run_tick, write_outbox
 from runwatch.plans.recheck import run_recheck
 from runwatch.queries import notifications
 from runwatch.queries.common import AS_OF
-from tests.support.builders import assert_same_rows, at, column_by, flow, flow_answer, job, job_answer, rows_of
+from runwatch.sources.feeds import READERS
+from tests.support.builders import assert_same_rows, at, column_by, flow, flow_answer, job, job_answer, land, rows_of
 from tests.support.by_hand import ByHand
+from tests.support.tangle import Tangle
 
 WRITTEN = ("runs", "failure_log", "incident_log", "alert_log", "outbox", "quarantine")
 
@@ -100,9 +103,7 @@ def test_routing_falls_back_by_row_and_not_by_value(spark, folder_with, configur
 
 
 @pytest.mark.parametrize("platform", PLATFORMS)
-def test_a_cycle_survives_a_stop_and_changes_nothing_the_second_time(
-    tangled, store_on, stopped_at_commit, tmp_path, platform
-):
+def test_a_cycle_survives_a_stop_and_changes_nothing_the_second_time(tangled, store_on, stopped_at_commit, platform):
     store, expected = store_on(tangled), ByHand(tangled)
     with stopped_at_commit():
         run_cycle(store, platform, AS_OF)
@@ -113,7 +114,7 @@ def test_a_cycle_survives_a_stop_and_changes_nothing_the_second_time(
     assert expected.messages
     expected.assert_matches(store)
 
-    unaware = store.branch(tmp_path)
+    unaware = store_on(store.root)
     run_cycle(unaware, platform, AS_OF)
     assert unaware.version == 1
     for table in WRITTEN:
@@ -142,5 +143,36 @@ def test_replaying_a_cycle_leaves_one_copy_and_other_cycles_untouched(tangled, s
     assert {message["cycle_time"] for message in both} == {at("21:55"), at("22:00")}
     assert_same_rows(rows_of(store.read("outbox")), both)
     for path, content in earlier.items():
-        assert "/outbox/cycle-20250318T215500Z" in path
+        assert "/outbox/commit=cycle-20250318T215500Z" in path
         assert Path(path.removeprefix("file:")).read_bytes() == content
+
+
+def test_a_later_cycle_parses_only_new_files_and_masks_only_polled_runs(folder_with, store_on, monkeypatch):
+    def counting(function, counts: list):
+        return lambda rows, rules: counts.append(rows.count()) or function(rows, rules)
+
+    # The password is made up for this test.
+    old = [flow_answer(f"old{n}", "Succeeded", at("06:00"), parameters={"password": "clear"}) for n in range(50)]
+    folder = folder_with(flow_registry=[flow(schedule="09:00")], flow_feed=old)
+    store, parsed, masked = store_on(folder), [], []
+    run_cycle(store, FLOW, at("09:00"))
+    land(Path(folder), "flow_feed", [flow_answer(f"new{n}", "Queued", at("09:04"), at("09:01")) for n in range(3)])
+    monkeypatch.setitem(READERS, FLOW, counting(READERS[FLOW], parsed))
+    monkeypatch.setattr(snapshots, "mask_runs", counting(snapshots.mask_runs, masked))
+    run_cycle(store, FLOW, at("09:05"))
+    assert (parsed, masked) == ([3, 1], [1])
+    assert store.read("reported_runs").count() == 53 and "clear" not in str(rows_of(store.read("reported_runs")))
+
+
+def test_ticks_equal_the_plain_loop_when_rows_land_late(folder_with, store_on):
+    tables = Tangle(seed=6).tables()
+    feeds = {name: tables.pop(name) for name in ("flow_feed", "job_feed")}
+    folder = folder_with(**tables)
+    store, expected = store_on(folder), ByHand(folder)
+    for part, tick in enumerate([at("21:50"), at("21:55"), at("22:00")]):
+        for name, rows in feeds.items():
+            land(Path(folder), name, rows[part::3] + rows[:20])
+        run_tick(store, tick)
+        expected.observations = ByHand(folder).observations
+        expected.run_ticks(tick, tick)
+    expected.assert_matches(store)

@@ -13,7 +13,7 @@ from runwatch import Tables
 from runwatch.plans.loading import LoadRefused, load_exports
 from runwatch.sources.exports import write_export
 from runwatch.sources.tables import load_table
-from tests.support.builders import assert_same_rows, at, rows_of, stored
+from tests.support.builders import assert_same_rows, at, initial, rows_of, stored
 
 # Deliberately awkward text, made up for the test.
 AWKWARD = [None, "", " ", '""', '"', "\\", '\\"', "a,b", "\r", "\n", "a\r\nb", "#", "007", "null", "\\N", '"\0']
@@ -30,7 +30,7 @@ def test_any_text_survives_an_export(folder_with, store_on, tmp_path_factory, te
     write_export(store.read("run_history"), path)
     for _ in range(2):
         load_exports(store, {"run_history": path})
-    assert_same_rows(rows_of(store.read("run_history")), rows_of(store.as_of(0).read("run_history")))
+    assert_same_rows(rows_of(store.read("run_history")), rows_of(initial(store, "run_history")))
 
 
 @pytest.mark.parametrize(

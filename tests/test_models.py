@@ -17,7 +17,16 @@ from runwatch.models.failure_risk import RiskModel, upcoming_features
 from runwatch.operators.reliability import known_failures
 from runwatch.queries import models
 from runwatch.queries.common import TRAINED_UNTIL
-from tests.support.builders import YESTERDAY, assert_same_rows, at, column_by, rows_of, stated_rows, stored
+from tests.support.builders import (
+    YESTERDAY,
+    assert_same_rows,
+    at,
+    column_by,
+    flow_answer,
+    rows_of,
+    stated_rows,
+    stored,
+)
 
 
 @pytest.fixture
@@ -153,3 +162,55 @@ def test_causes_see_past_shared_headers_stack_frames_and_languages(spark, folder
     assert sorted(groups.values()) == ["abcd", "ef", "g"]
     summary = column_by(models.error_cause_summary(spark, folder), "cause", "pattern_count", "run_count", "example")
     assert summary["FULL"] == (2, 4, "Disk 1 is full on orders")
+
+
+def test_indented_causes_and_exception_names_tell_causes_apart(spark, folder_with):
+    messages = {
+        "a": "Task failed:\n    Disk 1 is full",
+        "b": "Task failed:\n    Disk 2 is full",
+        "c": "Task failed:\n    Nobody answered",
+        "d": "Step 3 threw java.lang.OutOfMemoryError",
+        "e": "Step 4 threw java.lang.OutOfMemoryError",
+        "f": "Step 3 threw java.io.IOException",
+        "g": "Query ended with error 1205",
+        "h": "Query ended with error 2627",
+    }
+    folder = folder_with(failure_log=[stored(run_id, None, error_message=text) for run_id, text in messages.items()])
+    groups = defaultdict(str)
+    for run_id, cause in sorted(column_by(models.error_cause_clusters(spark, folder), "run_id", "cause").items()):
+        groups[cause] += run_id
+    assert sorted(groups.values()) == ["ab", "c", "de", "f", "g", "h"]
+
+
+def test_an_error_code_can_be_told_from_an_exception_name_or_a_number(spark, folder_with):
+    messages = {"MEMORY": "Step threw java.lang.OutOfMemoryError", "IO": "Step threw io_error", "LOCK": "Step threw 1205"}
+    log = [stored(code, None, error_code=code, error_message=text, as_of_date=YESTERDAY) for code, text in messages.items()]
+    log += [stored(text, None, error_message=text) for text in messages.values()]
+    unlabeled = models.error_code_prediction(spark, folder_with(failure_log=log)).where("role = 'unlabeled'")
+    assert column_by(unlabeled, "predicted_code", "error_message") == messages
+
+
+def test_discovered_schedules_agree_with_the_registered_ones(spark, ordinary):
+    def minutes(clocks: str | None) -> set[int]:
+        return {60 * int(clock[:2]) + int(clock[3:]) for clock in (clocks or "").split(",") if clock}
+
+    def near(times: set[int], others: set[int]) -> list[bool]:
+        return [any(abs((time - other + 720) % 1440 - 720) <= 5 for other in others) for time in times]
+
+    slots, right, recalled = defaultdict(set), [], []
+    for slot in stated_rows(ordinary, "slot_times"):
+        if slot["time_of_day"] is not None:
+            slots[slot["platform"], slot["instance"], slot["job_id"]].add(slot["time_of_day"].seconds / 60)
+    for *key, _, schedule in models.schedule_discovery(spark, ordinary).collect():
+        if registered := slots[tuple(key)]:
+            right += near(minutes(schedule), registered)
+            recalled += near(registered, minutes(schedule))
+    assert len(recalled) > 2000 and fmean(right) > 0.93 and fmean(recalled) > 0.93
+
+
+def test_a_schedule_wraps_at_midnight_and_ignores_stray_starts(spark, folder_with):
+    starts = [at("23:59", 14), at("00:01", 16), at("00:00", 17), at("12:34", 15)]
+    feed = [flow_answer(str(start), "Queued", at("12:00"), start) for start in starts]
+    feed += [flow_answer(f"r{day}", None, at("12:00"), at(f"{day}:00", day), pipeline_name="manual") for day in (14, 15)]
+    found = models.schedule_discovery(spark, folder_with(flow_feed=feed * 2))
+    assert column_by(found, "job_id", "run_count", "schedule") == {"load": (4, "23:59"), "manual": (2, None)}

@@ -9,7 +9,7 @@ import pytest
 
 from runwatch import FLOW, JOB
 from runwatch.plans.recheck import run_recheck
-from runwatch.queries import recovery
+from runwatch.queries import audits, recovery
 from runwatch.queries.common import AS_OF
 from tests.support.builders import at, column_by, flow, flow_answer, job, job_answer, stored
 from tests.support.by_hand import ByHand
@@ -50,10 +50,10 @@ def test_a_job_rerun_must_be_among_the_ten_newest_runs(spark, folder_with, newer
     assert column_by(recovery.job_recovery_matches(spark, folder), "run_id", "rerun_id") == {"failed": rerun_id}
 
 
-@pytest.mark.parametrize("split", [False, True])
+@pytest.mark.parametrize("many_ranges", [False, True])
 @pytest.mark.parametrize("platform", [FLOW, JOB])
-def test_assignment_equals_failures_choosing_one_by_one(spark, folder_with, request, platform, split):
-    if split:
+def test_assignment_equals_failures_choosing_one_by_one(spark, folder_with, request, platform, many_ranges):
+    if many_ranges:
         request.getfixturevalue("as_if_large")
     random, names = Random(11), [str(number) for number in range(40)]
 
@@ -87,3 +87,12 @@ def test_the_recheck_changes_both_tables_or_neither(tangled, store_on, stopped_a
     assert not any(run_recheck(store, AS_OF).values())
     expected.recheck(AS_OF)
     expected.assert_matches(store)
+
+
+def test_a_repaired_failure_is_not_taken_for_an_unrecorded_one(spark, folder_with, store_on):
+    feed = [flow_answer(run_id, "Failed", at("09:30"), at("09:00")) for run_id in ("recorded", "missed")]
+    feed.append(flow_answer("fix", "Succeeded", at("11:00"), at("10:00")))
+    runs = [stored("recorded", "FAILURE", end_time=at("09:20"))]
+    store = store_on(folder_with(flow_registry=[flow()], runs=runs, flow_feed=feed))
+    assert run_recheck(store, AS_OF)[FLOW] == 1
+    assert list(column_by(audits.unrecorded_failures(spark, store.root), "run_id", "job_id")) == ["missed"]

@@ -7,17 +7,17 @@ from itertools import accumulate
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from runwatch.operators.keyed import absent_from, lookup
+from runwatch.operators.keyed import absent_from, lookup, lookup_in_large
 from runwatch.operators.ordered import descending_ranks, totals_before
-from runwatch.queries import streams
 from runwatch.queries.catalog import QUERIES
 from runwatch.sources.scratch import scratch_scope
 from tests.support.builders import at, column_by
 
-BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ != streams.__name__]
+# The queries that run ticks, cut down to a few.
+STRETCHES = {"monitor_catch_up": {"last": at("21:50")}, "stream_live_monitor": {"first": at("01:40", day=19)}}
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
@@ -42,7 +42,7 @@ def plans_of(spark, data_root, monkeypatch, configure):
         write(writer, *arguments)
 
     def run(name: str) -> list[str]:
-        stretch = {"last": at("21:50")} if name == "monitor_catch_up" else {}
+        stretch = STRETCHES.get(name, {})
         with scratch_scope(spark):
             return [plan_of(QUERIES[name](spark, str(data_root / "sf0.001"), **stretch)), *plans]
 
@@ -59,12 +59,13 @@ def skewed(spark, configure) -> DataFrame:
     return spark.range(60_000).select(key.alias("key"), F.col("id").alias("run_id"), moment.alias("at"))
 
 
-@pytest.mark.parametrize("name", BATCH_QUERIES)
+@pytest.mark.parametrize("name", QUERIES)
 def test_no_query_pairs_rows_leaves_the_jvm_orders_globally_or_parses_a_feed_twice(plans_of, name):
     plans = "\n".join(plans_of(name))
     assert not FORBIDDEN.search(plans)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plans)
-    assert all(plans.count(f"/{feed}.parquet") <= 1 for feed in ("flow_feed", "job_feed"))
+    whole_scans = "\n".join(line for line in plans.splitlines() if "IsNotNull(poll_id)" not in line)
+    assert all(whole_scans.count(f"/{feed}.parquet") <= 1 for feed in ("flow_feed", "job_feed"))
 
 
 def test_reports_prune_history_by_date_and_column(plans_of):
@@ -73,6 +74,11 @@ def test_reports_prune_history_by_date_and_column(plans_of):
     assert "error_message" not in scan
 
 
+def test_the_cards_read_only_the_history_of_the_local_day(plans_of):
+    (scan,) = (line for line in plans_of("status_kpis")[0].splitlines() if "run_history.parquet" in line)
+    assert "GreaterThanOrEqual(start_time" in scan and "LessThan(start_time" in scan
+
+
 def test_only_the_runs_of_the_day_are_read_to_find_unlogged_slots(plans_of):
     assert "EqualTo(as_of_date,2025-03-18)" in plans_of("unlogged_slots")[0]
 
@@ -84,12 +90,12 @@ def test_the_newest_runs_are_cut_before_the_shuffle(plans_of):
 
 
 def test_a_running_total_spreads_a_busy_key(skewed):
-    def scanned(**options) -> DataFrame:
-        return totals_before(skewed, ["key"], ["at", "run_id"], {"total": (F.sum, F.col("run_id"))}, **options)
-
-    assert largest_share(scanned(split=False)) > 0.33
-    assert largest_share(scanned()) < 0.08
-    assert scanned().subtract(scanned(split=False)).isEmpty()
+    scanned = totals_before(skewed, ["key"], ["at", "run_id"], {"total": (F.sum, F.col("run_id"))})
+    before = Window.partitionBy("key").orderBy("at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    windowed = skewed.withColumn("total", F.sum("run_id").over(before))
+    assert largest_share(windowed) > 0.33
+    assert largest_share(scanned) < 0.08
+    assert scanned.subtract(windowed).isEmpty()
 
 
 def test_a_lookup_spreads_a_busy_key_and_lets_spark_split_it_further(skewed, configure):
@@ -105,6 +111,14 @@ def test_a_lookup_spreads_a_busy_key_and_lets_spark_split_it_further(skewed, con
     assert "skew=true" in plan_of(unsalted)
 
 
+def test_a_lookup_in_a_large_table_spreads_a_busy_key_and_null_keys(skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, table = skewed.withColumn("key", F.expr("IF(run_id % 3 = 1, NULL, key)")), skewed.groupBy("key").count()
+    joined = lookup_in_large(rows, table, ["key"])
+    assert largest_share(joined) < 0.12
+    assert joined.count() == 60_000 and joined.subtract(rows.join(table, "key", "left")).isEmpty()
+
+
 def test_a_few_rows_filter_a_large_log_before_it_is_shuffled(spark):
     unlogged = absent_from(spark.range(-2, 2), spark.range(5_000_000), ["id"])
     assert re.search(r"Exchange hashpartitioning[\s\S]*BroadcastHashJoin .*LeftSemi", plan_of(unlogged))

@@ -1,7 +1,10 @@
-"""Commits, versions and intermediate tables."""
+"""Commits, partitions and intermediate tables."""
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,15 +12,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from runwatch import StateStore
-from runwatch.sources.scratch import materialize, scratch_scope, shared_folder
-from runwatch.sources.store import CommitConflict, append, delete, replace, upsert
-from tests.support.builders import rows_of, stored
+from runwatch.plans import maintenance
+from runwatch.plans.views import Views
+from runwatch.sources import files
+from runwatch.sources.scratch import LOCAL_FOLDER_VARIABLE, materialize, scratch_scope, shared_folder
+from runwatch.sources.store import append, delete, replace, upsert
+from tests.support.builders import TODAY, YESTERDAY, at, initial, rows_of, stored
 
 
 @pytest.fixture
 def store(folder_with, store_on):
-    log = [stored(run_id, None, error_code="old") for run_id in ("a", "a", "b", None)]
-    return store_on(folder_with(failure_log=log, alert_log=[{"run_id": "a"}]), max_folders=3)
+    days = {"a": YESTERDAY, "b": TODAY, None: None}
+    log = [stored(run_id, None, error_code="old", as_of_date=days[run_id]) for run_id in ("a", "a", "b", None)]
+    return store_on(folder_with(failure_log=log, alert_log=[{"run_id": "a"}]))
 
 
 def codes(store) -> list[tuple]:
@@ -25,27 +32,53 @@ def codes(store) -> list[tuple]:
 
 
 def entries(store, run_id: str, code: str):
-    return store.as_of(0).read("failure_log").where(F.col("run_id") == run_id).withColumn("error_code", F.lit(code))
+    return initial(store, "failure_log").where(F.col("run_id") == run_id).withColumn("error_code", F.lit(code))
 
 
-def test_the_last_change_to_a_key_decides_and_earlier_versions_stay_readable(spark, store):
+def files_of(store, table: str, day: date | str = "") -> set[str]:
+    return {path for path in store.read(table).inputFiles() if f"={day}" in path}
+
+
+def test_the_last_change_to_a_key_decides_and_earlier_readers_are_not_disturbed(spark, store):
     store.commit("one", [delete("failure_log", entries(store, "a", "any"))])
     store.commit("two", [upsert("failure_log", entries(store, "b", "new"))])
+    reader = StateStore(spark, store.root)
     store.commit("three", [upsert("failure_log", entries(store, "a", "back"), deleted=entries(store, "b", "any"))])
-    assert codes(store.as_of(0)) == [("", "old"), ("a", "old"), ("a", "old"), ("b", "old")]
-    assert codes(store.as_of(2)) == [("", "old"), ("b", "new")]
+    assert codes(StateStore(spark, store.folder)) == [("", "old"), ("a", "old"), ("a", "old"), ("b", "old")]
+    assert codes(reader) == [("", "old"), ("b", "new")]
     assert codes(StateStore(spark, store.root)) == [("", "old"), ("a", "back"), ("a", "back")]
 
 
-def test_a_table_in_many_folders_is_rewritten_as_one(store):
-    for number in range(6):
-        alerts = store.as_of(0).read("alert_log")
-        changes = [upsert("failure_log", entries(store, "b", str(number))), append("alert_log", alerts)]
-        store.commit("step", changes)
-    assert codes(store) == [("", "old"), ("a", "old"), ("a", "old"), ("b", "5")]
-    assert store.read("alert_log").count() == 7
-    for table in ("failure_log", "alert_log"):
-        assert len({Path(path).parent for path in store.read(table).inputFiles()}) <= 4
+def test_a_change_rewrites_only_the_days_that_hold_its_keys_and_an_empty_one_nothing(store):
+    store.commit("one", [upsert("failure_log", entries(store, "b", "1"))])
+    before = files_of(store, "failure_log")
+    store.commit("empty", [upsert("failure_log", entries(store, "nobody", "1"))])
+    assert files_of(store, "failure_log") == before
+    store.commit("two", [upsert("failure_log", entries(store, "b", "2"))])
+    assert files_of(store, "failure_log") - before == files_of(store, "failure_log", TODAY) != set()
+    assert store.read("failure_log", [YESTERDAY]).count() == 2
+
+
+def test_compacting_merges_only_days_with_several_folders(store):
+    store.commit("whole", [replace("failure_log", store.read("failure_log"))])
+    for number in range(4):
+        store.commit("step", [append("failure_log", entries(store, "b", str(number)))])
+    before, older = codes(store), files_of(store, "failure_log", YESTERDAY)
+    store.compact("failure_log")
+    assert (codes(store), files_of(store, "failure_log", YESTERDAY)) == (before, older)
+    assert len(files_of(store, "failure_log", TODAY)) == 1
+
+
+def test_thirty_archives_leave_old_history_alone_and_reports_skip_it(folder_with, store_on, configure):
+    store = store_on(folder_with(runs=[stored(str(day), None, as_of_date=date(2025, 3, day)) for day in range(1, 30)]))
+    written = set()
+    for day in range(2, 32):
+        maintenance.archive(store, at("01:00", day))
+        assert written <= (written := files_of(store, "run_history"))
+    assert len(written) == store.read("run_history").count() == 29
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = Views(store).run_report(at("12:00", 31))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*as_of_date#\d+ >= 2025-03-24", plan)
 
 
 def test_a_failed_write_commits_nothing(store):
@@ -60,37 +93,23 @@ def test_a_job_that_read_stale_tables_cannot_commit(spark, store):
     rival = StateStore(spark, store.root, store.folder)
     stale = rival.read("failure_log").withColumn("workspace_id", F.col("instance"))
     store.commit("first", [delete("failure_log", entries(store, "a", "any"))], {"job": 1})
-    with pytest.raises(CommitConflict, match="failure_log"):
+    with pytest.raises(FileExistsError, match="Another writer"):
         rival.commit("second", [append("alert_log", stale)], {"job": 2})
     assert StateStore(spark, store.root).progress("job") == 1
 
 
-def test_jobs_on_different_tables_pass_each_other(spark, store):
-    rival = StateStore(spark, store.root, store.folder)
-    store.commit("first", [delete("failure_log", entries(store, "a", "any"))], {"one": 1})
-    rival.commit("second", [append("alert_log", rival.read("alert_log"))], {"two": 2})
-    latest = StateStore(spark, store.root)
-    assert (latest.read("failure_log").count(), latest.read("alert_log").count()) == (2, 2)
-    assert (latest.progress("one"), latest.progress("two")) == (1, 2)
-
-
-def test_a_conflicting_job_runs_again_on_the_newer_tables(spark, store):
-    rival = StateStore(spark, store.root, store.folder)
-
-    def double() -> None:
-        rows = rival.read("alert_log")
-        if store.version == 0:
-            store.commit("meanwhile", [append("alert_log", store.read("alert_log"))])
-        rival.commit("double", [append("alert_log", rows)])
-
-    rival.retrying(double)
-    assert rival.read("alert_log").count() == 4
+def test_of_writers_that_race_exactly_one_wins(spark, tmp_path):
+    with ThreadPoolExecutor(4) as pool:
+        for path in (f"{tmp_path}/{number}" for number in range(40)):
+            attempts = {text: pool.submit(files.publish_text, spark, path, text) for text in "abcd"}
+            winners = [text for text, attempt in attempts.items() if not attempt.exception()]
+            assert winners == [files.published_text(spark, path)]
 
 
-def test_folders_stay_in_use_while_a_table_or_a_stream_needs_them(store):
-    for label, progress in (("dropped", {}), ("baseline", {}), ("current", {"stream": {"baseline": 2}})):
-        store.commit(label, [replace("alert_log", store.read("alert_log"))], progress)
-    assert {Path(folder).stem for folder in store.folders_in_use()} == {"baseline", "current"}
+def test_only_the_folders_of_current_rows_stay_in_use(store):
+    for label, change in (("dropped", replace), ("current", replace), ("added", append)):
+        store.commit(label, [change("alert_log", store.read("alert_log"))])
+    assert {Path(folder).parent.stem for folder in store.folders_in_use()} == {"commit=current", "commit=added"}
 
 
 def test_rows_must_fit_their_table(store):
@@ -98,13 +117,12 @@ def test_rows_must_fit_their_table(store):
         store.commit("wrong", [replace("failure_log", store.read("failure_log").withColumn("error_code", F.lit(1)))])
 
 
-def test_a_branch_starts_from_the_store_and_leaves_it_alone(store, tmp_path):
+def test_a_store_can_start_from_another_and_leaves_it_alone(store, store_on):
     store.commit("one", [delete("failure_log", entries(store, "a", "any"))])
-    branch = store.branch(tmp_path, start_empty=["alert_log"])
-    branch.commit("two", [upsert("failure_log", entries(store, "b", "new"))])
+    trial = store_on(store.root)
+    trial.commit("two", [upsert("failure_log", entries(store, "b", "new"))])
     store.refresh()
-    assert (codes(store), codes(branch)) == ([("", "old"), ("b", "old")], [("", "old"), ("b", "new")])
-    assert branch.read("alert_log").isEmpty()
+    assert (codes(store), codes(trial)) == ([("", "old"), ("b", "old")], [("", "old"), ("b", "new")])
 
 
 def test_a_mistyped_folder_is_not_taken_for_empty_tables(spark, tmp_path):
@@ -124,7 +142,8 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch, tmp_path):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, str(tmp_path))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -10,7 +10,8 @@ from random import Random
 import pytest
 
 from runwatch import PLATFORMS, StateStore
-from runwatch.streaming import notifications, recoveries, run_state, signals
+from runwatch.plans import maintenance, registration
+from runwatch.streaming import config_changes, notifications, recoveries, run_state, signals
 from runwatch.streaming.runner import Pace
 from tests.support.builders import (
     TODAY,
@@ -19,7 +20,11 @@ from tests.support.builders import (
     column_by,
     flow,
     flow_answer,
+    initial,
+    job,
+    job_answer,
     land,
+    request,
     rows_of,
     stated_rows,
     stored,
@@ -35,7 +40,7 @@ def after_rough_ride(spark, folder_with, store_on, stopped_at_commit):
     def ride(start, **overrides) -> tuple[StateStore, str]:
         tables = Tangle(seed=1, runs=400).tables() | overrides
         parts = {}
-        for feed in ("flow_feed", "job_feed"):
+        for feed in ("flow_feed", "job_feed", "registration_requests"):
             Random(2).shuffle(tables[feed])
             tables[feed], *parts[feed] = (tables[feed][index::4] for index in range(4))
         folder = folder_with(**tables)
@@ -46,7 +51,7 @@ def after_rough_ride(spark, folder_with, store_on, stopped_at_commit):
                 land(Path(folder), feed, files[index])
 
         def run() -> None:
-            start(StateStore(spark, root, folder, max_folders=2), pace=Pace(max_files=1)).awaitTermination()
+            start(StateStore(spark, root, folder), pace=Pace(max_files=1)).awaitTermination()
 
         land_part(0)
         with stopped_at_commit(after=1):
@@ -116,7 +121,7 @@ def test_job_alerts_are_sent_and_logged_once(after_rough_ride):
     store, folder = after_rough_ride(notifications.stream_job_alerts)
     alerted = assert_table_matches_sql(store, "alerted_job_runs", folder, "stream_job_alerts")
     assert run_ids(rows_of(store.read("outbox"))) == run_ids(alerted)
-    assert run_ids(rows_of(store.read("alert_log"))) == run_ids([*alerted, *rows_of(store.as_of(0).read("alert_log"))])
+    assert run_ids(rows_of(store.read("alert_log"))) == run_ids([*alerted, *rows_of(initial(store, "alert_log"))])
 
 
 def test_incidents_get_one_ticket_and_failures_one_alert(after_rough_ride):
@@ -154,7 +159,7 @@ def test_a_repair_is_undone_when_its_rerun_turns_out_to_have_failed(step_by_step
     assert (run_ids(rows_of(store.read("runs"))), store.read("failure_log").count()) == (["r"], 0)
     store = arrive(flow_answer("r", "Failed", at("10:35"), at("10:00")))
     for table in ("runs", "failure_log", "repairs"):
-        assert_same_rows(rows_of(store.read(table)), rows_of(store.as_of(0).read(table)))
+        assert_same_rows(rows_of(store.read(table)), rows_of(initial(store, table)))
 
 
 def test_a_late_observation_withdraws_a_missed_slot(step_by_step):
@@ -183,3 +188,71 @@ def test_a_late_failure_joins_two_bursts(step_by_step):
     assert column_by(store.read("failure_bursts"), "first_seen", "job_count") == {at("10:00"): 2, at("10:29"): 2}
     store = arrive(*failures("09:50", "10:20"))
     assert column_by(store.read("failure_bursts"), "first_seen", "job_count") == {at("09:50"): 6}
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "result"),
+    [(notifications.stream_job_alerts, "outbox", "FAILED"), (signals.stream_long_running, "overdue_runs", None)],
+)
+def test_a_job_registered_while_a_stream_runs_is_watched(spark, folder_with, store_on, start, table, result):
+    folder = folder_with(registration_requests=[request(1, "job", job(estimated_duration=5))])
+    store = store_on(folder)
+    stream = start(store, Pace("1 second"))
+    try:
+        stream.processAllAvailable()
+        registration.register_jobs(StateStore(spark, store.root, folder))
+        land(Path(folder), "job_feed", [job_answer(1, result, at("12:00"), at("09:00"))])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert run_ids(rows_of(store.read(table))) == ["1"]
+
+
+def test_a_scrub_survives_a_repair_and_its_undoing(step_by_step):
+    # The password is made up for this test.
+    failure = stored("f", "FAILURE", end_time=at("09:00"), job_parameters='{"password":"clear"}')
+    start = partial(recoveries.stream_recoveries, day=TODAY)
+    arrive = step_by_step(start, flow_registry=[flow()], runs=[failure], failure_log=[failure])
+    maintenance.scrub_secrets(arrive(flow_answer("r", "Queued", at("10:00"))))
+    masked = '{"password":"***MASKED***"}'
+    store = arrive(flow_answer("r", "Succeeded", at("10:30"), at("10:00")))
+    assert column_by(store.read("runs"), "run_id", "job_parameters") == {"r": masked}
+    store = arrive(flow_answer("r", "Failed", at("10:35"), at("10:00")))
+    for table in ("runs", "failure_log"):
+        assert column_by(store.read(table), "run_id", "job_parameters") == {"f": masked}
+
+
+def test_run_state_leaves_the_parameters_of_a_stored_run(step_by_step):
+    arrive = step_by_step(run_state.stream_run_state, runs=[stored("old", "RUNNING", job_parameters="{}")])
+    store = arrive(*(flow_answer(name, "Succeeded", at("10:00"), parameters={"n": 1}) for name in ("old", "new")))
+    expected = {"old": ("SUCCESS", "{}"), "new": ("SUCCESS", '{"n":1}')}
+    assert column_by(store.read("runs"), "run_id", "status", "job_parameters") == expected
+
+
+def test_late_requests_and_failures_correct_the_judgement_and_repeat_no_alert(after_rough_ride, store_on):
+    store, folder = after_rough_ride(config_changes.stream_config_changes)
+    judged = assert_table_matches_sql(store, "judged_failures", folder, "stream_config_changes")
+    sent = column_by(store.read("outbox"), "message_key", "run_id")
+    assert {f"failure_alert/{row['platform']}/{row['run_id']}" for row in judged if row["alert"]} <= set(sent)
+    at_once = store_on(folder)
+    config_changes.stream_config_changes(at_once).awaitTermination()
+    for table in ("flow_registry", "job_registry"):
+        assert_same_rows(rows_of(store.read(table)), rows_of(at_once.read(table)))
+
+
+def test_a_failure_is_judged_by_the_settings_of_its_moment(step_by_step):
+    ids = {"pipeline_name": "load", "data_factory": "fac"}
+    requests = [
+        request(9, "flow", ids | {"data_product": "Fleet"}, "09:00"),
+        request(2, "flow", ids | {"is_tracking": "N", "incident_creation": "mistyped"}, "10:00"),
+        request(3, "flow", ids | {"is_tracking": "Y", "incident_creation": None, "data_product": ""}, "11:00"),
+    ]
+    arrive = step_by_step(config_changes.stream_config_changes, registration_requests=requests)
+    store = arrive(*(flow_answer(clock, "Failed", at(clock)) for clock in ("08:59", "09:00", "10:30", "11:00")))
+    assert column_by(store.read("judged_failures"), "run_id", "request_id", "alert", "incidents_on", "data_product") == {
+        "08:59": (None, False, False, "Unknown"),
+        "09:00": (9, True, True, "Fleet"),
+        "10:30": (2, False, True, "Fleet"),
+        "11:00": (3, True, False, "Unknown"),
+    }
+    assert column_by(store.read("flow_registry"), "job_type", "is_tracking", "incident_creation") == {"flow": ("Y", None)}
