@@ -16,15 +16,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def unpack(rows: DataFrame, struct_col: str) -> DataFrame:
-    """Replace a struct column, and any column named like one of its fields, by those fields."""
-    return rows.drop(*rows.schema[struct_col].dataType.names).select("*", f"{struct_col}.*").drop(struct_col)
-
-
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a struct expression as columns."""
+    """Add the fields of a struct expression as columns. One named like an existing column takes its place."""
     name = unused_name(rows, "fields")
-    return unpack(rows.withColumn(name, fields), name)
+    packed = rows.withColumn(name, fields)
+    return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
