@@ -77,7 +77,7 @@ def fit_toxicity_model(
     crf = fit_chain_crf(features[:, used], opens[used], tags[used], len(known))
 
     pooled = _pooled(crf.chances(features, opens), text, lengths)
-    pooling = fit_logistic(pooled, np.arange(len(lengths)) >= len(clean), ridge=0.1) if tags.any() else _NEVER_TOXIC
+    pooling = _fit_pooling(pooled, np.arange(len(lengths)) >= len(clean)) if tags.any() else _NEVER_TOXIC
     return ToxicityModel(known, crf, pooling)
 
 
@@ -115,6 +115,12 @@ def _pooled(toxic: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndar
     return np.column_stack([peak, np.log1p(mass), peak * np.log1p(lengths), np.ones(len(lengths))])
 
 
+def _fit_pooling(pooled: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Weights for `_pooled`. More text around a mention may dilute it, but is not allowed to make it count for more."""
+    weights = fit_logistic(pooled, is_toxic, ridge=0.1)
+    return weights if weights[2] <= 0 else fit_logistic(pooled * [1, 1, 0, 1], is_toxic, ridge=0.1)
+
+
 def _label_tokens(features: np.ndarray, text: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
     """Mark the mentions of cues in toxic texts.
 
