@@ -36,7 +36,7 @@ def fit_quality_model(
     labels: DataFrame,
     label_col: str = "quality",
     limits: SampleLimits = SampleLimits(chars=3_000_000),
-    dictionary_bytes: int = 128 * 1024,
+    dictionary_bytes: int = 256 * 1024,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> QualityModel:
@@ -53,7 +53,8 @@ def fit_quality_model(
     texts, is_good = np.array(bad + good, object), np.repeat([False, True], [len(bad), len(good)])
 
     def dictionaries(used: np.ndarray | bool) -> tuple[bytes, bytes]:
-        return tuple(_dictionary(texts[used & members], dictionary_bytes) for members in (~is_good, is_good))
+        classes = _without_shared_lines(texts[used & ~is_good], texts[used & is_good])
+        return tuple(_dictionary(members, dictionary_bytes) for members in classes)
 
     folds = [np.arange(len(texts)) % FOLDS == fold for fold in range(FOLDS)]
     differences = np.concatenate([_differences(dictionaries(~fold), texts[fold]) for fold in folds])
@@ -75,6 +76,16 @@ def _chunks(text: str) -> list[bytes]:
     return [encoded[start : start + CHUNK_BYTES] for start in range(0, len(encoded), CHUNK_BYTES)]
 
 
+def _without_shared_lines(*classes: Sequence[str]) -> list[list[str]]:
+    """Boilerplate that all classes have says nothing of quality, but would favour whichever dictionary picked it up."""
+    shared = set.intersection(*({line for text in texts for line in text.split("\n")} for texts in classes))
+
+    def own_lines(text: str) -> str:
+        return "\n".join(line for line in text.split("\n") if line not in shared)
+
+    return [list(map(own_lines, texts)) for texts in classes]
+
+
 def _dictionary(texts: Sequence[str], size: int) -> bytes:
     chunks = [chunk for text in texts for chunk in _chunks(text)]
     try:

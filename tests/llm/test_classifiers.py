@@ -25,7 +25,7 @@ LEARNED = {
 }
 
 
-@pytest.mark.parametrize(("label", "least_recall"), [("quality", 0.97), ("toxic", 0.88), ("lang", 0.98)])
+@pytest.mark.parametrize(("label", "least_recall"), [("quality", 0.99), ("toxic", 0.88), ("lang", 0.98)])
 def test_every_class_is_recalled_on_held_out_documents(spark, data_root, label, least_recall):
     query, table, remainder, divisor = LEARNED[label]
     folder = str(data_root / "sf0.1")
@@ -68,6 +68,12 @@ def test_quality_is_judged_on_the_whole_text(spark):
     assert [score >= 0.5 for score in scores] == [True, False, True]
 
 
+def test_one_text_that_is_labelled_both_ways_is_a_tie(spark):
+    docs = documents(spark, [prose(30)] * 2)
+    scored = score_quality(docs, fit_quality_model(docs, labels(spark, "quality", [0, 1])))
+    assert in_order(scored, "quality_score") == pytest.approx([0.5, 0.5])
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([1, 1], 0.75), ([0, None], 1 / 3)])
 def test_without_both_classes_quality_is_the_share_of_good_texts(spark, marks, score):
     docs = documents(spark, [prose(30, 1), prose(30, 2), None])
