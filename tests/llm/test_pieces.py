@@ -43,8 +43,16 @@ def test_ids_equal_the_librarys_and_decode_exactly(vocabulary, library, texts):
 def test_a_unigram_model_gets_its_best_path(library, tmp_path):
     path = with_settings(library, tmp_path / "unigram.model", b"\x12\x02\x18\x01")
     unigram, texts = PieceVocabulary(path), [prose(30, seed) for seed in range(40)]
-    found, wanted = encode(texts, unigram).to_pylist(), SentencePieceProcessor(model_file=path).encode(texts)
-    assert [unigram.scores[ids].sum() for ids in found] == [unigram.scores[ids].sum() for ids in wanted]
+    score_of = {library.id_to_piece(number): library.get_score(number) for number in range(len(library))}
+
+    def scores_of_all_paths(rest: str) -> list[float]:
+        heads = (rest[:cut] for cut in range(1, len(rest) + 1) if rest[:cut] in score_of)
+        totals = [score_of[head] + tail for head in heads for tail in scores_of_all_paths(rest[len(head) :])]
+        return totals if rest else [0]
+
+    found = encode(texts, unigram).to_pylist()
+    best = [sum(max(scores_of_all_paths(f"▁{word}")) for word in text.split()) for text in texts]
+    assert [unigram.scores[ids].sum() for ids in found] == best
     assert library.decode(found) == texts and found != library.encode(texts)
 
 
