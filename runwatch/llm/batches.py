@@ -45,24 +45,26 @@ def map_texts(
     result_type = DataType.fromDDL(columns)
     fields = list(to_arrow_type(result_type))
 
-    def apply(encoded: pa.Array) -> pa.Array:
-        texts = ((value.as_py() or b"").decode(errors="replace") for value in encoded)
-        parts = [pa.array([], pa.struct(fields))]
+    def apply(received: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts = ((value.as_py() or b"").decode(errors="replace") for encoded in received for value in encoded)
         for batch in batched_texts(texts, max_chars):
             arrays = [_typed(values, field.type) for values, field in zip(function(batch), fields, strict=True)]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+            yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     return with_fields(docs, arrow_function(docs.sparkSession, apply, result_type)(F.col(text_col).cast("binary")))
 
 
 def arrow_function(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: DataType | str
+    spark: SparkSession, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: DataType | str
 ) -> Callable[[Column], Column]:
-    """A column function that runs in the executors' Python workers."""
+    """A column function that runs in the executors' Python workers. It may cut its results into other batches."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return function(batches)
+
     _offer_package(spark)
     # Declared nondeterministic only so that the optimizer never evaluates it twice, for a filter and a column.
-    return F.arrow_udf(function, result_type).asNondeterministic()
+    return F.arrow_udf(run, result_type).asNondeterministic()
 
 
 def lists_by_text(text_index: np.ndarray, texts: int, **fields: np.ndarray | pa.Array) -> pa.ListArray:

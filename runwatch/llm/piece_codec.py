@@ -11,22 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.llm.batches import arrow_function, map_texts
-from runwatch.llm.frames import with_fields
 from runwatch.llm.piece_vocabulary import NO_PIECE, PieceVocabulary
 from runwatch.llm.tokens import code_points, running_total
 
-# A word is searched once per batch, so large batches save work.
-BATCH_CHARS = 4 << 20
+# A word is searched once per batch, so large batches save work. They take about 40 bytes of memory per character.
+BATCH_CHARS = 2 << 20
 _SPACE = ord(" ")
 
 
-def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text", verify: bool = False
+) -> DataFrame:
     """Add ``piece_ids``, the encoding of each whole text without start or end marks. Nothing is shuffled.
 
     A null or empty text has no pieces. Characters without a piece become their UTF-8 bytes. The ids are those of the
     SentencePiece library, except that a literal U+2581 also becomes bytes and so does not decode to a space.
+    Of unigram paths with equal scores, the one with the shorter last piece wins.
+
+    With ``verify`` the ids are decoded again in the same pass, and ``round_trip`` says whether that gave the text.
     """
-    return map_texts(docs, text_col, lambda texts: [encode(texts, vocabulary)], "piece_ids array<int>", BATCH_CHARS)
+
+    def encoded(texts: list[str]) -> list[pa.Array]:
+        ids = encode(texts, vocabulary)
+        return [ids, pc.equal(decode(ids, vocabulary), pa.array(texts, pa.binary()))] if verify else [ids]
+
+    columns = "piece_ids array<int>, round_trip boolean" if verify else "piece_ids array<int>"
+    return map_texts(docs, text_col, encoded, columns, BATCH_CHARS)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, ids_col: str = "piece_ids") -> DataFrame:
@@ -34,8 +44,8 @@ def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, ids_col: str = "
 
     Ids that are null, out of range or control marks spell nothing. Bytes that are no valid UTF-8 become U+FFFD.
     """
-    spelled = arrow_function(rows.sparkSession, lambda ids: decode(ids, vocabulary), "binary")(F.col(ids_col))
-    return with_fields(rows, F.struct(F.make_valid_utf8(spelled.cast("string")).alias("decoded")))
+    spell = arrow_function(rows.sparkSession, lambda batches: (decode(ids, vocabulary) for ids in batches), "binary")
+    return rows.withColumn("decoded", F.make_valid_utf8(spell(F.col(ids_col)).cast("string")))
 
 
 def encode(texts: Sequence[str], vocabulary: PieceVocabulary) -> pa.ListArray:

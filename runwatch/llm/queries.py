@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runwatch.llm.decontamination import flag_contaminated
 from runwatch.llm.language_id import fit_language_model, identify_language
 from runwatch.llm.line_dedup import remove_repeated_runs
-from runwatch.llm.piece_codec import decode_pieces, encode_pieces
+from runwatch.llm.piece_codec import encode_pieces
 from runwatch.llm.piece_vocabulary import PieceVocabulary
 from runwatch.llm.pii import bootstrap_pii_model, find_pii
 from runwatch.llm.pii_patterns import PATTERN_KINDS
@@ -57,10 +57,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    vocabulary = PieceVocabulary(model_path)
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", round_trip.alias("round_trip"))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), PieceVocabulary(model_path), verify=True)
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
