@@ -67,11 +67,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, method: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The first document of each group with all its columns, once even if its row is repeated."""
-    doc = unused_name(docs, "doc")
-    leaders = _classes(_signed(docs, method, id_col, text_col), method).where("first = leader")
+    """The first document of each group with all its columns, once even if its row is repeated.
+
+    Null, empty and blank texts form one group. Texts are shuffled once at most, unless their row is repeated.
+    """
+    doc, copies = unused_name(docs, "doc"), _signed(docs, method, id_col, text_col)
+    members = copies.join(_classes(copies, method)).selectExpr(f"doc AS {doc}", "doc = leader AS leads")
+    surplus = materialize(members.groupBy(doc, "leads").count().where("NOT leads OR count > 1"))
     keyed = docs.withColumn(doc, document_key(id_col, text_col))
-    return keyed.join(leaders.select(F.col("leader").alias(doc)), doc, "left_semi").dropDuplicates([doc]).drop(doc)
+    repeated_leaders = keyed.join(materialize(surplus.where("leads")), doc, "left_semi").dropDuplicates([doc])
+    return keyed.join(surplus, doc, "left_anti").union(repeated_leaders).drop(doc)
 
 
 def close_pairs(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
