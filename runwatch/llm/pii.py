@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.llm.batches import map_texts
+from runwatch.llm.batches import arrow_function, map_texts
 from runwatch.llm.pii_examples import synthetic_examples
 from runwatch.llm.pii_features import SpanFeatures
 from runwatch.llm.pii_patterns import KINDS, Span, pattern_spans
@@ -89,6 +90,32 @@ def find_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFr
     return map_texts(docs, text_col, spans_of, columns)
 
 
+def redact_pii(found: DataFrame, text_col: str = "text") -> DataFrame:
+    """In the result of `find_pii`, replace each span of the text by its kind, such as ``[EMAIL]``.
+
+    Overlapping spans become one placeholder, that of the first. A text without spans stays as it is, null included.
+    """
+
+    def redact(rows: pa.StructArray) -> pa.Array:
+        return pa.array([_redacted(**row.as_py()) for row in rows], pa.string())
+
+    to_redact = F.when(F.size("pii_spans") > 0, F.col(text_col).cast("binary"))
+    redacted = arrow_function(found.sparkSession, lambda batches: map(redact, batches), "string")
+    marked = F.struct(to_redact.alias("encoded"), F.col("pii_spans").alias("spans"))
+    return found.withColumn(text_col, F.coalesce(redacted(marked), text_col))
+
+
+def _redacted(encoded: bytes | None, spans: list[dict]) -> str | None:
+    if encoded is None:
+        return None
+    text, parts, done = encoded.decode(errors="replace"), [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
+        done = max(done, span["end"])
+    return "".join(parts) + text[done:]
+
+
 def _combined(text: str, proposed: list[Span]) -> list[tuple[str, int, int, bool]]:
     certain, taken = pattern_spans(text), np.zeros(len(text), bool)
     for span in certain:

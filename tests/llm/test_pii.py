@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from runwatch.llm import queries, segment_crf
-from runwatch.llm.pii import find_pii
+from runwatch.llm.pii import find_pii, redact_pii
 from runwatch.llm.pii_patterns import pattern_spans
 from runwatch.llm.segment_crf import Candidates, SegmentCrf, scored_segments
 from tests.llm.corpus import documents, in_order, prose
@@ -99,6 +99,17 @@ def test_the_model_adds_what_the_patterns_miss(spark, pii_model):
     assert quoted == list(cases.values())
 
 
+def test_redaction_leaves_only_the_kinds(spark, pii_model):
+    cases = {
+        "😀 mail jo.do@mail.example.com from 192.0.2.7.": "😀 mail [EMAIL] from [IP].",
+        "so root@192.0.2.7 overlaps": "so [EMAIL] overlaps",
+        "nothing here": "nothing here",
+        "": "",
+        None: None,
+    }
+    assert in_order(redact_pii(find_pii(documents(spark, cases), pii_model)), "text") == list(cases.values())
+
+
 def test_the_query_keeps_all_pattern_spans_and_leaves_plain_prose_alone(spark, data_root):
     folder = str(data_root / "odd")
     texts = in_order(queries.read_table(spark, folder, "documents").fillna(""), "text")
