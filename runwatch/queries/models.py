@@ -12,9 +12,9 @@ from runwatch.models.durations import DurationModel, duration_examples
 from runwatch.models.error_causes import cause_summary, error_causes
 from runwatch.models.error_codes import ErrorCodeModel, code_examples
 from runwatch.models.failure_risk import RiskModel, risk_examples
-from runwatch.operators.reliability import known_failures
 from runwatch.models.schedules import discover_schedules
-from runwatch.queries.common import AS_OF, TRAINED_UNTIL
+from runwatch.operators.reliability import known_failures
+from runwatch.queries.common import AS_OF, TRAINED_UNTIL, views_of
 from runwatch.sources.scratch import materialize, scratch_path
 from runwatch.sources.store import StateStore
 
