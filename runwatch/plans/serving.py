@@ -45,7 +45,7 @@ _RUN_REPORT = """
                 date_format(timestamp('1970-01-01 ' || trim(schedule)) + {offset}, 'HH:mm:ss'), NULL) AS schedule_local
         FROM {db}.runs
         UNION ALL
-        SELECT job_id, run_id, status, start_time, end_time, run_url, as_of_date, end_time, NULL
+        SELECT job_id, run_id, status, start_time, end_time, run_url, as_of_date, end_time AS measured_to, NULL
         FROM {db}.run_history WHERE {recent}
     )
     LEFT JOIN (SELECT job_id, estimated_duration FROM {db}.listed_jobs) USING (job_id)
@@ -58,7 +58,8 @@ _FAILURE_REPORT = """
             failed_time, schedule, date(end_time) <> DATE '1970-01-01' AS measured
         FROM {db}.failure_log
         UNION ALL
-        SELECT job_id, run_id, error_message, start_time, end_time, end_time, run_url, as_of_date, end_time, NULL, true
+        SELECT job_id, run_id, error_message, start_time, end_time, end_time AS measured_to, run_url, as_of_date,
+            end_time AS failed_time, NULL, true
         FROM {db}.run_history WHERE {recent} AND upper(status) IN {failed}
     )
 """
