@@ -147,7 +147,7 @@ def test_job_messages_fall_back_from_the_state_to_the_tasks(spark, folder_with):
     }
 
 
-def test_skipping_payloads_unparsed_loses_no_failure(spark, folder_with):
+def test_a_failure_is_recognized_in_any_spelling(spark, folder_with):
     spellings = ["fAiLeD", "TimedOut", "F\\u0041ILED", "fa\u0131led"]
     template = json.dumps({"job_id": 7, "run_id": 1, "state": ended("?")})
     rows = [answer(template.replace("?", spelling)) for spelling in [*spellings, "SUCCESS"]]

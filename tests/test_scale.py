@@ -64,7 +64,8 @@ def test_no_query_pairs_rows_leaves_the_jvm_orders_globally_or_parses_a_feed_twi
     plans = "\n".join(plans_of(name))
     assert not FORBIDDEN.search(plans)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plans)
-    whole_scans = "\n".join(line for line in plans.splitlines() if "IsNotNull(poll_id)" not in line)
+    scans = (line for line in plans.splitlines() if "FileScan" in line)
+    whole_scans = "\n".join(scan for scan in scans if "IsNotNull(poll_id)" not in scan)
     assert all(whole_scans.count(f"/{feed}.parquet") <= 1 for feed in ("flow_feed", "job_feed"))
 
 

@@ -158,8 +158,9 @@ def test_a_repair_is_undone_when_its_rerun_turns_out_to_have_failed(step_by_step
     store = arrive(flow_answer("r", "Succeeded", at("10:30"), at("10:00")))
     assert (run_ids(rows_of(store.read("runs"))), store.read("failure_log").count()) == (["r"], 0)
     store = arrive(flow_answer("r", "Failed", at("10:35"), at("10:00")))
-    for table in ("runs", "failure_log", "repairs"):
+    for table in ("runs", "failure_log"):
         assert_same_rows(rows_of(store.read(table)), rows_of(initial(store, table)))
+    assert store.read("repairs").isEmpty()
 
 
 def test_a_late_observation_withdraws_a_missed_slot(step_by_step):
