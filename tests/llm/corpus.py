@@ -17,7 +17,8 @@ def prose(words: int, seed: int = 0) -> str:
     """Invented words among English function words. Texts of different seeds share no passage."""
     random = Random(seed)
     return " ".join(
-        random.choice(_FILLERS) if place % 4 == 3 else "".join(random.choices(_SYLLABLES, k=3)) for place in range(words)
+        random.choice(_FILLERS) if place % 4 == 3 else "".join(random.choices(_SYLLABLES, k=3))
+        for place in range(words)
     )
 
 

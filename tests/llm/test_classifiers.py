@@ -50,7 +50,8 @@ def test_held_out_labels_have_no_say(spark, data_root, tmp_path, label):
         rows = queries.read_table(spark, folder, name)
         if label in rows.columns:
             wrong = "'xx'" if label == "lang" else f"1 - {label}"
-            rows = rows.withColumn(label, F.expr(f"IF(crc32(string(doc_id)) % {divisor} = {remainder}, {wrong}, {label})"))
+            held_out = f"crc32(string(doc_id)) % {divisor} = {remainder}"
+            rows = rows.withColumn(label, F.expr(f"IF({held_out}, {wrong}, {label})"))
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     expected = in_order(query(spark, folder), "score")
     assert in_order(query(spark, str(tmp_path)), "score") == pytest.approx(expected, abs=1e-6)
@@ -83,7 +84,7 @@ def test_without_both_classes_quality_is_the_share_of_good_texts(spark, marks, s
 
 def test_the_language_of_most_of_a_text_wins_and_texts_without_letters_have_none(spark):
     greek = str.maketrans("abcdefghijklmnopqrstu", "αβγδεζηθικλμνξοπρστυφ")
-    rows = [(seed, prose(100, seed).translate(greek if seed % 2 else {}), "el" if seed % 2 else "en") for seed in range(20)]
+    rows = [(seed, prose(100, seed).translate(greek if seed % 2 else {}), ("en", "el")[seed % 2]) for seed in range(20)]
     model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), steps=150)
     probes = [prose(500) + prose(5000).translate(greek), prose(5).upper(), None, "", "12 € …"]
     found = identify_language(documents(spark, probes), model)
@@ -125,7 +126,8 @@ def test_toxic_spans_are_located_in_unseen_forms_and_at_the_end_of_long_texts(sp
     model = fit_toxicity_model(documents(spark, examples), labels(spark, "toxic", [1, 0, 0] * 60))
     probes = ["😀 You Grobnakish, GROBNAK!", f"{prose(40_000, 300)} grobnak grobnaka", prose(40_000, 300), "", None]
     scored = score_toxicity(documents(spark, probes), model)
-    quoted = [[text[span.start : span.end] for span in spans] for text, spans in zip(probes, in_order(scored, "toxic_spans"))]
+    found = in_order(scored, "toxic_spans")
+    quoted = [[text[span.start : span.end] for span in spans] for text, spans in zip(probes, found)]
     assert quoted == [["Grobnakish, GROBNAK"], ["grobnak grobnaka"], [], [], []]
     scores = in_order(scored, "toxicity_score")
     assert min(scores[:2]) > 0.5 > scores[2] and scores[3:] == [0, 0]

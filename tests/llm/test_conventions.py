@@ -40,7 +40,7 @@ RESULTS = {
 @pytest.fixture(scope="module")
 def operators(spark, vocabulary, pii_model):
     benchmark = spark.createDataFrame([(1, prose(20, 7)), (None, None), (2, "")], "item_id long, text string")
-    rules = spark.createDataFrame([("com", "/", "block"), (None, None, None)], "host string, path string, verdict string")
+    rules = spark.createDataFrame([("com", "/", "block"), (None, None, None)], ["host", "path", "verdict"])
     marks = labels(spark, "mark", [0, 1, None, 1, 0, 1, 0, 1])
     return {
         "quality": lambda docs: score_quality(docs, fit_quality_model(docs, marks, "mark")),

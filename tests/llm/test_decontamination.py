@@ -43,7 +43,8 @@ def test_copies_and_renamings_are_caught_but_not_inconsistent_slots(spark, bench
         prose(500, 1): [],
     }
     flagged = flag_contaminated(documents(spark, cases), benchmark, match).orderBy("doc_id").collect()
-    assert [[(found.item_id, found.reparameterised) for found in row.overlaps] for row in flagged] == list(cases.values())
+    overlaps = [[(found.item_id, found.reparameterised) for found in row.overlaps] for row in flagged]
+    assert overlaps == list(cases.values())
     assert [row.contaminated for row in flagged] == list(map(bool, cases.values()))
     (verbatim,), (renamed,) = flagged[0].overlaps, flagged[4].overlaps
     assert (verbatim.start, verbatim.end) == (len(lead), len(lead + ORIGINAL) - 1)

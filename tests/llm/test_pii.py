@@ -95,7 +95,9 @@ def test_the_model_adds_what_the_patterns_miss(spark, pii_model):
         "7 " * 3_000: [],
     }
     found = in_order(find_pii(documents(spark, cases), pii_model), "pii_spans")
-    quoted = [[(span.kind, text[span.start : span.end], span.pattern) for span in spans] for text, spans in zip(cases, found)]
+    quoted = [
+        [(span.kind, text[span.start : span.end], span.pattern) for span in spans] for text, spans in zip(cases, found)
+    ]
     assert quoted == list(cases.values())
 
 

@@ -21,7 +21,8 @@ def folder(data_root) -> str:
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark, folder):
-    good = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels").where("quality = 1"), "doc_id")
+    good_ids = read_table(spark, folder, "labels").where("quality = 1")
+    good = read_table(spark, folder, "documents").join(good_ids, "doc_id")
     items = [row.text for row in read_table(spark, folder, "benchmark").collect()]
     words = [word for row in sorted(good.collect()) for word in reversed(row.text.split())]
     one, two, three, passage = (" ".join(words[start:40_000:4]) for start in range(4))

@@ -37,8 +37,10 @@ def test_fingerprints_of_odd_texts():
 
 def test_groups_equal_those_of_all_pairs(spark, data_root):
     folder = str(data_root / "odd")
-    prints = {row.doc_id: plain_fingerprint(row.text) for row in queries.read_table(spark, folder, "documents").collect()}
-    lowest = lowest_reachable(prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2))
+    docs = queries.read_table(spark, folder, "documents").collect()
+    prints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
+    links = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2)
+    lowest = lowest_reachable(prints, links)
     expected = [(number, f"{prints[number]:016x}", lowest[number]) for number in sorted(prints)]
     assert sorted(map(tuple, queries.near_duplicates(spark, folder).collect())) == expected
 
@@ -61,13 +63,13 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     chain = random.sample(range(-200, 200), 400)
     links = [*zip(chain, chain[1:]), *((1999, leaf) for leaf in range(1000, 1500))]
     links += [tuple(random.sample(range(2000, 2300), 2)) for _ in range(200)]
-    found = connected_components(spark.createDataFrame([(max(link), min(link)) for link in links], "high long, low long"))
+    found = connected_components(spark.createDataFrame([(max(link), min(link)) for link in links], ["high", "low"]))
     assert dict(found.collect()) == lowest_reachable({node for link in links for node in link}, links)
 
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(3000)
-    rows = [(None, text), (7, text + " more"), (5, text.upper()), (5, text.upper()), (3, None), (4, ""), (None, "alone")]
+    rows = [(None, text), (7, text + " more"), *[(5, text.upper())] * 2, (3, None), (4, ""), (None, "alone")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS doc", "2 AS fingerprint")
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == [
         (3, None, 1, 2),
