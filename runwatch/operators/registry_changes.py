@@ -52,7 +52,8 @@ def judge_failures(
     """
     deciding = ("job_type", "is_tracking", "incident_creation", "data_product")
     effects = {"request": F.struct(*_ORDER), **{f"set_{name}": _assignment(name) for name in deciding}}
-    events = changes.withColumns(effects).select(*PLATFORM_JOB_KEY, F.col("requested_at").alias("detected_at"), *effects)
+    detected_at = F.col("requested_at").alias("detected_at")
+    events = changes.withColumns(effects).select(*PLATFORM_JOB_KEY, detected_at, *effects)
     in_force = {name: (F.max, F.col(name)) for name in effects}
     timeline = union_all([events, failures])
     seen = totals_before(timeline, PLATFORM_JOB_KEY, ["detected_at", "run_id", "request"], in_force)

@@ -57,7 +57,8 @@ def with_ticket_states(decisions: DataFrame, confirmed: DataFrame) -> DataFrame:
 
 
 def _confirmations(replies: DataFrame) -> DataFrame:
-    read = with_json(replies.where(F.col("status") == CREATED), "body", "struct<result: struct<number: variant>>", "read")
+    created = replies.where(F.col("status") == CREATED)
+    read = with_json(created, "body", "struct<result: struct<number: variant>>", "read")
     number = non_empty(as_text(F.col("read.result.number"))).alias("ticket_number")
     confirming = read.select("message_key", number, F.col("replied_at").alias("confirmed_at")).dropna()
     return first_per_key(confirming, ["message_key"], _EARLIEST)

@@ -109,9 +109,13 @@ TABLES = {
         dated_by="created_at",
     ),
     "confirmed_tickets": Table(
-        "message_key string, ticket_number string, confirmed_at timestamp", key=("message_key",), dated_by="confirmed_at"
+        "message_key string, ticket_number string, confirmed_at timestamp",
+        key=("message_key",),
+        dated_by="confirmed_at",
+    ),
+    "alert_log": Table(
+        "job_id string, run_id string, workspace_id string, created_at timestamp", dated_by="created_at"
     ),
-    "alert_log": Table("job_id string, run_id string, workspace_id string, created_at timestamp", dated_by="created_at"),
     "outbox": Table(
         """channel string, run_id string, job_id string, instance string, cycle_time timestamp,
         message_key string, payload string""",

@@ -53,7 +53,7 @@ def append(table: str, rows: DataFrame) -> Change:
 
 
 def upsert(table: str, rows: DataFrame, deleted: DataFrame | None = None) -> Change:
-    """Remove the keys found in ``deleted`` or ``rows``, then add ``rows``. Only folders with such keys are rewritten."""
+    """Remove the keys found in ``deleted`` or ``rows``, then add ``rows``. Only folders with such keys change."""
     if not TABLES[table].key:
         raise ValueError(f"{table} has no key; add to it with append.")
     return Change(table, "upsert", rows.select(*TABLES[table].columns), deleted)

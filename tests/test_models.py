@@ -183,8 +183,14 @@ def test_indented_causes_and_exception_names_tell_causes_apart(spark, folder_wit
 
 
 def test_an_error_code_can_be_told_from_an_exception_name_or_a_number(spark, folder_with):
-    messages = {"MEMORY": "Step threw java.lang.OutOfMemoryError", "IO": "Step threw io_error", "LOCK": "Step threw 1205"}
-    log = [stored(code, None, error_code=code, error_message=text, as_of_date=YESTERDAY) for code, text in messages.items()]
+    messages = {
+        "MEMORY": "Step threw java.lang.OutOfMemoryError",
+        "IO": "Step threw io_error",
+        "LOCK": "Step threw 1205",
+    }
+    log = [
+        stored(code, None, error_code=code, error_message=text, as_of_date=YESTERDAY) for code, text in messages.items()
+    ]
     log += [stored(text, None, error_message=text) for text in messages.values()]
     unlabeled = models.error_code_prediction(spark, folder_with(failure_log=log)).where("role = 'unlabeled'")
     assert column_by(unlabeled, "predicted_code", "error_message") == messages
@@ -211,6 +217,7 @@ def test_discovered_schedules_agree_with_the_registered_ones(spark, ordinary):
 def test_a_schedule_wraps_at_midnight_and_ignores_stray_starts(spark, folder_with):
     starts = [at("23:59", 14), at("00:01", 16), at("00:00", 17), at("12:34", 15)]
     feed = [flow_answer(str(start), "Queued", at("12:00"), start) for start in starts]
-    feed += [flow_answer(f"r{day}", None, at("12:00"), at(f"{day}:00", day), pipeline_name="manual") for day in (14, 15)]
+    for day in (14, 15):
+        feed.append(flow_answer(f"r{day}", None, at("12:00"), at(f"{day}:00", day), pipeline_name="manual"))
     found = models.schedule_discovery(spark, folder_with(flow_feed=feed * 2))
     assert column_by(found, "job_id", "run_count", "schedule") == {"load": (4, "23:59"), "manual": (2, None)}

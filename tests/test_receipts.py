@@ -12,7 +12,10 @@ from tests.support.builders import at, column_by, flow, flow_answer, land
 
 
 def test_the_earliest_confirmation_numbers_the_incident_and_later_alerts_cite_it(folder_with, store_on):
-    feed = [flow_answer("r1", "Failed", at("09:04"), at("09:01")), flow_answer("r2", "Failed", at("09:09"), at("09:07"))]
+    feed = [
+        flow_answer("r1", "Failed", at("09:04"), at("09:01")),
+        flow_answer("r2", "Failed", at("09:09"), at("09:07")),
+    ]
     folder = folder_with(flow_registry=[flow(schedule="09:00,09:06")], flow_feed=feed)
     store = store_on(folder)
     run_cycle(store, FLOW, at("09:05"))

@@ -21,7 +21,8 @@ def test_defaults_apply_only_to_omitted_fields(spark, folder_with):
         request(5, "Flow", IDS),
     ]
     registered = state.register_jobs(spark, folder_with(registration_requests=requests, flow_registry=[flow()]))
-    assert column_by(registered, "request_id", "job_type", "is_tracking", "incident_creation", "estimated_duration") == {
+    settings = ("job_type", "is_tracking", "incident_creation", "estimated_duration")
+    assert column_by(registered, "request_id", *settings) == {
         None: ("flow", "Y", 1, None),
         1: ("flow", "Y", 1, None),
         2: ("flow", None, None, None),
@@ -51,7 +52,8 @@ def test_a_pause_reaches_every_copy_and_takes_the_flow_off_the_work_list(folder_
         request(6, "product", {"data_product": "Fleet"}),
     ]
     flows = [flow(schedule=clock, job_name="Load") for clock in ("09:00", "09:05")]
-    store = store_on(folder_with(registration_requests=changes, flow_registry=flows, job_registry=[job(schedule="9:00")]))
+    folder = folder_with(registration_requests=changes, flow_registry=flows, job_registry=[job(schedule="9:00")])
+    store = store_on(folder)
     assert Views(store).worklist(at("09:10")).count() == 3
     for _ in range(2):
         changed = registration.update_registrations(store, store.read("registration_requests"))

@@ -250,10 +250,12 @@ def test_a_failure_is_judged_by_the_settings_of_its_moment(step_by_step):
     ]
     arrive = step_by_step(config_changes.stream_config_changes, registration_requests=requests)
     store = arrive(*(flow_answer(clock, "Failed", at(clock)) for clock in ("08:59", "09:00", "10:30", "11:00")))
-    assert column_by(store.read("judged_failures"), "run_id", "request_id", "alert", "incidents_on", "data_product") == {
+    verdicts = store.read("judged_failures")
+    assert column_by(verdicts, "run_id", "request_id", "alert", "incidents_on", "data_product") == {
         "08:59": (None, False, False, "Unknown"),
         "09:00": (9, True, True, "Fleet"),
         "10:30": (2, False, True, "Fleet"),
         "11:00": (3, True, False, "Unknown"),
     }
-    assert column_by(store.read("flow_registry"), "job_type", "is_tracking", "incident_creation") == {"flow": ("Y", None)}
+    registered = column_by(store.read("flow_registry"), "job_type", "is_tracking", "incident_creation")
+    assert registered == {"flow": ("Y", None)}

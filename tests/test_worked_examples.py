@@ -88,7 +88,11 @@ def test_a_scrub_masks_every_secret_and_changes_no_other_value(run):
         None: ("empty", 0, None),
         "{ }": ("clean", 0, "{ }"),
         f'{{"\\u0041uth": null,{others}}}': ("masked", 1, f'{{"\\u0041uth":"***MASKED***",{others}}}'),
-        '{"password":"clear","password":"***MASKED***"}': ("masked", 1, '{"password":"***MASKED***","password":"***MASKED***"}'),
+        '{"password":"clear","password":"***MASKED***"}': (
+            "masked",
+            1,
+            '{"password":"***MASKED***","password":"***MASKED***"}',
+        ),
         '{}, "end of the JSON text", {"password": "clear"}': ("unreadable", 0, None),
         '{"token": "cut': ("unreadable", 0, None),
     }
@@ -109,13 +113,15 @@ def test_the_job_work_list_holds_due_slots_and_open_runs(run):
         own("undated", "RUNNING", as_of_date=YESTERDAY),
     ]
     registry = [job(schedule="21:29:59, 21:30,21:45,22:00,22:01,nightly"), job("8", schedule="22:00", is_tracking="N")]
-    work = sorted((row["run_id"], row["schedule"]) for row in rows_of(run("job_worklist", job_registry=registry, runs=runs)))
+    listed = rows_of(run("job_worklist", job_registry=registry, runs=runs))
+    work = sorted((row["run_id"], row["schedule"]) for row in listed)
     assert work == [("0", "21:30"), ("0", "22:00"), ("evening", ""), ("open", "")]
 
 
 def test_of_equally_new_runs_the_larger_id_comes_first_and_undated_ones_last(run):
     starts = {9: at("09:00"), 10: at("09:00"), 11: None, 1: at("09:01")}
-    listed = run("latest_runs", job_feed=[job_answer(number, None, at("10:00"), start) for number, start in starts.items()])
+    feed = [job_answer(number, None, at("10:00"), start) for number, start in starts.items()]
+    listed = run("latest_runs", job_feed=feed)
     assert column_by(listed, "recency", "run_id") == {1: "1", 2: "9", 3: "10", 4: "11"}
 
 
