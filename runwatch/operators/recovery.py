@@ -32,7 +32,7 @@ from runwatch.sources.scratch import materialize
 _RERUN = {"run_id": "rerun_id", "start_time": "rerun_start", "end_time": "rerun_end", "run_url": "rerun_url"}
 
 
-def failed_today(runs: DataFrame, now: datetime) -> DataFrame:
+def failed_today(runs: DataFrame, now: datetime | Column) -> DataFrame:
     """The failed runs recorded on today's UTC date, with ``cutoff``, the instant from which a re-run counts."""
     today = runs.where(status_in(FAILURE) & (F.col("as_of_date") == F.to_date(instant(now))))
     return today.withColumn("cutoff", F.coalesce("end_time", "start_time")).where("cutoff IS NOT NULL")
@@ -116,7 +116,7 @@ def flows_first(repairs: DataFrame) -> DataFrame:
     return flows.unionByName(jobs)
 
 
-def repaired_runs(runs: DataFrame, repairs: DataFrame, now: datetime) -> DataFrame:
+def repaired_runs(runs: DataFrame, repairs: DataFrame, now: datetime | Column) -> DataFrame:
     """The rows that replace repaired failures: each becomes its re-run but keeps its slot and parameters."""
     repaired = {name: F.col(source) for name, source in _RERUN.items()}
     return (
@@ -139,7 +139,7 @@ def undo_repairs(runs: DataFrame, overwritten: DataFrame) -> DataFrame:
     return runs.join(failures, "run_id", "left").withColumns(values).drop("failure")
 
 
-def apply_recoveries(runs: DataFrame, repairs: DataFrame, now: datetime) -> DataFrame:
+def apply_recoveries(runs: DataFrame, repairs: DataFrame, now: datetime | Column) -> DataFrame:
     """The next run table."""
     return runs.join(repairs, "run_id", "left_anti").unionByName(repaired_runs(runs, repairs, now))
 

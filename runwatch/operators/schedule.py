@@ -63,7 +63,7 @@ def unlogged_slots(slots: DataFrame, runs: DataFrame) -> DataFrame:
     return absent_from(dated, logged, [*JOB_KEY, "schedule", "as_of_date"]).drop("as_of_date")
 
 
-def is_current(now: datetime, carry_from: str) -> Column:
+def is_current(now: datetime | Column, carry_from: str) -> Column:
     """Whether a run was recorded today, or yesterday with a start at ``carry_from`` or later in the day."""
     today, recorded = F.to_date(instant(now)), F.col("as_of_date")
     carried = (recorded == F.date_sub(today, 1)) & at_or_after_time_of_day("start_time", carry_from)

@@ -1,46 +1,40 @@
 """Many ticks of both monitors and the recheck as one job.
 
-A tick depends on the one before it only through the run table, so only that part is a loop:
+Ticks are not run one by one:
 
 1. Slots are matched, and re-runs are listed, for all ticks in one pass each.
 2. The stored runs that no tick can touch are set aside.
-3. The ticks step through the remaining runs in order, with one shuffle per cycle.
+3. The polls of all ticks are worked out as if nothing were repaired, and then the repairs. That holds until a slot
+   matches a run that a repair has added or removed, and from that tick on it is done again.
 4. Logs, incidents and messages are derived for all ticks together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
-from functools import lru_cache
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILURE, OPEN_SPELLINGS, status_in
 from runwatch.functions.times import instant
-from runwatch.operators import matching, recovery, run_state, schedule, snapshots
+from runwatch.operators import matching, recovery, run_state, schedule, snapshots, stretches
 from runwatch.operators.keyed import first_per_key, lookup, union_all
-from runwatch.operators.registry import of_jobs, tracked_jobs, with_run_url
+from runwatch.operators.registry import tracked_jobs, with_run_url
+from runwatch.operators.stretches import as_array, at_each
 from runwatch.plans import intake, notify
-from runwatch.plans.timetable import MONITOR, RECHECK, Agenda
+from runwatch.plans.timetable import MONITOR, RECHECK, Agenda, TimedJob
 from runwatch.plans.views import Views
 from runwatch.schemas import JOB_KEY, columns_of
-from runwatch.settings import Rules
 from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, append, upsert
-from runwatch.sources.tables import empty_table
 
-_REPORT = "platform, job_id, instance, status, start_time, end_time, run_url, job_parameters, seen_at, tracked_on"
-_FAILED_POLL = "struct<platform: string, seen_at: timestamp, schedule: string, stored: struct<status: string>>"
+_POLL = ("visible_from AS seen_at", "coalesce(slot, '') AS schedule", "struct(earlier_status AS status) AS stored")
 
 
 class Replay:
-    """The runs that a stretch of ticks can touch, and what has happened to them so far.
-
-    Every run and report here carries ``tracked_on``, the platforms that track its job, so that no step needs the
-    registry.
-    """
+    """The runs that a stretch of ticks can touch, and what has happened to them so far."""
 
     def __init__(self, store: StateStore, agenda: Agenda):
         self.store, self.agenda, self.ticks, self.rules = store, agenda, list(agenda), store.rules
@@ -49,41 +43,41 @@ class Replay:
         self.matches = materialize(self._match_all_ticks(versions))
         self.initial = materialize(self._with_tracking(self._touchable_runs()))
         self.reports = materialize(self._with_tracking(self._pollable(versions)))
-        self.candidates = materialize(self._list_all_rechecks(versions))
-        self.platforms_meet = self._platforms_meet()
-
-        self.runs = self.initial
-        self.steps = [self.initial.limit(0).withColumn("failed_poll", F.lit(None).cast(_FAILED_POLL))]
-        self.repairs = [empty_table(store.spark, "repaired_failures").withColumn("repaired_at", instant(self.ticks[0]))]
+        candidates = materialize(self._list_all_rechecks(versions))
+        self.candidates = materialize(stretches.with_lanes(candidates, union_all([self.initial, self.reports])))
+        self.runs, self.failed_polls, self.repairs = self.initial, [], []
 
     def run(self) -> list[Change]:
-        """Step through the ticks. The two monitors share a step unless the flows' cycle could affect the jobs'."""
-        matched, rerun = _ticks_in(self.matches), _ticks_in(self.candidates)
-        for tick in self.ticks:
-            monitors, rechecks = (self._platforms(tick, kind) for kind in (MONITOR, RECHECK))
-            if monitors and (tick in matched or not self.runs.where(status_in(*OPEN_SPELLINGS)).isEmpty()):
-                for platforms in [[platform] for platform in monitors] if self.platforms_meet else [monitors]:
-                    self._poll(tick, F.col("platform").isin(platforms))
-            if rechecks and tick in rerun:
-                self._recheck(tick, F.col("platform").isin(rechecks))
+        """Run all ticks. Looking only twice as far ahead as held last time keeps the wasted work linear."""
+        ticks, ahead = self.ticks, len(self.ticks)
+        while ticks:
+            held = self._advance(ticks[:ahead])
+            ticks, ahead = ticks[held:], 2 * held
         return self._changes()
 
-    def _platforms(self, tick: datetime, kind: str) -> list[str]:
-        return [job.platform for job in self.agenda[tick] if job.kind == kind]
+    def _ticks_of(self, kind: str, *platforms: str) -> list[datetime]:
+        wanted = {TimedJob(kind, platform) for platform in platforms or self.views.platforms}
+        return [tick for tick, jobs in self.agenda.items() if wanted.intersection(jobs)]
+
+    def _in_turn(self, kind: str) -> Column:
+        """Whether a row's ``platform`` has such a job to run at its ``seen_at``."""
+        platforms = list(self.views.platforms)
+        ticks = F.array(*(as_array(self._ticks_of(kind, platform)) for platform in platforms))
+        return F.array_contains(F.map_from_arrays(F.lit(platforms), ticks)[F.col("platform")], F.col("seen_at"))
 
     def _versions_in_sight(self) -> DataFrame:
         """The reported states that at least one of the ticks sees."""
         reported = self.store.read("reported_runs").where(F.col("platform").isin(*self.views.platforms))
-        return reported.where(F.exists(_as_array(self.ticks), snapshots.is_visible_at))
+        return reported.where(F.exists(as_array(self.ticks), snapshots.is_visible_at))
 
     def _match_all_ticks(self, versions: DataFrame) -> DataFrame:
         """The run that each slot would get at each tick. A slot that is logged at the outset stays logged."""
-        due = schedule.due_slots(_at_each(self.views.slots, self.ticks), F.col("tick"), self.rules)
+        due = schedule.due_slots(at_each(self.views.slots, self.ticks), F.col("tick"), self.rules)
         waiting = materialize(schedule.unlogged_slots(schedule.distinct_slots(due), self.views.runs))
         asked = waiting.groupBy(*JOB_KEY).agg(F.collect_set("seen_at").alias("ticks"))
         listed = lookup(versions, asked, JOB_KEY).withColumn("tick", F.explode("ticks"))
         matches = matching.match_slots(waiting, snapshots.snapshot_at(listed, F.col("tick")), rules=self.rules)
-        return matches.withColumn("as_of_date", F.to_date("seen_at"))
+        return matches.where(self._in_turn(MONITOR)).withColumn("as_of_date", F.to_date("seen_at"))
 
     def _touchable_runs(self) -> DataFrame:
         matched = self.matches.select("run_id", F.lit(True).alias("matched")).distinct()
@@ -111,58 +105,33 @@ class Replay:
         )
         jobs = states.join(runs.where("fails"), "run_id").groupBy(*JOB_KEY)
         late_enough = lookup(versions, jobs.agg(F.min("since").alias("since")), JOB_KEY).where("start_time >= since")
-        listed = _at_each(late_enough, [tick for tick in self.ticks if self._platforms(tick, RECHECK)])
+        listed = at_each(late_enough, self._ticks_of(RECHECK))
         settled = self.views.runs.join(self.initial, "run_id", "left_anti")
         candidates = recovery.rerun_candidates(snapshots.snapshot_at(listed, F.col("tick")), settled, self.rules)
-        return with_run_url(candidates, self.views.registry, self.rules)
-
-    def _platforms_meet(self) -> bool:
-        """Whether both platforms have to do with one run, by reporting it or by tracking its job."""
-        reported = union_all(rows.select("run_id", "platform") for rows in (self.reports, self.candidates))
-        tracked = union_all([self.initial, self.reports]).select("run_id", F.explode("tracked_on"))
-        runs = reported.union(tracked).groupBy("run_id").agg((F.min("platform") < F.max("platform")).alias("both"))
-        return not runs.where("both").isEmpty()
-
-    def _poll(self, tick: datetime, in_turn: Column) -> None:
-        """One cycle. Its shuffle brings together each run's stored row, its report and the slots that want it."""
-        slot_of_day = [*JOB_KEY, "schedule", "as_of_date"]
-        matches = self.matches.where(in_turn & (F.col("seen_at") == instant(tick)))
-        waiting = matches.join(self.runs, slot_of_day, "left_anti")
-        parts = [
-            self.runs.select("run_id", _stored_row(tick.replace(hour=0, minute=0), self.rules)),
-            snapshots.snapshot_at(self.reports.where(in_turn), tick).selectExpr("run_id", f"({_REPORT}) AS report"),
-            waiting.selectExpr("run_id", "struct(position, schedule) AS slot"),
-        ]
-        gathered = ("any_value(stored, true) AS stored", "any_value(report, true) AS report", "min(slot) AS slot")
-        active = "array_contains(stored.open_on, report.platform) AND stored.instance = report.instance"
-        sightings = (
-            union_all(parts)
-            .groupBy("run_id")
-            .agg(*map(F.expr, gathered))
-            .selectExpr("*", f"IF(slot IS NOT NULL OR {active}, report, NULL) AS polled")
-            .where("stored IS NOT NULL OR polled IS NOT NULL")
-            .selectExpr("run_id", "stored", "coalesce(slot.schedule, '') AS schedule", "polled.*")
-        )
-        poll = "struct(platform, seen_at, schedule, struct(stored.status) AS stored)"
-        extras = (
-            "IF(stored IS NULL, tracked_on, stored.tracked_on) AS tracked_on",
-            f"IF(status = '{FAILURE}', {poll}, NULL) AS failed_poll",
-        )
-        self.steps.append(materialize(run_state.merged_runs(run_state.run_updates(sightings), *extras)))
-        self.runs = self.steps[-1].drop("failed_poll")
-
-    def _recheck(self, tick: datetime, in_turn: Column) -> None:
-        """One recheck, of only the jobs that have both a failure and a free re-run after it."""
-        failures = recovery.failed_today(self.runs, tick).selectExpr("*", "explode(tracked_on) AS platform")
-        listed = self.candidates.where(in_turn & (F.col("seen_at") == instant(tick)))
-        useful = materialize(recovery.useful_candidates(listed.join(self.runs, "run_id", "left_anti"), failures))
-        if useful.isEmpty():
-            return
-        timeline = recovery.recovery_timeline(of_jobs(failures, useful), useful)
-        repairs = recovery.assign_recoveries(timeline)
-        repairs = materialize(recovery.flows_first(repairs) if self.platforms_meet else repairs)
-        self.repairs.append(recovery.overwritten_values(self.runs, repairs).withColumn("repaired_at", instant(tick)))
-        self.runs = materialize(recovery.apply_recoveries(self.runs, repairs, tick))
+        return with_run_url(candidates.where(self._in_turn(RECHECK)), self.views.registry, self.rules)
+
+    def _advance(self, ticks: Sequence[datetime]) -> int:
+        """Run as many of the ticks as one history holds for, which is at least one, and return their number."""
+        within = F.col("seen_at").between(instant(ticks[0]), instant(ticks[-1]))
+        claims = stretches.slot_claims(self.matches.where(within), self.runs)
+        reports = snapshots.snapshot_at(at_each(self.reports, ticks), F.col("tick")).where(self._in_turn(MONITOR))
+        history = materialize(stretches.polled_history(self.runs, reports, claims, ticks[0], self.rules))
+        rechecks = [tick for tick in self._ticks_of(RECHECK) if tick in ticks]
+        repairs = stretches.repairs_during(history, self.candidates.where(within), rechecks)
+
+        (end,) = stretches.outdated_polls(history, repairs).agg(F.min(F.unix_seconds("visible_from"))).first()
+        held = [tick for tick in ticks if end is None or tick.timestamp() < end]
+        last = instant(held[-1])
+        polls = history.where(F.col("platform").isNotNull() & (F.col("visible_from") <= last))
+        self.failed_polls.append(polls.where(F.col("status") == FAILURE).selectExpr("run_id", "platform", *_POLL))
+
+        runs = snapshots.snapshot_at(history, last).select(*stretches.RUN_COLUMNS)
+        repairs = repairs.where(F.col("repaired_at") <= last)
+        times = repairs.select("run_id", "repaired_at")
+        self.repairs.append(recovery.overwritten_values(runs, repairs).join(times, "run_id"))
+        repaired = recovery.apply_recoveries(runs.join(times, "run_id", "left"), repairs, F.col("repaired_at"))
+        self.runs = materialize(repaired.drop("repaired_at"))
+        return len(held)
 
     def _changes(self) -> list[Change]:
         """What all ticks together did to the tables.
@@ -170,8 +139,7 @@ class Replay:
         A repair clears a run from the failure log. So a run is logged by its first failed poll after
         its last repair, or by its very first if it was neither logged before nor ever repaired.
         """
-        polls = union_all(self.steps).where("failed_poll IS NOT NULL").select("run_id", "failed_poll.*")
-        reported = polls.join(self.reports, ["platform", "run_id"])
+        reported = union_all(self.failed_polls).join(self.reports, ["platform", "run_id"])
         failures = materialize(snapshots.snapshot_at(reported, F.col("seen_at")).hint("rebalance"))
         overwritten = materialize(union_all(self.repairs))
         repaired = overwritten.groupBy("run_id").agg(F.max("repaired_at").alias("repaired_at"))
@@ -187,23 +155,3 @@ class Replay:
             notify.send(self.store, messages),
             *log_changes,
         ]
-
-
-def _ticks_in(rows: DataFrame) -> set[datetime]:
-    seconds = rows.select(F.unix_seconds("seen_at")).distinct().collect()
-    return {datetime.fromtimestamp(second, UTC) for (second,) in seconds}
-
-
-def _as_array(ticks: Sequence[datetime]) -> Column:
-    return F.array(*map(instant, ticks)).cast("array<timestamp>")
-
-
-def _at_each(rows: DataFrame, ticks: Sequence[datetime]) -> DataFrame:
-    return rows.withColumn("tick", F.explode(_as_array(ticks)))
-
-
-@lru_cache(maxsize=2)
-def _stored_row(day: datetime, rules: Rules) -> Column:
-    """A run as one struct, with ``open_on``: the platforms whose work list holds it on that day."""
-    open_on = F.when(schedule.is_current(day, rules.worklist_carry_from), F.filter("tracked_on", schedule.is_open_on))
-    return F.struct("*", open_on.alias("open_on")).alias("stored")

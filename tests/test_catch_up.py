@@ -102,6 +102,38 @@ def test_a_repaired_run_that_a_slot_records_again_is_logged_again(folder_with, s
     assert column_by(store.read("failure_log"), "run_id", "error_message") == {"r1": "second"}
 
 
+def test_competing_slots_and_repairs_that_depend_on_earlier_ones(folder_with, store_on):
+    def failed(run_id: str, name: str, end: str) -> dict:
+        return stored(run_id, "FAILURE", job_id=name, end_time=at(end), schedule=run_id)
+
+    def succeeded(run_id: str, name: str, seen: str, start: str) -> dict:
+        return flow_answer(run_id, "Succeeded", at(seen), at(start), at(seen), pipeline_name=name)
+
+    folder = folder_with(
+        flow_registry=[flow("backlog", schedule="09:50,09:40,09:45"), *map(flow, ("chain", "before", "after"))],
+        runs=[
+            *(failed(f"f{number}", "chain", f"09:0{number}") for number in (1, 2, 3, 4)),
+            failed("f5", "before", "09:00"),
+            failed("f6", "after", "09:00"),
+        ],
+        flow_feed=[
+            *(succeeded(f"b{minute}", "backlog", f"10:{minute}", f"10:{minute}") for minute in (11, 16, 31, 36)),
+            succeeded("c1", "chain", "09:59", "09:30"),
+            succeeded("f1", "chain", "10:10", "09:31"),
+            succeeded("c3", "chain", "10:40", "09:32"),
+            succeeded("moved", "before", "10:10", "09:30"),
+            succeeded("moved", "after", "10:20", "09:30"),
+        ],
+    )
+    store, expected = store_on(folder), ByHand(folder)
+    catch_up(store, at("10:00"), at("10:45"))
+    slots = {"b11": "09:50", "b16": "09:40", "b31": "09:45"}
+    repaired = {"c1": "f1", "f1": "f2", "c3": "f3", "f4": "f4", "moved": "f5", "f6": "f6"}
+    assert column_by(store.read("runs"), "run_id", "schedule") == slots | repaired
+    expected.run_ticks(at("10:00"), at("10:45"))
+    expected.assert_matches(store)
+
+
 def test_live_monitor_equals_timed_cycles_across_stops(folder_with, store_on, stopped_at_commit):
     tables = around_midnight(5, shared_ids=False)
     feeds = {name: tables.pop(name) for name in ("flow_feed", "job_feed")}
