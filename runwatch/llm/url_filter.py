@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -9,14 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.llm.bloom_cascade import build_cascade
-from runwatch.llm.frames import let, with_fields
+from runwatch.llm.frames import let, unused_name, with_fields
+from runwatch.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # The most combinations of host labels and path length that one list may hold. A URL has one key for each.
 MAX_SHAPES = 4096
+# An entry takes under 16 bytes of a cascade, however large the corpus, so this many keep it under 32 MB.
+ENTRIES_PER_PASS = 2_000_000
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame, url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    blocked_domains: DataFrame,
+    url_col: str = "url",
+    entries_per_pass: int = ENTRIES_PER_PASS,
+) -> DataFrame:
     """Add each page's ``host`` and ``path``, the ``rule`` and the ``blocked_domain`` that fit it, and a ``verdict``.
 
     ``rules`` has ``host``, ``path`` (from its leading slash) and ``verdict``. A rule fits its host and all
@@ -25,23 +35,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame, u
     ``blocked_domains``, and allowed otherwise. Rules and domains with a null are ignored.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. The cascades are built over all
-    keys of these pages, which makes them exact here and nowhere else.
+    keys of these pages, which makes them exact here and nowhere else. They go to every executor, so a list beyond
+    ``entries_per_pass`` is split by hash and applied part by part, with the pages written out in between.
     """
-    urls = pages.select(split_url(F.col(url_col)).alias("url"))
-    rules = rules.select(_lower("host").alias("host"), "path", "verdict").dropna()
-    domains = blocked_domains.select(_lower("domain").alias("host"), F.lit("").alias("path")).dropna()
-    rule_list, domain_list = _PrefixList(rules, urls), _PrefixList(domains, urls)
-    blocking = build_cascade(_entry_keys(rules.where(F.col("verdict") == BLOCK)), _entry_keys(rules))
-
-    def matches(url: Column) -> Column:
-        rule, domain = rule_list.longest(url).alias("rule"), domain_list.longest(url).alias("blocked_domain")
-        return F.struct(url["host"].alias("host"), url["path"].alias("path"), rule, domain)
-
-    def decided(page: Column) -> Column:
-        blocked = F.nvl2(page["rule"], blocking.contains(page["rule"]), page["blocked_domain"].isNotNull())
-        return page.withField("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
-
-    return with_fields(pages, let(let(split_url(F.col(url_col)), matches), decided))
+    url, by_rule, by_domain = (unused_name(pages, name) for name in ("parts", "by_rule", "by_domain"))
+    domains = blocked_domains.selectExpr("domain AS host", "'' AS path", f"'{BLOCK}' AS verdict")
+    pages = pages.withColumn(url, split_url(F.col(url_col)))
+    for name, entries in ((by_rule, rules), (by_domain, domains)):
+        pages = _with_longest_entry(pages, F.col(url), entries, name, entries_per_pass)
+    rule, domain = F.col(by_rule), F.col(by_domain)
+    judged = F.struct(
+        F.col(url)["host"].alias("host"),
+        F.col(url)["path"].alias("path"),
+        rule["key"].alias("rule"),
+        domain["key"].alias("blocked_domain"),
+        F.when(F.coalesce(rule["blocks"], domain["blocks"]), BLOCK).otherwise(ALLOW).alias("verdict"),
+    )
+    return with_fields(pages, judged).drop(url, by_rule, by_domain)
 
 
 def split_url(url: Column) -> Column:
@@ -50,21 +60,46 @@ def split_url(url: Column) -> Column:
     return F.struct(_lower(host).alias("host"), path.alias("path"))
 
 
-class _PrefixList:
-    """Entries of a host suffix and a path prefix, as a cascade over the keys by which the given URLs could fit one."""
-
-    def __init__(self, entries: DataFrame, urls: DataFrame):
-        entries = entries.where(F.col("host") != "")
-        shapes = entries.select(F.size(F.split("host", r"\.")), F.length("path")).distinct()
-        self._shapes = sorted(shapes.limit(MAX_SHAPES + 1).collect())
-        if len(self._shapes) > MAX_SHAPES:
-            raise ValueError(f"A list may hold {MAX_SHAPES} combinations of host labels and path length.")
-        universe = urls.select(F.inline(_keys(F.col("url"), self._shapes)))
-        self._cascade = build_cascade(_entry_keys(entries), universe)
+def _with_longest_entry(pages: DataFrame, url: Column, entries: DataFrame, name: str, per_pass: int) -> DataFrame:
+    """Add the longest of the entries that fits each URL, as a struct with its ``key`` and whether it ``blocks``."""
+    entries = entries.select(_lower("host").alias("host"), "path", "verdict").dropna().where("host != ''")
+    shapes = entries.select(F.size(F.split("host", r"\.")), F.length("path")).distinct()
+    shapes = sorted(shapes.limit(MAX_SHAPES + 1).collect())
+    if len(shapes) > MAX_SHAPES:
+        raise ValueError(f"A list may hold {MAX_SHAPES} combinations of host labels and path length.")
+    blocks = F.bool_or(F.col("verdict") == BLOCK).alias("blocks")
+    listed = materialize(entries.groupBy(F.concat("host", "path").alias("key")).agg(blocks))
+    universe = pages.select(F.inline(let(url, lambda parts: _keys(parts, shapes))))
+
+    passes = max(1, math.ceil(listed.count() / per_pass))
+    for number in range(passes):
+        longest = let(url, _ListPart(listed, universe, shapes, number, passes).longest)
+        if number:
+            pages, longest = materialize(pages), F.greatest(name, longest)
+        pages = pages.withColumn(name, longest)
+    return pages
+
+
+class _ListPart:
+    """The listed keys that hash to one of several parts, as a cascade over the universe's keys that do so too."""
+
+    def __init__(
+        self, listed: DataFrame, universe: DataFrame, shapes: Sequence[tuple[int, int]], number: int, parts: int
+    ):
+        self._shapes, self._number, self._parts = shapes, number, parts
+        listed, universe = (keys.where(self._owns(F.col("key"))) for keys in (listed, universe))
+        self._listed = build_cascade(listed, universe)
+        self._allowing = build_cascade(listed.where("NOT blocks"), listed)
 
     def longest(self, url: Column) -> Column:
-        listed = F.filter(_keys(url, self._shapes), lambda candidate: self._cascade.contains(candidate["key"]))
-        return F.array_max(listed)["key"]
+        fitting = F.filter(_keys(url, self._shapes), lambda cut: self._holds(cut["key"]))
+        return let(F.array_max(fitting), lambda cut: cut.withField("blocks", ~self._allowing.contains(cut["key"])))
+
+    def _holds(self, key: Column) -> Column:
+        return self._owns(key) & self._listed.contains(key)
+
+    def _owns(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._parts)) == self._number
 
 
 def _keys(url: Column, shapes: Sequence[tuple[int, int]]) -> Column:
@@ -79,9 +114,5 @@ def _keys(url: Column, shapes: Sequence[tuple[int, int]]) -> Column:
     return F.array_compact(F.zip_with(labels, chars, cut))
 
 
-def _entry_keys(entries: DataFrame) -> DataFrame:
-    return entries.select(F.concat("host", "path").alias("key"))
-
-
 def _lower(host: Column | str) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)

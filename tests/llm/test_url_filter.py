@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runwatch.llm import queries
 from runwatch.llm.bloom_cascade import build_cascade
 from runwatch.llm.statements import URL_VERDICTS_SQL
-from runwatch.llm.url_filter import judge_urls
+from runwatch.llm.url_filter import ENTRIES_PER_PASS, judge_urls
 from tests.llm.corpus import plan_of, stated
 from tests.support.builders import assert_same_rows, column_by, rows_of
 
@@ -25,7 +25,8 @@ def test_a_cascade_makes_no_mistake_on_its_universe(spark):
         build_cascade(listed, universe, max_bytes=10_000)
 
 
-def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
+@pytest.mark.parametrize("entries_per_pass", [ENTRIES_PER_PASS, 2])
+def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark, entries_per_pass):
     cases = {
         "https://WWW.Example.com/en/a?x=/#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
@@ -45,6 +46,7 @@ def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
         spark.createDataFrame([(url,) for url in cases], "url string"),
         spark.createDataFrame(rules, "host string, path string, verdict string"),
         spark.createDataFrame([("spam.com",), ("",)], "domain string"),
+        entries_per_pass=entries_per_pass,
     )
     assert column_by(judged, "url", "host", "path", "rule", "verdict") == cases
 
