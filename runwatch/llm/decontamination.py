@@ -42,14 +42,16 @@ def find_overlaps(
 
     It has the key ``doc``, ``item_id``, the ``coverage`` of the item's tokens, whether it is ``reparameterised``,
     and the ``start`` and ``end`` of the matches in code points. Items that are null, empty or shorter than
-    ``min_literals`` match nothing. Repeated items and documents count once.
+    ``min_literals`` match nothing. Repeated documents count once. Items with the same text are one item under their
+    lowest id, so that its copies in the benchmark are never paired with its copies in the corpus.
     """
 
     def item_windows(texts: list[str]):
         widths = range(min(match.min_literals, match.window), match.window + 1)
         return text_windows(texts, widths, match.min_literals, lambda _, width, n: width == np.minimum(n, match.window))
 
-    items = materialize(_windows_of(benchmark, "item", "item_id", "text", item_windows))
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = materialize(_windows_of(distinct, "item", "item_id", "text", item_windows))
     per_width = dict(items.groupBy(F.size("slots")).count().collect())
     known = _KeyFilter(items, sum(per_width.values()), match.max_filter_bytes)
     widths = sorted(per_width) or [match.window]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from runwatch.llm import queries
 from runwatch.llm.decontamination import TemplateMatch, drop_contaminated, flag_contaminated
@@ -51,6 +52,12 @@ def test_copies_and_renamings_are_caught_but_not_inconsistent_slots(spark, bench
     assert verbatim.coverage == renamed.coverage == 1
 
 
+def test_copies_of_an_item_are_not_paired_with_copies_of_a_document(spark):
+    copies = spark.range(5, 5_005).withColumn("text", F.lit(ORIGINAL))
+    flagged = flag_contaminated(copies.toDF("doc_id", "text"), copies.toDF("item_id", "text"))
+    assert flagged.groupBy("overlaps.item_id").count().collect() == [([5], 5_000)]
+
+
 def test_an_empty_benchmark_drops_nothing(spark, benchmark):
     docs = documents(spark, [ORIGINAL, None])
     assert in_order(drop_contaminated(docs, benchmark.limit(0)), "text") == [ORIGINAL, None]
