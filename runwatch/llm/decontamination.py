@@ -21,7 +21,7 @@ class TemplateMatch:
 
     # Symbols per window. An item with fewer is one window.
     window: int = 8
-    # Literal words that a window needs, since placeholders alone fit too much.
+    # Literal words that a window needs, since placeholders alone fit too much. One with fewer grows until it has them.
     min_literals: int = 4
     # Tokens of the item that matching windows must cover; all of them, if it has fewer.
     min_tokens: int = 13
@@ -42,22 +42,28 @@ def find_overlaps(
 
     It has the key ``doc``, ``item_id``, the ``coverage`` of the item's tokens, whether it is ``reparameterised``,
     and the ``start`` and ``end`` of the matches in code points. Items that are null, empty or shorter than
-    ``min_literals`` match nothing. Repeated documents count once. Items with the same text are one item under their
-    lowest id, so that its copies in the benchmark are never paired with its copies in the corpus.
+    ``min_literals`` match nothing, and those with fewer literal words than that match only verbatim. Repeated
+    documents count once. Items with the same text are one item under their lowest id, so that its copies in the
+    benchmark are never paired with its copies in the corpus.
     """
 
     def item_windows(texts: list[str]):
         widths = range(min(match.min_literals, match.window), match.window + 1)
-        return text_windows(texts, widths, match.min_literals, lambda _, width, n: width == np.minimum(n, match.window))
+        return text_windows(
+            texts, widths, match.min_literals, lambda _, width, n: width >= np.minimum(n, match.window), nested=False
+        )
 
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = materialize(_windows_of(distinct, "item", "item_id", "text", item_windows))
     per_width = dict(items.groupBy(F.size("slots")).count().collect())
     known = _KeyFilter(items, sum(per_width.values()), match.max_filter_bytes)
-    widths = sorted(per_width) or [match.window]
+    widths = sorted({min(width, match.window) for width in per_width}) or [match.window]
+    widest = max(per_width, default=0)
 
     def likely_windows(texts: list[str]):
-        return text_windows(texts, widths, match.min_literals, lambda keys, *_: known.may_hold(keys))
+        return text_windows(
+            texts, widths, match.min_literals, lambda keys, width, _: (width <= widest) & known.may_hold(keys)
+        )
 
     seen = _windows_of(docs, "doc", id_col, text_col, likely_windows)
     seen = seen.selectExpr("doc", "templated", "key", "at AS doc_at", "start", "end", "slots AS doc_slots")

@@ -89,27 +89,38 @@ def text_windows(
     texts: Sequence[str],
     widths: Sequence[int],
     min_literals: int,
-    wanted: Callable[[np.ndarray, int, np.ndarray], np.ndarray],
+    wanted: Callable[[np.ndarray, int | np.ndarray, np.ndarray], np.ndarray],
+    nested: bool = True,
 ) -> tuple[pa.Array, np.ndarray]:
     """The columns of `WINDOWS` for both readings of some texts.
 
     A window is kept if it has ``min_literals`` literal words and ``wanted(keys, width, symbols in its text)`` holds.
+    One of the greatest width that has too few grows until it has enough, so windows cover slot-dense stretches too.
+    Without ``nested``, only the longest of those that grow to the same word is kept. It covers all the others.
     """
     tokens, parts, slots = Tokens(texts, split_digits=True), [], []
     for reading in (Reading.verbatim(tokens), Reading.template(tokens)):
         text, hashes = tokens.text[reading.first], RollingHash(reading.symbol)
         literals, text_symbols = running_total(reading.slot == 0), np.bincount(text)[text]
+        found = []
         for width in widths:
             count = max(len(text) - width + 1, 0)
             starts, lasts, ends = (slice(shift, shift + count) for shift in (0, width - 1, width))
             keys = hashes.of(starts, ends)
-            usable = (text[starts] == text[lasts]) & (literals[ends] - literals[starts] >= min_literals)
-            at = np.flatnonzero(usable & wanted(keys, width, text_symbols[starts]))
-            templated = np.full(len(at), reading.templated)
-            parts.append((templated, keys[at].view(np.int64), at - np.searchsorted(text, text[at])))
-            parts[-1] += (reading.first[at], reading.last[at + width - 1])
-            values = reading.slot[at[:, None] + np.arange(width)].view(np.int64).ravel()
-            slots.append(pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * width, values))
+            inside, enough = text[starts] == text[lasts], literals[ends] - literals[starts] >= min_literals
+            at = np.flatnonzero(inside & enough & wanted(keys, width, text_symbols[starts]))
+            found.append((at, at + width))
+            if width == max(widths):
+                at, end = _grown(np.flatnonzero(inside & ~enough), width, text, literals, min_literals, nested)
+                kept = wanted(hashes.of(at, end), end - at, text_symbols[at])
+                found.append((at[kept], end[kept]))
+
+        at, end = (np.concatenate(bounds) for bounds in zip(*found))
+        templated, offsets = np.full(len(at), reading.templated), running_total(end - at)
+        parts.append((templated, hashes.of(at, end).view(np.int64), at - np.searchsorted(text, text[at])))
+        parts[-1] += (reading.first[at], reading.last[end - 1])
+        values = reading.slot[np.repeat(at - offsets[:-1], end - at) + np.arange(offsets[-1])]
+        slots.append(pa.ListArray.from_arrays(offsets, values.view(np.int64)))
 
     columns = [np.concatenate(column) for column in zip(*parts)]
     order = np.argsort(columns[3], kind="stable")
@@ -128,3 +139,16 @@ def text_windows(
         slots=pa.concat_arrays(slots).take(order),
     )
     return windows, np.diff(tokens.first)
+
+
+def _grown(
+    at: np.ndarray, width: int, text: np.ndarray, literals: np.ndarray, min_literals: int, nested: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of windows, each grown once forwards and once backwards to enough literals of its text."""
+    ahead = np.stack([at, np.searchsorted(literals, literals[at] + min_literals)])
+    behind = np.stack([np.searchsorted(literals, literals[at + width] - min_literals, "right") - 1, at + width])
+    ahead, behind = ahead[:, ahead[1] <= len(text)], behind[:, behind[0] >= 0]
+    ahead, behind = (grown[:, text[grown[0]] == text[grown[1] - 1]] for grown in (ahead, behind))
+    if not nested:
+        ahead, behind = ahead[:, np.diff(ahead[1], prepend=-1) != 0], behind[:, np.diff(behind[0], append=-1) != 0]
+    return tuple(np.unique(np.hstack([ahead, behind]), axis=1))

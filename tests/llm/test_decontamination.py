@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,44 @@ def test_copies_and_renamings_are_caught_but_not_inconsistent_slots(spark, bench
     assert verbatim.coverage == renamed.coverage == 1
 
 
+@pytest.mark.parametrize("match", [TemplateMatch(), TemplateMatch(max_filter_bytes=8)])
+def test_short_and_slot_dense_questions_are_caught_with_other_values(spark, match):
+    # Questions made up for this test. Their slots crowd the start, the end, and the whole text.
+    items = [
+        "Alice drives 120 km in 2 hours. What is her average speed?",
+        "Find the median of 3, 9, 4, 1, 7, 8, 2",
+        "Ann has 3 kg, Bob has 5 kg, Ann adds 7 kg, Bob adds 9 kg",
+    ]
+    cases = {
+        "Alice drives 90 km in 3 hours. What is her average speed?": [0],
+        f"{prose(40)} 7, 8, Omar drives 90 miles in 3 days. What is her average speed? {prose(40, 1)}": [0],
+        "Find the median of 13, 19, 14, 11, 17, 18, 12": [1],
+        "Eve has 2 lb, Dan has 4 lb, Eve adds 6 lb, Dan adds 8 lb": [2],
+        "Eve has 2 lb, Dan has 4 km, Kim adds 6 oz, Joe adds 8 ml": [],
+        "she walks 90 km in 3 hours. What is her average speed?": [],
+        "Find the median of 13, 19, 14, 11": [],
+        "1, " * 3_000: [],
+    }
+    flagged = flag_contaminated(documents(spark, cases), documents(spark, items).toDF("item_id", "text"), match)
+    overlaps = in_order(flagged, "overlaps")
+    assert [[found.item_id for found in row] for row in overlaps] == list(cases.values())
+    assert all(found.coverage == 1 and found.reparameterised for row in overlaps for found in row)
+
+
+def test_a_whole_template_is_covered_wherever_its_slots_are(spark):
+    layouts = [layout for layout in product([True, False], repeat=11) if sum(layout) >= TemplateMatch().min_literals]
+
+    def filled(base: int) -> list[str]:
+        return [
+            ", ".join(word if layout[at] else str(base + at) for at, word in enumerate(prose(11, seed).split()))
+            for seed, layout in enumerate(layouts)
+        ]
+
+    docs = documents(spark, [f"1, 2, {text}, 3, 4" for text in filled(500)])
+    flagged = flag_contaminated(docs, documents(spark, filled(100)).toDF("item_id", "text"))
+    assert flagged.where("exists(overlaps, o -> o.item_id = doc_id AND o.coverage = 1)").count() == len(layouts)
+
+
 def test_copies_of_an_item_are_not_paired_with_copies_of_a_document(spark):
     copies = spark.range(5, 5_005).withColumn("text", F.lit(ORIGINAL))
     flagged = flag_contaminated(copies.toDF("doc_id", "text"), copies.toDF("item_id", "text"))
