@@ -4,63 +4,92 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.llm.batches import arrow_function, map_texts
 from runwatch.llm.pii_examples import synthetic_examples
-from runwatch.llm.pii_features import SpanFeatures
+from runwatch.llm.pii_features import INNER, MAX_ENTITY_TOKENS, TEMPLATES, SpanFeatures, template_of
 from runwatch.llm.pii_patterns import KINDS, Span, pattern_spans
 from runwatch.llm.segment_crf import Candidates, LabelledBatch, SegmentCrf, fit_segment_crf, scored_segments
-from runwatch.llm.tokens import positions_in
 from runwatch.llm.training import SampleLimits, labelled_sample
 
 BATCH_EXAMPLES = 48
+# Tokens whose segments are weighed against plain text at once. This bounds memory and changes no result.
+SEARCH_TOKENS = 4096
 # True segments that must show a feature for it to get weights. This leaves out the words of single examples.
 MIN_SUPPORT = 3
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The hashes of the whole-span features in use, and the field that weighs them. Label n is ``KINDS[n - 1]``."""
+    """The hashes of the whole-span features in use, and the field that weighs them. Label n is ``KINDS[n - 1]``.
+
+    After the weights of these features come those of one more per template, which stands for all of its rare values.
+    """
 
     features: np.ndarray
     crf: SegmentCrf
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The entities in the best segmentation of each text, in order."""
+        """The entities in each text's best segmentation, in order. Any `MAX_ENTITY_TOKENS` or fewer can form one."""
         spans, found = SpanFeatures(texts), [[] for _ in texts]
+        allowed = np.zeros((len(spans.rank), MAX_ENTITY_TOKENS), bool)
+        for start in range(0, len(allowed), SEARCH_TOKENS):
+            lead, end = min(start, MAX_ENTITY_TOKENS), min(start + SEARCH_TOKENS, len(allowed))
+            allowed[start:end] = self._contenders(spans, np.arange(start - lead, end))[lead:]
+        tokens, rank = _contested(spans.rank, allowed)
 
-        def candidates_at(last: np.ndarray) -> Candidates:
-            allowed, hashes = spans.ending_at(last)
-            return Candidates(allowed, positions_in(self.features, hashes))
+        def candidates_at(at: np.ndarray) -> Candidates:
+            return Candidates(allowed[tokens[at]], self._numbers(_described(spans, tokens[at], allowed[tokens[at]])))
 
-        for first, last, label in self.crf.decode(spans.rank, candidates_at):
+        segments = self.crf.decode(rank, candidates_at)
+        for (first, last), label in zip(tokens[segments[:, :2]], segments[:, 2]):
             found[spans.text[first]].append(Span(KINDS[label - 1], int(spans.start[first]), int(spans.end[last])))
         return found
 
+    def _contenders(self, spans: SpanFeatures, tokens: np.ndarray) -> np.ndarray:
+        def inner(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            return self.crf.weigh(self._numbers(spans.inner(tokens[first], tokens[last])))
+
+        opening, closing = (self.crf.weigh(self._numbers(side(tokens))) for side in (spans.opening, spans.closing))
+        return self.crf.contenders(spans.rank[tokens], MAX_ENTITY_TOKENS, opening, closing, inner, self._ceiling)
+
+    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
+        return _feature_numbers(self._index, hashes)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.features)
+
+    @cached_property
+    def _ceiling(self) -> np.ndarray:
+        """The most that a segment's inner features can weigh, by label."""
+        templates = np.append(template_of(self.features), range(TEMPLATES))
+        return sum(self.crf.weights[:-1][templates == template].max(axis=0) for template in INNER)
+
 
 def fit_pii_model(examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiModel:
-    """Train on short annotated texts. A span that is no candidate segment is taken to be plain text."""
+    """Train on short annotated texts. A span of over `MAX_ENTITY_TOKENS` is learned as several entities in a row."""
     batches, support = [], [np.zeros(0, np.uint64)]
     for start in range(0, len(examples), BATCH_EXAMPLES):
         texts, marked = zip(*examples[start : start + BATCH_EXAMPLES])
         spans = SpanFeatures(texts)
-        allowed, hashes = spans.ending_at(np.arange(len(spans.rank)))
-        first, last, _ = (segments := _true_segments(spans, allowed, marked)).T
-        row_of = scored_segments(allowed).cumsum().reshape(allowed.shape) - 1
-        support.append(hashes[row_of[last, last - first]].ravel())
-        batches.append((spans.rank, allowed, hashes, segments))
+        first, last, _ = (segments := _true_segments(spans, marked)).T
+        support.append(spans.describe(first, last).ravel())
+        batches.append((spans, segments))
     seen, counts = np.unique(np.concatenate(support), return_counts=True)
-    known = seen[counts >= MIN_SUPPORT]
-    labelled = [
-        LabelledBatch(rank, Candidates(allowed, positions_in(known, hashes)), segments)
-        for rank, allowed, hashes, segments in batches
-    ]
-    return PiiModel(known, fit_segment_crf(labelled, len(known), len(KINDS) + 1))
+    known, labelled = pd.Index(seen[counts >= MIN_SUPPORT]), []
+    for spans, segments in batches:
+        allowed = np.arange(MAX_ENTITY_TOKENS) <= spans.rank[:, None]
+        features = _feature_numbers(known, _described(spans, np.arange(len(allowed)), allowed)).astype(np.int32)
+        labelled.append(LabelledBatch(spans.rank, Candidates(allowed, features), segments))
+    return PiiModel(known.to_numpy(), fit_segment_crf(labelled, len(known) + TEMPLATES, len(KINDS) + 1))
 
 
 def bootstrap_pii_model(
@@ -125,14 +154,38 @@ def _combined(text: str, proposed: list[Span]) -> list[tuple[str, int, int, bool
     return [(*span, by_pattern[span]) for span in sorted(by_pattern, key=lambda span: span.order)]
 
 
-def _true_segments(spans: SpanFeatures, allowed: np.ndarray, marked: Sequence[Sequence[Span]]) -> np.ndarray:
+def _feature_numbers(known: pd.Index, hashes: np.ndarray) -> np.ndarray:
+    """The row of weights for each hash, given one column per template."""
+    numbers = known.get_indexer(hashes.T.ravel()).reshape(hashes.T.shape).T
+    return np.where(numbers < 0, len(known) + template_of(hashes[:1]), numbers)
+
+
+def _described(spans: SpanFeatures, ends: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """A row of hashes for each scored segment that ends at one of these tokens."""
+    row, extra = np.nonzero(scored_segments(allowed))
+    return spans.describe(ends[row] - extra, ends[row])
+
+
+def _contested(rank: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens in or right after an allowed segment, and their positions in the stretches that they form.
+
+    All other tokens are plain text in the best segmentation, so each stretch can be decoded by itself.
+    """
+    (last, extra), size = np.nonzero(allowed), len(rank) + 2
+    depth = (np.bincount(last - extra, minlength=size) - np.bincount(last + 2, minlength=size)).cumsum()
+    tokens = np.flatnonzero(depth[: len(rank)])
+    index, opens = np.arange(len(tokens)), (np.diff(tokens, prepend=-2) > 1) | (rank[tokens] == 0)
+    return tokens, index - np.maximum.accumulate(index * opens)
+
+
+def _true_segments(spans: SpanFeatures, marked: Sequence[Sequence[Span]]) -> np.ndarray:
     """The marked entities and every token outside them, as sorted rows of first token, last token and label."""
-    outside, segments = np.ones(len(allowed), bool), []
+    outside, segments = np.ones(len(spans.rank), bool), []
     for text, entities in enumerate(marked):
-        for kind, start, end in entities:
-            inside = np.flatnonzero((spans.text == text) & (spans.start >= start) & (spans.end <= end))
-            if 0 < len(inside) <= allowed.shape[1] and allowed[inside[-1], len(inside) - 1] and outside[inside].all():
-                segments.append((inside[0], inside[-1], KINDS.index(kind) + 1))
-                outside[inside] = False
+        for kind, start, end in sorted(entities, key=lambda span: span[1]):
+            inside = np.flatnonzero((spans.text == text) & (spans.end > start) & (spans.start < end) & outside)
+            for first in inside[::MAX_ENTITY_TOKENS]:
+                segments.append((first, min(first + MAX_ENTITY_TOKENS - 1, inside[-1]), KINDS.index(kind) + 1))
+            outside[inside] = False
     segments += [(token, token, 0) for token in np.flatnonzero(outside)]
     return np.array(sorted(segments), int).reshape(-1, 3)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Sequence
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -17,6 +18,8 @@ FORMS = {
         "«{word}{|.}{d1-4}@{word}{d0-1}.{word}.{top}»",
         "«{word}{|.}{word}{ [at] | (at) |[at]|(at)}{word}{ [dot] | (dot) |[dot]|.}{top}»",
         "«{word} {at|AT|@} {word} {dot|DOT} {top}»",
+        "«{word} {at|at|AT} {word}.{top}»",
+        "«{word}{.|_}{word} {at|at|AT} {word}.{top}»",
     ),
     "ip": (
         "«{octet}.{octet}.{octet}.{octet}»{||:8080|/24}",
@@ -46,6 +49,13 @@ FORMS = {
         "{Mr|Mrs|Ms|Dr|Prof}{.|} «{Word}»",
         "{Mr|Mrs|Ms|Dr|Prof}{.|} «{Word} {Word}»",
         "{my name is|My name is|Name:} «{Word} {Word}»",
+        "{Herr|Frau|Mme|Mlle|Monsieur|Madame|Señor|Señora|Sr.|Sra.} «{Word}»",
+        "{Herr|Frau|Mme|Mlle|Monsieur|Madame|Señor|Señora|Sr.|Sra.} «{Word} {Word}»",
+        "«{Word} {Word}»",
+        "«{Word} {Word}» {wrote|said|says|asked|called|told|lives|schrieb|sagte|écrit|dit|escribió|dijo}",
+        "{Dear|From:|Regards,|by|contact|ask|met|von|par|por} «{Word} {Word}»",
+        "«{Word} {U1}. {Word}»",
+        "«{Word} {Word}{ |-}{Word}»",
     ),
     "address": (
         "«{d1-4} {Word} {Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard}»",
@@ -78,7 +88,19 @@ LOOK_ALIKES = (
     "@{word}",
     "{the name of|name|password|token|secret|key|the key is|a dot|at the dot|Dr|ms} {word}",
     "{www.|https://}{word}.{top}/{d1-4}",
+    "{available|online|hosted|found|more|us|it|look} at {word}.{top}",
+    "{common} at {word}.{top}",
+    "{Plain} {Plain}",
+    "{Plain} {Plain} {Plain}",
+    "{The|A|In|On|At|From|This|Der|Die|Das|Le|La|Les|El|Los|New|North|South|San|Lake} {Word}",
+    "{|the }{Word} {License|Public License|University|Company|Foundation|Bank|River|City|Times|Inc|Ltd}",
+    "{|in |near }{Word}",
+    "{word} {plain}{.|,} {Word}",
+    "{Word}{.|,} {Word}",
+    "{stutter}",
 )
+# Names are drawn more often, since only their words and their context tell them from other capitalised text.
+_KINDS_DRAWN = (*FORMS, "name", "name")
 _ALPHABETS = {
     "d": digits,
     "x": "0123456789abcdef",
@@ -95,7 +117,7 @@ def synthetic_examples(texts: Sequence[str], count: int) -> list[tuple[str, list
     Words of the texts that hold a digit or an @ are skipped, since they could be real and unmarked personal data.
     """
     words = [word for text in texts for word in text.split() if len(word) < 30 and not re.search("[0-9@]", word)]
-    filler, examples = _Filler(), []
+    filler, examples = _Filler(words), []
     pick = filler.random
     for _ in range(count):
         text, spans = "", []
@@ -103,7 +125,7 @@ def synthetic_examples(texts: Sequence[str], count: int) -> list[tuple[str, list
             start = pick.randrange(len(words) + 1)
             text += "".join(f"{word} " for word in words[start : start + pick.randrange(4)])
             if insert:
-                kind = pick.choice(list(FORMS))
+                kind = pick.choice(_KINDS_DRAWN)
                 form = pick.choice(FORMS[kind] if pick.random() < 0.55 else LOOK_ALIKES)
                 before, *rest = re.split("[«»]", filler.fill(form))
                 if rest:
@@ -114,13 +136,19 @@ def synthetic_examples(texts: Sequence[str], count: int) -> list[tuple[str, list
 
 
 class _Filler:
-    """Fills the fields of a form with random values."""
+    """Fills the fields of a form with random values. ``plain`` is any of the given words, ``common`` a frequent one."""
 
-    def __init__(self):
+    def __init__(self, words: Sequence[str]):
         self.random = random.Random(0)
+        plain = [word for word in words if word.isalpha() and word.islower()] or ["the"]
+        common = [word for word, _ in Counter(plain).most_common(30)]
         self._fields = {
             "word": self._word,
             "Word": lambda: self._word().capitalize(),
+            "plain": lambda: self.random.choice(plain),
+            "common": lambda: self.random.choice(common),
+            "Plain": lambda: self.random.choice(plain).capitalize(),
+            "stutter": lambda: " ".join([self._value(self._value("word|Word|plain"))] * self.random.randint(3, 20)),
             "top": lambda: self.random.choice(["com", "org", "net", "edu", "io", "de", "fr", "es"]),
             "octet": lambda: str(self.random.randrange(256)),
             "card": lambda: self._card(valid=True),

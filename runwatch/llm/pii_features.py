@@ -1,4 +1,4 @@
-"""Candidate segments for personal data, and the features that describe each of them as a whole."""
+"""The features that describe a segment of text, as a whole, to the model of personal data."""
 
 from __future__ import annotations
 
@@ -6,50 +6,47 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from runwatch.llm.segment_crf import scored_segments
 from runwatch.llm.tokens import DIGIT, IDEOGRAPH, RollingHash, Tokens, mix, running_total
 
 MAX_ENTITY_TOKENS = 16
-# An entity holds a digit or one of these marks, or else it follows a cue within CUE_REACH tokens.
+# The parts of a mail address that are counted in a segment.
 MARKS = ("@", "dot")
-CUES = ("mr", "mrs", "ms", "dr", "prof", "name", "password", "passwd", "pwd", "token", "secret", "key", "bearer")
-CUE_REACH = 3
-# A word in capitals of this length counts as a mark too, since an access key can happen to have no digit.
-KEY_CHARS = 20
+# The numbers of the feature templates that depend on a segment's first token, on its last token, and on both.
+OPENING, CLOSING, INNER = range(5), range(5, 9), range(9, 19)
+TEMPLATES = INNER.stop
+_TEMPLATE_BITS = 5
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 21, 28, 40)
 
 
 class SpanFeatures:
-    """The stretches of some texts that are near enough to a digit, a mark or a cue to hold an entity.
+    """All tokens of some texts. Any segment of them has one feature hash per template.
 
-    All other tokens can only be plain text, so leaving them out does not change the best segmentation. ``rank`` is a
-    token's position in its stretch, and ``start`` and ``end`` are offsets in its own ``text``.
+    ``rank`` is a token's position in its own ``text``, and ``start`` and ``end`` are its offsets there.
     """
 
     def __init__(self, texts: Sequence[str]):
         tokens = Tokens(texts, punctuation=True)
-        is_digit, length = tokens.char_kind == DIGIT, tokens.end - tokens.start
+        is_digit, start, length = tokens.char_kind == DIGIT, tokens.start, tokens.end - tokens.start
         digits_before, capitals_before = running_total(is_digit), running_total(tokens.is_upper)
-        digits = digits_before[tokens.end] - digits_before[tokens.start]
-        capitals = capitals_before[tokens.end] - capitals_before[tokens.start]
+        digits = digits_before[tokens.end] - digits_before[start]
+        capitals = capitals_before[tokens.end] - capitals_before[start]
         bracketed_at = tokens.is_any_of(["at"]) & np.isin(tokens.codes[tokens.end], [ord("]"), ord(")")])
-        is_mark, is_cue = tokens.is_any_of(MARKS) | bracketed_at, tokens.is_any_of(CUES)
-        is_anchor = (digits > 0) | is_mark | (capitals >= KEY_CHARS)
-
-        kept = _near(tokens, np.flatnonzero(is_anchor | is_cue), MAX_ENTITY_TOKENS + CUE_REACH)
-        self.text, (self.start, self.end) = tokens.text[kept], tokens.offsets(kept, kept)
-        index, opens = np.arange(len(kept)), (np.diff(kept, prepend=-2) > 1) | tokens.opens_text()[kept]
-        self.rank = index - np.maximum.accumulate(index * opens)
-        length, digits, capitals, start = length[kept], digits[kept], capitals[kept], tokens.start[kept]
-        self._word, self._is_word = tokens.word[kept], tokens.kind[kept] <= IDEOGRAPH
-        self._may_begin = self._is_word | np.isin(tokens.codes[start], [ord("+"), ord("(")])
-        self._anchors, self._marks, self._cues = (running_total(flag[kept]) for flag in (is_anchor, is_mark, is_cue))
+        self._marks = running_total(tokens.is_any_of(MARKS) | bracketed_at)
+
+        index, opens = np.arange(len(tokens)), tokens.opens_text()
+        self.text, (self.start, self.end) = tokens.text, tokens.offsets(index, index)
+        self.rank = index - tokens.first[tokens.text]
+        self._word, self._is_word = tokens.word, tokens.kind <= IDEOGRAPH
 
         # What precedes a token: nothing (0), spaces (1) or a line break (2).
         glued = ~opens & (self.start == np.roll(self.end, 1))
         gap = np.select([glued, tokens.codes[start - 1] == ord("\n")], [0, 2], 1)
         letters = length - digits
         case = np.select([letters == 0, capitals == 0, capitals == letters, tokens.is_upper[start]], [0, 1, 2, 3], 4)
+        # A word that stands three or more times in a row is a sort of its own, whatever its case.
+        again = ~opens & (self._word == np.roll(self._word, 1)) & (digits == 0)
+        middle = again & np.roll(again, -1)
+        case[middle | np.roll(middle, 1) | np.roll(middle, -1)] = 5
         self._sort = np.where(self._is_word, mix(case, digits > 0), self._word)
         self._shape = mix(self._sort, np.where(letters == 0, np.minimum(length, 20), 0))
         skeleton = np.where(self._is_word, np.uint64(1), self._word)
@@ -59,27 +56,38 @@ class SpanFeatures:
         closes = np.roll(opens, -1)
         self._left = mix(gap, np.roll(self._sort, 1) * ~opens)
         self._right = mix(np.roll(gap, -1), np.roll(self._sort, -1), np.roll(glued, -1) & np.roll(glued, -2)) * ~closes
+        self._word_after = np.roll(self._word, -1) * ~closes
         latest = np.maximum.accumulate(np.where(self._is_word, index, -1))
         self._word_before = np.where(~opens & (np.roll(latest, 1) >= index - self.rank), np.roll(latest, 1), -1)
 
         values = (tokens.codes[is_digit].astype(np.int64) - ord("0")) % 10
-        self._first_digit, self._last_digit = digits_before[start], digits_before[tokens.end[kept]]
+        self._first_digit, self._last_digit = digits_before[start], digits_before[tokens.end]
         doubled, is_odd = values * 2 - 9 * (values > 4), np.arange(len(values)) % 2
         self._luhn = np.stack([running_total(np.where(is_odd == parity, doubled, values)) for parity in (0, 1)])
         leading = np.append(values, [0, 0, 0])[self._first_digit[:, None] + np.arange(3)] @ [100, 10, 1]
         self._above_octet = running_total((digits > 3) | ((digits == 3) & (leading > 255)))
 
-    def ending_at(self, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which segments that end at these tokens may be entities, and a row of hashes for each scored segment."""
-        last, extra = ends[:, None], np.arange(MAX_ENTITY_TOKENS)
-        first = last - np.minimum(extra, self.rank[last])
-        cued = self._cues[first] > self._cues[first - np.minimum(CUE_REACH, self.rank[first])]
-        anchored = cued | (self._anchors[last + 1] > self._anchors[first])
-        allowed = (extra <= self.rank[last]) & anchored & self._may_begin[first] & self._is_word[last]
-        row, extra = np.nonzero(scored_segments(allowed))
-        return allowed, self._describe(ends[row] - extra, ends[row])
-
-    def _describe(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    def describe(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A row of hashes for each segment."""
+        return np.hstack([self.opening(first), self.closing(last), self.inner(first, last)])
+
+    def opening(self, first: np.ndarray) -> np.ndarray:
+        before = self._word_before[first]
+        earlier = np.where(before >= 0, self._word_before[before], -1)
+        word_before, word_earlier = (self._word[token] * (token >= 0) for token in (before, earlier))
+        features = [
+            (self._shape[first],),
+            (self._word[first],),
+            (self._left[first],),
+            (word_before,),
+            (word_earlier, word_before),
+        ]
+        return _hashed(OPENING, features)
+
+    def closing(self, last: np.ndarray) -> np.ndarray:
+        return _hashed(CLOSING, [(form[last],) for form in (self._shape, self._word, self._right, self._word_after)])
+
+    def inner(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         def within(total: np.ndarray, skip: int = 0) -> np.ndarray:
             return total[last + 1] - total[first + skip]
 
@@ -89,8 +97,6 @@ class SpanFeatures:
         luhn = (self._luhn[high % 2, high] - self._luhn[high % 2, low]) % 10 == 0
         chars = np.searchsorted(_LENGTH_STEPS, self.end[last] - self.start[first], "right")
         before = self._word_before[first]
-        earlier = np.where(before >= 0, self._word_before[before], -1)
-        word_before, word_earlier = (self._word[token] * (token >= 0) for token in (before, earlier))
         features = [
             (shape,),
             (sorts,),
@@ -101,22 +107,16 @@ class SpanFeatures:
             (digits,),
             (spaces, np.minimum(within(self._marks), 3), digits > 0),
             (np.where((digits >= 13) & (digits <= 19), 1 + luhn, 0),),
-            (self._shape[first],),
-            (self._shape[last],),
-            (self._word[first],),
-            (self._word[last],),
-            (self._left[first],),
-            (self._right[last],),
-            (word_before,),
-            (word_before, sorts),
-            (word_earlier, word_before),
+            (self._word[before] * (before >= 0), sorts),
         ]
-        return np.column_stack([mix(number + 1, *parts) for number, parts in enumerate(features)])
+        return _hashed(INNER, features)
+
+
+def template_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _TEMPLATE_BITS)).astype(np.int64)
 
 
-def _near(tokens: Tokens, centres: np.ndarray, reach: int) -> np.ndarray:
-    """The tokens within reach of a centre in the same text."""
-    text, size = tokens.text[centres], len(tokens) + 1
-    begun = np.bincount(np.maximum(centres - reach, tokens.first[text]), minlength=size)
-    ended = np.bincount(np.minimum(centres + reach + 1, tokens.first[text + 1]), minlength=size)
-    return np.flatnonzero((begun - ended).cumsum())
+def _hashed(templates: range, features: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """A column of hashes per template, with the template's number in their highest bits."""
+    numbered = zip(templates, features, strict=True)
+    return np.array([mix(n + 1, *parts) >> _TEMPLATE_BITS | n << (64 - _TEMPLATE_BITS) for n, parts in numbered]).T

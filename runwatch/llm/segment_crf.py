@@ -16,6 +16,7 @@ from runwatch.llm.training import Adam
 # Tokens whose segments are scored at once. This bounds the memory that a long sequence takes.
 BLOCK_TOKENS = 4096
 _NEVER = -1e4
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -45,14 +46,57 @@ class SegmentCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def weigh(self, features: np.ndarray) -> np.ndarray:
+        """The total weight of each row of feature numbers, by label."""
+        total = np.zeros((len(features), len(self.transitions)))
+        for column in features.T:
+            total += self.weights.take(column, axis=0)
+        return total
+
     def scores(self, candidates: Candidates) -> np.ndarray:
         """The score of each segment, by last token, extra and label."""
         scores = np.full((*candidates.allowed.shape, len(self.transitions)), _NEVER)
-        scores[candidates.scored] = sum(self.weights.take(column, axis=0) for column in candidates.features.T)
+        scores[candidates.scored] = self.weigh(candidates.features)
         scores[~candidates.allowed, 1:] = _NEVER
         scores[:, 1:, 0] = _NEVER
         return scores
 
+    def contenders(
+        self,
+        rank: np.ndarray,
+        longest: int,
+        opening: np.ndarray,
+        closing: np.ndarray,
+        inner: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        ceiling: np.ndarray,
+    ) -> np.ndarray:
+        """Which segments, by last token and extra, can be entities of a best segmentation.
+
+        A segment scores ``opening[first] + closing[last] + inner(first, last)`` by label, where the last term is at
+        most ``ceiling``. If its tokens score more without an entity, whatever labels stand on either side, then any
+        segmentation gains by giving it up. Only such segments are ruled out, so the best segmentation is unchanged.
+        """
+        index, moves, stay = np.arange(len(rank)), self.transitions, self.transitions[0, 0]
+        single = inner(index, index)
+        plain = np.append(0, np.cumsum(opening[:, 0] + closing[:, 0] + single[:, 0] + stay))
+        at_borders = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1) + stay + _ROUNDING
+        head = np.ascontiguousarray((opening + at_borders).T[1:]) + plain[:-1]
+        tail = np.ascontiguousarray(closing.T[1:]) - plain[1:]
+        hoped = head + ceiling[1:, None]
+        best_head, best_tail = hoped.max(axis=0), tail.max(axis=0)
+
+        allowed = np.zeros((len(rank), longest), bool)
+        allowed[:, 0] = (head + tail + single.T[1:]).max(axis=0) >= 0
+        lasts = []
+        for extra in range(1, longest):
+            last = extra + np.flatnonzero((best_head[:-extra] + best_tail[extra:] >= 0) & (rank[extra:] >= extra))
+            lasts.append(last[(hoped.take(last - extra, axis=1) + tail.take(last, axis=1)).max(axis=0) >= 0])
+        last = np.concatenate(lasts)
+        first = last - np.repeat(np.arange(1, longest), list(map(len, lasts)))
+        gains = head.take(first, axis=1) + tail.take(last, axis=1) + inner(first, last).T[1:]
+        allowed[last, last - first] = gains.max(axis=0) >= 0
+        return allowed
+
     def decode(self, rank: np.ndarray, candidates_at: Callable[[np.ndarray], Candidates]) -> np.ndarray:
         """The entities of each sequence's best segmentation, as sorted rows of first token, last token and label.
 
@@ -121,10 +165,10 @@ def fit_segment_crf(batches: list[LabelledBatch], feature_count: int, labels: in
         first, last, label = batch.segments.T
         surplus[last, last - first, label] -= 1
         np.subtract.at(d_transitions, (np.roll(label, 1) * (batch.rank[first] > 0), label), 1)
-        segment, column = np.nonzero(batch.candidates.features >= 0)
-        active, by_label = batch.candidates.features[segment, column], surplus[batch.candidates.scored].T
-        d_weights = np.column_stack([np.bincount(active, amounts[segment], feature_count) for amounts in by_label])
-        optimizer.descend([d_weights, d_transitions])
+        features, by_label = batch.candidates.features, surplus[batch.candidates.scored].T
+        bins = features.ravel().astype(np.intp) + 1
+        totals = [np.bincount(bins, amounts.repeat(features.shape[1]), feature_count + 1) for amounts in by_label]
+        optimizer.descend([np.column_stack(totals)[1:], d_transitions])
     return crf
 
 

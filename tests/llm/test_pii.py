@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from runwatch.llm import queries, segment_crf
-from runwatch.llm.pii import find_pii, redact_pii
-from runwatch.llm.pii_patterns import pattern_spans
+from runwatch.llm import pii, queries, segment_crf
+from runwatch.llm.pii import PiiModel, find_pii, fit_pii_model, redact_pii
+from runwatch.llm.pii_examples import synthetic_examples
+from runwatch.llm.pii_patterns import Span, pattern_spans
 from runwatch.llm.segment_crf import Candidates, SegmentCrf, scored_segments
 from tests.llm.corpus import documents, in_order, prose
 
@@ -101,6 +102,45 @@ def test_the_model_adds_what_the_patterns_miss(spark, pii_model):
     assert quoted == list(cases.values())
 
 
+def test_entities_need_no_cue_digit_or_mark(pii_model):
+    cases = {
+        "Robin Quill wrote to us": [("name", "Robin Quill")],
+        f"{prose(5_000)} Robin Quill wrote {prose(50, 1)}": [("name", "Robin Quill")],
+        "Herr Weber": [("name", "Weber")],
+        "Mme Dupont": [("name", "Dupont")],
+        "jane at example.com": [("email", "jane at example.com")],
+        "it is available at example.com under the Apache License": [],
+    }
+    found = pii_model.spans(list(cases))
+    quoted = [[(kind, text[start:end]) for kind, start, end in spans] for text, spans in zip(cases, found)]
+    assert quoted == list(cases.values())
+
+
+def test_annotations_of_any_form_are_learned():
+    examples = [
+        ("thanks to robin quill again", [Span("name", 10, 21)]),
+        ("it opens with #sesame! today", [Span("secret", 14, 22)]),
+    ]
+    assert fit_pii_model(examples * 200).spans([text for text, _ in examples]) == [spans for _, spans in examples]
+
+
+@pytest.mark.parametrize("noise", [0, 0.5, 3])
+def test_the_search_equals_decoding_every_segment(pii_model, monkeypatch, noise):
+    random, crf = np.random.default_rng(5), pii_model.crf
+    shaken = (values + noise * random.standard_normal(values.shape) for values in (crf.weights, crf.transitions))
+    model = PiiModel(pii_model.features, SegmentCrf(*shaken))
+    texts = [text for text, _ in synthetic_examples([prose(500, 7)], 100)]
+    texts += ["", "x", prose(300), " ".join(texts[:30])]
+    monkeypatch.setattr(pii, "SEARCH_TOKENS", 100)
+    found = model.spans(texts)
+    monkeypatch.setattr(SegmentCrf, "contenders", lambda _, rank, longest, *scores: np.arange(longest) <= rank[:, None])
+    assert any(found) and found == model.spans(texts)
+
+
+def test_texts_without_tokens_have_no_entities(pii_model):
+    assert pii_model.spans(["", " \n"]) == [[], []]
+
+
 def test_redaction_leaves_only_the_kinds(spark, pii_model):
     cases = {
         "😀 mail jo.do@mail.example.com from 192.0.2.7.": "😀 mail [EMAIL] from [IP].",
