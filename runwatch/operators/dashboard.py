@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILED_SPELLINGS, NOT_STARTED, OPEN_SPELLINGS, SUCCESS, status_in
 from runwatch.functions.times import DAY, MINUTE, instant, local_date, shifted
-from runwatch.operators.keyed import lookup, union_all
+from runwatch.operators.keyed import lookup, lookup_in_large, union_all
 from runwatch.operators.ordered import descending_ranks
 from runwatch.operators.reports import listed_jobs, ran_too_long
 from runwatch.settings import DEFAULT_RULES, PLATFORMS, Rules
@@ -35,7 +35,7 @@ def status_kpis(timed: DataFrame, jobs: DataFrame, now: datetime, rules: Rules =
     )
     waiting = F.when(F.col("not_started_flag") == "Y", "not_started")
     counted = [
-        lookup(today, members, ["job_id"]).select(*group, "card", F.col("run_id").alias("item")),
+        lookup_in_large(today, members, ["job_id"], "inner").select(*group, "card", F.col("run_id").alias("item")),
         members.select(*group, waiting.alias("card"), F.col("job_id").alias("item")),
     ]
     counts = (F.count_if(F.col("card") == name).alias(name) for name in (*cards, "not_started"))

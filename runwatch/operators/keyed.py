@@ -54,13 +54,19 @@ def lookup(
     return _salted_join(rows.withColumn("_salts", salts), table.withColumn("_salts", salts), keys, how, spread_by)
 
 
-def lookup_in_large(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left `lookup` of runs in a table too large to copy for every salt, at the price of counting the runs first.
+def lookup_in_large(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = ("run_id",),
+) -> DataFrame:
+    """A `lookup` in a table too large to copy for every salt, at the price of counting the rows first.
 
     Only the busiest keys are salted, as many as there are shuffle partitions: no other key can fill a partition.
     """
     if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), "left")
+        return rows.join(F.broadcast(table), list(keys), how)
     width, key = _shuffle_width(rows), F.xxhash64(*keys).alias("_key")
     busiest = rows.groupBy(key).count().orderBy(F.desc("count"), "_key").limit(width)
     salts = busiest.select("_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(width)).alias("_salts"))
@@ -68,7 +74,7 @@ def lookup_in_large(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
         side.select("*", key).join(F.broadcast(salts), "_key", "left").drop("_key").fillna({"_salts": 1})
         for side in (rows, table)
     )
-    return _salted_join(left, right, keys, "left", ["run_id"])
+    return _salted_join(left, right, keys, how, spread_by)
 
 
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,10 +98,14 @@ def _shuffle_width(rows: DataFrame) -> int:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, by: Sequence[str]) -> DataFrame:
-    """Join two sides that agree on the number of ``_salts`` of each key."""
+    """Join two sides that agree on the number of ``_salts`` of each key.
+
+    Spark takes all the copies to be no larger than the table. Left to choose, it would broadcast them, and every task
+    would hold them all. In a merge join a task sorts only its own share, and can spill it.
+    """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*by), F.col("_salts"))).drop("_salts")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:

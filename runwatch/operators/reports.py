@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runwatch.functions.statuses import FAILED_SPELLINGS, OPEN_SPELLINGS, is_long_running, status_in
 from runwatch.functions.text import yes_no
 from runwatch.functions.times import instant, local_date, local_slot, local_time, minutes_between
-from runwatch.operators.keyed import lookup, union_all
+from runwatch.operators.keyed import lookup, lookup_in_large, union_all
 from runwatch.operators.schedule import current_runs
 from runwatch.schemas import JOB_KEY, columns_of
 from runwatch.settings import DEFAULT_RULES, FLOW, Rules
@@ -44,7 +44,7 @@ def listed_jobs(registry: DataFrame) -> DataFrame:
 def job_report(registry: DataFrame, runs: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every registration, tracked or not, flagged if no current run has its id in any instance."""
     started = started_jobs(runs, now, rules).withColumn("started", F.lit(True))
-    listed = lookup(listed_jobs(registry), started, ["job_id"], "left", spread_by=["instance", "job_url"])
+    listed = lookup_in_large(listed_jobs(registry), started, ["job_id"], "left", spread_by=["instance", "job_url"])
     return listed.withColumn("not_started_flag", yes_no(F.isnull("started"))).select(*columns_of("job_report"))
 
 

@@ -7,13 +7,18 @@ from itertools import accumulate
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runwatch.operators import reports
+from runwatch.operators.dashboard import status_kpis
 from runwatch.operators.keyed import absent_from, lookup, lookup_in_large
 from runwatch.operators.ordered import descending_ranks, totals_before
+from runwatch.operators.registry import unified_registry
 from runwatch.queries.catalog import QUERIES
+from runwatch.schemas import TABLES
 from runwatch.sources.scratch import scratch_scope
+from runwatch.sources.tables import empty_table
 from tests.support.builders import at, column_by
 
 # The queries that run ticks, cut down to a few.
@@ -31,6 +36,12 @@ def largest_share(rows: DataFrame) -> float:
     return max(size[1] for size in sizes) / sum(size[1] for size in sizes)
 
 
+def numbered_rows(spark: SparkSession, table: str, count: int, **values: object) -> DataFrame:
+    """Rows of a table with the given values, which may depend on the row's number ``id``. The rest is null."""
+    types = TABLES[table].types.items()
+    return spark.range(count).select(*(F.lit(values.get(name)).cast(kind).alias(name) for name, kind in types))
+
+
 @pytest.fixture
 def plans_of(spark, data_root, monkeypatch, configure):
     """Gives the plans of a query's result and of every table that it writes on the way."""
@@ -112,6 +123,27 @@ def test_a_lookup_spreads_a_busy_key_and_lets_spark_split_it_further(skewed, con
     assert "skew=true" in plan_of(unsalted)
 
 
+@pytest.mark.parametrize("join", [lookup, lookup_in_large])
+def test_salted_copies_are_not_broadcast_when_their_table_turns_out_small(spark, skewed, join):
+    table = spark.range(2_000_000).groupBy((F.col("id") % 1000).alias("key")).count()
+    joined = join(skewed, table, ["key"])
+    assert sum(row["count"] == 2000 for row in joined.collect()) == 40_000
+    assert not re.search(r"BroadcastHashJoin .*_salt#", plan_of(joined))
+
+
+def test_the_cards_of_many_jobs_are_counted_without_giving_every_task_all_jobs(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    now = at("22:00")
+    registry = numbered_rows(spark, "job_registry", 5000, job_id=F.col("id"), job_type="job", data_product="Sales")
+    job = F.when(F.col("id") < 20_000, F.col("id") % 100).otherwise(0)
+    today = {"start_time": at("21:00"), "as_of_date": now.date()}
+    runs = numbered_rows(spark, "runs", 30_000, run_id=F.col("id"), job_id=job, status="SUCCESS", **today)
+    timed = reports.timed_runs(runs, empty_table(spark, "run_history"), now)
+    cards = status_kpis(timed, reports.job_report(unified_registry({"job": registry}), runs, now), now)
+    assert cards.collect() == [("job", "Sales", 0, 30_000, 0, 4900)]
+    assert not re.search(r"BroadcastHashJoin .*job_id#", plan_of(cards))
+
+
 def test_a_lookup_in_a_large_table_spreads_a_busy_key_and_null_keys(skewed, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows, table = skewed.withColumn("key", F.expr("IF(run_id % 3 = 1, NULL, key)")), skewed.groupBy("key").count()
