@@ -49,6 +49,7 @@ def match_job_runs(slots: DataFrame, snapshot: DataFrame) -> DataFrame:
         snapshot.where(F.col("platform") == JOB)
         .groupBy(*_POLLED_JOB)
         .agg(F.max(F.struct("start_time", "run_id", "status")).alias("run"))
+        .hint("merge")
     )
     started = F.col("run.start_time")
     return slots.join(newest, _POLLED_JOB).where(started.isNull() | (started >= F.col("anchor"))).select(*_MATCH)

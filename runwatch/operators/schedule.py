@@ -16,7 +16,7 @@ from runwatch.functions.times import (
     slot_offset,
     slot_window,
 )
-from runwatch.operators.keyed import absent_from, lookup
+from runwatch.operators.keyed import lookup
 from runwatch.operators.registry import of_tracked_jobs, tracked_jobs
 from runwatch.schemas import JOB_KEY, PLATFORM_JOB_KEY
 from runwatch.settings import DEFAULT_RULES, FLOW, Rules
@@ -57,10 +57,14 @@ def distinct_slots(slots: DataFrame) -> DataFrame:
 
 
 def unlogged_slots(slots: DataFrame, runs: DataFrame) -> DataFrame:
-    """The anchored slots for which no run has been recorded on the UTC date of their tick."""
+    """The anchored slots for which no run has been recorded on the UTC date of their tick.
+
+    Slots look as small as the registry to Spark, however many times and ticks there are, so they are never broadcast.
+    """
+    slot = [*JOB_KEY, "schedule", "as_of_date"]
     dated = slots.withColumn("as_of_date", F.to_date("seen_at"))
-    logged = runs.withColumn("schedule", F.trim("schedule"))
-    return absent_from(dated, logged, [*JOB_KEY, "schedule", "as_of_date"]).drop("as_of_date")
+    logged = runs.withColumn("schedule", F.trim("schedule")).select(*slot).distinct()
+    return dated.join(logged, slot, "left_anti").drop("as_of_date")
 
 
 def is_current(now: datetime | Column, carry_from: str) -> Column:

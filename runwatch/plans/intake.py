@@ -63,7 +63,8 @@ def with_details(tables: Tables, platforms: Sequence[str], reports: DataFrame) -
         polls = reports.where(F.col("platform") == platform).select("poll_id")
         records.append(_records_in(tables, platform, paths, polls).select(*RECORD_KEY, *DETAIL_COLUMNS))
     details = last_per_key(union_all(records), RECORD_KEY, ["position"])
-    return snapshots.mask_runs(reports.join(details, RECORD_KEY), tables.rules)
+    # Stored reports compress so well that Spark would broadcast ten times its limit of them.
+    return snapshots.mask_runs(reports.join(details.hint("merge"), RECORD_KEY), tables.rules)
 
 
 def _records_in(tables: Tables, platform: str, paths: Collection[str], polls: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,9 @@ Ticks are not run one by one:
 3. The polls of all ticks are worked out as if nothing were repaired, and then the repairs. That holds until a slot
    matches a run that a repair has added or removed, and from that tick on it is done again.
 4. Logs, incidents and messages are derived for all ticks together.
+
+Slots, states and run ids take far more memory than their files suggest, so joins that Spark would answer by
+broadcasting all of them ask for a merge join.
 """
 
 from __future__ import annotations
@@ -103,10 +106,10 @@ class Replay:
         runs = states.groupBy("run_id").agg(
             F.min(F.least("start_time", "end_time")).alias("since"), F.bool_or(status_in(FAILURE)).alias("fails")
         )
-        jobs = states.join(runs.where("fails"), "run_id").groupBy(*JOB_KEY)
+        jobs = states.join(runs.where("fails").hint("merge"), "run_id").groupBy(*JOB_KEY)
         late_enough = lookup(versions, jobs.agg(F.min("since").alias("since")), JOB_KEY).where("start_time >= since")
         listed = at_each(late_enough, self._ticks_of(RECHECK))
-        settled = self.views.runs.join(self.initial, "run_id", "left_anti")
+        settled = self.views.runs.join(self.initial, "run_id", "left_anti").hint("merge")
         candidates = recovery.rerun_candidates(snapshots.snapshot_at(listed, F.col("tick")), settled, self.rules)
         return with_run_url(candidates.where(self._in_turn(RECHECK)), self.views.registry, self.rules)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 def is_small(rows: DataFrame) -> bool:
     """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's size for a plan is measured for stored tables, and estimated generously after a join.
+    Spark's size for a plan is the compressed one for stored tables, and estimated generously after a join. It leaves
+    out the rows that an explode adds, so it says little about a table with a row per slot or per tick.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

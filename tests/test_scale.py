@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import re
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runwatch.operators import reports
+from runwatch.operators import reports, schedule
 from runwatch.operators.dashboard import status_kpis
 from runwatch.operators.keyed import absent_from, lookup, lookup_in_large
 from runwatch.operators.ordered import descending_ranks, totals_before
 from runwatch.operators.registry import unified_registry
+from runwatch.operators.stretches import at_each
 from runwatch.queries.catalog import QUERIES
 from runwatch.schemas import TABLES
 from runwatch.sources.scratch import scratch_scope
 from runwatch.sources.tables import empty_table
-from tests.support.builders import at, column_by
+from tests.support.builders import at, column_by, flow, flow_answer
 
 # The queries that run ticks, cut down to a few.
 STRETCHES = {"monitor_catch_up": {"last": at("21:50")}, "stream_live_monitor": {"first": at("01:40", day=19)}}
@@ -30,6 +31,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_steps(plan: str) -> str:
+    """The lines of a plan that lead up to a broadcast."""
+    lines, steps = plan.splitlines(), []
+    for number, line in enumerate(lines, 1):
+        if (depth := line.find("BroadcastExchange")) >= 0:
+            steps += takewhile(re.compile(f"[ :+-]{{{depth + 1}}}").match, lines[number:])
+    return "\n".join(steps)
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of a result's rows that its busiest task produced."""
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns))).collect()
@@ -52,10 +62,10 @@ def plans_of(spark, data_root, monkeypatch, configure):
         plans.append(plan_of(writer._df))
         write(writer, *arguments)
 
-    def run(name: str) -> list[str]:
+    def run(name: str, folder: str | None = None) -> list[str]:
         stretch = STRETCHES.get(name, {})
         with scratch_scope(spark):
-            return [plan_of(QUERIES[name](spark, str(data_root / "sf0.001"), **stretch)), *plans]
+            return [plan_of(QUERIES[name](spark, folder or str(data_root / "sf0.001"), **stretch)), *plans]
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return run
@@ -158,6 +168,24 @@ def test_a_few_rows_filter_a_large_log_before_it_is_shuffled(spark):
     assert sorted(row["id"] for row in unlogged.collect()) == [-2, -1]
 
 
+def test_the_slots_of_many_ticks_are_not_broadcast_to_filter_a_large_run_table(spark):
+    ticks = [at("21:00"), at("21:01"), at("21:02")]
+    tracked = {"workspace_id": "ws", "job_type": "job", "is_tracking": "Y", "schedule": "09:00,21:00"}
+    registry = unified_registry({"job": numbered_rows(spark, "job_registry", 100, job_id=F.col("id"), **tracked)})
+    logged = {"instance": "ws", "schedule": " 21:00", "as_of_date": ticks[0].date()}
+    runs = numbered_rows(spark, "runs", 500_000, run_id=F.col("id"), job_id=F.col("id") * 2, **logged)
+    due = schedule.due_slots(at_each(schedule.schedule_slots(registry), ticks), F.col("tick"))
+    waiting = schedule.unlogged_slots(due, runs)
+    assert "[tick#" not in broadcast_steps(plan_of(waiting))
+    assert sorted(int(row["job_id"]) for row in waiting.collect()) == sorted([*range(1, 100, 2)] * 3)
+
+
+def test_the_live_monitor_does_not_broadcast_the_states_that_it_fetches_details_for(plans_of, folder_with):
+    failed = flow_answer("a", "Failed", at("01:40", day=19), at("01:36", day=19), at("01:39", day=19))
+    plans = plans_of("stream_live_monitor", folder_with(flow_registry=[flow(schedule="01:35")], flow_feed=[failed]))
+    assert set(re.findall(r"(\w+Join) .*poll_id#.*, Inner", "\n".join(plans))) == {"SortMergeJoin"}
+
+
 def test_ranks_need_no_global_order(spark):
     random = Random(3)
     values = [random.getrandbits(random.choice([3, 17, 40, 63])) * random.choice([1, -1]) for _ in range(300)]
