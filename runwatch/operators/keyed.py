@@ -61,12 +61,23 @@ def lookup_in_large(
     how: str = "left",
     spread_by: Sequence[str] = ("run_id",),
 ) -> DataFrame:
-    """A `lookup` in a table too large to copy for every salt, at the price of counting the rows first.
+    """A `lookup` in a table too large to copy for every salt, at the price of counting the rows first."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return shuffled_lookup(rows, table, keys, how, spread_by)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = ("run_id",),
+) -> DataFrame:
+    """A `lookup_in_large` that never broadcasts the table, for one that can be far larger than `is_small` takes it.
 
     Only the busiest keys are salted, as many as there are shuffle partitions: no other key can fill a partition.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
     width, key = _shuffle_width(rows), F.xxhash64(*keys).alias("_key")
     busiest = rows.groupBy(key).count().orderBy(F.desc("count"), "_key").limit(width)
     salts = busiest.select("_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(width)).alias("_salts"))

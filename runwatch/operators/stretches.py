@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.times import instant
 from runwatch.operators import recovery, run_state, schedule, snapshots
-from runwatch.operators.keyed import lookup, union_all
+from runwatch.operators.keyed import lookup, shuffled_lookup, union_all
 from runwatch.schemas import JOB_KEY, PLATFORM_JOB_KEY, columns_of
 from runwatch.settings import Rules
 from runwatch.sources.scratch import materialize
@@ -104,7 +104,7 @@ def with_lanes(candidates: DataFrame, states: DataFrame) -> DataFrame:
     mentions = tracked.unionByName(candidates.select(*tracked.columns))
     job = F.struct(*PLATFORM_JOB_KEY)
     shared = mentions.groupBy("run_id").agg((F.min(job) < F.max(job)).alias("shared")).where("shared")
-    meeting = mentions.join(shared, "run_id").select(*PLATFORM_JOB_KEY, "shared").distinct()
+    meeting = mentions.join(shared.hint("merge"), "run_id").select(*PLATFORM_JOB_KEY, "shared").distinct()
     lane = F.when(F.col("shared"), 0).otherwise(F.xxhash64(job))
     return lookup(candidates, meeting, PLATFORM_JOB_KEY, "left").withColumn("lane", lane).drop("shared")
 
@@ -122,7 +122,7 @@ def repairs_during(history: DataFrame, candidates: DataFrame, ticks: Sequence[da
     made = [empty_table(history.sparkSession, "repairs").withColumn("repaired_at", F.lit(None).cast("timestamp"))]
     while True:
         earliest = failures.groupBy(*_JOB_AT_TICK).agg(F.min("cutoff").alias("earliest"))
-        pending = materialize(lookup(pending, earliest, _JOB_AT_TICK, "left"))
+        pending = materialize(shuffled_lookup(pending, earliest, _JOB_AT_TICK))
         useful = pending.where("cutoff >= earliest AND (stored_from IS NULL OR stored_from > seen_at)")
         if useful.isEmpty():
             return union_all(made)

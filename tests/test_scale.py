@@ -20,7 +20,7 @@ from runwatch.queries.catalog import QUERIES
 from runwatch.schemas import TABLES
 from runwatch.sources.scratch import scratch_scope
 from runwatch.sources.tables import empty_table
-from tests.support.builders import at, column_by, flow, flow_answer
+from tests.support.builders import at, column_by, flow, flow_answer, stored
 
 # The queries that run ticks, cut down to a few.
 STRETCHES = {"monitor_catch_up": {"last": at("21:50")}, "stream_live_monitor": {"first": at("01:40", day=19)}}
@@ -186,6 +186,15 @@ def test_the_live_monitor_does_not_broadcast_the_states_that_it_fetches_details_
     assert set(re.findall(r"(\w+Join) .*poll_id#.*, Inner", "\n".join(plans))) == {"SortMergeJoin"}
 
 
+def test_a_catch_up_does_not_broadcast_the_failures_of_every_recheck(plans_of, folder_with):
+    failed = stored("a", "FAILURE", start_time=at("20:00"), end_time=at("20:10"))
+    rerun = flow_answer("b", "Succeeded", at("21:00"), at("20:30"), at("20:40"))
+    tables = folder_with(flow_registry=[flow()], runs=[failed], flow_feed=[rerun])
+    plans = "\n".join(plans_of("monitor_catch_up", tables))
+    assert "[tick#" in plans
+    assert "[tick#" not in broadcast_steps(plans)
+
+
 def test_ranks_need_no_global_order(spark):
     random = Random(3)
     values = [random.getrandbits(random.choice([3, 17, 40, 63])) * random.choice([1, -1]) for _ in range(300)]
