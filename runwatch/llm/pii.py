Weigh shared features once when searching for personal data

Symptom: The personal_data query (op8) took 1144 CPU seconds per GB, 1048 of them in Python.
Evidence: A profile put most of the time in hashing, looking up and weighing features: all 19 for every token, and 10 for each of about two longer segments per token that one loose ceiling let through.
Fix: Tokens that share a word or a look, and segments that share an outline, are weighed once per group. The closer ceilings rule out most segments unscored, and the rest get the same exact test as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 618 -> 485 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5014 -> 2811 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 12.17 GB, longest task 112 -> 67 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 318 -> 246 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -14,13 +14,29 @@ from pyspark.sql import functions as F
 
 from runwatch.llm.batches import arrow_function, map_texts
 from runwatch.llm.pii_examples import synthetic_examples
-from runwatch.llm.pii_features import INNER, MAX_ENTITY_TOKENS, TEMPLATES, SpanFeatures, template_of
+from runwatch.llm.pii_features import (
+    CLOSING,
+    INNER,
+    MAX_ENTITY_TOKENS,
+    OPENING,
+    OUTLINED,
+    TEMPLATES,
+    SpanFeatures,
+    template_of,
+)
 from runwatch.llm.pii_patterns import KINDS, Span, pattern_spans
-from runwatch.llm.segment_crf import Candidates, LabelledBatch, SegmentCrf, fit_segment_crf, scored_segments
+from runwatch.llm.segment_crf import (
+    Candidates,
+    LabelledBatch,
+    SegmentCrf,
+    TokenScores,
+    fit_segment_crf,
+    scored_segments,
+)
 from runwatch.llm.training import SampleLimits, labelled_sample
 
 BATCH_EXAMPLES = 48
-# Tokens whose segments are weighed against plain text at once. This bounds memory and changes no result.
+# Tokens whose segments of one length get their ceilings at once. This bounds memory and changes no result.
 SEARCH_TOKENS = 4096
 # True segments that must show a feature for it to get weights. This leaves out the words of single examples.
 MIN_SUPPORT = 3
@@ -39,10 +55,14 @@ class PiiModel:
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities in each text's best segmentation, in order. Any `MAX_ENTITY_TOKENS` or fewer can form one."""
         spans, found = SpanFeatures(texts), [[] for _ in texts]
-        allowed = np.zeros((len(spans.rank), MAX_ENTITY_TOKENS), bool)
-        for start in range(0, len(allowed), SEARCH_TOKENS):
-            lead, end = min(start, MAX_ENTITY_TOKENS), min(start + SEARCH_TOKENS, len(allowed))
-            allowed[start:end] = self._contenders(spans, np.arange(start - lead, end))[lead:]
+        allowed = self.crf.contenders(
+            spans.rank,
+            MAX_ENTITY_TOKENS,
+            self._token_scores(spans),
+            self._most[INNER].sum(axis=0)[1:].max(),
+            partial(self._inner_ceilings, spans),
+            partial(self._scores, spans),
+        )
         tokens, rank = _contested(spans.rank, allowed)
 
         def candidates_at(at: np.ndarray) -> Candidates:
@@ -53,12 +73,38 @@ class PiiModel:
             found[spans.text[first]].append(Span(KINDS[label - 1], int(spans.start[first]), int(spans.end[last])))
         return found
 
-    def _contenders(self, spans: SpanFeatures, tokens: np.ndarray) -> np.ndarray:
-        def inner(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-            return self.crf.weigh(self._numbers(spans.inner(tokens[first], tokens[last])))
-
-        opening, closing = (self.crf.weigh(self._numbers(side(tokens))) for side in (spans.opening, spans.closing))
-        return self.crf.contenders(spans.rank[tokens], MAX_ENTITY_TOKENS, opening, closing, inner, self._ceiling)
+    def _token_scores(self, spans: SpanFeatures) -> TokenScores:
+        """What each token scores by itself. A feature is looked up once for a whole group of tokens that share it."""
+        as_plain, as_entity = self.crf.weights[:, 0], self.crf.weights[:, 1:].max(axis=1)
+        plain, *ceilings = np.zeros((4, len(spans.rank)))
+        for group, shared in spans.token_groups():
+            example = _examples(group)
+            for part, ceiling in zip((OPENING, CLOSING, INNER), ceilings):
+                if templates := [template for template in shared if template in part]:
+                    numbers = self._numbers(spans.describe(example, example, templates))
+                    plain += as_plain[numbers].sum(axis=1)[group]
+                    ceiling += as_entity[numbers].sum(axis=1)[group]
+        return TokenScores(plain, *ceilings)
+
+    def _inner_ceilings(self, spans: SpanFeatures, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The most that each segment's inner features give an entity. One segment is weighed for its whole group."""
+        group = spans.segment_groups(first, last)
+        example, ceilings = _examples(group), []
+        others = sum(self._most[template] for template in INNER if template not in OUTLINED)
+        for at in np.split(example, range(SEARCH_TOKENS, len(example), SEARCH_TOKENS)):
+            ceilings.append((self._weigh(spans, first[at], last[at], OUTLINED) + others)[:, 1:].max(axis=1))
+        return np.concatenate(ceilings)[group]
+
+    def _scores(self, spans: SpanFeatures, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Each segment's score by label. A token is weighed once for all segments that it opens or closes."""
+        scores = self._weigh(spans, first, last, INNER)
+        for tokens, templates in ((first, OPENING), (last, CLOSING)):
+            group, distinct = pd.factorize(tokens)
+            scores += self._weigh(spans, distinct, distinct, templates).take(group, axis=0)
+        return scores
+
+    def _weigh(self, spans: SpanFeatures, first: np.ndarray, last: np.ndarray, templates: Sequence[int]) -> np.ndarray:
+        return self.crf.weigh(self._numbers(spans.describe(first, last, templates)))
 
     def _numbers(self, hashes: np.ndarray) -> np.ndarray:
         return _feature_numbers(self._index, hashes)
@@ -68,10 +114,10 @@ class PiiModel:
         return pd.Index(self.features)
 
     @cached_property
-    def _ceiling(self) -> np.ndarray:
-        """The most that a segment's inner features can weigh, by label."""
+    def _most(self) -> np.ndarray:
+        """The most that a feature can weigh, by template and label."""
         templates = np.append(template_of(self.features), range(TEMPLATES))
-        return sum(self.crf.weights[:-1][templates == template].max(axis=0) for template in INNER)
+        return np.array([self.crf.weights[:-1][templates == template].max(axis=0) for template in range(TEMPLATES)])
 
 
 def fit_pii_model(examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiModel:
@@ -160,6 +206,13 @@ def _feature_numbers(known: pd.Index, hashes: np.ndarray) -> np.ndarray:
     return np.where(numbers < 0, len(known) + template_of(hashes[:1]), numbers)
 
 
+def _examples(group: np.ndarray) -> np.ndarray:
+    """For each group number up to the highest, a place that has it, or 0 if none does."""
+    example = np.zeros(group.max(initial=-1) + 1, np.intp)
+    example[group] = np.arange(len(group))
+    return example
+
+
 def _described(spans: SpanFeatures, ends: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """A row of hashes for each scored segment that ends at one of these tokens."""
     row, extra = np.nonzero(scored_segments(allowed))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
+import pandas as pd
 
 from runwatch.llm.tokens import DIGIT, IDEOGRAPH, RollingHash, Tokens, mix, running_total
 
@@ -14,6 +16,10 @@ MARKS = ("@", "dot")
 # The numbers of the feature templates that depend on a segment's first token, on its last token, and on both.
 OPENING, CLOSING, INNER = range(5), range(5, 9), range(9, 19)
 TEMPLATES = INNER.stop
+# The inner templates in which segments of one `SpanFeatures.segment_groups` number agree.
+OUTLINED = (9, 10, 11, 13, 14, 15, 16)
+# The levels of detail of a segment's outline. Each settles the later ones.
+_SHAPES, _SORTS, _SKELETON = range(3)
 _TEMPLATE_BITS = 5
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 21, 28, 40)
 
@@ -36,7 +42,7 @@ class SpanFeatures:
         index, opens = np.arange(len(tokens)), tokens.opens_text()
         self.text, (self.start, self.end) = tokens.text, tokens.offsets(index, index)
         self.rank = index - tokens.first[tokens.text]
-        self._word, self._is_word = tokens.word, tokens.kind <= IDEOGRAPH
+        self._word, is_word = tokens.word, tokens.kind <= IDEOGRAPH
 
         # What precedes a token: nothing (0), spaces (1) or a line break (2).
         glued = ~opens & (self.start == np.roll(self.end, 1))
@@ -47,76 +53,102 @@ class SpanFeatures:
         again = ~opens & (self._word == np.roll(self._word, 1)) & (digits == 0)
         middle = again & np.roll(again, -1)
         case[middle | np.roll(middle, 1) | np.roll(middle, -1)] = 5
-        self._sort = np.where(self._is_word, mix(case, digits > 0), self._word)
+        self._sort = np.where(is_word, mix(case, digits > 0), self._word)
         self._shape = mix(self._sort, np.where(letters == 0, np.minimum(length, 20), 0))
-        skeleton = np.where(self._is_word, np.uint64(1), self._word)
+        skeleton = np.where(is_word, np.uint64(1), self._word)
         self._outlines = [(form, RollingHash(mix(gap, form))) for form in (self._shape, self._sort, skeleton)]
         self._spaces = running_total(gap > 0)
 
-        closes = np.roll(opens, -1)
+        self._closes = closes = np.roll(opens, -1)
         self._left = mix(gap, np.roll(self._sort, 1) * ~opens)
         self._right = mix(np.roll(gap, -1), np.roll(self._sort, -1), np.roll(glued, -1) & np.roll(glued, -2)) * ~closes
-        self._word_after = np.roll(self._word, -1) * ~closes
-        latest = np.maximum.accumulate(np.where(self._is_word, index, -1))
+        latest = np.maximum.accumulate(np.where(is_word, index, -1))
         self._word_before = np.where(~opens & (np.roll(latest, 1) >= index - self.rank), np.roll(latest, 1), -1)
 
         values = (tokens.codes[is_digit].astype(np.int64) - ord("0")) % 10
         self._first_digit, self._last_digit = digits_before[start], digits_before[tokens.end]
         doubled, is_odd = values * 2 - 9 * (values > 4), np.arange(len(values)) % 2
         self._luhn = np.stack([running_total(np.where(is_odd == parity, doubled, values)) for parity in (0, 1)])
-        leading = np.append(values, [0, 0, 0])[self._first_digit[:, None] + np.arange(3)] @ [100, 10, 1]
-        self._above_octet = running_total((digits > 3) | ((digits == 3) & (leading > 255)))
+        above_octet, three = digits > 3, np.flatnonzero(digits == 3)
+        above_octet[three] = values[self._first_digit[three, None] + np.arange(3)] @ [100, 10, 1] > 255
+        self._above_octet = running_total(above_octet)
+        self._counts = running_total(mix(digits, above_octet, np.diff(self._marks)), np.uint64)
 
-    def describe(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """A row of hashes for each segment."""
-        return np.hstack([self.opening(first), self.closing(last), self.inner(first, last)])
+    def describe(self, first: np.ndarray, last: np.ndarray, templates: Sequence[int] = range(TEMPLATES)) -> np.ndarray:
+        """A row of hashes for each segment, with a column for each of the templates. No others are worked out."""
 
-    def opening(self, first: np.ndarray) -> np.ndarray:
-        before = self._word_before[first]
-        earlier = np.where(before >= 0, self._word_before[before], -1)
-        word_before, word_earlier = (self._word[token] * (token >= 0) for token in (before, earlier))
-        features = [
-            (self._shape[first],),
-            (self._word[first],),
-            (self._left[first],),
-            (word_before,),
-            (word_earlier, word_before),
-        ]
-        return _hashed(OPENING, features)
-
-    def closing(self, last: np.ndarray) -> np.ndarray:
-        return _hashed(CLOSING, [(form[last],) for form in (self._shape, self._word, self._right, self._word_after)])
-
-    def inner(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         def within(total: np.ndarray, skip: int = 0) -> np.ndarray:
             return total[last + 1] - total[first + skip]
 
-        shape, sorts, skeleton = (mix(form[first], rest.of(first + 1, last + 1)) for form, rest in self._outlines)
-        low, high = self._first_digit[first], self._last_digit[last]
-        digits, spaces = np.minimum(high - low, 35), within(self._spaces, skip=1)
-        luhn = (self._luhn[high % 2, high] - self._luhn[high % 2, low]) % 10 == 0
-        chars = np.searchsorted(_LENGTH_STEPS, self.end[last] - self.start[first], "right")
+        def word(token: np.ndarray) -> np.ndarray:
+            return self._word[token] * (token >= 0)
+
         before = self._word_before[first]
-        features = [
-            (shape,),
-            (sorts,),
-            (skeleton,),
-            (sorts, chars),
-            (sorts, within(self._above_octet) > 0),
-            (last - first,),
-            (digits,),
-            (spaces, np.minimum(within(self._marks), 3), digits > 0),
-            (np.where((digits >= 13) & (digits <= 19), 1 + luhn, 0),),
-            (self._word[before] * (before >= 0), sorts),
+        sorts = cache(lambda: self._outline(first, last, _SORTS))
+        digits = cache(lambda: np.minimum(self._last_digit[last] - self._first_digit[first], 35))
+        opening = [
+            lambda: (self._shape[first],),
+            lambda: (self._word[first],),
+            lambda: (self._left[first],),
+            lambda: (word(before),),
+            lambda: (word(np.where(before >= 0, self._word_before[before], -1)), word(before)),
+        ]
+        closing = [
+            lambda: (self._shape[last],),
+            lambda: (self._word[last],),
+            lambda: (self._right[last],),
+            lambda: (word(np.where(self._closes[last], -1, last + 1)),),
+        ]
+        inner = [
+            lambda: (self._outline(first, last, _SHAPES),),
+            lambda: (sorts(),),
+            lambda: (self._outline(first, last, _SKELETON),),
+            lambda: (sorts(), np.searchsorted(_LENGTH_STEPS, self.end[last] - self.start[first], "right")),
+            lambda: (sorts(), within(self._above_octet) > 0),
+            lambda: (last - first,),
+            lambda: (digits(),),
+            lambda: (within(self._spaces, skip=1), np.minimum(within(self._marks), 3), digits() > 0),
+            lambda: (self._card_check(first, last),),
+            lambda: (word(before), sorts()),
         ]
-        return _hashed(INNER, features)
+        features = opening + closing + inner
+        return np.array([_hashed(template, *features[template]()) for template in templates]).T
+
+    def token_groups(self) -> Iterator[tuple[np.ndarray, Sequence[int]]]:
+        """Ways to number the tokens, each with the templates in which single tokens of one number agree.
+
+        Every template is named once.
+        """
+        index, chars = np.arange(len(self.rank)), np.minimum(self.end - self.start, _LENGTH_STEPS[-1])
+        look = mix(self._shape, self._left, self._right, chars, np.diff(self._counts), self._card_check(index, index))
+        yield pd.factorize(look)[0], (0, 2, 5, 7, *range(9, 18))
+        word = pd.factorize(self._word)[0] + 1
+        yield word, (1, 6)
+        yield word[self._word_before] * (self._word_before >= 0), (3,)
+        yield np.roll(word, -1) * ~self._closes, (8,)
+        yield index, (4, 18)
+
+    def segment_groups(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Numbers the segments by their shapes and their digits, numbers above 255 and marks, whatever their words."""
+        return pd.factorize(self._outline(first, last, _SHAPES) + self._counts[last + 1] - self._counts[first])[0]
+
+    def _outline(self, first: np.ndarray, last: np.ndarray, detail: int) -> np.ndarray:
+        form, rest = self._outlines[detail]
+        return mix(form[first], rest.of(first + 1, last + 1))
+
+    def _card_check(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """0 unless a segment has as many digits as a card number; then 2 if they pass Luhn's check, and else 1."""
+        low, high, check = self._first_digit[first], self._last_digit[last], np.zeros(len(first), np.int8)
+        fits = np.flatnonzero((high - low >= 13) & (high - low <= 19))
+        low, high = low[fits], high[fits]
+        check[fits] = 1 + ((self._luhn[high % 2, high] - self._luhn[high % 2, low]) % 10 == 0)
+        return check
 
 
 def template_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _TEMPLATE_BITS)).astype(np.int64)
 
 
-def _hashed(templates: range, features: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """A column of hashes per template, with the template's number in their highest bits."""
-    numbered = zip(templates, features, strict=True)
-    return np.array([mix(n + 1, *parts) >> _TEMPLATE_BITS | n << (64 - _TEMPLATE_BITS) for n, parts in numbered]).T
+def _hashed(template: int, *parts: np.ndarray) -> np.ndarray:
+    """Hashes with the template's number in their highest bits."""
+    return mix(template + 1, *parts) >> _TEMPLATE_BITS | template << (64 - _TEMPLATE_BITS)

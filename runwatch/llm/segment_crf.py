@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -39,6 +40,18 @@ def scored_segments(allowed: np.ndarray) -> np.ndarray:
     return allowed | (np.arange(allowed.shape[1]) == 0)
 
 
+class TokenScores(NamedTuple):
+    """Each token's score without an entity, and the most that it gives an entity that it opens or closes.
+
+    ``single`` is the most that the other features give an entity of this token alone.
+    """
+
+    plain: np.ndarray
+    opening: np.ndarray
+    closing: np.ndarray
+    single: np.ndarray
+
+
 @dataclass(frozen=True)
 class SegmentCrf:
     """``weights`` by feature and label, where the last row, for feature -1, is zero, and ``transitions`` of labels."""
@@ -65,36 +78,39 @@ class SegmentCrf:
         self,
         rank: np.ndarray,
         longest: int,
-        opening: np.ndarray,
-        closing: np.ndarray,
-        inner: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        ceiling: np.ndarray,
+        tokens: TokenScores,
+        ceiling: float,
+        inner_ceilings: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        scores: Callable[[np.ndarray, np.ndarray], np.ndarray],
     ) -> np.ndarray:
         """Which segments, by last token and extra, can be entities of a best segmentation.
 
-        A segment scores ``opening[first] + closing[last] + inner(first, last)`` by label, where the last term is at
-        most ``ceiling``. If its tokens score more without an entity, whatever labels stand on either side, then any
-        segmentation gains by giving it up. Only such segments are ruled out, so the best segmentation is unchanged.
+        A segment scores ``scores(first, last)`` by label. If its tokens score more without an entity, whatever labels
+        stand on either side, then any segmentation gains by giving it up. Only such segments are ruled out, so the
+        best segmentation is unchanged.
+
+        Most are ruled out without being scored. Besides its opening and closing, a segment of several tokens scores at
+        most ``ceiling``, and at most ``inner_ceilings(first, last)``, which is closer but costs more.
         """
-        index, moves, stay = np.arange(len(rank)), self.transitions, self.transitions[0, 0]
-        single = inner(index, index)
-        plain = np.append(0, np.cumsum(opening[:, 0] + closing[:, 0] + single[:, 0] + stay))
-        at_borders = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1) + stay + _ROUNDING
-        head = np.ascontiguousarray((opening + at_borders).T[1:]) + plain[:-1]
-        tail = np.ascontiguousarray(closing.T[1:]) - plain[1:]
-        hoped = head + ceiling[1:, None]
-        best_head, best_tail = hoped.max(axis=0), tail.max(axis=0)
+        moves, stay = self.transitions, self.transitions[0, 0]
+        plain = np.append(0, np.cumsum(tokens.plain + stay))
+        rounding = _ROUNDING + longest * np.spacing(np.abs(plain).max())
+        at_borders = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1) + stay + rounding
+        head, tail = plain[:-1] + tokens.opening + at_borders[1:].max(), plain[1:] - tokens.closing
+        hoped = head + ceiling
 
         allowed = np.zeros((len(rank), longest), bool)
-        allowed[:, 0] = (head + tail + single.T[1:]).max(axis=0) >= 0
-        lasts = []
+        allowed[:, 0] = head + tokens.single >= tail
         for extra in range(1, longest):
-            last = extra + np.flatnonzero((best_head[:-extra] + best_tail[extra:] >= 0) & (rank[extra:] >= extra))
-            lasts.append(last[(hoped.take(last - extra, axis=1) + tail.take(last, axis=1)).max(axis=0) >= 0])
-        last = np.concatenate(lasts)
-        first = last - np.repeat(np.arange(1, longest), list(map(len, lasts)))
-        gains = head.take(first, axis=1) + tail.take(last, axis=1) + inner(first, last).T[1:]
-        allowed[last, last - first] = gains.max(axis=0) >= 0
+            first = np.flatnonzero((hoped[:-extra] >= tail[extra:]) & (rank[extra:] >= extra))
+            last = first + extra
+            allowed[last[head[first] + inner_ceilings(first, last) >= tail[last]], extra] = True
+
+        left = np.flatnonzero(allowed)
+        for block in np.split(left, range(BLOCK_TOKENS, len(left), BLOCK_TOKENS)):
+            last, extra = np.divmod(block, longest)
+            as_entity = (scores(last - extra, last) + at_borders)[:, 1:].max(axis=1)
+            allowed[last, extra] = as_entity >= plain[last + 1] - plain[last - extra]
         return allowed
 
     def decode(self, rank: np.ndarray, candidates_at: Callable[[np.ndarray], Candidates]) -> np.ndarray:

@@ -13,11 +13,15 @@ from hypothesis import strategies as st
 from runwatch.llm import pii, queries, segment_crf
 from runwatch.llm.pii import PiiModel, find_pii, fit_pii_model, redact_pii
 from runwatch.llm.pii_examples import synthetic_examples
+from runwatch.llm.pii_features import MAX_ENTITY_TOKENS, OUTLINED, TEMPLATES, SpanFeatures
 from runwatch.llm.pii_patterns import Span, pattern_spans
 from runwatch.llm.segment_crf import Candidates, SegmentCrf, scored_segments
 from tests.llm.corpus import documents, in_order, prose
 
 FRAGMENTS = ["a", "_", "@b.c", ".", "-", " ", "+1", "(", "0", "255", "256", "1.2.", "4111 1111 ", "1111", "😀", "٣"]
+# Tokens of one shape that differ in a single other feature.
+LOOK_ALIKES = [" 255 ", " 256 ", " 4111111111111111 ", " 4111111111111112 ", " a12 ", " ab1 ", " dot ", " dog ", "[at]"]
+LOOK_ALIKES += ["[an]", " Kim\nLee ", " Kim Lee ", " no no no ", "x" * 39, "x" * 40, "漢字"]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -137,6 +141,37 @@ def test_the_search_equals_decoding_every_segment(pii_model, monkeypatch, noise)
     assert any(found) and found == model.spans(texts)
 
 
+def test_the_search_looks_up_fewer_features_than_the_tokens_have(pii_model, monkeypatch):
+    looked_up, numbers = [], pii._feature_numbers
+
+    def counted(known, hashes):
+        looked_up.append(hashes.size)
+        return numbers(known, hashes)
+
+    monkeypatch.setattr(pii, "_feature_numbers", counted)
+    (found,) = pii_model.spans([f"{prose(20_000)} or ring (202) 555-0147."])
+    assert [span.kind for span in found] == ["phone"]
+    assert sum(looked_up) < 20_000 * TEMPLATES / 4
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + LOOK_ALIKES), max_size=60).map("".join), min_size=1, max_size=6))
+def test_tokens_and_segments_of_one_group_agree_in_the_features_that_are_weighed_once(texts):
+    spans, named = SpanFeatures([*texts, *LOOK_ALIKES, ""]), []
+
+    def agree(group: np.ndarray, features: np.ndarray) -> bool:
+        _, example, place = np.unique(group, return_index=True, return_inverse=True)
+        return np.array_equal(features, features[example[place]])
+
+    tokens = np.arange(len(spans.rank))
+    for group, templates in spans.token_groups():
+        assert agree(group, spans.describe(tokens, tokens)[:, templates])
+        named += templates
+    assert sorted(named) == list(range(TEMPLATES))
+    last, extra = np.nonzero(np.arange(MAX_ENTITY_TOKENS) <= spans.rank[:, None])
+    assert agree(spans.segment_groups(last - extra, last), spans.describe(last - extra, last)[:, OUTLINED])
+
+
 def test_texts_without_tokens_have_no_entities(pii_model):
     assert pii_model.spans(["", " \n"]) == [[], []]
 
