@@ -88,6 +88,17 @@ def shuffled_lookup(
     return _salted_join(left, right, keys, how, spread_by)
 
 
+def split_busiest(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the busiest keys, as many keys as there are shuffle partitions, and the rows of all others.
+
+    None of the others can fill a partition, so each fits a single task. Only the busiest keys' hashes are broadcast.
+    """
+    key = F.xxhash64(*keys)
+    counts = rows.groupBy(key.alias("_key")).count()
+    busiest = F.broadcast(counts.orderBy(F.desc("count"), "_key").limit(_shuffle_width(rows)))
+    return rows.join(busiest, key == F.col("_key"), "left_semi"), rows.join(busiest, key == F.col("_key"), "left_anti")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, at most a few per key, whose key a table lacks. The table may repeat keys freely."""
     return rows.join(narrowed_to(rows, table.select(*keys), keys).distinct(), list(keys), "left_anti")

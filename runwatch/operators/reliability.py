@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.functions.statuses import FAILED_SPELLINGS, FAILURE, SUCCESS, status_in
 from runwatch.functions.text import non_empty, or_else, signature
 from runwatch.functions.times import SECOND, local_date, seconds_between
-from runwatch.operators.keyed import lookup, union_all
+from runwatch.operators.keyed import lookup, split_busiest, union_all
 from runwatch.operators.ordered import totals_before, with_next_run
 from runwatch.schemas import JOB_KEY, PLATFORM_JOB_KEY
 from runwatch.settings import DEFAULT_RULES, Rules
@@ -39,15 +39,14 @@ def failure_streaks(recorded: DataFrame) -> DataFrame:
     """Stretches of two or more failed runs in a row, and whether a success has ended them.
 
     The runs that have the same number of successes before them are one streak and the success,
-    if any, that ends it.
+    if any, that ends it. Most runs are neither, and one shuffle by job drops them before they are
+    numbered. The busiest jobs skip that step, which would put each of them into one task.
     """
     failed = F.col("failed")
-    runs = (
-        recorded.where(status_in(SUCCESS, *FAILED_SPELLINGS))
-        .dropna(subset=[*JOB_KEY, "run_id", "start_time"])
-        .groupBy(*JOB_KEY, "run_id")
-        .agg(F.min("start_time").alias("start"), F.bool_or(~status_in(SUCCESS)).alias("failed"))
-    )
+    busiest, others = map(_finished_rows, split_busiest(recorded, JOB_KEY))
+    merged = busiest.groupBy(*JOB_KEY, "run_id").agg(F.min("start").alias("start"), F.bool_or(failed).alias("failed"))
+    # Stored, because choosing the ranges would otherwise compute them a second time.
+    runs = materialize(union_all([merged, _runs_of_streaks(others)]))
     numbered = totals_before(runs, JOB_KEY, ["start", "run_id"], {"successes": (F.sum, F.when(~failed, 1))})
     streaks = numbered.groupBy(*JOB_KEY, "successes").agg(
         F.min_by("run_id", F.struct("start", "run_id")).alias("first_run_id"),
@@ -139,3 +138,24 @@ def task_failure_hotspots(snapshot: DataFrame) -> DataFrame:
         .where(F.col("failed_runs") > 0)
         .withColumn("failure_rate", F.col("failed_runs") / F.col("run_count"))
     )
+
+
+def _finished_rows(recorded: DataFrame) -> DataFrame:
+    return (
+        recorded.where(status_in(SUCCESS, *FAILED_SPELLINGS))
+        .dropna(subset=[*JOB_KEY, "run_id", "start_time"])
+        .select(*JOB_KEY, "run_id", F.col("start_time").alias("start"), (~status_in(SUCCESS)).alias("failed"))
+    )
+
+
+def _runs_of_streaks(finished: DataFrame) -> DataFrame:
+    """One row for each run that is part of a streak or ends one. All windows share one shuffle by job."""
+    failed = F.col("failed")
+    # The most varied column leads, because a sort settles most comparisons on the first bytes of its first key.
+    copies = Window.partitionBy("run_id", *JOB_KEY).orderBy("start")
+    in_order = Window.partitionBy("job_id", "instance").orderBy("start", "run_id")
+    any_failed = F.bool_or(failed).over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marked = finished.repartition(*JOB_KEY).withColumns({"failed": any_failed, "copy": F.row_number().over(copies)})
+    two_before, before, after = (run.over(in_order) for run in (F.lag(failed, 2), F.lag(failed), F.lead(failed)))
+    needed = (failed & (before | after)) | (two_before & before)
+    return marked.where(F.col("copy") == 1).withColumn("needed", needed).where("needed").select(*finished.columns)

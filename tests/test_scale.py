@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runwatch.operators import reports, schedule
+from runwatch.operators import reliability, reports, schedule
 from runwatch.operators.dashboard import status_kpis
-from runwatch.operators.keyed import absent_from, lookup, lookup_in_large
+from runwatch.operators.keyed import absent_from, lookup, lookup_in_large, split_busiest
 from runwatch.operators.ordered import descending_ranks, totals_before
 from runwatch.operators.registry import unified_registry
 from runwatch.operators.stretches import at_each
@@ -20,7 +20,7 @@ from runwatch.queries.catalog import QUERIES
 from runwatch.schemas import TABLES
 from runwatch.sources.scratch import scratch_scope
 from runwatch.sources.tables import empty_table
-from tests.support.builders import at, column_by, flow, flow_answer, stored
+from tests.support.builders import assert_same_rows, at, column_by, flow, flow_answer, rows_of, stated_rows, stored
 
 # The queries that run ticks, cut down to a few.
 STRETCHES = {"monitor_catch_up": {"last": at("21:50")}, "stream_live_monitor": {"first": at("01:40", day=19)}}
@@ -120,6 +120,47 @@ def test_a_running_total_spreads_a_busy_key(skewed):
     assert scanned.subtract(windowed).isEmpty()
 
 
+def test_the_keys_left_after_the_busiest_spread_evenly(skewed):
+    rows = skewed.withColumn("key", F.expr("IF(run_id % 3 = 1, NULL, key)"))
+    busiest, others = split_busiest(rows, ["key"])
+    assert busiest.select("key").distinct().count() == 32
+    assert largest_share(others.repartition("key")) < 0.08
+    assert busiest.count() + others.count() == 60_000 and rows.subtract(busiest.union(others)).isEmpty()
+
+
+def test_runs_outside_streaks_are_dropped_before_they_are_numbered(spark, monkeypatch):
+    numbered = []
+
+    def counting(rows, *arguments):
+        numbered.append(rows.count())
+        return totals_before(rows, *arguments)
+
+    monkeypatch.setattr(reliability, "totals_before", counting)
+    status = F.when((F.col("id") % 50).isin(3, 20, 21), "FAILURE").otherwise("SUCCESS")
+    ids = {"instance": "fac", "job_id": F.expr("id DIV 50"), "run_id": F.col("id")}
+    runs = numbered_rows(spark, "runs", 10_000, **ids, status=status, start_time=F.col("id"))
+    assert reliability.failure_streaks(runs).select("run_count", "ongoing").collect() == [(2, False)] * 200
+    assert 0 < sum(numbered) < 1000
+
+
+def test_streaks_of_quiet_and_busy_jobs_treat_copies_ties_and_nulls_alike(spark, folder_with, as_if_large):
+    random = Random(5)
+    statuses = ["SUCCESS", "SUCCESS", "success", "FAILURE", "Failed", "RUNNING", None]
+    starts = [None, *(at(f"{hour:02}:00") for hour in range(12))]
+
+    def row() -> dict:
+        job = {"instance": random.choice(["fac", "fac ", "", None]), "job_id": random.choice([None, "", *"abcdefghij"])}
+        run_id = random.choice([None, "", *map(str, range(30))])
+        return stored(run_id, random.choice(statuses), start_time=random.choice(starts), **job)
+
+    history = [row() for _ in range(3000)]
+    folder = folder_with(run_history=history, runs=history[:100])
+    expected = stated_rows(folder, "failure_streaks")
+    assert len({(streak["instance"], streak["job_id"]) for streak in expected}) > 30
+    assert_same_rows(rows_of(QUERIES["failure_streaks"](spark, folder)), expected)
+    assert QUERIES["failure_streaks"](spark, folder_with()).isEmpty()
+
+
 def test_a_lookup_spreads_a_busy_key_and_lets_spark_split_it_further(skewed, configure):
     table = skewed.groupBy("key").count()
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, table, ["key"]))
