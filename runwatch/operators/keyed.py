Join registration changes once, without a copy per salt

Symptom: update_registrations wrote and read 26 MB of shuffle for about 2 MB of input, and more with more partitions.
Evidence: The latest changes of both platforms were aggregated and copied to six salts once for each registry, which made 22 of the 26 MB.
Fix: Both registries now come from one stored join that copies nothing. The changes of the busiest jobs, one per shuffle partition, are broadcast, and the rest join where they were aggregated. Unregistered jobs are found the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 347 -> 312 s, shuffle 1.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 68 MB; at 6 GB of input CPU 940 -> 554 s, shuffle 8.10 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.92 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 306 -> 105 MB; with hot keys, at 1 GB of input CPU 346 -> 312 s, shuffle 1.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 68 MB.

@@ -41,15 +41,24 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("run_id",),
+    salted: bool = True,
 ) -> DataFrame:
     """Inner, left, semi or anti join of many rows per key to a table with few rows per key.
 
     The table is broadcast if its size allows. Otherwise the join is salted by ``spread_by``, more widely the more
     shuffle partitions there are. That splits a busy key, and it puts a shuffle of its own under both sides, which
     adaptive execution needs before it can split what is still too large.
+
+    Salts copy the whole table, which does not pay if most keys have only a few rows. With ``salted`` off, the rows
+    are counted first. The few busiest keys then get their part of the table by broadcast, and the rest a plain join.
+    That reads both sides more than once, so it suits stored tables. The keys must have the same types on both sides.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if not salted:
+        (busiest, others), (of_busiest, _) = (split_busiest(side, keys, counted=rows) for side in (rows, table))
+        joins = (busiest, F.broadcast(of_busiest)), (others, table.hint("merge"))
+        return union_all(part.join(partner, list(keys), how) for part, partner in joins)
     salts = F.lit(2 * isqrt(_shuffle_width(rows)))
     return _salted_join(rows.withColumn("_salts", salts), table.withColumn("_salts", salts), keys, how, spread_by)
 
@@ -88,13 +97,16 @@ def shuffled_lookup(
     return _salted_join(left, right, keys, how, spread_by)
 
 
-def split_busiest(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_busiest(
+    rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows of the busiest keys, as many keys as there are shuffle partitions, and the rows of all others.
 
     None of the others can fill a partition, so each fits a single task. Only the busiest keys' hashes are broadcast.
+    With ``counted``, whose keys must have the same types, the split goes by the keys that are busiest there.
     """
     key = F.xxhash64(*keys)
-    counts = rows.groupBy(key.alias("_key")).count()
+    counts = (rows if counted is None else counted).groupBy(key.alias("_key")).count()
     busiest = F.broadcast(counts.orderBy(F.desc("count"), "_key").limit(_shuffle_width(rows)))
     return rows.join(busiest, key == F.col("_key"), "left_semi"), rows.join(busiest, key == F.col("_key"), "left_anti")
 

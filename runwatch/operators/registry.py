@@ -60,10 +60,12 @@ def of_tracked_jobs(runs: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup(runs, tracked_jobs(registry).select(*PLATFORM_JOB_KEY).distinct(), ["instance", "job_id"])
 
 
-def of_jobs(rows: DataFrame, others: DataFrame, how: str = "left_semi", spread_by: str = "run_id") -> DataFrame:
+def of_jobs(
+    rows: DataFrame, others: DataFrame, how: str = "left_semi", spread_by: str = "run_id", salted: bool = True
+) -> DataFrame:
     """The rows of the jobs that ``others`` mention or, with an anti join, of all other jobs."""
     jobs = others.select(*PLATFORM_JOB_KEY).distinct()
-    return lookup(rows, jobs, PLATFORM_JOB_KEY, how, [spread_by]).select(*rows.columns)
+    return lookup(rows, jobs, PLATFORM_JOB_KEY, how, [spread_by], salted).select(*rows.columns)
 
 
 def with_run_url(runs: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -22,16 +22,17 @@ def read_changes(requests: DataFrame) -> DataFrame:
     return unified_registry({platform: read_requests(requests, platform) for platform in PLATFORMS})
 
 
-def apply_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(registry: DataFrame, changes: DataFrame, salted: bool = True) -> DataFrame:
     """Give every registration of a job, for each setting, the value of the last change that sets it.
 
     Adds ``change_id``, the last request that names the job. Applying the same changes again alters nothing.
+    ``salted`` is as in `lookup`.
     """
     latest = changes.groupBy(*PLATFORM_JOB_KEY).agg(
         F.max(F.struct(*_ORDER))["request_id"].alias("change_id"),
         *(F.max(_assignment(name)).alias(f"set_{name}") for name in SETTINGS),
     )
-    changed = lookup(registry, latest, PLATFORM_JOB_KEY, "left", spread_by=SETTINGS)
+    changed = lookup(registry, latest, PLATFORM_JOB_KEY, "left", spread_by=SETTINGS, salted=salted)
     values = {name: F.nvl2(f"set_{name}", f"set_{name}.value", name) for name in SETTINGS}
     return changed.withColumns(values).select(*registry.columns, "change_id")
 

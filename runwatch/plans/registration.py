@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runwatch.operators import registry, registry_changes
 from runwatch.operators.keyed import absent_from, union_all
 from runwatch.plans.views import Views
+from runwatch.schemas import columns_of
 from runwatch.settings import PLATFORMS
 from runwatch.sources.scratch import materialize
 from runwatch.sources.store import Change, StateStore, append, replace
@@ -42,9 +43,11 @@ def update_registrations(store: StateStore, requests: DataFrame) -> DataFrame:
     """
     current, read = Views(store).registry, materialize(registry_changes.read_changes(requests))
     usable = read.where(F.isnull("reason"))
-    unmatched = registry.of_jobs(usable, current, "left_anti", "request_id").withColumn("reason", F.lit("unregistered"))
+    # Stored, so that both registries come from one join, and no task holds a join and a write's sort at once.
+    changed = materialize(registry_changes.apply_changes(current, usable, salted=False))
+    strays = registry.of_jobs(usable, current, "left_anti", salted=False).select(*columns_of("registration_requests"))
+    unmatched = materialize(strays).withColumn("reason", F.lit("unregistered"))
     refusals = [registry.unknown_requests(requests, PLATFORMS), read.dropna(subset="reason"), unmatched]
-    changed = registry_changes.apply_changes(current, usable)
     changes = [replace(f"{platform}_registry", registry.platform_registry(changed, platform)) for platform in PLATFORMS]
     written = store.commit("update-registrations", [*changes, set_aside(store, "refused_changes", refusals)])
     return registry.unified_registry({platform: written[f"{platform}_registry"] for platform in PLATFORMS})

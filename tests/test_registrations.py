@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from runwatch import FLOW, JOB
 from runwatch.plans import loading, registration
 from runwatch.plans.views import Views
@@ -67,6 +69,38 @@ def test_a_pause_reaches_every_copy_and_takes_the_flow_off_the_work_list(folder_
     assert refused == {4: "unregistered", 5: "bad_json", 6: "unknown_kind"}
 
 
+def test_changes_to_large_registries_keep_copies_and_rows_without_ids(folder_with, store_on, as_if_large):
+    def change(number: int, name: str | None, **fields) -> dict:
+        return request(number, "flow", IDS | {"pipeline_name": name} | fields)
+
+    names = ["", *(f"load{number}" for number in range(1, 30))]
+    flows = [flow(name, job_name="Old") for name in [*names, *names, None, None, "untouched"]]
+    changes = [change(number, name, job_name=None, estimated_duration=number) for number, name in enumerate(names)]
+    undated = change(40, "load1", job_name="Undated", is_tracking="N") | {"requested_at": None}
+    strays = [change(number, f"unknown{number}") for number in range(50, 70)]
+    unusable = [change(41, None), request(42, None, IDS), change(43, "load1") | {"payload": None}]
+    requests = [*changes, undated, *strays, *unusable] * 2
+    namesake = job("load1", workspace_id="fac", job_name="Old")
+    store = store_on(folder_with(registration_requests=requests, flow_registry=flows, job_registry=[namesake]))
+
+    expected = [("flow", name, None, "N" if number == 1 else "Y", number, number) for number, name in enumerate(names)]
+    unchanged = [("flow", None), ("flow", None), ("flow", "untouched"), ("job", "load1")]
+    columns = "platform", "job_id", "job_name", "is_tracking", "estimated_duration", "change_id"
+    for _ in range(2):
+        changed = registration.update_registrations(store, store.read("registration_requests"))
+        found = Counter(map(tuple, changed.select(*columns).collect()))
+        assert found == Counter(expected * 2 + [(*ids, "Old", "Y", None, None) for ids in unchanged])
+    reasons = dict.fromkeys(range(50, 70), "unregistered") | {41: "missing_id", 42: "unknown_kind", 43: "bad_json"}
+    assert column_by(store.read("refused_changes"), "request_id", "reason") == reasons
+    assert registration.update_registrations(store, store.read("registration_requests").limit(0)).count() == 64
+
+
+def test_every_change_to_empty_registries_is_refused(folder_with, store_on, as_if_large):
+    store = store_on(folder_with(registration_requests=[request(1, "flow", IDS)]))
+    assert registration.update_registrations(store, store.read("registration_requests")).isEmpty()
+    assert column_by(store.read("refused_changes"), "request_id", "reason") == {1: "unregistered"}
+
+
 def test_an_import_maps_names_and_words_and_leaves_credentials_behind(spark, folder_with, store_on, tmp_path):
     words = {"007": "NOTEBOOK  ", "8": " notebook", "9": None, "10": None}
     theirs = store_on(folder_with(job_registry=[job(job_id, job_type=word) for job_id, word in words.items()]))

@@ -203,6 +203,23 @@ def test_a_lookup_in_a_large_table_spreads_a_busy_key_and_null_keys(skewed, conf
     assert joined.count() == 60_000 and joined.subtract(rows.join(table, "key", "left")).isEmpty()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_an_unsalted_lookup_spreads_a_busy_key_and_null_keys(skewed, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = skewed.withColumn("key", F.expr("IF(run_id % 3 = 1, NULL, key)")).repartition(32, "run_id")
+    counts = rows.where("key IS NULL OR key % 2 != 0").groupBy("key").count()
+    table = counts.union(counts)
+    joined = lookup(rows, table, ["key"], how, salted=False)
+    assert largest_share(joined) < 0.12
+    assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", how)))
+
+
+def test_changes_to_registrations_are_joined_once_and_never_copied(plans_of, as_if_large):
+    plans = "\n".join(plans_of("update_registrations"))
+    assert "_salt" not in plans
+    assert len(re.findall(r"SortMergeJoin .*LeftOuter", plans)) == 1
+
+
 def test_a_few_rows_filter_a_large_log_before_it_is_shuffled(spark):
     unlogged = absent_from(spark.range(-2, 2), spark.range(5_000_000), ["id"])
     assert re.search(r"Exchange hashpartitioning[\s\S]*BroadcastHashJoin .*LeftSemi", plan_of(unlogged))
